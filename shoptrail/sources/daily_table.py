@@ -1,0 +1,116 @@
+"""A Parquet table, stored by day, that takes in each load exactly once.
+
+Plain Parquet can neither change several folders at once nor remember what it has been given,
+and incremental and streaming jobs need both. So a load writes the days it touches to a new
+folder and then publishes a small commit file, which lists the loads taken in and the folders that
+now make up each day. A load that stops before its commit has changed nothing.
+
+::
+
+    <path>/data/<load folder>/day=2024-03-04/*.parquet
+    <path>/commits/00000002.json
+
+A table has one writer at a time. Nothing is deleted, so readers of an earlier commit are safe.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.sources import files
+from shoptrail.sources.scratch import checkpoint
+
+UNDATED = "none"
+
+
+class DailyTable:
+    """A table at ``path`` whose rows are filed under the day of their column ``dated_by``.
+
+    Rows without a date, and all rows of a table without ``dated_by``, are filed together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.dated_by = dated_by
+        self._day = F.expr(f"nvl(string(date({dated_by or 'NULL'})), '{UNDATED}')")
+
+    def loads(self) -> list[str]:
+        """The ids of the loads that the table holds, oldest first."""
+        return self._last_commit()["loads"]
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that make up each day now. All others under ``data`` may be expired."""
+        return {
+            day: [f"{self.path}/data/{name}/day={day}" for name in names]
+            for day, names in self._last_commit()["days"].items()
+        }
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table as of its last commit, or only some of its days."""
+        paths = [
+            path
+            for day, paths in self.folders().items()
+            if days is None or day in days
+            for path in paths
+        ]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days that these rows would be filed under."""
+        return {day for (day,) in rows.select(self._day).distinct().collect()}
+
+    def append(self, load_id: str, rows: DataFrame) -> None:
+        """Add rows, unless the table holds this load already."""
+        self.replace(load_id, rows, days=())
+
+    def merge(
+        self,
+        load_id: str,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        meets: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Fold changes into the days they touch, unless the table holds this load already.
+
+        ``combine`` turns the stored rows of those days plus the changes into their new rows. If a
+        change can affect a row that is filed under another day, ``meets(stored, changes)`` finds
+        such rows, and their days are rewritten too.
+        """
+        if load_id in self.loads():
+            return
+        days = {UNDATED}
+        if self.dated_by:
+            changes = checkpoint(changes)
+            days = self.days_of(changes)
+        if meets and (other_days := self.folders().keys() - days):
+            days |= self.days_of(meets(self.read(other_days), changes))
+        both = self.read(days).unionByName(changes, allowMissingColumns=True)
+        self.replace(load_id, combine(both), days)
+
+    def replace(self, load_id: str, rows: DataFrame, days: Collection[str]) -> None:
+        """Withdraw some days and add rows in one commit, unless the table holds this load."""
+        commit = self._last_commit()
+        if load_id in commit["loads"]:
+            return
+        number = len(commit["loads"])
+        name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/data/{name}"
+        rows.withColumn("day", self._day).hint("rebalance", "day").write.parquet(
+            folder, partitionBy="day"
+        )
+        current = {day: names for day, names in commit["days"].items() if day not in days}
+        for written in files.list_names(self.spark, folder):
+            current.setdefault(written.removeprefix("day="), []).append(name)
+        text = json.dumps({"loads": [*commit["loads"], load_id], "days": current})
+        files.publish_text(self.spark, f"{self.path}/commits", f"{number:08d}.json", text)
+
+    def _last_commit(self) -> dict:
+        names = files.list_names(self.spark, f"{self.path}/commits")
+        if not names:
+            return {"loads": [], "days": {}}
+        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{names[-1]}"))
