@@ -85,7 +85,7 @@ def with_running(
         rows.withColumns(inside)
         .join(carries, [*keys, "slice"])
         .withColumns(combined)
-        .drop(*carried)
+        .select(*rows.columns, *combined)
     )
 
 

@@ -1,6 +1,6 @@
 """Live counts per period of time, aggregated in Spark's state store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,16 @@ from shoptrail.sources.daily_table import DailyTable
 from shoptrail.streaming.runner import StreamJob
 
 
+def _publish(
+    table: DailyTable, batch_id: str, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    if batch_id in table.loads():
+        # The table has this batch, but Spark's state only moves on if the batch is computed.
+        totals.write.format("noop").mode("append").save()
+    else:
+        table.merge(batch_id, totals, combine)
+
+
 def _latest(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Of a key's stored and updated totals, the updated ones: totals only ever grow."""
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in counts))
@@ -37,7 +47,7 @@ class MinuteActivity(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch_id: str) -> None:
-        self.minutes.merge(batch_id, rows, lambda both: _latest(both, ["minute"], self.COUNTS))
+        _publish(self.minutes, batch_id, rows, lambda both: _latest(both, ["minute"], self.COUNTS))
 
     def result(self) -> DataFrame:
         minute_key = time_key("minute", "minute").alias("minute_key")
@@ -57,12 +67,8 @@ class TopCategories(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = F.window("action_time", "1 hour", "10 minutes")
-        return categories.counts(having(parse_actions(stream), "action_time"), [period]).selectExpr(
-            "window.start AS window_start",
-            "int(NULL) AS category_rank",
-            "category_id",
-            *categories.COUNTS,
-        )
+        totals = categories.counts(having(parse_actions(stream), "action_time"), [period])
+        return totals.selectExpr("window.start AS window_start", "category_id", *categories.COUNTS)
 
     def absorb(self, rows: DataFrame, batch_id: str) -> None:
         # A category can enter a top ten only by changing, so the rest need not be looked at.
@@ -70,7 +76,7 @@ class TopCategories(StreamJob):
             totals = _latest(both, ["window_start", "category_id"], categories.COUNTS)
             return categories.top_categories(totals, ["window_start"])
 
-        self.rankings.merge(batch_id, rows, rank)
+        _publish(self.rankings, batch_id, rows, rank)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
