@@ -1,5 +1,5 @@
 """Column expressions shared by the operators.
 
-Each function takes column names or SQL expressions and returns a ``Column`` made of Spark's
-built-in functions, so that none of them leaves the JVM.
+They take column names or SQL expressions and are made of Spark's built-in functions, so that none
+of them leaves the JVM.
 """

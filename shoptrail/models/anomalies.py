@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.actions import KINDS, having, kind_counts, sums
-from shoptrail.operators.ordering import with_neighbours, with_slice
+from shoptrail.functions.clock import HOUR
+from shoptrail.operators.actions import KINDS, having, sums
+from shoptrail.operators.ordering import in_slices, is_busy, with_neighbours
 from shoptrail.sources.scratch import materialize
 
 # Shares and spreads are pulled towards ordinary values, so that a few actions prove nothing.
@@ -35,20 +36,22 @@ _LEAST_VARIANCE = 0.01
 def session_traits(actions: DataFrame) -> DataFrame:
     """Each session's ``step_length``, ``visit_length`` and ``TRAITS``."""
     counts = ["step_length", *(f"{kind}_actions" for kind in KINDS)]
-    seconds = (
-        having(actions, "session_id")
-        .groupBy("session_id", "ts")
-        .agg(F.count("*").alias("step_length"), *kind_counts())
+    steps = having(actions, "session_id").selectExpr(
+        "session_id",
+        "ts",
+        "1 AS step_length",
+        *(f"nvl2({column}, 1, 0) AS {kind}_actions" for kind, column in KINDS.items()),
     )
-    shifts = {"previous_ts": ("ts", -1), "previous_slice": ("slice", -1)}
+    sliced = in_slices(steps, is_busy(actions, "session_id"), counts)
+    new_hour = f"NOT floor(ts / {HOUR}) <=> floor(previous_ts / {HOUR})"
     return (
-        with_neighbours(with_slice(seconds), ["session_id"], ["ts"], shifts)
+        with_neighbours(sliced, ["session_id"], ["ts"], {"previous_ts": ("ts", -1)})
         .withColumn("log_pause", F.expr("ln(ts - previous_ts)"))
         .groupBy("session_id")
         .agg(
             *sums(*counts),
             F.expr("nvl(max(ts) - min(ts), 0) AS visit_length"),
-            F.expr("count_if(NOT slice <=> previous_slice) AS active_hours"),
+            F.expr(f"count_if({new_hour}) AS active_hours"),
             F.expr("count(log_pause) AS pauses"),
             F.expr("nvl(sum(log_pause), 0) AS log_pauses"),
             F.expr("nvl(var_pop(log_pause), 0) AS pause_variance"),

@@ -54,6 +54,11 @@ def typed_log(log: DataFrame) -> DataFrame:
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in each of these columns."""
+    for name in columns:
+        if name in ("action_date", "action_time", "ts"):
+            # Spark would copy the parsing into the filter and so do it twice. It can't move a
+            # filter past a generator.
+            rows = rows.withColumn(name, F.expr(f"explode(array({name}))"))
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 

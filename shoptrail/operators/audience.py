@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators import sessions
+from shoptrail.operators.ordering import is_busy
 from shoptrail.operators.tasks import TaskBatch
 from shoptrail.sources import schemas
 
@@ -92,4 +93,8 @@ def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = Fa
 
 def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
     """The raw in-range actions of each task's chosen sessions, as ``session_detail`` rows."""
-    return rows_of(log, chosen, batch, few).select(*DETAIL)
+    if few:
+        return rows_of(log, chosen, batch, few=True).select(*DETAIL)
+    busy = is_busy(batch.scan(log), "session_id")
+    ordinary = rows_of(log.where(~busy), chosen, batch).select(*DETAIL)
+    return ordinary.union(details(log, chosen.where(busy), batch, few=True))

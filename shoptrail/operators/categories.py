@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import audience, sessions
 from shoptrail.operators.actions import having, sums
 from shoptrail.operators.cooccurrence import session_members, shared_groups
-from shoptrail.operators.ordering import numbered, top_per_group, with_slice
+from shoptrail.operators.ordering import in_slices, is_busy, numbered, top_per_group
 from shoptrail.operators.tasks import TaskBatch
 
 COUNTS = ("click_count", "order_count", "pay_count")
@@ -164,18 +164,15 @@ def segment_top(actions: DataFrame, users: DataFrame, limit: int = TOP_CATEGORIE
 def funnel(actions: DataFrame) -> DataFrame:
     """Per category, the sessions that click it, order it after that, and pay after the order.
 
-    The first order after a session's first click is, in some hour, either the hour's first order
-    or its first order after a click. So only these two are kept of each hour's orders.
+    The first order after a session's first click is, in some slice, either the slice's first order
+    or its first order after a click. So only these two are kept of each slice's orders.
     """
     pair = ["session_id", "category_id"]
-    moments = (
-        mentions(having(actions, "session_id", "ts"))
-        .groupBy(*pair, "ts")
-        .agg(*sums(*COUNTS))
-        .withColumn("clicked", F.expr("if(click_count > 0, ts, NULL)"))
+    moments = mentions(having(actions, "session_id", "ts")).selectExpr(
+        *pair, "ts", "if(click_count > 0, ts, NULL) AS clicked", "order_count", "pay_count"
     )
-    hours = (
-        with_slice(moments)
+    slices = (
+        in_slices(moments, is_busy(actions, "session_id"), ["order_count", "pay_count"])
         .withColumn("clicked", F.min("clicked").over(Window.partitionBy(*pair, "slice")))
         .groupBy(*pair, "slice")
         .agg(
@@ -186,7 +183,7 @@ def funnel(actions: DataFrame) -> DataFrame:
         )
     )
     journeys = (
-        hours.withColumn("clicked", F.min("clicked").over(Window.partitionBy(*pair)))
+        slices.withColumn("clicked", F.min("clicked").over(Window.partitionBy(*pair)))
         .where("clicked IS NOT NULL")
         .groupBy(*pair)
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import WEEK, slot_of
 from shoptrail.operators.actions import having, sums
-from shoptrail.operators.ordering import with_running, with_slice
+from shoptrail.operators.ordering import in_slices, is_busy, with_running
 from shoptrail.sources.scratch import materialize
 
 _OPENS, _PAYS, _CLOSES = 0, 1, 2
@@ -35,34 +35,32 @@ def performance(actions: DataFrame) -> DataFrame:
 def _credit_clicks(actions: DataFrame) -> DataFrame:
     """Counts of searches, with a null ``category``, and of clicks, each under its ``keyword``.
 
-    Most clicks find their search within their hour. Only those before the hour's first search are
-    compared with earlier hours, each of which is represented by its last search.
+    In a busy session, only the clicks before a slice's first search are compared with earlier
+    slices, each of which is represented by its last search.
     """
-    hour = ["session_id", "slice"]
+    piece = ["session_id", "slice"]
+    both = "stack(2, search_keyword, NULL, NULL, click_category_id) AS (keyword, category)"
+    either = actions.where("search_keyword IS NOT NULL OR click_category_id IS NOT NULL")
     events = (
-        having(actions, "session_id", "ts")
-        .selectExpr(
-            "session_id",
-            "ts",
-            "stack(2, search_keyword, NULL, NULL, click_category_id) AS (keyword, category)",
-        )
+        having(either, "session_id", "ts")
+        .selectExpr("session_id", "ts", both, "1L AS count")
         .where("keyword IS NOT NULL OR category IS NOT NULL")
-        .groupBy("session_id", "ts", "keyword", "category")
-        .count()
     )
     latest = F.last("keyword", ignorenulls=True)
-    inside = Window.partitionBy(*hour).orderBy("ts", F.desc_nulls_last("keyword"))
-    whole_hour = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hourly = (
-        with_slice(events)
-        .withColumns({"keyword": latest.over(inside), "closing": latest.over(whole_hour)})
-        .groupBy(*hour, "keyword", "category", "closing")
+    inside = Window.partitionBy(*piece).orderBy("ts", F.desc_nulls_last("keyword"))
+    whole_piece = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    credited = (
+        in_slices(events, is_busy(actions, "session_id"), ["count"])
+        .withColumns({"keyword": latest.over(inside), "closing": latest.over(whole_piece)})
+        .groupBy(*piece, "keyword", "category", "closing")
         .agg(*sums("count"))
     )
-    at_seam = F.expr("keyword IS NULL OR (category IS NULL AND keyword = closing)")
+    at_seam = F.expr(
+        "slice IS NOT NULL AND (keyword IS NULL OR (category IS NULL AND keyword = closing))"
+    )
     across = Window.partitionBy("session_id").orderBy("slice", F.asc_nulls_first("keyword"))
-    seams = hourly.where(at_seam).withColumn("keyword", latest.over(across))
-    return hourly.where(~at_seam).unionByName(seams)
+    seams = credited.where(at_seam).withColumn("keyword", latest.over(across))
+    return credited.where(~at_seam).unionByName(seams)
 
 
 def attribution(actions: DataFrame, within: int = WEEK) -> DataFrame:
@@ -74,7 +72,7 @@ def attribution(actions: DataFrame, within: int = WEEK) -> DataFrame:
     that a keyword sees while open are differences of running sums.
     """
     user, order = ["user_id"], ["ts", "kind"]
-    timeline = materialize(with_slice(_timeline(actions, within)))
+    timeline = in_slices(materialize(_timeline(actions, within)), is_busy(actions, "user_id"))
     forwards = {
         "open": ("sum", "change"),
         "latest": ("min", f"if(kind = {_OPENS} AND change = 0, struct(-ts, keyword), NULL)"),

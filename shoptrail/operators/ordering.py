@@ -1,10 +1,12 @@
 """Order-dependent work that stays parallel when one key holds much of the data.
 
-A window over a session sorts that whole session in one task, and a robot's session can be a
-third of the log. The helpers here cut each key's rows into *slices* of one clock hour, do the work
-inside the slices, and repair the seams from a few rows per slice. Callers first aggregate rows
-that are alike within a second, so a slice's size is bounded by the clock, and so is the number of
-a key's slices.
+A window over a session sorts that whole session in one task. That is the cheapest way for ordinary
+sessions, but a robot's can be a third of the log. So the few *busy* keys are found first, and their
+rows are cut into *slices* of one clock hour, after those that are alike within a second have been
+aggregated. The clock then bounds both the size and the number of a key's slices. The work is done
+inside the slices, and the seams are repaired from a few rows of each.
+
+Which keys count as busy affects only the speed, never a result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import HOUR, slot_of
+from shoptrail.functions.clock import HOUR
+from shoptrail.functions.literals import is_one_of
+from shoptrail.operators.actions import having, sums
 from shoptrail.sources.scratch import checkpoint
 from shoptrail.sources.tables import small_frame
 
+# The setting for the number of rows from which a key is busy, and its default.
+BUSY_ROWS_SETTING = "spark.shoptrail.busyRows"
+BUSY_ROWS = 2000
+# Bounds the list of busy keys. Any further key holds less than 1/10,000 of the rows.
+MOST_BUSY_KEYS = 10_000
+
 _COMBINED = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -23,9 +33,34 @@ _COMBINED = {
 }
 
 
-def with_slice(rows: DataFrame) -> DataFrame:
-    """Add ``slice``, the number of the clock hour that ``ts`` falls in."""
-    return rows.withColumn("slice", slot_of("ts", HOUR))
+def is_busy(rows: DataFrame, key: str) -> Column:
+    """A test for the values of a column that hold many of these rows, judged from a sample."""
+    threshold = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
+    fraction = min(40 / threshold, 1.0)
+    busiest = (
+        having(rows.select(key), key)
+        .sample(fraction, seed=0)
+        .groupBy(key)
+        .count()
+        .where(f"count >= {threshold * fraction}")
+        .orderBy(F.desc("count"))
+        .take(MOST_BUSY_KEYS)
+    )
+    return F.expr(is_one_of(key, [row[key] for row in busiest]))
+
+
+def in_slices(rows: DataFrame, busy: Column, counts: Sequence[str] = ()) -> DataFrame:
+    """Add ``slice``: the clock hour of ``ts`` where the key :func:`is_busy`, and else null.
+
+    Keys must not be null. Rows of busy keys that differ only in the columns ``counts`` are added
+    up before any shuffle. A later filter on whether ``slice`` is null costs nothing, as Spark
+    then drops one of the two branches from the plan.
+    """
+    cut = rows.where(busy)
+    if counts:
+        cut = cut.groupBy([name for name in rows.columns if name not in counts]).agg(*sums(*counts))
+    whole = rows.where(~busy).withColumn("slice", F.expr("bigint(NULL)"))
+    return whole.unionByName(cut.withColumn("slice", F.expr(f"nvl(floor(ts / {HOUR}), 0)")))
 
 
 def with_neighbours(
@@ -37,25 +72,21 @@ def with_neighbours(
     """Add values of neighbouring rows, as ``lag`` and ``lead`` over each key's rows would.
 
     ``shifts`` maps each new column to a non-null source column and an offset, negative for
-    earlier rows. The rows need a ``slice``. ``order`` begins with ``ts``, and only identical rows
-    may tie in it.
+    earlier rows. The rows come from :func:`in_slices`. ``order`` begins with ``ts``, and only
+    identical rows may tie in it.
     """
     inside = Window.partitionBy(*keys, "slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("slice", "place")
     reach = max(abs(offset) for _, offset in shifts.values())
-    marked = rows.withColumns(
-        {
-            **{name: F.lead(*shift).over(inside) for name, shift in shifts.items()},
-            "place": F.row_number().over(inside),
-            "beyond": F.lead("ts", reach).over(inside),
-        }
-    )
+    position = {"place": F.row_number().over(inside), "beyond": F.lead("ts", reach).over(inside)}
+    found = {name: F.lead(*shift).over(inside) for name, shift in shifts.items()}
     repaired = {
         name: F.coalesce(name, F.lead(*shift).over(across)) for name, shift in shifts.items()
     }
-    at_seam = F.expr(f"place <= {reach} OR beyond IS NULL")
+    marked = rows.withColumns({**found, **position})
+    at_seam = F.expr(f"slice IS NOT NULL AND (place <= {reach} OR beyond IS NULL)")
     seams = marked.where(at_seam).withColumns(repaired)
-    return marked.where(~at_seam).unionByName(seams).drop("place", "beyond")
+    return marked.where(~at_seam).unionByName(seams).drop(*position)
 
 
 def with_running(
@@ -67,8 +98,8 @@ def with_running(
 ) -> DataFrame:
     """Add running totals from either end of each key's rows, up to the row and its ties.
 
-    Each new column maps to ``sum``, ``min`` or ``max`` and a SQL expression. The rows need a
-    ``slice``, and ``order`` must begin with ``ts``. They are read twice.
+    Each new column maps to ``sum``, ``min`` or ``max`` and a SQL expression. The rows come from
+    :func:`in_slices`, and ``order`` begins with ``ts``. Those of busy keys are read twice.
     """
     per_slice, inside, carried, combined = [], {}, {}, {}
     for direction, totals in ((F.asc, forwards), (F.desc, backwards or {})):
@@ -80,10 +111,10 @@ def with_running(
             inside[name] = F.expr(f"{how}({value})").over(own_slice)
             carried[f"{name}_carried"] = F.expr(f"{how}({name})").over(passed_slices)
             combined[name] = F.expr(_COMBINED[how].format(name, f"{name}_carried"))
-    carries = rows.groupBy(*keys, "slice").agg(*per_slice).withColumns(carried).drop(*inside)
+    slice_totals = having(rows, "slice").groupBy(*keys, "slice").agg(*per_slice)
     return (
         rows.withColumns(inside)
-        .join(carries, [*keys, "slice"])
+        .join(slice_totals.withColumns(carried).drop(*inside), [*keys, "slice"], "left")
         .withColumns(combined)
         .select(*rows.columns, *combined)
     )

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import with_neighbours, with_slice
+from shoptrail.operators.ordering import in_slices, is_busy, with_neighbours
 
 PATH_ORDER = ("ts", "page_id")
 
 
-def stops(actions: DataFrame, *by: str) -> DataFrame:
-    """One row per session, second and page, with its ``views`` and its hour ``slice``.
+def page_views(actions: DataFrame, *columns: str) -> DataFrame:
+    """The actions that belong to a path, each as one of the ``views``, with further columns."""
+    return having(actions, "session_id", *PATH_ORDER).selectExpr(
+        "session_id", *PATH_ORDER, *columns, "1L AS views"
+    )
+
 
-    Views of a page within one second are neighbours in the path, so a stop stands for all of them.
+def stops(actions: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`page_views` in slices.
+
+    Views of a page within one second are neighbours in the path, so a stop may stand for many.
     """
-    return with_slice(
-        having(actions, "session_id", *PATH_ORDER)
-        .groupBy("session_id", *PATH_ORDER, *by)
-        .agg(F.count("*").alias("views"))
-    )
+    return in_slices(page_views(actions, *columns), is_busy(actions, "session_id"), ["views"])
 
 
 def moves(

@@ -16,7 +16,6 @@ from shoptrail.sources.tables import small_frame
 
 # However small the log, a pattern must be seen in this many sessions.
 LEAST_SESSIONS = 3
-LONG_PATH = 1000
 
 
 def _threshold(sessions: int, support: Fraction) -> int:
@@ -67,21 +66,17 @@ def order_sets(
 
 
 def page_sequences(
-    actions: DataFrame,
-    support: Fraction = Fraction(1, 50),
-    longest: int = 4,
-    long_path: int = LONG_PATH,
+    actions: DataFrame, support: Fraction = Fraction(1, 50), longest: int = 4
 ) -> DataFrame:
     """The sequences of two to ``longest`` pages that enough paths contain, with any detours.
 
-    PrefixSpan needs each path in one row. Paths of more than ``long_path`` stops are first
-    replaced by equivalent ones of bounded length; the result doesn't depend on that number.
+    PrefixSpan needs each path in one row. Those of busy sessions are first replaced, by hour, by
+    day and as a whole, with paths of bounded length that contain exactly the same sequences.
     """
     if not 2 <= longest <= 4:
         raise ValueError("sequences have two to four pages")
     stops = materialize(paths.stops(actions))
-    lengths = materialize(stops.groupBy("session_id").count())
-    sessions = lengths.count()
+    sessions = stops.select("session_id").distinct().count()
     needed = _threshold(sessions, support)
     pages = materialize(
         stops.groupBy("page_id")
@@ -91,14 +86,13 @@ def page_sequences(
     views = stops.join(pages, "page_id", "semi").selectExpr(
         "session_id", "slice", "ts", "page_id", f"explode(sequence(1, least(views, {longest}))) nth"
     )
-    long_paths = materialize(lengths.where(f"count > {long_path}"))
-    condensed = views.join(long_paths, "session_id", "semi")
-    for piece in (["session_id", "slice"], ["session_id"]):
+    condensed = views.where("slice IS NOT NULL").withColumn("day", F.expr("floor(slice / 24)"))
+    for piece in (["session_id", "slice"], ["session_id", "day"], ["session_id"]):
         condensed = _condense(condensed, piece)
     in_order = "sort_array(collect_list(struct(ts, page_id)))"
     sequences = materialize(
-        views.join(long_paths, "session_id", "anti")
-        .unionByName(condensed)
+        views.where("slice IS NULL")
+        .unionByName(condensed.drop("day"))
         .groupBy("session_id")
         .agg(F.expr(f"transform({in_order}, view -> array(view.page_id)) AS sequence"))
     )

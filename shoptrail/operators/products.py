@@ -8,7 +8,7 @@ from shoptrail.functions.text import product_status
 from shoptrail.operators.actions import having, sums
 from shoptrail.operators.categories import COUNTS, mentions
 from shoptrail.operators.cooccurrence import session_members, shared_groups
-from shoptrail.operators.ordering import top_per_group, with_neighbours, with_slice
+from shoptrail.operators.ordering import in_slices, is_busy, top_per_group, with_neighbours
 
 
 def city_top(actions: DataFrame, products: DataFrame, limit: int = 3) -> DataFrame:
@@ -71,12 +71,12 @@ def click_trails(actions: DataFrame, reach: int = 1) -> DataFrame:
     Clicks are ordered by time and then by product; those on one product in one second are one.
     """
     clicks = having(actions, "session_id", "ts", "click_product_id").selectExpr(
-        "session_id", "ts", "click_product_id AS product_id"
+        "session_id", "ts", "click_product_id AS product_id", "1L AS clicks"
     )
+    sliced = in_slices(clicks, is_busy(actions, "session_id"), ["clicks"])
+    distinct = sliced.drop("clicks").repartition("session_id", "slice").distinct()
     shifts = {f"next_{offset}": ("product_id", offset) for offset in range(1, reach + 1)}
-    return with_neighbours(
-        with_slice(clicks.distinct()), ["session_id"], ["ts", "product_id"], shifts
-    )
+    return with_neighbours(distinct, ["session_id"], ["ts", "product_id"], shifts)
 
 
 def purchases(actions: DataFrame) -> DataFrame:

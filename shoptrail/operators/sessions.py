@@ -14,7 +14,7 @@ from shoptrail.functions.measures import (
     visit_bucket,
 )
 from shoptrail.operators.actions import having, kind_counts, sums
-from shoptrail.operators.ordering import with_slice
+from shoptrail.operators.ordering import in_slices, is_busy
 
 ATTRIBUTES = ("age", "professional", "city", "sex")
 SUMMARY = ("session_id", "user_id", "start_time", "end_time", "visit_length", "step_length")
@@ -190,21 +190,21 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
         .agg(*sums("change", "started"))
     )
     hours = (
-        with_slice(changes)
-        .withColumn("rise", F.sum("change").over(Window.partitionBy("slice").orderBy("ts")))
-        .groupBy("slice")
+        changes.withColumn("hour", slot_of("ts", HOUR))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy("hour").orderBy("ts")))
+        .groupBy("hour")
         .agg(
             *sums("change", "started"),
             F.expr("max(rise) AS peak_rise"),
             F.expr("min_by(ts, struct(-rise, ts)) AS peak_ts"),
         )
     )
-    still_open = F.sum("change").over(Window.orderBy("slice")) - F.col("change")
+    still_open = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return (
         hours.withColumn("peak_open", still_open + F.col("peak_rise"))
         .where("started > 0")
         .select(
-            time_of(f"slice * {HOUR}").alias("hour_start"),
+            time_of(f"hour * {HOUR}").alias("hour_start"),
             "started",
             "peak_open",
             time_of("peak_ts").alias("peak_time"),
@@ -215,26 +215,26 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
 def bursts(actions: DataFrame) -> DataFrame:
     """Each session's busiest sixty seconds: ``peak_actions`` from ``peak_start`` on.
 
-    The first minute of every hour is also given to the hour before, so that each hour of a
-    session can be searched on its own.
+    The first minute of a slice is also given to the slice before, so that each can be searched
+    on its own.
     """
-    per_second = (
-        having(actions, "session_id", "ts")
-        .groupBy("session_id", "ts")
-        .agg(F.count("*").alias("timed_actions"), F.count("click_category_id").alias("click_count"))
+    counts = ["timed_actions", "click_count"]
+    timed = having(actions, "session_id", "ts").selectExpr(
+        "session_id", "ts", "1L AS timed_actions", "nvl2(click_category_id, 1L, 0L) AS click_count"
     )
-    slices = F.sequence(slot_of(f"ts - {MINUTE - 1}", HOUR), slot_of("ts", HOUR))
+    borrowed = f"slice IS NOT NULL AND pmod(ts, {HOUR}) < {MINUTE}"
     next_minute = (
-        Window.partitionBy("session_id", "slice").orderBy("ts").rangeBetween(0, MINUTE - 1)
+        Window.partitionBy("session_id", "searched").orderBy("ts").rangeBetween(0, MINUTE - 1)
     )
     return (
-        per_second.withColumn("slice", F.explode(slices))
+        in_slices(timed, is_busy(actions, "session_id"), counts)
+        .selectExpr("*", f"explode(if({borrowed}, array(slice, slice - 1), array(slice))) searched")
         .withColumn("burst", F.sum("timed_actions").over(next_minute))
-        .where(F.col("slice") == slot_of("ts", HOUR))
+        .where("searched <=> slice")
         .groupBy("session_id")
         .agg(
             F.max("burst").alias("peak_actions"),
             time_of("min_by(ts, struct(-burst, ts))").alias("peak_start"),
-            *sums("timed_actions", "click_count"),
+            *sums(*counts),
         )
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import valid_date
+from shoptrail.functions.literals import is_one_of, literal
 from shoptrail.functions.text import id_list, strict_json, text_list
 from shoptrail.sources.tables import small_frame
 
@@ -65,6 +66,12 @@ class Task:
     problem: str | None = None
     task_status: str | None = None
 
+    @property
+    def in_range(self) -> str:
+        """SQL that tests whether a row's ``date`` lies in this task's range, compared as text."""
+        limit = f" AND date <= {literal(self.end_date)}" if self.end_date else ""
+        return f"date >= {literal(self.start_date)}{limit}"
+
 
 def decode_tasks(table: DataFrame) -> DataFrame:
     """Each task's typed parameters, and in ``problem`` the first reason why it can't run.
@@ -139,6 +146,7 @@ class TaskBatch:
         """Batches that hold all these tasks; one empty batch if there are none."""
         return [cls(spark, part) for part in list(batched(tasks, BATCH_SIZE)) or [()]]
 
+    @cached_property
     def parameters(self) -> DataFrame:
         """One row per task with its range, its filters and its ``bit`` in masks."""
         rows = (
@@ -154,41 +162,31 @@ class TaskBatch:
         return small_frame(self.spark, rows, schema)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add some columns of :meth:`parameters`, or all of them, to rows that have a task id."""
-        parameters = self.parameters().select("task_id", *columns) if columns else self.parameters()
+        """Add some columns of :attr:`parameters`, or all of them, to rows that have a task id."""
+        parameters = self.parameters.select("task_id", *columns) if columns else self.parameters
         return rows.join(F.broadcast(parameters), "task_id")
 
     def complete(self, per_task: DataFrame) -> DataFrame:
         """Counts that have at most one row per task, with zeros for the tasks that have none."""
-        every_task = self.parameters().select("task_id")
+        every_task = self.parameters.select("task_id")
         return every_task.join(F.broadcast(per_task), "task_id", "left").fillna(0)
 
     def scan(self, log: DataFrame) -> DataFrame:
         """The rows in any task's range, by a filter that reaches the files and their folders."""
-        date = F.col("date")
-        ranges = sorted({(task.start_date, task.end_date or "") for task in self.tasks})
-        tests = (date.between(start, end) if end else date >= start for start, end in ranges)
-        return log.where(reduce(Column.__or__, tests, F.lit(False)))
+        ranges = sorted({task.in_range for task in self.tasks})
+        return log.where(" OR ".join(ranges) or "false")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Repeat each row, with a ``task_id``, for every task whose range holds its ``date``."""
-        date = F.col("date")
-        owners = [
-            F.when(
-                date.between(t.start_date, t.end_date) if t.end_date else date >= t.start_date,
-                F.lit(t.task_id),
-            )
-            for t in self.tasks
-        ]
-        task_id = F.explode(F.array(*owners).cast("array<bigint>"))
+        owners = ", ".join(f"if({t.in_range}, {literal(t.task_id)}, NULL)" for t in self.tasks)
+        task_id = F.expr(f"explode(CAST(array({owners}) AS array<bigint>))")
         return rows.withColumn("task_id", task_id).where("task_id IS NOT NULL")
 
     def mask(self, column: str, listed: Callable[[Task], Sequence | None]) -> Column:
         """A bigint with the bits of the tasks that list the column's value."""
-        value = F.col(column)
         bits = (
-            F.when(value.isin(list(listed(task))), 1 << bit).otherwise(0)
+            f" + if({is_one_of(column, listed(task))}, {1 << bit}L, 0)"
             for bit, task in enumerate(self.tasks)
             if listed(task)
         )
-        return sum(bits, F.lit(0).cast("bigint"))
+        return F.expr("0L" + "".join(bits))

@@ -92,9 +92,11 @@ def task_filter_attrition(spark: SparkSession, source: str) -> DataFrame:
 def filtered_session_actions(spark: SparkSession, source: str) -> DataFrame:
     """List all raw in-range actions of every session task's audience, for further analysis."""
     log = read_log(spark, source)
-    return _from_audiences(
-        spark, source, lambda actions, selected, batch: audience.details(log, selected, batch)
-    )
+
+    def job(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
+        return audience.details(log, materialize(selected), batch)
+
+    return _from_audiences(spark, source, job)
 
 
 def session_histogram(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import day_of
 from shoptrail.operators import flows, paths
 from shoptrail.operators.actions import sums
-from shoptrail.operators.ordering import with_slice
+from shoptrail.operators.ordering import in_slices, is_busy
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans.inputs import read_tasks
 from shoptrail.sources.daily_table import DailyTable
@@ -39,15 +39,16 @@ class PageConversion(StreamJob):
         self.rates = DailyTable(spark, f"{self.folder}/page_conversion", rate)
 
     def absorb(self, rows: DataFrame, batch_id: str) -> None:
-        new = materialize(paths.stops(rows, "date").drop("slice").withColumn("view_day", day_of("ts")))
+        new = materialize(paths.page_views(rows, "date").withColumn("view_day", day_of("ts")))
         days = self.stops.days_of(new)
-        near = (
+        near = materialize(
             self.stops.read(days)
             .unionByName(self.day_ends.read(self.day_ends.folders().keys() - days))
-            .join(new, "session_id", "semi")
+            .join(materialize(new.select("session_id").distinct()), "session_id", "semi")
         )
         both_ways = near.selectExpr("*", "explode(array(-1, 1)) AS sign")
-        signed = with_slice(both_ways.unionByName(new.selectExpr("*", "1 AS sign")))
+        views = both_ways.unionByName(new.selectExpr("*", "1 AS sign"))
+        signed = in_slices(views, is_busy(views, "session_id"), ["views"])
         changes = reduce(DataFrame.union, (self._changes(signed, batch) for batch in self.batches))
         # The rates go first, since they need the stored views as they were before this batch.
         self.rates.merge(batch_id, changes, self._add_up)

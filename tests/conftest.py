@@ -5,6 +5,7 @@ import os
 import pytest
 
 from shoptrail.operators.actions import parse_actions
+from shoptrail.operators.ordering import BUSY_ROWS_SETTING
 from shoptrail.session import build_session
 from shoptrail.sources import schemas
 from tests import shops
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone whose clocks jump within the log's dates, to expose any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # So low that even the small shops have both ordinary and busy sessions.
+        BUSY_ROWS_SETTING: "20",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",

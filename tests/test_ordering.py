@@ -6,21 +6,33 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import numbered, with_neighbours, with_running, with_slice
+from shoptrail.operators.ordering import in_slices, is_busy, numbered, with_neighbours, with_running
 from shoptrail.sources.tables import small_frame
 from tests.compare import rows_of
 
 
 @pytest.fixture
 def events(spark):
-    """Two keys with hours of none, one or many rows, some of them identical."""
+    """An ordinary key, and two busy ones with hours of none, one or many rows, some identical."""
     chance = random.Random(7)
     rows = [
         (key, chance.randrange(-5, span) * 900, chance.randrange(3))
-        for key, span in (("dense", 12), ("sparse", 400))
-        for _ in range(90)
+        for key, span, size in (("dense", 12, 90), ("sparse", 400, 90), ("ordinary", 12, 15))
+        for _ in range(size)
     ]
-    return with_slice(small_frame(spark, rows, "key string, ts bigint, value bigint"))
+    frame = small_frame(spark, rows, "key string, ts bigint, value bigint")
+    return in_slices(frame, is_busy(frame, "key"))
+
+
+def test_only_busy_keys_are_cut(events):
+    cut = events.selectExpr("key", "slice IS NOT NULL").distinct()
+    assert rows_of(cut) == [("dense", True), ("ordinary", False), ("sparse", True)]
+
+
+def test_copies_of_a_busy_key_are_added_up(spark):
+    copies = spark.range(100_000).selectExpr("'robot' AS key", "id % 2 * 3600 AS ts", "1L AS n")
+    sliced = in_slices(copies, is_busy(copies, "key"), ["n"])
+    assert rows_of(sliced) == [("robot", 0, 50_000, 0), ("robot", 3600, 50_000, 1)]
 
 
 def test_neighbours_are_found_across_slices(events):

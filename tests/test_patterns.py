@@ -57,16 +57,15 @@ def test_order_sets_equal_those_counted_from_all_subsets(actions_of):
     assert_same_rows(rows_of(patterns.order_sets(actions_of(log))), expected)
 
 
-@pytest.mark.parametrize("long_path", [0, 1000])
-def test_page_sequences_survive_the_condensing_of_long_paths(actions_of, long_path):
+def test_page_sequences_survive_the_condensing_of_busy_sessions(actions_of):
     chance = random.Random(11)
     paths = [chance.choices(range(5), [30, 12, 3, 2, 1], k=chance.randint(1, 36)) for _ in range(30)]
     log = [
-        action(f"s{number}", place * 200, page_id=page)
+        action(f"s{number}", place * (20, 200, 5000)[number % 3], page_id=page)
         for number, path in enumerate(paths)
         for place, page in enumerate(path)
     ]
     counts = Counter(s for path in paths for n in (2, 3, 4) for s in set(combinations(path, n)))
     expected = [(",".join(map(str, pages)), count) for pages, count in counts.items() if count >= 3]
-    found = patterns.page_sequences(actions_of(log), Fraction(1, 10), long_path=long_path)
+    found = patterns.page_sequences(actions_of(log), Fraction(1, 10))
     assert_same_rows(rows_of(found.select("page_sequence", "session_count")), expected)
