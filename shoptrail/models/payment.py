@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, MINUTE, slot_of
-from shoptrail.models.training import cutoff_day, fit_classifier, with_probability
+from shoptrail.models.training import cutoff_day, fit_classifier, save_version, with_probability
 from shoptrail.operators.actions import having, kind_counts
 from shoptrail.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def predict_payments(actions: DataFrame, users: DataFrame, model_path: str) -> D
     sessions = materialize(openings(actions, users))
     held_out = F.col("start_ts") >= cutoff * DAY
     model = fit_classifier(sessions.where(~held_out), list(FEATURES), "paid")
-    model.write().overwrite().save(model_path)
+    save_version(actions.sparkSession, model, model_path)
     return with_probability(model, sessions.where(held_out), "pay_probability").select(
         "session_id", "opening_actions", "paid", "pay_probability"
     )

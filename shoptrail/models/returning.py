@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.models.training import HELD_OUT_DAYS, cutoff_day, fit_classifier, with_probability
+from shoptrail.models.training import (
+    HELD_OUT_DAYS,
+    cutoff_day,
+    fit_classifier,
+    save_version,
+    with_probability,
+)
 from shoptrail.operators.actions import having
 from shoptrail.sources.scratch import materialize
 
@@ -45,7 +51,7 @@ def predict_returns(actions: DataFrame, model_path: str) -> DataFrame:
     known_days = history.agg(cutoff - F.min("day")).first()[0] or 0
     rehearsal = cutoff - min(HELD_OUT_DAYS, known_days // 2)
     model = fit_classifier(materialize(habits(history, rehearsal)), FEATURES, "returned")
-    model.write().overwrite().save(model_path)
+    save_version(actions.sparkSession, model, model_path)
     return with_probability(model, habits(user_days, cutoff), "return_probability").select(
         "user_id", "days_idle", "returned", "return_probability"
     )

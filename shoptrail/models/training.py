@@ -6,10 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import valid_date
+from shoptrail.sources import files
 from shoptrail.sources.tables import small_frame
 
 HELD_OUT_DAYS = 7
@@ -44,6 +45,12 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
     return Pipeline(stages=[hasher, regression]).fit(labelled)
 
 
+def save_version(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model as ``<path>/v0001``, or under the next number after the earlier versions."""
+    latest = max((int(name.removeprefix("v")) for name in files.list_names(spark, path)), default=0)
+    model.save(f"{path}/v{latest + 1:04d}")
+
+
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability that a :func:`fit_classifier` model gives to the label being true."""
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

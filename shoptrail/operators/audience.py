@@ -79,10 +79,11 @@ def _passes(filters: Iterable[str]) -> str:
 def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
     """Each row, with a ``task_id``, for every task that chose its session and covers its date.
 
-    ``chosen`` holds each task's sessions once. Set ``few`` if their number has a fixed limit per
-    task; they are then broadcast, and the rows aren't shuffled at all.
+    ``chosen`` holds each task's sessions once, or once per ``origin``, which is then passed on. Set
+    ``few`` if their number has a fixed limit; they are then broadcast, and no row is shuffled.
     """
-    ranged = batch.attach(chosen.select("task_id", "session_id"), "start_date", "end_date")
+    keys = chosen.select("task_id", "session_id", *_origin(chosen))
+    ranged = batch.attach(keys, "start_date", "end_date")
     return (
         batch.scan(rows)
         .join(F.broadcast(ranged) if few else ranged, "session_id")
@@ -93,8 +94,13 @@ def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = Fa
 
 def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
     """The raw in-range actions of each task's chosen sessions, as ``session_detail`` rows."""
+    columns = [*DETAIL, *_origin(chosen)]
     if few:
-        return rows_of(log, chosen, batch, few=True).select(*DETAIL)
+        return rows_of(log, chosen, batch, few=True).select(columns)
     busy = is_busy(batch.scan(log), "session_id")
-    ordinary = rows_of(log.where(~busy), chosen, batch).select(*DETAIL)
+    ordinary = rows_of(log.where(~busy), chosen, batch).select(columns)
     return ordinary.union(details(log, chosen.where(busy), batch, few=True))
+
+
+def _origin(chosen: DataFrame) -> list[str]:
+    return ["origin"] if "origin" in chosen.columns else []

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import valid_date
 from shoptrail.operators import categories, sessions
 from shoptrail.operators.actions import having, kind_counts, parse_actions, sums
-from shoptrail.sources.daily_table import DailyTable
 from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.stored_table import StoredTable, by_day
 from shoptrail.sources.tables import read_log
 
 
@@ -25,13 +25,13 @@ class SessionSummaries:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{sessions.SUMMARY_SCHEMA}, order_actions bigint, pay_actions bigint"
-        self.table = DailyTable(spark, f"{folder}/session_summary", schema, "end_time")
+        self.table = StoredTable(spark, f"{folder}/session_summary", schema, by_day("end_time"))
 
-    def merge(self, load_id: str, log: DataFrame) -> None:
+    def merge(self, log: DataFrame, load_id: str) -> None:
         """Insert the load's new sessions and update those that it continues."""
         self.table.merge(
-            load_id,
             sessions.summarize(parse_actions(log), *kind_counts("order", "pay")),
+            load_id,
             lambda parts: sessions.combine(parts, *sums("order_actions", "pay_actions")),
             meets=sessions.continued,
         )
@@ -42,9 +42,9 @@ class CategoryDays:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"action_day date, {categories.COUNTS_SCHEMA}, late_count bigint, last_filed date"
-        self.table = DailyTable(spark, f"{folder}/category_daily", schema, "action_day")
+        self.table = StoredTable(spark, f"{folder}/category_daily", schema, by_day("action_day"))
 
-    def merge(self, load_id: str, log: DataFrame) -> None:
+    def merge(self, log: DataFrame, load_id: str) -> None:
         """Add the load's counts to the days that its actions belong to."""
         dated = having(parse_actions(log), "action_date", "action_time")
         mentions = categories.mentions(dated).selectExpr(
@@ -53,7 +53,7 @@ class CategoryDays:
             "int(action_date > action_day) AS late_count",
             "action_date AS last_filed",
         )
-        self.table.merge(load_id, self._add_up(mentions), self._add_up)
+        self.table.merge(self._add_up(mentions), load_id, self._add_up)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _backfill(target: SessionSummaries | CategoryDays, log: DataFrame, loads: in
     if foreign := set(target.table.loads()) - divided.keys():
         raise ValueError(f"{target.table.path} holds loads that may overlap: {sorted(foreign)}")
     for load_id, rows in divided.items():
-        target.merge(load_id, rows)
+        target.merge(rows, load_id)
     return target.table.read()
 
 

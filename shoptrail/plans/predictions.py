@@ -13,26 +13,27 @@ from shoptrail.models import (
     traffic,
 )
 from shoptrail.plans.inputs import read_actions
-from shoptrail.sources.results import write_table
-from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.scratch import output_path
+from shoptrail.sources.stored_table import write_stored
 from shoptrail.sources.tables import read_users
 
 
 def session_payment_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Predict from its first minute whether each session of the last week goes on to pay."""
-    path = f"{output_folder(spark, output)}/session_payment_model"
+    path = output_path(spark, output, "session_payment_model")
     return payment.predict_payments(read_actions(spark, source), read_users(spark, source), path)
 
 
 def user_return_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Predict which users come back in the last week, to find those who are about to be lost."""
-    path = f"{output_folder(spark, output)}/user_return_model"
+    path = output_path(spark, output, "user_return_model")
     return returning.predict_returns(read_actions(spark, source), path)
 
 
 def next_page_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Predict the three likeliest next pages from the last two, and count last week's hits."""
-    return next_page.predict_next_pages(read_actions(spark, source), output_folder(spark, output))
+    path = output_path(spark, output, "next_page_model")
+    return next_page.predict_next_pages(read_actions(spark, source), path)
 
 
 def product_recommendations(
@@ -40,7 +41,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Store ten products for each user that they hadn't clicked before the last week."""
     chosen = recommendations.recommend_from_history(read_actions(spark, source))
-    return write_table(chosen, output_folder(spark, output), "product_recommendations")
+    return write_stored(chosen, output_path(spark, output, "product_recommendations"))
 
 
 def hourly_traffic_forecast(spark: SparkSession, source: str) -> DataFrame:
@@ -52,14 +53,14 @@ def session_clusters(spark: SparkSession, source: str, output: str | None = None
     """Sort sessions into six learned types, and store the types as ``session_cluster_centres``."""
     clustered = clusters.cluster_sessions(read_actions(spark, source))
     centres = clusters.describe_clusters(clustered)
-    write_table(centres, output_folder(spark, output), "session_cluster_centres")
+    write_stored(centres, output_path(spark, output, "session_cluster_centres"))
     return clustered
 
 
 def product_embeddings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store a vector for each product, close to those of the products clicked next to it."""
     vectors = embeddings.embed_products(read_actions(spark, source))
-    return write_table(vectors, output_folder(spark, output), "product_embeddings")
+    return write_stored(vectors, output_path(spark, output, "product_embeddings"))
 
 
 def session_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:

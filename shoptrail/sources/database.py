@@ -1,10 +1,10 @@
 """Tasks and results in a relational database, over JDBC."""
 
+import threading
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import is_local
 
@@ -20,6 +20,7 @@ class Database:
         self.spark = spark
         self.url = url
         self.options = {"batchsize": "5000", "numPartitions": "16", **options}
+        self._writing = threading.Lock()
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -28,9 +29,9 @@ class Database:
             raise ValueError("on a cluster, name a database that all executors can reach")
         return cls(spark, f"jdbc:derby:memory:shoptrail_{uuid.uuid4().hex};create=true")
 
-    def read(self, table: str) -> DataFrame:
-        """A table of the database. Filters on it are evaluated by the database."""
-        return self.spark.read.jdbc(self.url, table, properties=self.options)
+    def read(self, table: str, **options: str) -> DataFrame:
+        """A table of the database. By default, filters on it are evaluated by the database."""
+        return self.spark.read.jdbc(self.url, table, properties=self.options | options)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, creating the table if it is missing."""
@@ -41,25 +42,24 @@ class Database:
         rows.write.jdbc(self.url, table, mode="ignore", properties=self.options)
 
     def replace(
-        self, table: str, rows: DataFrame, task_ids: Sequence[int], origin: str | None = None
+        self, table: str, rows: DataFrame, task_ids: Sequence[int], origins: Sequence[str] = ()
     ) -> DataFrame:
         """Store ``rows`` as all that these tasks have in the table, and return them as stored.
 
         Executors fill a staging table, and one transaction swaps its rows in. Readers therefore
         never see half a result, and a failed write leaves the earlier one in place.
         """
-        columns = rows.columns
-        owned = f"{self._quote('task_id')} IN ({', '.join(str(int(id_)) for id_ in task_ids)})"
-        mine = F.col("task_id").isin(list(task_ids))
-        if origin:
-            rows = rows.withColumn("origin", F.lit(origin))
+        ids = ", ".join(f"{task_id:d}" for task_id in task_ids)
+        owned = f"{self._quote('task_id')} IN ({ids})" if task_ids else "1 = 0"
+        if origins:
             # Some databases store text as large objects, which allow LIKE but not equality.
-            owned += f" AND {self._quote('origin')} LIKE '{origin}'"
-            mine &= F.col("origin").rlike(f"^{origin}$")
-        self.create(table, rows.limit(0))
-        if task_ids:
+            tests = (f"{self._quote('origin')} LIKE '{origin}'" for origin in origins)
+            owned += f" AND ({' OR '.join(tests)})"
+        with self._writing:
+            self.create(table, rows.limit(0))
             self._swap_in(table, rows, owned)
-        return self.read(table).where(mine).select(columns)
+        stored = self.read(f"(SELECT * FROM {table} WHERE {owned}) owned", pushDownPredicate="false")
+        return stored.select(rows.columns)
 
     def _swap_in(self, table: str, rows: DataFrame, owned: str) -> None:
         staging = f"{table}_{uuid.uuid4().hex[:12]}"

@@ -25,7 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -35,14 +35,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that readers see either whole or not at all."""
-    file_system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that readers see whole or not at all; False if it exists already."""
+    file_system, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} was written by another run")
+    return not file_system.exists(target) and file_system.rename(draft, target)

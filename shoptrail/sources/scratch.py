@@ -37,6 +37,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a table or model of this name goes in the :func:`output_folder`."""
+    return f"{output_folder(spark, output)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a table in the shared folder.
 

@@ -1,0 +1,190 @@
+"""Parquet tables that change in one step, and take in each load exactly once.
+
+Plain Parquet can neither replace several folders at once nor remember what it has been given,
+and reruns, incremental jobs and streams need both. So a write puts the parts that it changes into
+a new folder and then publishes a small commit file, which lists the folders that now make up each
+part. A write that stops before its commit has changed nothing.
+
+::
+
+    <path>/data/00000002-5f1c.../day=2024-03-04/*.parquet
+    <path>/commits/00000002.json
+
+Nothing is ever deleted, so readers of an earlier commit are safe.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.sources import files
+from shoptrail.sources.scratch import checkpoint
+
+# A load has a name, or the number of a stream's batch; such numbers arrive in order.
+LoadId = str | int
+
+_WHOLE = "all"
+
+
+class Filing(NamedTuple):
+    """How a table is divided: its folders' label, and SQL for the name of a row's part."""
+
+    label: str
+    part: str
+
+
+def by_day(column: str) -> Filing:
+    """A part for each day of a date or time column, and one for null."""
+    return Filing("day", f"nvl(string(date({column})), 'none')")
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another run has changed the same parts of a table in the meantime."""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = -1
+    schema: str | None = None
+    loads: list[str] = field(default_factory=list)
+    last_batch: int = -1
+    parts: dict[str, list[str]] = field(default_factory=dict)
+
+
+class StoredTable:
+    """The table at ``path``. ``schema`` is needed only to read it before its first commit."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        filing: Filing | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.filing = filing
+        self._known = _Commit()
+
+    def loads(self) -> list[str]:
+        """The named loads that the table holds, oldest first."""
+        return self._latest().loads
+
+    def holds(self, load: LoadId | None) -> bool:
+        """Whether the table has taken in this load."""
+        commit = self._latest()
+        return load <= commit.last_batch if isinstance(load, int) else load in commit.loads
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that make up each part now. All others under ``data`` are history."""
+        return {
+            part: [f"{self.path}/data/{name}" for name in names]
+            for part, names in self._latest().parts.items()
+        }
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as of its last commit, or only some of its parts."""
+        folders = self.folders()
+        schema = self.schema or self._known.schema
+        if schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        paths = (path for part in folders if parts is None or part in parts for path in folders[part])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that these rows would be filed under."""
+        return {part for (part,) in rows.selectExpr(self.filing.part).distinct().collect()}
+
+    def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
+        """Add rows, unless the table holds this load already."""
+        self.replace(rows, (), load)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        load: LoadId,
+        combine: Callable[[DataFrame], DataFrame],
+        meets: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Fold changes into the parts that they touch, unless the table holds this load already.
+
+        ``combine`` turns the stored rows of those parts plus the changes into their new rows. If a
+        change can affect a row of another part, ``meets(stored, changes)`` finds such rows, and
+        their parts are rewritten too.
+        """
+        if self.holds(load):
+            return
+        base, parts = self._known, {_WHOLE}
+        if self.filing:
+            changes = checkpoint(changes)
+            parts = self.parts_of(changes)
+        if meets and (others := base.parts.keys() - parts):
+            parts |= self.parts_of(meets(self.read(others), changes))
+        rows = combine(self.read(parts).unionByName(changes, allowMissingColumns=True))
+        self._commit(base, rows, parts, load)
+
+    def replace(self, rows: DataFrame, parts: Collection[str], load: LoadId | None = None) -> None:
+        """Withdraw some parts and add rows in one step, unless the table holds this load already."""
+        if not self.holds(load):
+            self._commit(self._known, rows, parts, load)
+
+    def _commit(
+        self, base: _Commit, rows: DataFrame, withdrawn: Collection[str], load: LoadId | None
+    ) -> None:
+        written = self._write(rows, f"{base.number + 1:08d}-{uuid.uuid4().hex[:12]}")
+        while True:
+            # Other runs may have committed since; that matters only if they touched these parts.
+            repeated, last = self.holds(load), self._known
+            if repeated or any(last.parts.get(part) != base.parts.get(part) for part in withdrawn):
+                raise ConcurrentWrite(f"{self.path} was changed by another run")
+            parts = {part: names for part, names in last.parts.items() if part not in withdrawn}
+            commit = _Commit(
+                number=last.number + 1,
+                schema=self.schema or rows.schema.toNullable().toDDL(),
+                loads=[*last.loads, load] if isinstance(load, str) else last.loads,
+                last_batch=load if isinstance(load, int) else last.last_batch,
+                parts=parts | {part: [*parts.get(part, ()), name] for part, name in written.items()},
+            )
+            if files.publish(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit))):
+                self._known = commit
+                return
+
+    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each part that has any."""
+        folder = f"{self.path}/data/{name}"
+        if self.filing is None:
+            rows.write.parquet(folder)
+            return {_WHOLE: name}
+        label, part = self.filing
+        # Rebalancing gives files of even size, however unequal the parts are.
+        filed = rows.withColumn(label, F.expr(part)).hint("rebalance", label)
+        filed.write.parquet(folder, partitionBy=label)
+        subfolders = files.list_names(self.spark, folder)
+        return {sub.removeprefix(f"{label}="): f"{name}/{sub}" for sub in subfolders}
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:08d}.json"
+
+    def _latest(self) -> _Commit:
+        if files.exists(self.spark, self._commit_path(self._known.number + 1)):
+            number = len(files.list_names(self.spark, f"{self.path}/commits")) - 1
+            self._known = _Commit(**json.loads(files.read(self.spark, self._commit_path(number))))
+        return self._known
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job has stored."""
+    return StoredTable(spark, path).read()
+
+
+def write_stored(rows: DataFrame, path: str, filing: Filing | None = None) -> DataFrame:
+    """Make these rows the whole of a table, and return them as stored."""
+    table = StoredTable(rows.sparkSession, path, filing=filing)
+    table.replace(rows, table.folders())
+    return table.read()

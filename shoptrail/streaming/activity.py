@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import time_key
 from shoptrail.operators import categories
 from shoptrail.operators.actions import KINDS, having, kind_counts, parse_actions
-from shoptrail.sources.daily_table import DailyTable
+from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.runner import StreamJob
 
 
 def _publish(
-    table: DailyTable, batch_id: str, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    table: StoredTable, batch_id: int, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    if batch_id in table.loads():
+    if table.holds(batch_id):
         # The table has this batch, but Spark's state only moves on if the batch is computed.
         totals.write.format("noop").mode("append").save()
     else:
-        table.merge(batch_id, totals, combine)
+        table.merge(totals, batch_id, combine)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -36,7 +36,7 @@ class MinuteActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = "minute timestamp_ntz, " + ", ".join(f"{name} bigint" for name in self.COUNTS)
-        self.minutes = DailyTable(spark, f"{self.folder}/minute_activity", schema, "minute")
+        self.minutes = self.stored("minute_activity", schema, "minute")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -46,7 +46,7 @@ class MinuteActivity(StreamJob):
             .selectExpr("window.start AS minute", *self.COUNTS)
         )
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         _publish(self.minutes, batch_id, rows, lambda both: _latest(both, ["minute"], self.COUNTS))
 
     def result(self) -> DataFrame:
@@ -62,15 +62,14 @@ class TopCategories(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"window_start timestamp_ntz, category_rank int, {categories.COUNTS_SCHEMA}"
-        path = f"{self.folder}/hourly_top_categories"
-        self.rankings = DailyTable(spark, path, schema, "window_start")
+        self.rankings = self.stored("hourly_top_categories", schema, "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = F.window("action_time", "1 hour", "10 minutes")
         totals = categories.counts(having(parse_actions(stream), "action_time"), [period])
         return totals.selectExpr("window.start AS window_start", "category_id", *categories.COUNTS)
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         # A category can enter a top ten only by changing, so the rest need not be looked at.
         def rank(both: DataFrame) -> DataFrame:
             totals = _latest(both, ["window_start", "category_id"], categories.COUNTS)

@@ -12,7 +12,6 @@ from shoptrail.operators.actions import sums
 from shoptrail.operators.ordering import in_slices, is_busy
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans.inputs import read_tasks
-from shoptrail.sources.daily_table import DailyTable
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.runner import StreamJob
 
@@ -30,17 +29,17 @@ class PageConversion(StreamJob):
         super().__init__(spark, folder)
         self.batches = TaskBatch.split(spark, tasks)
         stop = "session_id string, ts bigint, page_id bigint, date string, views bigint, view_day date"
-        self.stops = DailyTable(spark, f"{self.folder}/path_stops", stop, "view_day")
-        self.day_ends = DailyTable(spark, f"{self.folder}/path_day_ends", stop, "view_day")
+        self.stops = self.stored("path_stops", stop, "view_day")
+        self.day_ends = self.stored("path_day_ends", stop, "view_day")
         rate = """
             task_id bigint, step int, from_page bigint, to_page bigint,
             split_count bigint, from_views bigint, convert_rate double
         """
-        self.rates = DailyTable(spark, f"{self.folder}/page_conversion", rate)
+        self.rates = self.stored("page_conversion", rate)
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         new = materialize(paths.page_views(rows, "date").withColumn("view_day", day_of("ts")))
-        days = self.stops.days_of(new)
+        days = self.stops.parts_of(new)
         near = materialize(
             self.stops.read(days)
             .unionByName(self.day_ends.read(self.day_ends.folders().keys() - days))
@@ -51,9 +50,9 @@ class PageConversion(StreamJob):
         signed = in_slices(views, is_busy(views, "session_id"), ["views"])
         changes = reduce(DataFrame.union, (self._changes(signed, batch) for batch in self.batches))
         # The rates go first, since they need the stored views as they were before this batch.
-        self.rates.merge(batch_id, changes, self._add_up)
-        self.stops.append(batch_id, new)
-        self.day_ends.append(batch_id, self._day_ends(new))
+        self.rates.merge(changes, batch_id, self._add_up)
+        self.stops.append(new, batch_id)
+        self.day_ends.append(self._day_ends(new), batch_id)
 
     @staticmethod
     def _changes(signed: DataFrame, batch: TaskBatch) -> DataFrame:

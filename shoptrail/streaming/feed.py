@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.actions import sums
-from shoptrail.sources.daily_table import DailyTable
 from shoptrail.sources.feed import DELIVERY_COUNTS, FeedStore, hourly_deliveries
 from shoptrail.streaming.runner import StreamJob
 
@@ -22,17 +21,17 @@ class FeedIngest(StreamJob):
         self.store = FeedStore(spark, self.folder)
         counts = ", ".join(f"{name} bigint" for name in DELIVERY_COUNTS)
         schema = f"received_hour timestamp_ntz, {counts}"
-        self.hours = DailyTable(spark, f"{self.folder}/hourly_deliveries", schema, "received_hour")
+        self.hours = self.stored("hourly_deliveries", schema, "received_hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         # The figures go first: once some of the batch is stored, a retry sees less of it as new.
         new = self.store.unseen(rows)
         self.hours.merge(
-            batch_id,
             hourly_deliveries(new),
+            batch_id,
             lambda both: both.groupBy("received_hour").agg(*sums(*DELIVERY_COUNTS)),
         )
         self.store.add(new)

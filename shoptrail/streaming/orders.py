@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, seconds_of, time_of
 from shoptrail.operators import products
-from shoptrail.sources.daily_table import DailyTable
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.runner import StreamJob
 
@@ -23,13 +22,13 @@ class UnpaidOrders(StreamJob):
         super().__init__(spark, folder)
         line = "user_id bigint, order_time timestamp_ntz, product_id bigint, due_time timestamp_ntz"
         payment = "user_id bigint, product_id bigint, pay_time timestamp_ntz"
-        self.unpaid = DailyTable(spark, f"{self.folder}/unpaid_orders", line, "order_time")
-        self.payments = DailyTable(spark, f"{self.folder}/payments", payment, "pay_time")
+        self.unpaid = self.stored("unpaid_orders", line, "order_time")
+        self.payments = self.stored("payments", payment, "pay_time")
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         events = materialize(products.purchases(rows))
         nearby = F.array(time_of(f"ts - {PAY_WITHIN}"), time_of(f"ts + {PAY_WITHIN}"))
-        days = self.unpaid.days_of(events.select(F.explode(nearby).alias("order_time")))
+        days = self.unpaid.parts_of(events.select(F.explode(nearby).alias("order_time")))
         waiting = self.unpaid.read(days).select(
             "user_id", "product_id", seconds_of("order_time"), F.lit(True), F.lit(False)
         )
@@ -42,9 +41,9 @@ class UnpaidOrders(StreamJob):
             .select("user_id", "order_time", "product_id")
             .withColumn("due_time", F.expr(f"order_time + INTERVAL {PAY_WITHIN} SECONDS"))
         )
-        self.unpaid.replace(batch_id, unpaid, days)
-        pay_time = time_of("ts").alias("pay_time")
-        self.payments.append(batch_id, events.where("paid").select("user_id", "product_id", pay_time))
+        self.unpaid.replace(unpaid, days, batch_id)
+        paid = events.where("paid").withColumn("pay_time", time_of("ts"))
+        self.payments.append(paid.select("user_id", "product_id", "pay_time"), batch_id)
 
     def result(self) -> DataFrame:
         return self.unpaid.read()

@@ -1,5 +1,6 @@
 """Running a streaming job on a live stream, or on a table at rest."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators.actions import parse_actions
 from shoptrail.sources import files, schemas
 from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.stored_table import StoredTable, by_day
 from shoptrail.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -37,6 +39,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = output_folder(spark, folder)
 
+    def stored(self, name: str, schema: str, dated_by: str | None = None) -> StoredTable:
+        """One of the job's tables, optionally divided by the day of a column."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, dated_by and by_day(dated_by))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation whose batches go to :meth:`absorb`."""
         return parse_actions(stream)
@@ -56,7 +62,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress/{type(self).__name__}")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(lambda rows, number: self.absorb(rows, f"batch-{number}"))
+            .foreachBatch(self.absorb)
             .start()
         )
 
@@ -69,11 +75,17 @@ class StreamJob(ABC):
         rows = read_table(self.spark, source, self.table, check=True)
         folder, file_count = table_path(source, self.table), len(rows.inputFiles())
         if folder is None or file_count < max(batches, 2):
-            folder = f"{self.folder}/replay/{self.table}"
-            if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-                per_file = max(rows.count() // batches, 1)
-                rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
+            folder = self._copy_in_pieces(rows, batches)
             file_count = len(files.list_names(self.spark, folder))
         stream = file_stream(self.spark, folder, self.table, max(file_count // batches, 1))
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _copy_in_pieces(self, rows: DataFrame, pieces: int) -> str:
+        copies = f"{self.folder}/replay/{self.table}"
+        marker = f"{copies}/complete"
+        if not files.exists(self.spark, marker):
+            name, per_file = uuid.uuid4().hex, max(rows.count() // pieces, 1)
+            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{copies}/{name}")
+            files.publish(self.spark, marker, name)
+        return f"{copies}/{files.read(self.spark, marker)}"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import STEP_BUCKETS, VISIT_BUCKETS
 from shoptrail.operators import sessions, visits
 from shoptrail.operators.actions import kind_counts, sums
-from shoptrail.sources.daily_table import DailyTable
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_users, small_frame
 from shoptrail.streaming.runner import StreamJob
@@ -19,11 +18,11 @@ class SessionRollup(StreamJob):
         super().__init__(spark, folder)
         sets = "search_keywords array<string>, click_category_ids array<bigint>"
         schema = f"{sessions.SUMMARY_SCHEMA}, {sets}"
-        self.sessions = DailyTable(spark, f"{self.folder}/session_rollup", schema, "end_time")
+        self.sessions = self.stored("session_rollup", schema, "end_time")
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         parts = sessions.rollup(rows)
-        self.sessions.merge(batch_id, parts, sessions.combine_rollups, meets=sessions.continued)
+        self.sessions.merge(parts, batch_id, sessions.combine_rollups, meets=sessions.continued)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -44,13 +43,11 @@ class SessionHistogram(StreamJob):
     def __init__(self, spark: SparkSession, users: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.users = users
-        self.sessions = DailyTable(
-            spark, f"{self.folder}/counted_sessions", sessions.SUMMARY_SCHEMA, "end_time"
-        )
+        self.sessions = self.stored("counted_sessions", sessions.SUMMARY_SCHEMA, "end_time")
         schema = "measure string, bucket string, session_count bigint"
-        self.counters = DailyTable(spark, f"{self.folder}/session_counters", schema)
+        self.counters = self.stored("session_counters", schema)
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         parts = materialize(sessions.summarize(rows))
         before = materialize(sessions.continued(self.sessions.read(), parts))
         after = sessions.combine(before.unionByName(parts))
@@ -67,11 +64,11 @@ class SessionHistogram(StreamJob):
         zeros = small_frame(self.spark, [(*key, 0) for key in self.COUNTERS], self.counters.schema)
         # The counters go first, since they need the sessions as they were before this batch.
         self.counters.merge(
-            batch_id,
             moves.unionByName(zeros),
+            batch_id,
             lambda both: both.groupBy("measure", "bucket").agg(*sums("session_count")),
         )
-        self.sessions.merge(batch_id, parts, sessions.combine, meets=lambda stored, new: before)
+        self.sessions.merge(parts, batch_id, sessions.combine, meets=lambda stored, new: before)
 
     def result(self) -> DataFrame:
         return self.counters.read()
@@ -91,12 +88,12 @@ class UserVisits(StreamJob):
             user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz,
             step_length bigint, pay_actions bigint
         """
-        self.visits = DailyTable(spark, f"{self.folder}/user_visits", schema, "end_time")
+        self.visits = self.stored("user_visits", schema, "end_time")
 
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         self.visits.merge(
-            batch_id,
             visits.visit_pieces(rows, "user_id", *kind_counts("pay")),
+            batch_id,
             lambda both: visits.join_pieces(both, "user_id", self.COUNTS).select(both.columns),
             meets=self._within_reach,
         )

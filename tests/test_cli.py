@@ -4,6 +4,7 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.plans.page_tasks_sql import FIRST_TASK_CONVERSION
+from shoptrail.sources.stored_table import read_stored
 from tests.compare import assert_matches_sql
 
 
@@ -16,7 +17,8 @@ def test_a_job_runs_with_its_options(spark, odd, tmp_path):
     saved, output = str(tmp_path / "saved"), str(tmp_path / "output")
     cli.main(["page_flow_job", odd, "--task-id", "0", "--output", output, "--save", saved])
     assert_matches_sql(spark.read.parquet(saved), odd, FIRST_TASK_CONVERSION)
-    assert (tmp_path / "output" / "page_split_convert_rate" / "task=0").is_dir()
+    stored = read_stored(spark, f"{output}/page_split_convert_rate")
+    assert_matches_sql(stored, odd, FIRST_TASK_CONVERSION)
 
 
 def test_a_refusal_ends_with_a_plain_message(spark, odd):

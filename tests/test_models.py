@@ -13,6 +13,7 @@ from shoptrail.models import anomalies, embeddings, recommendations, returning
 from shoptrail.plans import predictions
 from shoptrail.plans.common_sql import statement
 from shoptrail.plans.inputs import read_actions
+from shoptrail.sources.stored_table import read_stored
 from tests.compare import assert_same_rows, query, rows_of
 from tests.shops import action
 
@@ -51,7 +52,7 @@ def test_payments_are_predicted_better_than_by_activity(spark, shop, tmp_path):
     if judged:
         _, actions, paid, probability = zip(*rows)
         assert area_under_curve(paid, probability) >= area_under_curve(paid, actions) + 0.15
-        assert PipelineModel.load(str(tmp_path / "session_payment_model")).stages
+        assert PipelineModel.load(str(tmp_path / "session_payment_model" / "v0001")).stages
 
 
 def test_returns_are_predicted_better_than_by_recency(spark, shop):
@@ -163,7 +164,7 @@ def test_clusters_are_tighter_than_groups_by_duration(spark, shop, tmp_path):
     """)
     rows = rows_of(predictions.session_clusters(spark, source, str(tmp_path)))
     assert_same_rows([row[:6] for row in rows], query(source, measures))
-    centres = sorted(spark.read.parquet(str(tmp_path / "session_cluster_centres")).collect())
+    centres = sorted(read_stored(spark, str(tmp_path / "session_cluster_centres")).collect())
     assert {cluster: size for cluster, _, size in centres} == Counter(row[6] for row in rows)
     if judged:
         rows.sort(key=lambda row: (row[1], row[0]))

@@ -1,6 +1,6 @@
 """Reading the inputs and storing results."""
 
-from pathlib import Path
+from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import incremental, incremental_sql, ingest, ingest_sql
 from shoptrail.sources import files, scratch
-from shoptrail.sources.daily_table import DailyTable
 from shoptrail.sources.database import Database
 from shoptrail.sources.feed import FeedStore
+from shoptrail.sources.results import ResultFolder
+from shoptrail.sources.stored_table import ConcurrentWrite, StoredTable, read_stored
 from shoptrail.sources.tables import SchemaMismatch, read_log, read_table, read_users, small_frame
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import BIG, action, write_source
@@ -59,7 +60,7 @@ def test_typed_actions_lie_in_day_folders_and_a_rerun_adds_nothing(spark, odd, t
     for _ in range(2):
         typed = ingest.normalize_actions(spark, odd, str(tmp_path))
     assert typed.count() == read_log(spark, odd).count()
-    folders = files.list_names(spark, str(tmp_path / "typed_actions"))
+    folders = StoredTable(spark, str(tmp_path / "typed_actions")).folders()
     assert len(folders) == typed.select("action_date").distinct().count()
 
 
@@ -68,7 +69,7 @@ def test_broken_rows_are_set_aside_unchanged_with_their_reasons(spark, tmp_path)
     log = [action("s", 1), action("", 2, pay_product_ids="1,"), action("s", 3, action_time="noon")]
     source = write_source(tmp_path, user_visit_action=log)
     ingest.action_quality_report(spark, source, source)
-    quarantine = spark.read.parquet(f"{source}/action_quarantine")
+    quarantine = read_stored(spark, f"{source}/action_quarantine")
     assert rows_of(quarantine.select("session_id", "action_time", "reasons")) == [
         ("", "2024-03-04 0:00:02", ["no_session", "bad_list"]),
         ("s", "noon", ["bad_time"]),
@@ -103,10 +104,10 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
 
     days = incremental.CategoryDays(spark, str(tmp_path))
     first, next_day = action("s", 1, click_category_id=7), action("s", 90_000, click_category_id=7)
-    days.merge("first", load("first", first, next_day))
+    days.merge(load("first", first, next_day), "first")
     before = days.table.folders()
     for _ in range(2):
-        days.merge("late", load("late", {**first, "date": "2024-03-07"}))
+        days.merge(load("late", {**first, "date": "2024-03-07"}), "late")
     after = days.table.folders()
     assert [day for day in sorted(after) if after[day] != before[day]] == ["2024-03-04"]
     counts = days.table.read().selectExpr("day(action_day)", "click_count", "late_count")
@@ -124,15 +125,15 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
 def test_a_merge_that_stops_before_its_commit_is_taken_up_again(
     spark, odd, tmp_path, monkeypatch, job, sql
 ):
-    publish = files.publish_text
+    publish = files.publish
 
-    def crash_on_second(spark, folder, name, text):
-        if name == "00000001.json":
+    def crash_on_second(spark, path, text):
+        if path.endswith("00000001.json"):
             raise OSError("the cluster went away")
-        publish(spark, folder, name, text)
+        return publish(spark, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "publish_text", crash_on_second)
+        patch.setattr(files, "publish", crash_on_second)
         job(spark, odd, str(tmp_path))
     assert_matches_sql(job(spark, odd, str(tmp_path)), odd, sql)
     with pytest.raises(ValueError, match="may overlap"):
@@ -142,20 +143,39 @@ def test_a_merge_that_stops_before_its_commit_is_taken_up_again(
 def test_sessions_do_not_depend_on_the_order_of_the_loads(spark, odd, tmp_path):
     summaries = incremental.SessionSummaries(spark, str(tmp_path))
     for load_id, rows in reversed(incremental.divide_into_loads(read_log(spark, odd), 4).items()):
-        summaries.merge(load_id, rows)
+        summaries.merge(rows, load_id)
     assert_matches_sql(summaries.table.read(), odd, incremental_sql.SESSION_SUMMARIES)
 
 
 def test_a_reader_keeps_the_commit_it_began_with(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path), "id bigint")
-    table.append("first", spark.range(2))
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(2), "first")
     earlier = table.read()
-    table.merge("second", spark.range(5), lambda both: both.distinct())
+    table.merge(spark.range(5), "second", lambda both: both.distinct())
     assert (earlier.count(), table.read().count(), table.loads()) == (2, 5, ["first", "second"])
 
 
+@pytest.mark.parametrize("other_task", [1, 2])
+def test_simultaneous_runs_collide_only_on_the_same_task(spark, tmp_path, monkeypatch, other_task):
+    results, publish = ResultFolder(spark, str(tmp_path)), files.publish
+
+    def store(task_id, run):
+        rows = small_frame(spark, [(task_id, run)], "task_id bigint, run string")
+        results.replace("notes", rows, [task_id])
+
+    def let_another_run_go_first(*arguments):
+        monkeypatch.undo()
+        store(other_task, "other")
+        return publish(*arguments)
+
+    monkeypatch.setattr(files, "publish", let_another_run_go_first)
+    with pytest.raises(ConcurrentWrite) if other_task == 1 else nullcontext():
+        store(1, "own")
+    stored = dict(read_stored(spark, str(tmp_path / "notes")).collect())
+    assert stored == {1: "own", other_task: "other"}
+
+
 def test_a_marker_file_is_never_overwritten(spark, tmp_path):
-    files.publish_text(spark, str(tmp_path), "marker", "火锅")
-    with pytest.raises(FileExistsError):
-        files.publish_text(spark, str(tmp_path), "marker", "other")
-    assert files.read_text(spark, str(tmp_path / "marker")) == "火锅"
+    marker = str(tmp_path / "marker")
+    assert [files.publish(spark, marker, text) for text in ("火锅", "other")] == [True, False]
+    assert files.read(spark, marker) == "火锅"

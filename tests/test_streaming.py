@@ -24,15 +24,16 @@ STREAMS = [job for job in STATEMENTS if job.__name__.startswith("stream_")]
 def test_a_stream_that_stops_inside_a_batch_counts_each_row_once(
     spark, odd, tmp_path, monkeypatch, job
 ):
-    publish = files.publish_text
+    publish = files.publish
 
-    def crash_after_first_commit_of_second_batch(spark, folder, name, text):
-        publish(spark, folder, name, text)
-        if name == "00000001.json":
+    def crash_after_first_commit_of_second_batch(spark, path, text):
+        published = publish(spark, path, text)
+        if path.endswith("00000001.json"):
             raise OSError("the cluster went away")
+        return published
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "publish_text", crash_after_first_commit_of_second_batch)
+        patch.setattr(files, "publish", crash_after_first_commit_of_second_batch)
         job(spark, odd, str(tmp_path))
     assert_matches_sql(job(spark, odd, str(tmp_path)), odd, STATEMENTS[job])
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) >= 3
