@@ -53,4 +53,5 @@ def save_version(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability that a :func:`fit_classifier` model gives to the label being true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(name))

@@ -8,7 +8,6 @@ from shoptrail.functions.clock import (
     HOUR,
     MINUTE,
     seconds_of,
-    slot_of,
     time_key,
     time_of,
     valid_date,
@@ -74,15 +73,12 @@ def sums(*columns: str) -> list[Column]:
 
 def activity_by_time_key(actions: DataFrame) -> DataFrame:
     """Actions and distinct sessions per day, hour and minute, with days under both key formats."""
-    per_minute = (
-        having(actions, "ts").groupBy(slot_of("ts", MINUTE).alias("minute"), "session_id").count()
-    )
     per_period = (
-        per_minute.selectExpr("*", f"explode(array({MINUTE}, {HOUR}, {DAY})) AS width")
-        .withColumn("start", F.expr(f"floor(minute * {MINUTE} / width) * width"))
-        .groupBy("width", "start")
+        having(actions, "ts")
+        .selectExpr("*", f"explode(array({MINUTE}, {HOUR}, {DAY})) AS width")
+        .groupBy("width", F.expr("ts - pmod(ts, width) AS start"))
         .agg(
-            F.sum("count").alias("action_count"),
+            F.count("*").alias("action_count"),
             F.count_distinct("session_id").alias("session_count"),
         )
         .withColumn("start", time_of("start"))

@@ -1,104 +1,121 @@
 """A session task's audience: the sessions in its date range that pass all of its filters."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import sessions
 from shoptrail.operators.ordering import is_busy
-from shoptrail.operators.tasks import TaskBatch
+from shoptrail.operators.tasks import Task, TaskBatch, restrict
 from shoptrail.sources import schemas
 
-# The filters in the order they are reported. One that the task doesn't set passes every session;
-# one that it sets is failed by a null attribute.
-FILTERS = {
-    "date_range": "true",
-    "known_user": "account_id IS NOT NULL",
-    "age": "start_age IS NULL OR end_age IS NULL OR age BETWEEN start_age AND end_age",
-    "professionals": "professionals IS NULL OR array_contains(professionals, professional)",
-    "cities": "cities IS NULL OR array_contains(cities, city)",
-    "sex": "wanted_sex IS NULL OR sex = wanted_sex",
-    "keywords": "keywords IS NULL OR bit_get(searched, bit) = 1",
-    "categories": "category_ids IS NULL OR bit_get(clicked, bit) = 1",
+
+def _listed(column: str, values: Collection | None) -> str:
+    return "true" if values is None else is_one_of(column, values)
+
+
+def _of_age(task: Task) -> str:
+    if task.start_age is None or task.end_age is None:
+        return "true"
+    return f"age BETWEEN {task.start_age:d} AND {task.end_age:d}"
+
+
+# Each filter gives a task's test as SQL. A filter that the task doesn't set passes everything;
+# one that it sets is failed by null. A session passes an action filter if any of its actions does.
+ACCOUNT_FILTERS = {
+    "age": _of_age,
+    "professionals": lambda task: _listed("professional", task.professionals),
+    "cities": lambda task: _listed("city", task.cities),
+    "sex": lambda task: _listed("sex", None if task.sex is None else [task.sex]),
 }
+ACTION_FILTERS = {
+    "keywords": lambda task: _listed("search_keyword", task.keywords),
+    "categories": lambda task: _listed("click_category_id", task.category_ids),
+}
+FILTERS = (*ACCOUNT_FILTERS, *ACTION_FILTERS)
 
 DETAIL = ("task_id", *(name for name in schemas.LOG.names if name not in ("date", "city_id")))
 
 
-def candidates(actions: DataFrame, users: DataFrame, batch: TaskBatch) -> DataFrame:
-    """Each task's sessions, cut to its date range, with all that ``FILTERS`` look at.
-
-    The log is shuffled once, into one row per session and date, however many tasks there are.
-    Those rows record which tasks' keywords and categories were hit as bits, not as lists.
-    """
-    daily = sessions.summarize(
-        batch.scan(actions),
-        F.bit_or(batch.mask("search_keyword", lambda task: task.keywords)).alias("searched"),
-        F.bit_or(batch.mask("click_category_id", lambda task: task.category_ids)).alias("clicked"),
-        by=["date"],
-    )
-    per_task = sessions.combine(
-        batch.assign(daily),
-        F.expr("bit_or(searched) AS searched"),
-        F.expr("bit_or(clicked) AS clicked"),
-        by=["task_id"],
-    )
-    accounts = users.selectExpr("user_id AS account_id", *sessions.ATTRIBUTES)
-    return batch.attach(per_task).join(accounts, F.expr("user_id = account_id"), "left")
+def candidates(actions: DataFrame, batch: TaskBatch) -> DataFrame:
+    """The sessions as cut to each date range, with the mask of every one of ``ACTION_FILTERS``."""
+    passed = (F.bit_or(batch.mask(test)).alias(name) for name, test in ACTION_FILTERS.items())
+    parts = sessions.summarize(batch.scan(actions), *passed, by=["tasks"])
+    if len(batch.ranges) == 1:
+        return parts
+    passed_by_any = (F.bit_or(name).alias(name) for name in ACTION_FILTERS)
+    return sessions.combine(batch.by_range(parts), *passed_by_any, by=["tasks"])
 
 
 def select_sessions(
-    actions: DataFrame, users: DataFrame, batch: TaskBatch, filters: Iterable[str] = FILTERS
+    actions: DataFrame, users: DataFrame, batch: TaskBatch, filters: Collection[str] = FILTERS
 ) -> DataFrame:
-    """One row per task and session of a known user that passes the named filters."""
-    return (
-        candidates(actions, users, batch)
-        .where(_passes(["known_user", *filters]))
-        .select("task_id", "session_id", "user_id", "start_time", "visit_length", "step_length")
+    """One row per task and session of a known user that passes the named filters.
+
+    Sessions and accounts that no task wants are dropped before the two are joined.
+    """
+
+    def fits(task: Task) -> str:
+        tests = (test(task) for name, test in ACCOUNT_FILTERS.items() if name in filters)
+        return " AND ".join(tests) or "true"
+
+    accounts = users.where(batch.any(fits)).select("user_id", batch.mask(fits).alias("fitting"))
+    acting = restrict(candidates(actions, batch), *sorted(ACTION_FILTERS.keys() & filters))
+    return batch.by_task(restrict(acting.join(accounts, "user_id"), "fitting")).select(
+        "task_id", "session_id", "user_id", "start_time", "visit_length", "step_length"
     )
 
 
 def attrition(actions: DataFrame, users: DataFrame, batch: TaskBatch) -> DataFrame:
     """Per task and filter, the sessions that pass it alone, and that pass all filters so far."""
-    names = list(FILTERS)
-    counts, stages = [], []
-    for stage, name in enumerate(names, 1):
-        counts.append(F.expr(f"count_if({FILTERS[name]}) AS alone_{stage}"))
-        counts.append(F.expr(f"count_if({_passes(names[:stage])}) AS remaining_{stage}"))
+    masks = {
+        "date_range": F.col("tasks"),
+        "known_user": F.expr("if(has_account, tasks, 0)"),
+        **{name: batch.mask(test) for name, test in ACCOUNT_FILTERS.items()},
+        **{name: F.col(name) for name in ACTION_FILTERS},
+    }
+    judged = (
+        candidates(actions, batch)
+        .join(users.withColumn("has_account", F.lit(True)), "user_id", "left")
+        .select("tasks", *(mask.alias(name) for name, mask in masks.items()))
+    )
+    counts, stages, so_far = [], [], "tasks"
+    for stage, name in enumerate(masks, 1):
+        so_far += f" & {name}"
+        counts.append(F.expr(f"count_if(tasks & {name} != 0) AS alone_{stage}"))
+        counts.append(F.expr(f"count_if({so_far} != 0) AS remaining_{stage}"))
         stages.append(f"{stage}, '{name}', alone_{stage}, remaining_{stage}")
-    per_task = batch.complete(candidates(actions, users, batch).groupBy("task_id").agg(*counts))
-    columns = "stage, filter_name, passing_alone, remaining"
-    return per_task.selectExpr("task_id", f"stack({len(names)}, {', '.join(stages)}) AS ({columns})")
-
-
-def _passes(filters: Iterable[str]) -> str:
-    return " AND ".join(f"({FILTERS[name]})" for name in filters)
+    as_rows = f"stack({len(stages)}, {', '.join(stages)})"
+    return batch.complete(batch.by_task(judged).groupBy("task_id").agg(*counts)).selectExpr(
+        "task_id", f"{as_rows} AS (stage, filter_name, passing_alone, remaining)"
+    )
 
 
 def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
-    """Each row, with a ``task_id``, for every task that chose its session and covers its date.
+    """Each row, with a ``task_id``, for those of its ``tasks`` that chose its session.
 
-    ``chosen`` holds each task's sessions once, or once per ``origin``, which is then passed on. Set
-    ``few`` if their number has a fixed limit; they are then broadcast, and no row is shuffled.
+    ``chosen`` holds task and session ids. If it also has an ``origin``, a row is given once for
+    each. Set ``few`` if their number has a fixed limit; they are then broadcast.
     """
-    keys = chosen.select("task_id", "session_id", *_origin(chosen))
-    ranged = batch.attach(keys, "start_date", "end_date")
-    return (
-        batch.scan(rows)
-        .join(F.broadcast(ranged) if few else ranged, "session_id")
-        .where(TaskBatch.IN_RANGE)
-        .drop("start_date", "end_date")
+    members = chosen.groupBy("session_id", *_origin(chosen)).agg(
+        F.bit_or(batch.bit_of("task_id")).alias("choosing")
     )
+    joined = rows.join(F.broadcast(members) if few else members, "session_id")
+    return batch.by_task(restrict(joined, "choosing"))
 
 
 def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
-    """The raw in-range actions of each task's chosen sessions, as ``session_detail`` rows."""
-    columns = [*DETAIL, *_origin(chosen)]
+    """The raw in-range actions of each task's chosen sessions, as ``session_detail`` rows.
+
+    The actions of busy sessions stay where they are, since such sessions are always few.
+    """
+    in_range, columns = batch.scan(log), [*DETAIL, *_origin(chosen)]
     if few:
-        return rows_of(log, chosen, batch, few=True).select(columns)
-    busy = is_busy(batch.scan(log), "session_id")
-    ordinary = rows_of(log.where(~busy), chosen, batch).select(columns)
+        return rows_of(in_range, chosen, batch, few=True).select(columns)
+    busy = is_busy(in_range, "session_id")
+    ordinary = rows_of(in_range.where(~busy), chosen, batch).select(columns)
     return ordinary.union(details(log, chosen.where(busy), batch, few=True))
 
 

@@ -103,32 +103,58 @@ def leading_sessions(actions: DataFrame, limit: int = TOP_SESSIONS) -> DataFrame
     )
 
 
+def _audience_parts(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
+    """The in-range ``COUNTS`` per task, selected session and category, in a few rows for each.
+
+    Counting comes first, so that even a robot brings only a few rows per category to the join.
+    """
+    parts = counts(having(batch.scan(actions), "session_id"), ["session_id", "tasks"])
+    return audience.rows_of(parts, selected, batch)
+
+
 def audience_counts(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
     """The ``COUNTS`` per task and category, over the in-range actions of its selected sessions."""
-    daily = counts(actions, ["session_id", "date"])
-    return (
-        audience.rows_of(daily, selected, batch)
-        .groupBy("task_id", "category_id")
+    parts = _audience_parts(actions, selected, batch)
+    return parts.groupBy("task_id", "category_id").agg(*sums(*COUNTS))
+
+
+def audience_top(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
+    """Each task's top categories with their ``COUNTS``, and their top sessions in ``leaders``.
+
+    A category's total is ranked together with its sessions, where it comes first. One pass then
+    gives both lists, and no partition passes on more than six rows of a category.
+    """
+    category = ["task_id", "category_id"]
+    totals_and_sessions = (
+        _audience_parts(actions, selected, batch)
+        .groupingSets([category, [*category, "session_id"]], *category, "session_id")
         .agg(*sums(*COUNTS))
+        .where("session_id IS NULL OR click_count > 0")
+    )
+    order = [F.desc("click_count"), F.asc_nulls_first("session_id")]
+    leaders = "collect_list(struct(session_id, click_count)) FILTER (WHERE session_id IS NOT NULL)"
+    per_category = (
+        top_per_group(totals_and_sessions, category, order, 1 + TOP_SESSIONS, "place")
+        .groupBy(*category)
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE place = 1) AS {name}") for name in COUNTS),
+            F.expr(leaders).alias("leaders"),
+        )
     )
+    top = top_per_group(per_category, ["task_id"], ranking_order(), TOP_CATEGORIES, "place")
+    return top.drop("place")
 
 
 def audience_clicks(
     actions: DataFrame, selected: DataFrame, top: DataFrame, batch: TaskBatch
 ) -> DataFrame:
     """The ``click_count`` of each selected session on each of its task's ``top`` categories."""
-    wanted = F.broadcast(top.select("task_id", "category_id"))
-    daily = (
-        actions.selectExpr("session_id", "date", "click_category_id AS category_id")
-        .join(wanted, "category_id", "semi")
-        .groupBy("session_id", "date", "category_id")
-        .count()
-    )
     return (
-        audience.rows_of(daily, selected, batch)
-        .join(wanted, ["task_id", "category_id"], "semi")
+        _audience_parts(having(actions, "click_category_id"), selected, batch)
+        .where("click_count > 0")
+        .join(F.broadcast(top), ["task_id", "category_id"], "semi")
         .groupBy("task_id", "category_id", "session_id")
-        .agg(F.sum("count").alias("click_count"))
+        .agg(*sums("click_count"))
     )
 
 

@@ -33,12 +33,15 @@ def shared_groups(
     counted by class; the result doesn't depend on that number.
     """
     wide_groups = materialize(members.groupBy("group").count().where(f"count > {wide}"))
-    if wide_groups.isEmpty():
-        pairs = _count_narrow(members)
+    widest = wide_groups.orderBy(F.desc("count"), "group").first()
+    if widest is None:
+        pairs = _both_ways(_count_narrow(members), at_least)
     else:
         narrow = _count_narrow(members.join(wide_groups, "group", "anti"))
-        pairs = _add_wide(narrow, members.join(wide_groups, "group"), at_least, best, wide)
-    pairs = pairs.where(f"shared >= {at_least}")
+        # If one shared group isn't enough, the widest can only add to pairs found in the others.
+        passive = (F.col("group") == widest.group) & F.lit(at_least > 1)
+        wide_members = members.join(wide_groups, "group").withColumn("passive", passive)
+        pairs = _add_wide(narrow, wide_members, at_least, best, wide)
     if best is None:
         return pairs
     return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], best, "other_rank")
@@ -47,14 +50,20 @@ def shared_groups(
 def _count_narrow(members: DataFrame) -> DataFrame:
     """Count groups of bounded size inside the tasks that hold them; only counts are shuffled."""
     return (
-        members.groupBy("group")
+        members.repartition("group")
+        .groupBy("group")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
         .where("size(items) > 1")
         .selectExpr("items", "posexplode(items) AS (at, item)")
         .selectExpr("item", "explode(slice(items, at + 2, size(items))) AS other")
         .groupBy("item", "other")
-        .count()
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "count AS shared")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _both_ways(pairs: DataFrame, at_least: int) -> DataFrame:
+    return pairs.where(f"shared >= {at_least}").selectExpr(
+        "stack(2, item, other, other, item) AS (item, other)", "shared"
     )
 
 
@@ -63,31 +72,36 @@ def _add_wide(
 ) -> DataFrame:
     """Add the wide groups to the pairs of narrow groups, and the pairs that only they hold."""
     # A class is named by a 128-bit fingerprint of its groups.
-    fingerprint = "struct(bit_xor(xxhash64(1, group)) AS a, bit_xor(xxhash64(2, group)) AS b)"
-    classes = materialize(members.groupBy("item").agg(F.expr(f"{fingerprint} AS class")))
+    name = """struct(bit_xor(xxhash64(1, group)) AS a, bit_xor(xxhash64(2, group)) AS b,
+        int(bool_or(passive)) AS passive) AS class"""
+    classes = materialize(members.groupBy("item").agg(F.expr(name)))
     partners = classes.toDF("other", "other_class")
-    class_pairs = materialize(_count_classes(members.join(classes, "item"), wide))
+    active = members.where("NOT passive").join(classes, "item")
+    class_pairs = materialize(_count_classes(active, wide))
+    shared_wide = "nvl(shared_active, 0) + nvl(class.passive * other_class.passive, 0)"
     in_both = (
         narrow.join(classes, "item", "left")
         .join(partners, "other", "left")
         .join(class_pairs, ["class", "other_class"], "left")
-        .selectExpr("item", "other", "shared + coalesce(shared_wide, 0) AS shared")
+        .selectExpr("item", "other", f"shared + {shared_wide} AS shared")
     )
     # Among partners that share only wide groups with an item, lower ids of a class rank first.
     # One more than the best is kept, since the item itself may be among them.
     if best is not None:
         partners = top_per_group(partners, ["other_class"], ["other"], best + 1, "place")
-    reached = class_pairs.where(f"shared_wide >= {at_least}").join(partners, "other_class")
-    if best is not None:
-        order = [F.desc("shared_wide"), "other"]
-        reached = top_per_group(reached, ["class"], order, best + 1, "place")
-    only_wide = (
-        classes.join(reached, "class")
-        .where("item != other")
-        .selectExpr("item", "other", "shared_wide AS shared")
+    reached = (
+        class_pairs.withColumn("shared", F.expr(shared_wide))
+        .where(f"shared >= {at_least}")
+        .join(partners, "other_class")
     )
+    if best is not None:
+        reached = top_per_group(reached, ["class"], [F.desc("shared"), "other"], best + 1, "place")
+    only_wide = classes.join(reached, "class").where("item != other").select(in_both.columns)
     return (
-        in_both.unionByName(only_wide).groupBy("item", "other").agg(F.max("shared").alias("shared"))
+        _both_ways(in_both, at_least)
+        .union(only_wide)
+        .groupBy("item", "other")
+        .agg(F.max("shared").alias("shared"))
     )
 
 
@@ -105,5 +119,5 @@ def _count_classes(members: DataFrame, wide: int) -> DataFrame:
         .selectExpr("classes", "explode(own) AS class")
         .selectExpr("class", "explode(classes) AS other_class")
         .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared_wide"))
+        .agg(F.count("*").alias("shared_active"))
     )

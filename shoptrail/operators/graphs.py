@@ -35,7 +35,8 @@ def page_rank(
     state, largest = nodes.selectExpr("node", "0D AS x", "1D AS r0"), 1.0
     while largest is not None and largest > error / (2 + error):
         for step in range(_WALK_STEPS):
-            kept = (f"max(if(chance IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:])
+            values = state.columns[1:]
+            kept = (f"max(if(chance IS NULL, {name}, NULL)) AS {name}" for name in values)
             state = (
                 moves.join(state.withColumnRenamed("node", "source"), "source")
                 .groupBy(F.col("target").alias("node"))

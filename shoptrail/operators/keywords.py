@@ -17,9 +17,10 @@ def performance(actions: DataFrame) -> DataFrame:
     A click is credited to its session's latest search at or before its time. Of several searches
     in that second, the least keyword takes it.
     """
+    searcher = F.expr("if(category IS NULL, session_id, NULL) AS searcher")
     per_target = (
         having(_credit_clicks(actions), "keyword")
-        .groupBy("keyword", "category", F.expr("if(category IS NULL, session_id, NULL) AS searcher"))
+        .groupBy("keyword", "category", searcher)
         .agg(*sums("count"))
     )
     return per_target.groupBy(F.col("keyword").alias("search_keyword")).agg(

@@ -68,7 +68,7 @@ def engagement(actions: DataFrame) -> DataFrame:
             F.expr("sum(views) AS view_count"),
             F.expr("count_if(previous_ts IS NULL) AS entry_count"),
             F.expr("count_if(next_ts IS NULL) AS exit_count"),
-            F.expr("count_if(views = 1 AND coalesce(previous_ts, next_ts) IS NULL) AS bounce_count"),
+            F.expr("count_if(views = 1 AND nvl(previous_ts, next_ts) IS NULL) AS bounce_count"),
             F.expr("sum(double(coalesce(next_ts - ts, 0))) AS dwell"),
         )
         .withColumn("avg_dwell_seconds", F.expr("try_divide(dwell, view_count - exit_count)"))

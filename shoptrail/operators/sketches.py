@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having, sums
-from shoptrail.operators.ordering import parallelism
 from shoptrail.operators.tasks import TaskBatch
+from shoptrail.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -47,8 +47,8 @@ def daily_reach(actions: DataFrame) -> DataFrame:
 def task_reach(daily: DataFrame, batch: TaskBatch) -> DataFrame:
     """The actions, sessions and users in each task's range, from :func:`daily_reach` alone."""
     merged = (F.hll_union_agg(f"{name}_sketch").alias(f"{name}_sketch") for name in _REACH)
-    per_task = batch.assign(daily).groupBy("task_id").agg(*sums("action_count"), *merged)
-    return batch.complete(_estimated(per_task))
+    per_task = batch.by_task(batch.scan(daily)).groupBy("task_id")
+    return batch.complete(_estimated(per_task.agg(*sums("action_count"), *merged)))
 
 
 def session_quantiles(sessions: DataFrame) -> DataFrame:
@@ -97,17 +97,16 @@ def frequent_keywords(actions: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def category_overlap(actions: DataFrame) -> DataFrame:
+def category_overlap(actions: DataFrame, strips: int = 16) -> DataFrame:
     """For any two categories, an estimate of their shared users divided by their joint users.
 
     The log is reduced to one sketch per category. The report has a row for any two of those, and
-    is filled in strips that are spread over the cluster.
+    is filled in so many ``strips``, which are spread over the cluster.
     """
-    strips = parallelism(actions)
-    audiences = (
+    audiences = materialize(
         having(actions, "click_category_id", "user_id")
         .groupBy("click_category_id")
-        .agg(F.theta_sketch_agg("user_id", THETA_BITS))
+        .agg(F.theta_sketch_agg("user_id", THETA_BITS).alias("users"))
     )
     first = audiences.toDF("category_a", "users_a").selectExpr(
         "*", f"explode(sequence(0, {strips - 1})) AS strip"

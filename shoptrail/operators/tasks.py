@@ -1,15 +1,15 @@
 """Analysis requests: decoding their JSON, and serving many of them from one scan of the log."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import valid_date
-from shoptrail.functions.literals import is_one_of, literal
+from shoptrail.functions.literals import literal
 from shoptrail.functions.text import id_list, strict_json, text_list
 from shoptrail.sources.tables import small_frame
 
@@ -130,63 +130,71 @@ def find_task(table: DataFrame, task_id: int, task_type: str) -> Task:
 
 
 class TaskBatch:
-    """Up to ``BATCH_SIZE`` runnable tasks that share their scans and shuffles of the log."""
+    """Up to ``BATCH_SIZE`` runnable tasks that share their scans and shuffles of the log.
 
-    IN_RANGE = "date >= start_date AND (end_date IS NULL OR date <= end_date)"
+    A row isn't copied for every task that needs it. Its column ``tasks`` holds a *mask*, a bigint
+    with a bit for each of them, and :meth:`by_task` tells the tasks apart as late as possible.
+    """
 
     def __init__(self, spark: SparkSession, tasks: Iterable[Task]):
         self.spark = spark
         self.tasks = tuple(tasks)
-        self.ids = [task.task_id for task in self.tasks]
         if len(self.tasks) > BATCH_SIZE:
             raise ValueError(f"a batch holds at most {BATCH_SIZE} tasks")
+        self.ids = [task.task_id for task in self.tasks]
+        self.ranges = self._sharing(lambda task: task.in_range)
 
     @classmethod
     def split(cls, spark: SparkSession, tasks: Iterable[Task]) -> list["TaskBatch"]:
         """Batches that hold all these tasks; one empty batch if there are none."""
         return [cls(spark, part) for part in list(batched(tasks, BATCH_SIZE)) or [()]]
 
-    @cached_property
-    def parameters(self) -> DataFrame:
-        """One row per task with its range, its filters and its ``bit`` in masks."""
-        rows = (
-            (t.task_id, bit, t.start_date, t.end_date, t.start_age, t.end_age)
-            + (t.professionals, t.cities, t.sex, t.keywords, t.category_ids, t.target_page_flow)
-            for bit, t in enumerate(self.tasks)
-        )
-        schema = """
-            task_id bigint, bit int, start_date string, end_date string, start_age int,
-            end_age int, professionals array<string>, cities array<string>, wanted_sex string,
-            keywords array<string>, category_ids array<bigint>, flow array<bigint>
-        """
-        return small_frame(self.spark, rows, schema)
-
-    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add some columns of :attr:`parameters`, or all of them, to rows that have a task id."""
-        parameters = self.parameters.select("task_id", *columns) if columns else self.parameters
-        return rows.join(F.broadcast(parameters), "task_id")
+    def _sharing(self, test: Callable[[Task], str]) -> dict[str, int]:
+        """The tasks' different SQL tests, each with the mask of the tasks that share it."""
+        masks = defaultdict(int)
+        for bit, task in enumerate(self.tasks):
+            masks[test(task)] |= 1 << bit
+        return dict(masks)
+
+    def mask(self, test: Callable[[Task], str]) -> Column:
+        """The mask of the tasks whose SQL test a row passes."""
+        terms = (f"if({sql}, {mask}L, 0)" for sql, mask in self._sharing(test).items())
+        return F.expr(" | ".join(terms) or "0L")
+
+    def any(self, test: Callable[[Task], str]) -> Column:
+        """Whether a row passes any task's SQL test, in a form that Spark can push into a scan."""
+        return F.expr(" OR ".join(self._sharing(test)) or "false")
+
+    def bit_of(self, task_id: str) -> Column:
+        """The mask of the one task whose id is in this column."""
+        return self.mask(lambda task: f"{task_id} = {literal(task.task_id)}")
+
+    def scan(self, log: DataFrame) -> DataFrame:
+        """The rows whose ``date`` is in any task's range, with those ``tasks``."""
+        covering = self.mask(lambda task: task.in_range if len(self.ranges) > 1 else "true")
+        return log.where(self.any(lambda task: task.in_range)).withColumn("tasks", covering)
+
+    def by_range(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every date range of its ``tasks``, keeping those of that range."""
+        if len(self.ranges) == 1:
+            return rows
+        masks = ", ".join(map(literal, self.ranges.values()))
+        each = f"explode(CAST(array({masks}) AS array<bigint>)) AS sharing"
+        return restrict(rows.selectExpr("*", each), "sharing")
+
+    def by_task(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every one of its ``tasks``, adding that one's ``task_id``."""
+        pairs = ", ".join(f"({literal(own)}, {1 << bit}L)" for bit, own in enumerate(self.ids))
+        each = f"inline(CAST(array({pairs}) AS array<struct<task_id: bigint, bit: bigint>>))"
+        return restrict(rows.selectExpr("*", each), "bit")
 
     def complete(self, per_task: DataFrame) -> DataFrame:
         """Counts that have at most one row per task, with zeros for the tasks that have none."""
-        every_task = self.parameters.select("task_id")
+        every_task = small_frame(self.spark, zip(self.ids), "task_id bigint")
         return every_task.join(F.broadcast(per_task), "task_id", "left").fillna(0)
 
-    def scan(self, log: DataFrame) -> DataFrame:
-        """The rows in any task's range, by a filter that reaches the files and their folders."""
-        ranges = sorted({task.in_range for task in self.tasks})
-        return log.where(" OR ".join(ranges) or "false")
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row, with a ``task_id``, for every task whose range holds its ``date``."""
-        owners = ", ".join(f"if({t.in_range}, {literal(t.task_id)}, NULL)" for t in self.tasks)
-        task_id = F.expr(f"explode(CAST(array({owners}) AS array<bigint>))")
-        return rows.withColumn("task_id", task_id).where("task_id IS NOT NULL")
-
-    def mask(self, column: str, listed: Callable[[Task], Sequence | None]) -> Column:
-        """A bigint with the bits of the tasks that list the column's value."""
-        bits = (
-            f" + if({is_one_of(column, listed(task))}, {1 << bit}L, 0)"
-            for bit, task in enumerate(self.tasks)
-            if listed(task)
-        )
-        return F.expr("0L" + "".join(bits))
+
+def restrict(rows: DataFrame, *masks: str) -> DataFrame:
+    """Keep of each row's ``tasks`` those that these columns hold too; drop rows left with none."""
+    common = F.expr(" & ".join(["tasks", *masks]))
+    return rows.withColumn("tasks", common).where("tasks != 0").drop(*masks)

@@ -3,7 +3,7 @@
 These jobs store nothing. They answer why an audience is small or why a category ranks as it does.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ def _from_audiences(
     spark: SparkSession,
     source: str,
     job: Callable[[DataFrame, DataFrame, TaskBatch], DataFrame],
-    filters: Iterable[str] = audience.FILTERS,
+    filters: Collection[str] = audience.FILTERS,
 ) -> DataFrame:
     """The rows of ``job(actions, selected sessions, batch)`` for all session tasks."""
     actions, users = read_actions(spark, source), read_users(spark, source)
@@ -30,7 +30,7 @@ def _from_audiences(
     return over_tasks(spark, source, "session", run)
 
 
-def _passing(spark: SparkSession, source: str, filters: Iterable[str]) -> DataFrame:
+def _passing(spark: SparkSession, source: str, filters: Collection[str]) -> DataFrame:
     return _from_audiences(spark, source, lambda actions, selected, batch: selected, filters)
 
 
@@ -42,7 +42,7 @@ def task_params(spark: SparkSession, source: str) -> DataFrame:
 def action_scan_date_range(spark: SparkSession, source: str) -> DataFrame:
     """List the raw actions in the date range of every runnable task."""
     log = read_log(spark, source)
-    in_range = over_tasks(spark, source, None, lambda batch: batch.assign(batch.scan(log)))
+    in_range = over_tasks(spark, source, None, lambda batch: batch.by_task(batch.scan(log)))
     return in_range.select("task_id", *log.columns)
 
 

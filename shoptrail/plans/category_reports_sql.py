@@ -71,7 +71,8 @@ CATEGORY_FUNNEL = statement(
     SELECT category_id, count(*) AS clicked_sessions, count(ordered) AS ordered_sessions,
         count(paid) AS paid_sessions, ordered_sessions / clicked_sessions AS order_rate,
         paid_sessions / nullif(ordered_sessions, 0) AS pay_rate
-    FROM clicks LEFT JOIN orders USING (sid, category_id) LEFT JOIN payments USING (sid, category_id)
+    FROM clicks LEFT JOIN orders USING (sid, category_id)
+        LEFT JOIN payments USING (sid, category_id)
     GROUP BY category_id
     """,
     clicks="""

@@ -7,7 +7,8 @@ _CATALOGUE = """
         CASE WHEN json_type(info, '$.product_status') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(json_extract_string(info, '$.product_status') AS INT)
         END AS product_status
-    FROM (SELECT *, CASE WHEN json_valid(extend_info) THEN extend_info END AS info FROM product_info)
+    FROM (SELECT *, CASE WHEN json_valid(extend_info) THEN extend_info END AS info
+          FROM product_info)
 """
 
 CITY_TOP_PRODUCTS = statement(

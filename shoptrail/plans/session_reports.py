@@ -25,9 +25,8 @@ def session_rollup(spark: SparkSession, source: str) -> DataFrame:
 def session_user_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Label the sessions of known users with the account's attributes and their two buckets."""
     profiled = sessions.with_users(_summaries(spark, source), read_users(spark, source))
-    return sessions.with_buckets(
-        profiled.select("session_id", "user_id", *sessions.ATTRIBUTES, "visit_length", "step_length")
-    )
+    columns = ["session_id", "user_id", *sessions.ATTRIBUTES, "visit_length", "step_length"]
+    return sessions.with_buckets(profiled.select(columns))
 
 
 def daily_session_histogram(spark: SparkSession, source: str) -> DataFrame:
@@ -37,7 +36,7 @@ def daily_session_histogram(spark: SparkSession, source: str) -> DataFrame:
 
 def stratified_session_sample(spark: SparkSession, source: str, size: int = 1000) -> DataFrame:
     """Draw a repeatable sample of sessions that follows the traffic over days and hours."""
-    return sampling.draw(_summaries(spark, source), size)
+    return sampling.hourly_sample(_summaries(spark, source), size)
 
 
 def segment_session_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -23,5 +23,5 @@ def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
-    """Group users who share sessions, also through others, to find households and shared devices."""
+    """Group users who share sessions, even indirectly, to find households and shared devices."""
     return networks.account_groups(read_actions(spark, source))

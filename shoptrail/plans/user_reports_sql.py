@@ -50,7 +50,7 @@ ROLLING_ACTIVE_USERS = statement(
 LINKED_ACCOUNTS = statement(
     "SELECT user_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY 1",
     members="SELECT DISTINCT sid, user_id FROM actions WHERE user_id IS NOT NULL",
-    links="SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM members a JOIN members b USING (sid)",
+    links="SELECT DISTINCT a.user_id a, b.user_id b FROM members a JOIN members b USING (sid)",
     reachable="""
     SELECT user_id, user_id AS other FROM members
     UNION SELECT user_id, b FROM reachable JOIN links ON a = other

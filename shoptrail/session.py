@@ -1,6 +1,6 @@
 """A SparkSession with the settings that the jobs are tuned for.
 
-The jobs run on any session; these settings only make them faster.
+The jobs run on any session; these settings only make them faster and leaner.
 """
 
 from collections.abc import Mapping
@@ -8,10 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Let Spark remove the checkpoints of loops and streams once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let adaptive execution size the partitions of cached results too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches and sets per category or day fit in memory; by default 128 keys force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.ui.enabled": "false",

@@ -58,8 +58,8 @@ class Database:
         with self._writing:
             self.create(table, rows.limit(0))
             self._swap_in(table, rows, owned)
-        stored = self.read(f"(SELECT * FROM {table} WHERE {owned}) owned", pushDownPredicate="false")
-        return stored.select(rows.columns)
+        stored = f"(SELECT * FROM {table} WHERE {owned}) owned"
+        return self.read(stored, pushDownPredicate="false").select(rows.columns)
 
     def _swap_in(self, table: str, rows: DataFrame, owned: str) -> None:
         staging = f"{table}_{uuid.uuid4().hex[:12]}"

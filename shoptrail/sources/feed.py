@@ -84,7 +84,8 @@ class FeedStore:
         """
         span = feed.selectExpr("string(min(received_at))", "string(max(received_at))").first()
         recent = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-        new = feed.distinct().join(self.messages().where(recent), "message_id", "anti")
+        stored = self.messages().where(recent)
+        new = feed.dropDuplicates(["message_id"]).join(stored, "message_id", "anti")
         return materialize(parse_messages(new))
 
     def add(self, unseen: DataFrame) -> None:

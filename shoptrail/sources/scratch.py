@@ -2,9 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sources import files
+
+# The tables that materialize() has written in the innermost short_lived() block, if there is one.
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -46,14 +54,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a table in the shared folder.
 
     This cuts the lineage, so losing an executor costs no recomputation, and it gives the planner
-    the rows' real size, by which it decides whether a join may broadcast them.
+    the rows' real size, by which it decides whether a join may broadcast them. The table is removed
+    when the application ends, or sooner inside :func:`short_lived`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    if (written := _short_lived.get()) is not None:
+        written.append(path)
+    else:
+        file_system, own_table = files.locate(spark, path)
+        file_system.deleteOnExit(own_table)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """At the end of this block, remove the tables that :func:`materialize` wrote inside it."""
+    written = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in written:
+            file_system, own_table = files.locate(spark, path)
+            file_system.delete(own_table, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage in the shared folder; cheaper than a table, but without a known size."""
     shared_folder(rows.sparkSession)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources import files
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.sources.scratch import materialize, short_lived
 
 # A load has a name, or the number of a stream's batch; such numbers arrive in order.
 LoadId = str | int
@@ -32,10 +32,14 @@ _WHOLE = "all"
 
 
 class Filing(NamedTuple):
-    """How a table is divided: its folders' label, and SQL for the name of a row's part."""
+    """How a table is divided: its folders' label, and SQL for the name of a row's part.
+
+    The ``unstored`` columns serve only to name the part.
+    """
 
     label: str
     part: str
+    unstored: tuple[str, ...] = ()
 
 
 def by_day(column: str) -> Filing:
@@ -88,13 +92,20 @@ class StoredTable:
             for part, names in self._latest().parts.items()
         }
 
+    def last_written(self) -> set[str]:
+        """The parts that received rows in the last commit."""
+        commit = self._latest()
+        prefix = f"{commit.number:08d}-"
+        return {part for part, names in commit.parts.items() if names[-1].startswith(prefix)}
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as of its last commit, or only some of its parts."""
         folders = self.folders()
         schema = self.schema or self._known.schema
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        paths = (path for part in folders if parts is None or part in parts for path in folders[part])
+        wanted = (part for part in folders if parts is None or part in parts)
+        paths = (path for part in wanted for path in folders[part])
         return self.spark.read.schema(schema).parquet(*paths)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
@@ -121,37 +132,41 @@ class StoredTable:
         if self.holds(load):
             return
         base, parts = self._known, {_WHOLE}
-        if self.filing:
-            changes = checkpoint(changes)
-            parts = self.parts_of(changes)
-        if meets and (others := base.parts.keys() - parts):
-            parts |= self.parts_of(meets(self.read(others), changes))
-        rows = combine(self.read(parts).unionByName(changes, allowMissingColumns=True))
-        self._commit(base, rows, parts, load)
+        with short_lived(self.spark):
+            if self.filing:
+                changes = materialize(changes)
+                parts = self.parts_of(changes)
+            if meets and (others := base.parts.keys() - parts):
+                parts |= self.parts_of(meets(self.read(others), changes))
+            rows = combine(self.read(parts).unionByName(changes, allowMissingColumns=True))
+            self._commit(base, rows, parts, load)
 
     def replace(self, rows: DataFrame, parts: Collection[str], load: LoadId | None = None) -> None:
-        """Withdraw some parts and add rows in one step, unless the table holds this load already."""
+        """Withdraw some parts and add rows in one step, unless the table holds this load."""
         if not self.holds(load):
             self._commit(self._known, rows, parts, load)
 
     def _commit(
         self, base: _Commit, rows: DataFrame, withdrawn: Collection[str], load: LoadId | None
     ) -> None:
+        stored = rows.drop(*self.filing.unstored) if self.filing else rows
+        schema = self.schema or stored.schema.toNullable().toDDL()
         written = self._write(rows, f"{base.number + 1:08d}-{uuid.uuid4().hex[:12]}")
         while True:
             # Other runs may have committed since; that matters only if they touched these parts.
             repeated, last = self.holds(load), self._known
             if repeated or any(last.parts.get(part) != base.parts.get(part) for part in withdrawn):
                 raise ConcurrentWrite(f"{self.path} was changed by another run")
-            parts = {part: names for part, names in last.parts.items() if part not in withdrawn}
+            kept = {part: names for part, names in last.parts.items() if part not in withdrawn}
             commit = _Commit(
                 number=last.number + 1,
-                schema=self.schema or rows.schema.toNullable().toDDL(),
+                schema=schema,
                 loads=[*last.loads, load] if isinstance(load, str) else last.loads,
                 last_batch=load if isinstance(load, int) else last.last_batch,
-                parts=parts | {part: [*parts.get(part, ()), name] for part, name in written.items()},
+                parts=kept | {part: [*kept.get(part, ()), name] for part, name in written.items()},
             )
-            if files.publish(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit))):
+            text = json.dumps(asdict(commit))
+            if files.publish(self.spark, self._commit_path(commit.number), text):
                 self._known = commit
                 return
 
@@ -161,9 +176,9 @@ class StoredTable:
         if self.filing is None:
             rows.write.parquet(folder)
             return {_WHOLE: name}
-        label, part = self.filing
+        label, part, unstored = self.filing
         # Rebalancing gives files of even size, however unequal the parts are.
-        filed = rows.withColumn(label, F.expr(part)).hint("rebalance", label)
+        filed = rows.withColumn(label, F.expr(part)).drop(*unstored).hint("rebalance", label)
         filed.write.parquet(folder, partitionBy=label)
         subfolders = files.list_names(self.spark, folder)
         return {sub.removeprefix(f"{label}="): f"{name}/{sub}" for sub in subfolders}

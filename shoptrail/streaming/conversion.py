@@ -28,9 +28,12 @@ class PageConversion(StreamJob):
     def __init__(self, spark: SparkSession, tasks: Sequence[Task], folder: str | None = None):
         super().__init__(spark, folder)
         self.batches = TaskBatch.split(spark, tasks)
-        stop = "session_id string, ts bigint, page_id bigint, date string, views bigint, view_day date"
-        self.stops = self.stored("path_stops", stop, "view_day")
-        self.day_ends = self.stored("path_day_ends", stop, "view_day")
+        view = """
+            session_id string, ts bigint, page_id bigint, date string, view_day date,
+            batch_id bigint
+        """
+        self.views = self.stored("path_views", view, "view_day")
+        self.day_ends = self.stored("path_day_ends", view, "view_day")
         rate = """
             task_id bigint, step int, from_page bigint, to_page bigint,
             split_count bigint, from_views bigint, convert_rate double
@@ -38,39 +41,42 @@ class PageConversion(StreamJob):
         self.rates = self.stored("page_conversion", rate)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        new = materialize(paths.page_views(rows, "date").withColumn("view_day", day_of("ts")))
-        days = self.stops.parts_of(new)
+        stamps = {"view_day": day_of("ts"), "batch_id": F.lit(batch_id).cast("bigint")}
+        arriving = paths.page_views(rows, "date").drop("views").withColumns(stamps)
+        self.views.append(arriving, batch_id)
+        days = self.views.last_written()
+        same_days = self.views.read(days)
+        new = same_days.where(F.col("batch_id") == batch_id)
+        self.day_ends.append(self._day_ends(new), batch_id)
         near = materialize(
-            self.stops.read(days)
-            .unionByName(self.day_ends.read(self.day_ends.folders().keys() - days))
+            same_days.unionByName(self.day_ends.read(self.day_ends.folders().keys() - days))
+            .where(F.col("batch_id") < batch_id)
             .join(materialize(new.select("session_id").distinct()), "session_id", "semi")
         )
-        both_ways = near.selectExpr("*", "explode(array(-1, 1)) AS sign")
-        views = both_ways.unionByName(new.selectExpr("*", "1 AS sign"))
-        signed = in_slices(views, is_busy(views, "session_id"), ["views"])
+        both_ways = F.expr(f"explode(if(batch_id = {batch_id}, array(1), array(-1, 1)))")
+        views = near.unionByName(new).withColumns({"sign": both_ways, "views": F.expr("1L")})
+        signed = in_slices(views.drop(*stamps), is_busy(views, "session_id"), ["views"])
         changes = reduce(DataFrame.union, (self._changes(signed, batch) for batch in self.batches))
-        # The rates go first, since they need the stored views as they were before this batch.
         self.rates.merge(changes, batch_id, self._add_up)
-        self.stops.append(new, batch_id)
-        self.day_ends.append(self._day_ends(new), batch_id)
 
     @staticmethod
     def _changes(signed: DataFrame, batch: TaskBatch) -> DataFrame:
-        moves = flows.task_moves(signed, batch, ["sign"]).withColumn("moves", F.expr("sign * moves"))
-        zeros = flows.steps(batch).withColumns(dict.fromkeys(flows.STEP_COUNTS, F.lit(0)))
-        return flows.step_counts(moves, batch).unionByName(zeros)
+        moves = flows.range_moves(batch.scan(signed).drop("date"), batch, ["sign"])
+        counts = flows.step_counts(moves.withColumn("moves", F.expr("sign * moves")), batch)
+        return counts.union(flows.steps(batch).selectExpr(*flows.STEP, "0", "0"))
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
         return flows.with_rate(counts.groupBy(*flows.STEP).agg(*sums(*flows.STEP_COUNTS)))
 
     @staticmethod
-    def _day_ends(stops: DataFrame) -> DataFrame:
+    def _day_ends(views: DataFrame) -> DataFrame:
         """Each day's first and last view per filing date, as a task may cover only some dates."""
         return (
-            stops.groupBy("session_id", "view_day", "date")
+            views.groupBy("session_id", "date", "view_day", "batch_id")
             .agg(F.expr("array(min(struct(ts, page_id)), max(struct(ts, page_id))) AS ends"))
-            .selectExpr("session_id", "inline(array_distinct(ends))", "date", "1L AS views", "view_day")
+            .selectExpr("*", "inline(array_distinct(ends))")
+            .select(views.columns)
         )
 
     def result(self) -> DataFrame:

@@ -2,17 +2,20 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.actions import parse_actions
 from shoptrail.sources import files, schemas
-from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.scratch import output_folder, short_lived
 from shoptrail.sources.stored_table import StoredTable, by_day
 from shoptrail.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+# Several files per batch let several tasks read it.
+_FILES_PER_BATCH = 4
 
 
 def file_stream(
@@ -41,14 +44,15 @@ class StreamJob(ABC):
 
     def stored(self, name: str, schema: str, dated_by: str | None = None) -> StoredTable:
         """One of the job's tables, optionally divided by the day of a column."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, dated_by and by_day(dated_by))
+        filing = by_day(dated_by) if dated_by else None
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, filing)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation whose batches go to :meth:`absorb`."""
         return parse_actions(stream)
 
     @abstractmethod
-    def absorb(self, rows: DataFrame, batch_id: str) -> None:
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch; safe to repeat."""
 
     @abstractmethod
@@ -56,13 +60,13 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` goes to Spark; by default it stops when caught up."""
+        """Start or resume the job. Without a ``trigger`` for Spark, it stops when caught up."""
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress/{type(self).__name__}")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.absorb)
+            .foreachBatch(short_lived(self.spark)(self.absorb))
             .start()
         )
 
@@ -75,10 +79,12 @@ class StreamJob(ABC):
         rows = read_table(self.spark, source, self.table, check=True)
         folder, file_count = table_path(source, self.table), len(rows.inputFiles())
         if folder is None or file_count < max(batches, 2):
-            folder = self._copy_in_pieces(rows, batches)
+            folder = self._copy_in_pieces(rows, batches * _FILES_PER_BATCH)
             file_count = len(files.list_names(self.spark, folder))
-        stream = file_stream(self.spark, folder, self.table, max(file_count // batches, 1))
-        self.start(stream).awaitTermination()
+        per_batch = ceil(file_count / batches)
+        if per_batch > 1 and ceil(file_count / per_batch) < batches:
+            per_batch -= 1
+        self.start(file_stream(self.spark, folder, self.table, per_batch)).awaitTermination()
         return self.result()
 
     def _copy_in_pieces(self, rows: DataFrame, pieces: int) -> str:

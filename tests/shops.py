@@ -138,7 +138,8 @@ def odd_feed(seed: int) -> list[dict]:
         values = (row.get(name) for name in schemas.LOG.names)
         line = "\t".join(r"\N" if value is None else str(value) for value in values)
         broken = (None, "", line + "\t", line[:20], "\t" * 12, "\t".join(schemas.LOG.names))
-        received = timedelta(seconds=chance.choice(_MOMENTS), microseconds=chance.choice([-1, 0, 1]))
+        second = chance.choice(_MOMENTS)
+        received = timedelta(seconds=second, microseconds=chance.choice([-1, 0, 1]))
         message = {
             "message_id": BIG - number,
             "received_at": START + received,

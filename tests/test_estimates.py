@@ -96,7 +96,8 @@ def test_category_overlap(spark, source):
     rows = sorted(estimates.approx_category_overlap(spark, source).collect())
     assert [row[:2] for row in rows] == list(combinations(sorted(users), 2))
     for a, b, overlap in rows:
-        assert overlap == pytest.approx(len(users[a] & users[b]) / len(users[a] | users[b]), abs=0.01)
+        exact = len(users[a] & users[b]) / len(users[a] | users[b])
+        assert overlap == pytest.approx(exact, abs=0.01)
 
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):

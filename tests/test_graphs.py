@@ -99,7 +99,8 @@ def test_page_values_do_not_depend_on_the_blocks(spark, odd):
 
 def test_a_page_that_cannot_lead_to_a_payment_is_worth_exactly_nothing(spark):
     moves = [(1, 2, False, 3), (1, None, True, 1), (2, 3, False, 10**6), (3, 2, False, 10**6)]
-    rows = small_frame(spark, [*moves, (3, None, False, 1)], f"{LINKS}, success boolean, weight long")
+    moves.append((3, None, False, 1))
+    rows = small_frame(spark, moves, f"{LINKS}, success boolean, weight long")
     assert {node: chance for node, _, chance in success_chances(rows).collect()} == {
         1: pytest.approx(0.25), 2: 0, 3: 0
     }

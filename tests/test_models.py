@@ -141,7 +141,9 @@ def test_the_forecast_beats_repeating_last_week(spark, shop):
         LEFT JOIN hours earlier
             ON earlier.city_id = g.city_id AND earlier.hour = g.hour - INTERVAL 168 HOUR
         """,
-        hours="SELECT city_id, date_trunc('hour', t) AS hour, count(*) n FROM actions GROUP BY 1, 2",
+        hours="""
+        SELECT city_id, date_trunc('hour', t) AS hour, count(*) AS n FROM actions GROUP BY 1, 2
+        """,
         grid=f"""
         SELECT city_id, {CUTOFF} + to_hours(unnest(range(168))) AS hour
         FROM (SELECT DISTINCT city_id FROM hours WHERE city_id IS NOT NULL AND hour < {CUTOFF})
@@ -199,7 +201,8 @@ def test_vectors_foresee_which_products_are_clicked_in_a_row(spark, medium):
     similarities = [vectors[a] @ vectors[b] for a, b in pairs]
     assert area_under_curve(np.arange(len(pairs)) < len(moves), similarities) > 0.75
     product = min(vectors)
-    nearest = sorted(vectors.keys() - {product}, key=lambda other: -vectors[other] @ vectors[product])
+    others = vectors.keys() - {product}
+    nearest = sorted(others, key=lambda other: -vectors[other] @ vectors[product])
     found = embeddings.substitutes(learned, product, limit=3).collect()
     assert [row.product_id for row in found] == nearest[:3]
 

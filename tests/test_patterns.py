@@ -39,6 +39,16 @@ def test_two_robots_that_click_a_whole_catalogue_are_not_paired_out(spark):
     assert rows_of(partners) == [(0, 2, catalogue - 1), (1, 2, catalogue - 1), (2, 2, 2)]
 
 
+def test_a_robot_is_not_paired_out_when_crawlers_cut_its_items_into_many_classes(spark):
+    # Each product is seen by the robot and by the crawlers of its row and its column in a square.
+    side = 120
+    groups = f"explode(array('robot', concat('row', id div {side}), concat('column', id % {side})))"
+    members = spark.range(side * side).selectExpr(f"{groups} AS group", "id AS item")
+    best = shared_groups(members, at_least=2, best=1, wide=side // 2)
+    in_a_line = f"(item div {side} = other div {side} OR item % {side} = other % {side})"
+    assert best.where(f"shared = 2 AND {in_a_line}").count() == side * side
+
+
 def test_order_sets_equal_those_counted_from_all_subsets(actions_of):
     chance = random.Random(5)
     baskets = [range(14), *(chance.sample(range(14), chance.randint(1, 7)) for _ in range(40))]
@@ -58,8 +68,8 @@ def test_order_sets_equal_those_counted_from_all_subsets(actions_of):
 
 
 def test_page_sequences_survive_the_condensing_of_busy_sessions(actions_of):
-    chance = random.Random(11)
-    paths = [chance.choices(range(5), [30, 12, 3, 2, 1], k=chance.randint(1, 36)) for _ in range(30)]
+    chance, popularity = random.Random(11), [30, 12, 3, 2, 1]
+    paths = [chance.choices(range(5), popularity, k=chance.randint(1, 36)) for _ in range(30)]
     log = [
         action(f"s{number}", place * (20, 200, 5000)[number % 3], page_id=page)
         for number, path in enumerate(paths)

@@ -30,9 +30,9 @@ def test_each_hour_yields_exactly_its_quota(spark, request, shop, size):
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_partitions(spark, small):
     summaries = sessions.summarize(read_actions(spark, small))
-    sample = rows_of(sampling.draw(summaries.coalesce(1), 300))
-    assert rows_of(sampling.draw(summaries.repartition(7), 300)) == sample
-    assert rows_of(sampling.draw(summaries, 300, seed=1)) != sample
+    sample = rows_of(sampling.hourly_sample(summaries.coalesce(1), 300))
+    assert rows_of(sampling.hourly_sample(summaries.repartition(7), 300)) == sample
+    assert rows_of(sampling.hourly_sample(summaries, 300, seed=1)) != sample
 
 
 def test_every_session_of_an_hour_is_equally_likely(spark):
@@ -42,7 +42,23 @@ def test_every_session_of_an_hour_is_equally_likely(spark):
         f"concat('s', id % {members}) AS session_id",
         "TIMESTAMP_NTZ '2024-03-04 10:00:00' AS start_time",
     )
-    draws = sampling.draw(one_hour, size, ["trial"]).collect()
+    draws = sampling.hourly_sample(one_hour, size, ["trial"]).collect()
     times_drawn = Counter(session for row in draws for session in row.session_ids)
     assert len(times_drawn) == members
-    assert all(count == pytest.approx(trials * size / members, abs=80) for count in times_drawn.values())
+    fair_share = pytest.approx(trials * size / members, abs=80)
+    assert all(count == fair_share for count in times_drawn.values())
+
+
+def test_the_least_lots_win_even_in_an_hour_with_most_of_the_sessions(spark):
+    started = spark.range(90_000).selectExpr(
+        "string(id) AS session_id",
+        "make_timestamp_ntz(2024, 3, 4, int(if(id % 3 = 0, id % 24, 12)), 0, 0) AS start_time",
+    )
+    lots = started.selectExpr("shiftrightunsigned(xxhash64(42, session_id), 1)", "*")
+    queues = defaultdict(list)
+    for _, session_id, start in sorted(lots.collect()):
+        queues[start.hour].append(session_id)
+    sample = sampling.hourly_sample(started, 5000).collect()
+    assert len(sample) == len(queues)
+    for _, hour, _, quota, drawn in sample:
+        assert drawn == sorted(queues[hour][:quota])

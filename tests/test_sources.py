@@ -39,7 +39,8 @@ def test_tables_can_come_from_the_catalog(spark, odd):
 def test_a_log_in_date_folders_passes_the_check_and_keeps_its_dates_as_text(spark, tmp_path):
     log = read_log(spark, write_source(tmp_path / "flat", user_visit_action=[action("s", 1)]))
     log.write.parquet(str(tmp_path / "user_visit_action.parquet"), partitionBy="date")
-    assert rows_of(read_table(spark, str(tmp_path), "user_visit_action", check=True)) == rows_of(log)
+    filed = read_table(spark, str(tmp_path), "user_visit_action", check=True)
+    assert rows_of(filed) == rows_of(log)
 
 
 def test_a_cluster_must_name_its_shared_folder_and_its_database():
@@ -56,6 +57,15 @@ def test_intermediate_data_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_short_lived_block_removes_only_what_was_materialized_in_it(spark):
+    before = scratch.materialize(spark.range(3))
+    with pytest.raises(OSError), scratch.short_lived(spark):
+        inside = scratch.materialize(before).inputFiles()
+        raise OSError("the job failed")
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert before.count() == 3
+
+
 def test_typed_actions_lie_in_day_folders_and_a_rerun_adds_nothing(spark, odd, tmp_path):
     for _ in range(2):
         typed = ingest.normalize_actions(spark, odd, str(tmp_path))

@@ -1,6 +1,7 @@
 """Streams survive a stop at the worst moment, and take in rows however late they are."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +83,14 @@ def test_a_late_view_replaces_the_transition_that_it_falls_into(spark, deliver):
     assert counts(action("s", 2 * DAY, page_id=2)) == [0, 0, 1]
 
 
+def test_a_batch_leaves_no_intermediate_data_behind(spark, deliver, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shoptrail/*"))
+    job = UnpaidOrders(spark, str(tmp_path / "output"))
+    assert deliver(job, action("s", 0, user_id=1, order_product_ids="1")).count() == 1
+    assert set(shared.glob("shoptrail/*")) == before
+
+
 def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path):
     folder = tmp_path / "user_visit_action.parquet"
     folder.mkdir()

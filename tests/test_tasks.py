@@ -1,7 +1,5 @@
 """Decoding tasks, and serving any number of them. The broken JSON is made up for the test."""
 
-import pytest
-
 from shoptrail.operators.tasks import BATCH_SIZE, Task, collect_tasks
 from shoptrail.plans import audiences
 from shoptrail.sources import schemas
@@ -39,15 +37,17 @@ def test_anything_but_one_object_of_arrays_is_bad_json(spark):
     texts = [None, "", "null", f"[{good}]", good[:-1], good + good, good.replace('"', "'")]
     texts += [good[:-1] + tail for tail in (', "sex": "male"}', ', "sex": null}', ', "n": 3}')]
     rows = [{"task_id": n, "task_type": "session", "task_param": t} for n, t in enumerate(texts)]
-    assert {(task.problem, task.start_date) for task in decoded(spark, rows)} == {("bad_json", None)}
+    outcomes = {(task.problem, task.start_date) for task in decoded(spark, rows)}
+    assert outcomes == {("bad_json", None)}
 
 
 def test_more_tasks_than_fit_in_a_batch_keep_their_own_filters(spark, tmp_path):
     numbers = range(BATCH_SIZE + 3)
+    log = [action(f"s{n}", n, user_id=1, search_keyword=f"it's {n}") for n in numbers]
     source = write_source(
         tmp_path,
         analysis_task=[task(n, keywords=f"it's {n}") for n in numbers],
-        user_visit_action=[action(f"s{n}", n, user_id=1, search_keyword=f"it's {n}") for n in numbers],
+        user_visit_action=log,
         user_info=[{"user_id": 1}],
     )
     selected = audiences.task_selected_sessions(spark, source).select("task_id", "session_id")
