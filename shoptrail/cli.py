@@ -50,7 +50,7 @@ _OPTIONS = {
     "tasks_from": (str, "source or JDBC URL of the task table (default: the source)"),
     "loads": (int, "how many loads the log is divided into"),
     "size": (int, "the most sessions to draw"),
-    "per_minute": (int, "actions in one minute from which a session is reported"),
+    "per_minute": (int, "actions in one minute from which a session counts as a robot"),
 }
 
 

@@ -93,16 +93,22 @@ def attrition(actions: DataFrame, users: DataFrame, batch: TaskBatch) -> DataFra
     )
 
 
+def members(chosen: DataFrame, batch: TaskBatch) -> DataFrame:
+    """Pairs of task and session ids as one row per session, with the mask ``choosing``.
+
+    If the pairs have an ``origin``, a session has one row for each.
+    """
+    choosing = F.bit_or(batch.bit_of("task_id")).alias("choosing")
+    return chosen.groupBy("session_id", *_origin(chosen)).agg(choosing)
+
+
 def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
-    """Each row, with a ``task_id``, for those of its ``tasks`` that chose its session.
+    """Each row, with a ``task_id``, for those of its ``tasks`` that have ``chosen`` its session.
 
-    ``chosen`` holds task and session ids. If it also has an ``origin``, a row is given once for
-    each. Set ``few`` if their number has a fixed limit; they are then broadcast.
+    Set ``few`` if the number of chosen sessions has a fixed limit; they are then broadcast.
     """
-    members = chosen.groupBy("session_id", *_origin(chosen)).agg(
-        F.bit_or(batch.bit_of("task_id")).alias("choosing")
-    )
-    joined = rows.join(F.broadcast(members) if few else members, "session_id")
+    wanted = members(chosen, batch)
+    joined = rows.join(F.broadcast(wanted) if few else wanted, "session_id")
     return batch.by_task(restrict(joined, "choosing"))
 
 

@@ -57,8 +57,9 @@ def ranking_order() -> list[Column]:
 
 def ranking(category_counts: DataFrame) -> DataFrame:
     """All categories with their ``category_rank``."""
+    figures = category_counts.drop("category_id").columns
     return numbered(category_counts, ranking_order(), "category_rank").selectExpr(
-        "category_id", "int(category_rank) AS category_rank", *COUNTS
+        "category_id", "int(category_rank) AS category_rank", *figures
     )
 
 
@@ -158,6 +159,45 @@ def audience_clicks(
     )
 
 
+def audience_lift(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
+    """Per task and category, its share of the audience's clicks over its share of all in range."""
+    clicks = (
+        having(batch.scan(actions), "session_id", "click_category_id")
+        .groupBy("session_id", "tasks", F.col("click_category_id").alias("category_id"))
+        .count()
+    )
+    whole_task = Window.partitionBy("task_id")
+    own_share, usual_share = (
+        F.try_divide(name, F.sum(name).over(whole_task)) for name in ("click_count", "range_clicks")
+    )
+    return (
+        batch.by_task(clicks.join(audience.members(selected, batch), "session_id", "left"))
+        .groupBy("task_id", "category_id")
+        .agg(
+            F.expr("sum(if(tasks & choosing != 0, count, 0)) AS click_count"),
+            F.expr("sum(count) AS range_clicks"),
+        )
+        .withColumn("lift", own_share / usual_share)
+    )
+
+
+def ranking_without(actions: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The :func:`ranking` without the ``excluded`` sessions, beside rank and clicks with them."""
+    per_category = (
+        counts(actions, ["session_id"])
+        .join(excluded.selectExpr("session_id", "true AS excluded"), "session_id", "left")
+        .groupBy("category_id")
+        .agg(*sums(*COUNTS), *(F.expr(f"sum(if(excluded, 0, {n})) AS kept_{n}") for n in COUNTS))
+    )
+    kept = numbered(per_category, ranking_order(), "overall_rank").selectExpr(
+        "category_id",
+        *(f"kept_{name} AS {name}" for name in COUNTS),
+        "int(overall_rank) AS overall_rank",
+        "click_count AS overall_clicks",
+    )
+    return ranking(kept)
+
+
 def daily_top(actions: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
     """Each day's first categories, and their place in the full ranking of the day before."""
     day = Window.partitionBy("action_date").orderBy(*ranking_order())
@@ -174,16 +214,9 @@ def daily_top(actions: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
 
 def segment_top(actions: DataFrame, users: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
     """The first categories of every profession, city and sex, crediting sessions to their user."""
-    attributes = ["professional", "city", "sex"]
     owners = sessions.with_users(sessions.summarize(actions), users)
-    per_segment = (
-        counts(having(actions, "session_id"), ["session_id"])
-        .join(owners.select("session_id", *attributes), "session_id")
-        .unpivot(["category_id", *COUNTS], attributes, "attribute", "attribute_value")
-        .where("attribute_value IS NOT NULL")
-        .groupBy("attribute", "attribute_value", "category_id")
-        .agg(*sums(*COUNTS))
-    )
+    owned = counts(having(actions, "session_id"), ["session_id"]).join(owners, "session_id")
+    per_segment = sessions.per_segment(owned, ["category_id"], COUNTS)
     return top_categories(per_segment, ["attribute", "attribute_value"], limit)
 
 

@@ -14,6 +14,8 @@ from shoptrail.sources.scratch import checkpoint, materialize
 
 _WALK_STEPS = 10
 _SEARCH_STEPS = 5
+# A hub's links are spread over lanes of about this size, which different tasks can follow.
+_LINKS_PER_LANE = 256
 
 
 def page_rank(
@@ -26,27 +28,43 @@ def page_rank(
     scaled to sum to 1. Once no residual of that equation exceeds ``e``, every value is within a
     fraction ``e`` of its limit, which guarantees the relative ``error`` of each single score.
     """
-    leaving = materialize(links.groupBy("source").agg(F.sum("weight").alias("leaving")))
-    moves = links.join(leaving, "source").selectExpr(
-        "source", "target", f"{damping}D * weight / leaving AS chance"
+    outgoing = materialize(
+        links.groupBy("source").agg(
+            F.expr("sum(weight) AS leaving"), F.expr(f"ceil(count(*) / {_LINKS_PER_LANE}) AS lanes")
+        )
+    )
+    moves = links.join(outgoing, "source").selectExpr(
+        "source",
+        "pmod(xxhash64(target), lanes) AS lane",
+        "target",
+        f"{damping}D * weight / leaving AS chance",
     )
     # A link without a chance leads from each node to itself and carries its values along.
-    moves = materialize(moves.union(nodes.selectExpr("node", "node", "NULL")))
-    state, largest = nodes.selectExpr("node", "0D AS x", "1D AS r0"), 1.0
+    moves = materialize(moves.union(nodes.selectExpr("node", "0", "node", "NULL")))
+    state = nodes.join(outgoing, F.expr("node = source"), "left").selectExpr(
+        "node", "nvl(lanes, 1) AS lanes", "0D AS x", "1D AS r0"
+    )
+    largest = 1.0
     while largest is not None and largest > error / (2 + error):
         for step in range(_WALK_STEPS):
-            values = state.columns[1:]
-            kept = (f"max(if(chance IS NULL, {name}, NULL)) AS {name}" for name in values)
-            state = (
-                moves.join(state.withColumnRenamed("node", "source"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(*map(F.expr, kept), F.expr(f"sum(nvl(chance, 0) * r{step}) AS r{step + 1}"))
-            )
+            state = _step(moves, state, step)
         state, largest = _extrapolate(checkpoint(state))
     total = state.agg(F.sum("x")).first()[0]
     return state.select("node", (F.col("x") / (total or 1.0)).alias("score"))
 
 
+def _step(moves: DataFrame, state: DataFrame, step: int) -> DataFrame:
+    """Move the residual ``r<step>`` along the links, and add what arrives as the next residual."""
+    values = state.columns[1:]
+    kept = (F.expr(f"max(if(chance IS NULL, {name}, NULL)) AS {name}") for name in values)
+    return (
+        state.selectExpr("node AS source", "explode(sequence(0, lanes - 1)) AS lane", *values)
+        .join(moves, ["source", "lane"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(*kept, F.expr(f"sum(nvl(chance, 0) * r{step}) AS r{step + 1}"))
+    )
+
+
 def _extrapolate(walked: DataFrame) -> tuple[DataFrame, float | None]:
     """The next estimate ``x`` with its residual ``r0``, and the largest such residual.
 
@@ -72,7 +90,7 @@ def _extrapolate(walked: DataFrame) -> tuple[DataFrame, float | None]:
         *(f"struct(nvl(sum(abs({residual})), 0), max(abs({residual})))" for _, residual in options)
     ).first()
     (_, largest), (estimate, residual) = min(zip(norms, options), key=lambda pair: pair[0][0])
-    return walked.selectExpr("node", f"{estimate} AS x", f"{residual} AS r0"), largest
+    return walked.selectExpr("node", "lanes", f"{estimate} AS x", f"{residual} AS r0"), largest
 
 
 def breadth_first(links: DataFrame, start: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from shoptrail.operators import graphs, paths
 from shoptrail.operators.absorption import success_chances
 from shoptrail.operators.actions import having
 from shoptrail.operators.cooccurrence import session_members
-from shoptrail.operators.ordering import with_neighbours
+from shoptrail.operators.ordering import in_slices, is_busy, with_neighbours, with_running
 from shoptrail.operators.products import click_trails
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import small_frame
@@ -57,22 +57,18 @@ def page_depth(actions: DataFrame) -> DataFrame:
 
 def journey_moves(actions: DataFrame) -> DataFrame:
     """The moves of all paths up to their session's first payment, which counts as success."""
-    payers = materialize(
-        having(actions, "session_id", "ts", "pay_category_ids")
-        .groupBy("session_id")
-        .agg(F.min("ts").alias("paid_ts"))
-    )
-    journeys = (
-        paths.stops(actions)
-        .join(payers, "session_id", "left")
-        .where("paid_ts IS NULL OR ts < paid_ts")
+    timed = having(actions, "session_id", "ts").selectExpr(
+        "session_id", *paths.PATH_ORDER, "1L AS views", "nvl2(pay_category_ids, 1L, 0L) AS payments"
     )
+    sliced = in_slices(timed, is_busy(actions, "session_id"), ["views", "payments"])
+    so_far, ahead = {"paid": ("sum", "payments")}, {"will_pay": ("sum", "payments")}
+    journeys = with_running(sliced, ["session_id"], ["ts"], so_far, ahead).where("paid = 0")
     return (
-        paths.moves(journeys)
+        paths.moves(having(journeys, "page_id"))
         .groupBy(
             F.expr("from_page AS source"),
             F.expr("to_page AS target"),
-            F.expr("to_page IS NULL AND paid_ts IS NOT NULL AS success"),
+            F.expr("to_page IS NULL AND will_pay > 0 AS success"),
         )
         .agg(F.sum("moves").alias("weight"))
     )

@@ -16,7 +16,8 @@ from shoptrail.functions.measures import (
 from shoptrail.operators.actions import having, kind_counts, sums
 from shoptrail.operators.ordering import in_slices, is_busy
 
-ATTRIBUTES = ("age", "professional", "city", "sex")
+SEGMENTS = ("professional", "city", "sex")
+ATTRIBUTES = ("age", *SEGMENTS)
 SUMMARY = ("session_id", "user_id", "start_time", "end_time", "visit_length", "step_length")
 SUMMARY_SCHEMA = """
     session_id string, user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz,
@@ -97,6 +98,16 @@ def with_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(users.select("user_id", *ATTRIBUTES), "user_id")
 
 
+def per_segment(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add up rows :func:`with_users` per key, for each profession, each city and each sex."""
+    return (
+        rows.unpivot([*keys, *counts], list(SEGMENTS), "attribute", "attribute_value")
+        .where("attribute_value IS NOT NULL")
+        .groupBy(*keys, "attribute", "attribute_value")
+        .agg(*sums(*counts))
+    )
+
+
 def with_buckets(sessions: DataFrame) -> DataFrame:
     """Add each session's ``visit_bucket`` and ``step_bucket``."""
     return sessions.withColumns({"visit_bucket": visit_bucket(), "step_bucket": step_bucket()})

@@ -113,6 +113,17 @@ def sample_quotas(spark: SparkSession, source: str) -> DataFrame:
     return sampling.hourly_quotas(task_selected_sessions(spark, source), SAMPLE_SIZE, ["task_id"])
 
 
+def sampled_session_details(spark: SparkSession, source: str) -> DataFrame:
+    """List the raw in-range actions of the sessions that every session task's sample draws."""
+    log = read_log(spark, source)
+
+    def job(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
+        drawn = sampling.draw(materialize(selected), SAMPLE_SIZE, ["task_id"])
+        return audience.details(log, drawn, batch, few=True)
+
+    return _from_audiences(spark, source, job)
+
+
 def category_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count clicks, orders and payments of all categories that each task's audience touches."""
     return _from_audiences(spark, source, categories.audience_counts)
@@ -128,3 +139,8 @@ def top_category_session_clicks(spark: SparkSession, source: str) -> DataFrame:
         return categories.audience_clicks(actions, selected, top, batch)
 
     return _from_audiences(spark, source, job)
+
+
+def task_category_lift(spark: SparkSession, source: str) -> DataFrame:
+    """Find the categories that set each task's audience apart from all sessions of its dates."""
+    return _from_audiences(spark, source, categories.audience_lift)

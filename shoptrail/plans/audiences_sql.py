@@ -63,3 +63,18 @@ SAMPLE_QUOTAS = statement("SELECT * FROM quotas")
 CATEGORY_COUNTS = statement("SELECT * FROM audience_counts")
 
 TOP_CATEGORY_CLICKS = statement("SELECT * FROM top_category_clicks")
+
+CATEGORY_LIFT = statement(
+    """
+    SELECT *, (click_count / nullif(sum(click_count) OVER task, 0))
+        / (range_clicks / sum(range_clicks) OVER task) AS lift
+    FROM clicks WINDOW task AS (PARTITION BY task_id)
+    """,
+    clicks=f"""
+    SELECT t.task_id, click_category_id AS category_id, count(s.session_id) AS click_count,
+        count(*) AS range_clicks
+    FROM actions JOIN session_tasks t ON {IN_RANGE}
+    LEFT JOIN selected s ON s.task_id = t.task_id AND s.session_id = sid
+    WHERE sid IS NOT NULL AND click_category_id IS NOT NULL GROUP BY 1, 2
+    """,
+)

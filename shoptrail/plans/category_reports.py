@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import categories
 from shoptrail.plans.inputs import read_actions
+from shoptrail.plans.session_reports import RAPID_FIRE, rapid_fire_sessions
 from shoptrail.sources.tables import read_users
 
 
@@ -20,6 +21,14 @@ def category_ranking(spark: SparkSession, source: str) -> DataFrame:
     return categories.ranking(categories.counts(read_actions(spark, source)))
 
 
+def robot_free_category_ranking(
+    spark: SparkSession, source: str, per_minute: int = RAPID_FIRE
+) -> DataFrame:
+    """Rank the categories without the rapid-fire sessions, to show how much those distort it."""
+    robots = rapid_fire_sessions(spark, source, per_minute)
+    return categories.ranking_without(read_actions(spark, source), robots)
+
+
 def session_category_clicks(spark: SparkSession, source: str) -> DataFrame:
     """Count each session's clicks on each category."""
     return categories.session_clicks(read_actions(spark, source))

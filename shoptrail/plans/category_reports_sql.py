@@ -1,6 +1,7 @@
 """The results of :mod:`shoptrail.plans.category_reports` in DuckDB SQL."""
 
 from shoptrail.plans.common_sql import CATEGORY_COUNTS, CATEGORY_ORDER, statement
+from shoptrail.plans.session_reports_sql import RAPID_FIRE_SESSIONS
 
 CATEGORY_MENTIONS = statement(
     "SELECT sid AS session_id, user_id, t AS action_time, kind, category_id FROM mentions"
@@ -12,6 +13,22 @@ CATEGORY_RANKING = statement(f"""
     FROM (SELECT category_id, {CATEGORY_COUNTS} FROM mentions GROUP BY 1)
 """)
 
+ROBOT_FREE_RANKING = statement(
+    f"""
+    SELECT category_id, CAST(row_number() OVER (ORDER BY {CATEGORY_ORDER}) AS INT) AS category_rank,
+        * EXCLUDE (category_id)
+    FROM (SELECT category_id, {CATEGORY_COUNTS} FROM by_people GROUP BY 1)
+    JOIN (SELECT category_id, category_rank AS overall_rank, click_count AS overall_clicks
+          FROM overall) USING (category_id)
+    """,
+    overall=CATEGORY_RANKING,
+    robots=RAPID_FIRE_SESSIONS,
+    by_people="""
+    SELECT category_id, CASE WHEN peak_actions IS NULL THEN kind END AS kind
+    FROM mentions LEFT JOIN robots USING (session_id)
+    """,
+)
+
 _CLICKS = """
     SELECT session_id, click_category_id AS category_id, count(*) AS click_count
     FROM actions WHERE sid IS NOT NULL AND click_category_id IS NOT NULL GROUP BY 1, 2

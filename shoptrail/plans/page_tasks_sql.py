@@ -1,6 +1,6 @@
 """The results of :mod:`shoptrail.plans.page_tasks` in DuckDB SQL."""
 
-from shoptrail.plans.common_sql import ratio, statement
+from shoptrail.plans.common_sql import IN_RANGE, ratio, statement
 
 FIRST_TASK_CONVERSION = statement(
     "SELECT * FROM conversions WHERE task_id = (SELECT min(task_id) FROM page_tasks)"
@@ -39,3 +39,34 @@ ORDERED_FUNNEL = statement(
     FROM task_paths GROUP BY task_id, session_id
     """,
 )
+
+FLOW_DROPOFFS = statement(
+    """
+    SELECT *, CAST(row_number() OVER (PARTITION BY task_id, step
+            ORDER BY move_count DESC, next_page NULLS FIRST) AS INT) AS dropoff_rank
+    FROM onward WHERE next_page IS DISTINCT FROM to_page QUALIFY dropoff_rank <= 5
+    """,
+    onward="""
+    SELECT s.*, next_page, count(*) AS move_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY s.task_id, step) AS share
+    FROM steps s JOIN task_paths p ON p.task_id = s.task_id AND page_id = from_page
+    GROUP BY 1, 2, 3, 4, 5
+    """,
+)
+
+SEGMENT_CONVERSION = statement(
+    f"""
+    SELECT s.*, attribute, attribute_value, count(*) FILTER (next_page = to_page) AS split_count,
+        count(*) AS from_views, {ratio("split_count", "from_views")} AS convert_rate
+    FROM task_paths p JOIN segments USING (task_id, session_id)
+    JOIN steps s ON s.task_id = p.task_id AND page_id = from_page
+    WHERE attribute_value IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+    """,
+    segments=f"""
+    SELECT task_id, session_id, unnest(['professional', 'city', 'sex']) AS attribute,
+        unnest([professional, city, sex]) AS attribute_value
+    FROM (SELECT task_id, session_id, min(user_id) AS user_id
+          FROM actions JOIN page_tasks ON {IN_RANGE} GROUP BY 1, 2)
+    JOIN user_info USING (user_id)
+    """,
+)

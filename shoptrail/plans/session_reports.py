@@ -7,6 +7,9 @@ from shoptrail.operators import actions, sampling, sessions, visits
 from shoptrail.plans.inputs import read_actions
 from shoptrail.sources.tables import read_users
 
+# So many actions within one minute are more than a person makes.
+RAPID_FIRE = 30
+
 
 def _summaries(spark: SparkSession, source: str) -> DataFrame:
     return sessions.summarize(read_actions(spark, source))
@@ -58,6 +61,8 @@ def concurrent_sessions(spark: SparkSession, source: str) -> DataFrame:
     return sessions.hourly_concurrency(_summaries(spark, source))
 
 
-def rapid_fire_sessions(spark: SparkSession, source: str, per_minute: int = 30) -> DataFrame:
+def rapid_fire_sessions(
+    spark: SparkSession, source: str, per_minute: int = RAPID_FIRE
+) -> DataFrame:
     """Find the sessions that at some point act faster than a person would."""
     return sessions.bursts(read_actions(spark, source)).where(F.col("peak_actions") >= per_minute)
