@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, MINUTE, slot_of
+from shoptrail.functions.clock import DAY, MINUTE
 from shoptrail.models.training import cutoff_day, fit_classifier, save_version, with_probability
 from shoptrail.operators.actions import having, kind_counts
+from shoptrail.operators.ordering import counted_as_busy, look_up
 from shoptrail.sources.scratch import materialize
 
 FEATURES = {
@@ -28,23 +29,19 @@ FEATURES = {
 def openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each session's first minute, and whether it ``paid`` later.
 
-    Sessions that pay within that minute leave nothing to predict and are left out. Actions meet
-    their session's start by clock minute, which spreads a long session over many tasks.
+    Sessions that pay within that minute leave nothing to predict and are left out.
     """
     timed = having(actions, "session_id", "ts")
-    minutes = F.sequence(slot_of("start_ts", MINUTE), slot_of(f"start_ts + {MINUTE - 1}", MINUTE))
-    starts = (
-        timed.groupBy("session_id")
-        .agg(
+    starts = materialize(
+        timed.groupBy("session_id").agg(
             F.expr("min(ts) AS start_ts"),
             F.expr("min(if(pay_category_ids IS NULL, NULL, ts)) AS paid_ts"),
+            F.expr("count(*) AS count"),
         )
-        .where(f"paid_ts IS NULL OR paid_ts >= start_ts + {MINUTE}")
-        .withColumn("minute", F.explode(minutes))
     )
+    undecided = starts.where(f"paid_ts IS NULL OR paid_ts >= start_ts + {MINUTE}")
     return (
-        timed.withColumn("minute", slot_of("ts", MINUTE))
-        .join(starts, ["session_id", "minute"])
+        look_up(timed, undecided, "session_id", counted_as_busy(starts, "session_id"))
         .where(f"ts < start_ts + {MINUTE}")
         .groupBy("session_id", "start_ts", F.expr("paid_ts IS NOT NULL AS paid"))
         .agg(

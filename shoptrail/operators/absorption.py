@@ -57,21 +57,21 @@ def success_chances(
 
 
 def _equations(moves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each move with its ``share``, and its target if that is in the block, else its outcome."""
+    """Each node's ``share`` of moves to each target in its block, and one row for all the others.
+
+    That row holds what they add to the node's chances, so a block has a bounded number of rows.
+    """
     sources = nodes.selectExpr("node AS source", "moves", "block")
     targets = nodes.selectExpr("node AS target", "block AS target_block", "won", "lost")
     return (
         moves.join(sources, "source")
         .join(targets, "target", "left")
-        .selectExpr(
-            "block",
-            "source",
-            "moves",
-            "weight / moves AS share",
-            "block <=> target_block AS inside",
-            "coalesce(target, source) AS target",
-            "coalesce(won, double(success)) AS won",
-            "coalesce(lost, double(NOT success)) AS lost",
+        .withColumn("inside", F.expr("block <=> target_block"))
+        .groupBy("block", "source", "moves", "inside", F.expr("if(inside, target, source) target"))
+        .agg(
+            F.expr("sum(weight / moves) AS share"),
+            F.expr("sum(weight / moves * coalesce(won, double(success))) AS won"),
+            F.expr("sum(weight / moves * coalesce(lost, double(NOT success))) AS lost"),
         )
     )
 
@@ -81,11 +81,9 @@ def _solve_block(equations: pd.DataFrame) -> pd.DataFrame:
     ids = nodes["source"].to_numpy()
     inside, leaving = equations[equations["inside"]], equations[~equations["inside"]]
     stay = np.zeros((len(ids), len(ids)))
-    cells = ids.searchsorted(inside["source"]), ids.searchsorted(inside["target"])
-    np.add.at(stay, cells, inside["share"].to_numpy())
+    stay[ids.searchsorted(inside["source"]), ids.searchsorted(inside["target"])] = inside["share"]
     outcomes = np.zeros((len(ids), 2))
-    gains = leaving[["won", "lost"]].to_numpy() * leaving[["share"]].to_numpy()
-    np.add.at(outcomes, ids.searchsorted(leaving["source"]), gains)
+    outcomes[ids.searchsorted(leaving["source"])] = leaving[["won", "lost"]]
     won, lost = np.linalg.solve(np.eye(len(ids)) - stay, outcomes).clip(0, 1).T
     # Elimination can leave a trace where the true chance is zero.
     hopeful = added = outcomes[:, 0] > 0

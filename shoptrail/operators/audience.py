@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import sessions
-from shoptrail.operators.ordering import is_busy
+from shoptrail.operators.actions import having
+from shoptrail.operators.ordering import is_busy, look_up
 from shoptrail.operators.tasks import Task, TaskBatch, restrict
 from shoptrail.sources import schemas
 
@@ -102,27 +103,25 @@ def members(chosen: DataFrame, batch: TaskBatch) -> DataFrame:
     return chosen.groupBy("session_id", *_origin(chosen)).agg(choosing)
 
 
-def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
+def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch) -> DataFrame:
     """Each row, with a ``task_id``, for those of its ``tasks`` that have ``chosen`` its session.
 
-    Set ``few`` if the number of chosen sessions has a fixed limit; they are then broadcast.
+    The rows must be aggregated so far that no session has many.
     """
-    wanted = members(chosen, batch)
-    joined = rows.join(F.broadcast(wanted) if few else wanted, "session_id")
-    return batch.by_task(restrict(joined, "choosing"))
+    return batch.by_task(restrict(rows.join(members(chosen, batch), "session_id"), "choosing"))
 
 
 def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
     """The raw in-range actions of each task's chosen sessions, as ``session_detail`` rows.
 
-    The actions of busy sessions stay where they are, since such sessions are always few.
+    Set ``few`` if the number of those sessions has a fixed limit; they are then broadcast.
     """
-    in_range, columns = batch.scan(log), [*DETAIL, *_origin(chosen)]
+    in_range, wanted = having(batch.scan(log), "session_id"), members(chosen, batch)
     if few:
-        return rows_of(in_range, chosen, batch, few=True).select(columns)
-    busy = is_busy(in_range, "session_id")
-    ordinary = rows_of(in_range.where(~busy), chosen, batch).select(columns)
-    return ordinary.union(details(log, chosen.where(busy), batch, few=True))
+        joined = in_range.join(F.broadcast(wanted), "session_id")
+    else:
+        joined = look_up(in_range, wanted, "session_id", is_busy(in_range, "session_id"))
+    return batch.by_task(restrict(joined, "choosing")).select(*DETAIL, *_origin(chosen))
 
 
 def _origin(chosen: DataFrame) -> list[str]:

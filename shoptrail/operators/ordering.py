@@ -25,6 +25,8 @@ BUSY_ROWS_SETTING = "spark.shoptrail.busyRows"
 BUSY_ROWS = 2000
 # Bounds the list of busy keys. Any further key holds less than 1/10,000 of the rows.
 MOST_BUSY_KEYS = 10_000
+# The sample that finds them holds about so many rows of a key that is just busy.
+_SAMPLED_ROWS = 40
 
 _COMBINED = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
@@ -35,18 +37,31 @@ _COMBINED = {
 
 def is_busy(rows: DataFrame, key: str) -> Column:
     """A test for the values of a column that hold many of these rows, judged from a sample."""
-    threshold = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
-    fraction = min(40 / threshold, 1.0)
-    busiest = (
-        having(rows.select(key), key)
-        .sample(fraction, seed=0)
-        .groupBy(key)
-        .count()
-        .where(f"count >= {threshold * fraction}")
-        .orderBy(F.desc("count"))
-        .take(MOST_BUSY_KEYS)
-    )
-    return F.expr(is_one_of(key, [row[key] for row in busiest]))
+    fraction = min(_SAMPLED_ROWS / _busy_rows(rows), 1.0)
+    sample = having(rows.select(key), key).sample(fraction, seed=0)
+    return counted_as_busy(sample.groupBy(key).agg((F.count("*") / fraction).alias("count")), key)
+
+
+def counted_as_busy(counts: DataFrame, key: str) -> Column:
+    """The test of :func:`is_busy`, for when each key's ``count`` of rows is known already."""
+    busy = counts.where(F.col("count") >= _busy_rows(counts))
+    busiest = busy.orderBy(F.desc("count")).select(key).take(MOST_BUSY_KEYS)
+    return F.expr(is_one_of(key, [value for (value,) in busiest]))
+
+
+def _busy_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, busy: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows, whose keys aren't null, with a table that has a row or two per key.
+
+    The rows of busy keys stay where they are, and their few rows of the table are broadcast.
+    """
+    ordinary = rows.where(~busy).join(table, key, how)
+    return ordinary.union(rows.where(busy).join(F.broadcast(table.where(busy)), key, how))
 
 
 def in_slices(rows: DataFrame, busy: Column, counts: Sequence[str] = ()) -> DataFrame:

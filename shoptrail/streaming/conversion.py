@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import day_of
 from shoptrail.operators import flows, paths
 from shoptrail.operators.actions import sums
-from shoptrail.operators.ordering import in_slices, is_busy
+from shoptrail.operators.ordering import in_slices, is_busy, look_up
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans.inputs import read_tasks
 from shoptrail.sources.scratch import materialize
@@ -30,7 +30,7 @@ class PageConversion(StreamJob):
         self.batches = TaskBatch.split(spark, tasks)
         view = """
             session_id string, ts bigint, page_id bigint, date string, view_day date,
-            batch_id bigint
+            batch_id bigint, views bigint
         """
         self.views = self.stored("path_views", view, "view_day")
         self.day_ends = self.stored("path_day_ends", view, "view_day")
@@ -42,20 +42,22 @@ class PageConversion(StreamJob):
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         stamps = {"view_day": day_of("ts"), "batch_id": F.lit(batch_id).cast("bigint")}
-        arriving = paths.page_views(rows, "date").drop("views").withColumns(stamps)
-        self.views.append(arriving, batch_id)
+        arriving = paths.page_views(rows, "date").withColumns(stamps)
+        without_copies = arriving.groupBy(arriving.drop("views").columns).agg(*sums("views"))
+        self.views.append(without_copies, batch_id)
         days = self.views.last_written()
         same_days = self.views.read(days)
         new = same_days.where(F.col("batch_id") == batch_id)
         self.day_ends.append(self._day_ends(new), batch_id)
-        near = materialize(
-            same_days.unionByName(self.day_ends.read(self.day_ends.folders().keys() - days))
-            .where(F.col("batch_id") < batch_id)
-            .join(materialize(new.select("session_id").distinct()), "session_id", "semi")
-        )
+
+        other_days = self.day_ends.read(self.day_ends.folders().keys() - days)
+        earlier = same_days.unionByName(other_days).where(F.col("batch_id") < batch_id)
+        continued = materialize(new.select("session_id").distinct())
+        busy = is_busy(same_days, "session_id")
+        near = materialize(look_up(earlier, continued, "session_id", busy, "semi"))
         both_ways = F.expr(f"explode(if(batch_id = {batch_id}, array(1), array(-1, 1)))")
-        views = near.unionByName(new).withColumns({"sign": both_ways, "views": F.expr("1L")})
-        signed = in_slices(views.drop(*stamps), is_busy(views, "session_id"), ["views"])
+        views = near.unionByName(new).withColumn("sign", both_ways).drop(*stamps)
+        signed = in_slices(views, busy)
         changes = reduce(DataFrame.union, (self._changes(signed, batch) for batch in self.batches))
         self.rates.merge(changes, batch_id, self._add_up)
 
@@ -75,7 +77,7 @@ class PageConversion(StreamJob):
         return (
             views.groupBy("session_id", "date", "view_day", "batch_id")
             .agg(F.expr("array(min(struct(ts, page_id)), max(struct(ts, page_id))) AS ends"))
-            .selectExpr("*", "inline(array_distinct(ends))")
+            .selectExpr("*", "inline(array_distinct(ends))", "1L AS views")
             .select(views.columns)
         )
 

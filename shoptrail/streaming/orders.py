@@ -26,7 +26,7 @@ class UnpaidOrders(StreamJob):
         self.payments = self.stored("payments", payment, "pay_time")
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        events = materialize(products.purchases(rows))
+        events = materialize(products.purchases(rows).distinct())
         nearby = F.array(time_of(f"ts - {PAY_WITHIN}"), time_of(f"ts + {PAY_WITHIN}"))
         days = self.unpaid.parts_of(events.select(F.explode(nearby).alias("order_time")))
         waiting = self.unpaid.read(days).select(

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import in_slices, is_busy, numbered, with_neighbours, with_running
+from shoptrail.operators.ordering import (
+    in_slices,
+    is_busy,
+    look_up,
+    numbered,
+    with_neighbours,
+    with_running,
+)
 from shoptrail.sources.tables import small_frame
 from tests.compare import rows_of
 
@@ -57,6 +64,13 @@ def test_totals_run_across_slices_in_both_directions(events):
     assert rows_of(running) == rows_of(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_look_up_equals_a_join(spark, events, how):
+    table = small_frame(spark, [("dense", 1), ("ordinary", 2), ("unused", 3)], "key string, n int")
+    found = look_up(events, table, "key", is_busy(events, "key"), how)
+    assert rows_of(found) == rows_of(events.join(table, "key", how))
+
+
 def test_numbering_continues_from_one_partition_to_the_next(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
