@@ -29,6 +29,8 @@ from shoptrail.sources.scratch import materialize, short_lived
 LoadId = str | int
 
 _WHOLE = "all"
+# A part that appends have scattered over so many folders is gathered into one again.
+MOST_FOLDERS = 32
 
 
 class Filing(NamedTuple):
@@ -59,6 +61,9 @@ class _Commit:
     last_batch: int = -1
     parts: dict[str, list[str]] = field(default_factory=dict)
 
+    def names(self) -> set[str]:
+        return set().union(*self.parts.values())
+
 
 class StoredTable:
     """The table at ``path``. ``schema`` is needed only to read it before its first commit."""
@@ -86,12 +91,18 @@ class StoredTable:
         return load <= commit.last_batch if isinstance(load, int) else load in commit.loads
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders that make up each part now. All others under ``data`` are history."""
+        """The folders that make up each part now."""
         return {
             part: [f"{self.path}/data/{name}" for name in names]
             for part, names in self._latest().parts.items()
         }
 
+    def superseded(self) -> set[str]:
+        """The folders of earlier commits that are out of use, and can go once nobody reads them."""
+        last = self._latest()
+        earlier = (self._commit_no(number).names() for number in range(last.number))
+        return {f"{self.path}/data/{name}" for name in set().union(*earlier) - last.names()}
+
     def last_written(self) -> set[str]:
         """The parts that received rows in the last commit."""
         commit = self._latest()
@@ -114,7 +125,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
         """Add rows, unless the table holds this load already."""
-        self.replace(rows, (), load)
+        if self.holds(load):
+            return
+        base = self._known
+        scattered = {part for part, names in base.parts.items() if len(names) >= MOST_FOLDERS}
+        if scattered:
+            rows = self.read(scattered).unionByName(rows, allowMissingColumns=True)
+        self._commit(base, rows, scattered, load)
 
     def merge(
         self,
@@ -186,10 +203,13 @@ class StoredTable:
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:08d}.json"
 
+    def _commit_no(self, number: int) -> _Commit:
+        return _Commit(**json.loads(files.read(self.spark, self._commit_path(number))))
+
     def _latest(self) -> _Commit:
         if files.exists(self.spark, self._commit_path(self._known.number + 1)):
             number = len(files.list_names(self.spark, f"{self.path}/commits")) - 1
-            self._known = _Commit(**json.loads(files.read(self.spark, self._commit_path(number))))
+            self._known = self._commit_no(number)
         return self._known
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import day_of
 from shoptrail.operators import flows, paths
-from shoptrail.operators.actions import sums
+from shoptrail.operators.actions import parse_actions, sums
 from shoptrail.operators.ordering import in_slices, is_busy, look_up
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans.inputs import read_tasks
@@ -40,9 +40,12 @@ class PageConversion(StreamJob):
         """
         self.rates = self.stored("page_conversion", rate)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return paths.page_views(parse_actions(stream), "date")
+
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         stamps = {"view_day": day_of("ts"), "batch_id": F.lit(batch_id).cast("bigint")}
-        arriving = paths.page_views(rows, "date").withColumns(stamps)
+        arriving = rows.withColumns(stamps)
         without_copies = arriving.groupBy(arriving.drop("views").columns).agg(*sums("views"))
         self.views.append(without_copies, batch_id)
         days = self.views.last_written()

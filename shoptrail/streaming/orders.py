@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, seconds_of, time_of
 from shoptrail.operators import products
+from shoptrail.operators.actions import parse_actions
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.runner import StreamJob
 
@@ -25,8 +26,11 @@ class UnpaidOrders(StreamJob):
         self.unpaid = self.stored("unpaid_orders", line, "order_time")
         self.payments = self.stored("payments", payment, "pay_time")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return products.purchases(parse_actions(stream))
+
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        events = materialize(products.purchases(rows).distinct())
+        events = materialize(rows.distinct())
         nearby = F.array(time_of(f"ts - {PAY_WITHIN}"), time_of(f"ts + {PAY_WITHIN}"))
         days = self.unpaid.parts_of(events.select(F.explode(nearby).alias("order_time")))
         waiting = self.unpaid.read(days).select(

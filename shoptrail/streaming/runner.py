@@ -2,12 +2,12 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from hashlib import sha256
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.actions import parse_actions
 from shoptrail.sources import files, schemas
 from shoptrail.sources.scratch import output_folder, short_lived
 from shoptrail.sources.stored_table import StoredTable, by_day
@@ -47,9 +47,12 @@ class StreamJob(ABC):
         filing = by_day(dated_by) if dated_by else None
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, filing)
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation whose batches go to :meth:`absorb`."""
-        return parse_actions(stream)
+        """The streaming transformation whose batches go to :meth:`absorb`.
+
+        Spark computes all of its columns, whether they are used or not, so it should return few.
+        """
 
     @abstractmethod
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
@@ -74,12 +77,13 @@ class StreamJob(ABC):
         """Stream a source's table through the job in at least so many batches, rows permitting.
 
         A table of enough files is streamed where it lies. Any other is first copied into smaller
-        files, once; a resumed replay goes on with the same copy.
+        files, once. A resumed replay goes on with that copy, and refuses a table that has changed.
         """
         rows = read_table(self.spark, source, self.table, check=True)
         folder, file_count = table_path(source, self.table), len(rows.inputFiles())
-        if folder is None or file_count < max(batches, 2):
-            folder = self._copy_in_pieces(rows, batches * _FILES_PER_BATCH)
+        copies = f"{self.folder}/replay/{type(self).__name__}"
+        if folder is None or file_count < max(batches, 2) or files.exists(self.spark, copies):
+            folder = self._copy_in_pieces(rows, copies, batches * _FILES_PER_BATCH)
             file_count = len(files.list_names(self.spark, folder))
         per_batch = ceil(file_count / batches)
         if per_batch > 1 and ceil(file_count / per_batch) < batches:
@@ -87,11 +91,14 @@ class StreamJob(ABC):
         self.start(file_stream(self.spark, folder, self.table, per_batch)).awaitTermination()
         return self.result()
 
-    def _copy_in_pieces(self, rows: DataFrame, pieces: int) -> str:
-        copies = f"{self.folder}/replay/{self.table}"
+    def _copy_in_pieces(self, rows: DataFrame, copies: str, pieces: int) -> str:
         marker = f"{copies}/complete"
+        version = sha256(repr(sorted(rows.inputFiles())).encode()).hexdigest()
         if not files.exists(self.spark, marker):
             name, per_file = uuid.uuid4().hex, max(rows.count() // pieces, 1)
             rows.write.option("maxRecordsPerFile", per_file).parquet(f"{copies}/{name}")
-            files.publish(self.spark, marker, name)
-        return f"{copies}/{files.read(self.spark, marker)}"
+            files.publish(self.spark, marker, f"{name} {version}")
+        name, copied_version = files.read(self.spark, marker).split()
+        if copied_version != version:
+            raise ValueError(f"{self.table} has changed since its replay into {self.folder} began")
+        return f"{copies}/{name}"

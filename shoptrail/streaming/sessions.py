@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import STEP_BUCKETS, VISIT_BUCKETS
 from shoptrail.operators import sessions, visits
-from shoptrail.operators.actions import kind_counts, sums
+from shoptrail.operators.actions import kind_counts, parse_actions, sums
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_users, small_frame
 from shoptrail.streaming.runner import StreamJob
 
+_SUMMARIZED = ("session_id", "user_id", "action_time")
+
 
 class SessionRollup(StreamJob):
     """The table ``session_rollup``: every session's summary, keywords and clicked categories."""
@@ -20,6 +22,9 @@ class SessionRollup(StreamJob):
         schema = f"{sessions.SUMMARY_SCHEMA}, {sets}"
         self.sessions = self.stored("session_rollup", schema, "end_time")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_actions(stream).select(*_SUMMARIZED, "search_keyword", "click_category_id")
+
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         parts = sessions.rollup(rows)
         self.sessions.merge(parts, batch_id, sessions.combine_rollups, meets=sessions.continued)
@@ -47,6 +52,9 @@ class SessionHistogram(StreamJob):
         schema = "measure string, bucket string, session_count bigint"
         self.counters = self.stored("session_counters", schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_actions(stream).select(*_SUMMARIZED)
+
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         parts = materialize(sessions.summarize(rows))
         before = materialize(sessions.continued(self.sessions.read(), parts))
@@ -90,6 +98,9 @@ class UserVisits(StreamJob):
         """
         self.visits = self.stored("user_visits", schema, "end_time")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_actions(stream).select("user_id", "action_time", "ts", "pay_category_ids")
+
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         self.visits.merge(
             visits.visit_pieces(rows, "user_id", *kind_counts("pay")),

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shoptrail.plans import incremental, incremental_sql, ingest, ingest_sql
-from shoptrail.sources import files, scratch
+from shoptrail.sources import files, scratch, stored_table
 from shoptrail.sources.database import Database
 from shoptrail.sources.feed import FeedStore
 from shoptrail.sources.results import ResultFolder
@@ -157,6 +157,16 @@ def test_sessions_do_not_depend_on_the_order_of_the_loads(spark, odd, tmp_path):
     assert_matches_sql(summaries.table.read(), odd, incremental_sql.SESSION_SUMMARIES)
 
 
+def test_appends_are_gathered_and_the_folders_left_over_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_FOLDERS", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for batch in (0, 1, 1, 2, 3):
+        table.append(spark.range(batch, batch + 1), batch)
+    [current] = table.folders().values()
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)] and len(current) == 2
+    assert table.superseded() == set(map(str, tmp_path.glob("data/*"))) - set(current)
+
+
 def test_a_reader_keeps_the_commit_it_began_with(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), "first")

@@ -91,12 +91,29 @@ def test_a_batch_leaves_no_intermediate_data_behind(spark, deliver, tmp_path):
     assert set(shared.glob("shoptrail/*")) == before
 
 
+def add_days(source: Path, days: range) -> None:
+    """Adds a file with one action for each of these days to a source's log."""
+    folder = source / "user_visit_action.parquet"
+    folder.mkdir(exist_ok=True)
+    for day in days:
+        rows = [action("s", day * DAY)]
+        pq.write_table(arrow_table("user_visit_action", rows), folder / f"{day}.parquet")
+
+
 def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path):
-    folder = tmp_path / "user_visit_action.parquet"
-    folder.mkdir()
-    for part in range(3):
-        rows = [action("s", part * DAY)]
-        pq.write_table(arrow_table("user_visit_action", rows), folder / f"{part}.parquet")
-    result = SessionRollup(spark, str(tmp_path / "output")).replay(str(tmp_path))
+    job = SessionRollup(spark, str(tmp_path / "output"))
+    add_days(tmp_path, range(3))
+    result = job.replay(str(tmp_path))
     assert rows_of(result.select("visit_length", "step_length")) == [(2 * DAY, 3)]
     assert not (tmp_path / "output" / "replay").exists()
+    add_days(tmp_path, range(3, 4))
+    assert rows_of(job.replay(str(tmp_path)).select("step_length")) == [(4,)]
+
+
+def test_a_replay_from_a_copy_refuses_a_table_that_has_grown_since(spark, tmp_path):
+    job = SessionRollup(spark, str(tmp_path / "output"))
+    add_days(tmp_path, range(1))
+    job.replay(str(tmp_path))
+    add_days(tmp_path, range(1, 4))
+    with pytest.raises(ValueError, match="has changed"):
+        job.replay(str(tmp_path))
