@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import DAY, MINUTE
 from shoptrail.models.training import cutoff_day, fit_classifier, save_version, with_probability
 from shoptrail.operators.actions import having, kind_counts
-from shoptrail.operators.ordering import counted_as_busy, look_up
+from shoptrail.operators.ordering import among_busiest, look_up
 from shoptrail.sources.scratch import materialize
 
 FEATURES = {
@@ -41,7 +41,7 @@ def openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     )
     undecided = starts.where(f"paid_ts IS NULL OR paid_ts >= start_ts + {MINUTE}")
     return (
-        look_up(timed, undecided, "session_id", counted_as_busy(starts, "session_id"))
+        look_up(timed, undecided, "session_id", among_busiest(starts, "session_id"))
         .where(f"ts < start_ts + {MINUTE}")
         .groupBy("session_id", "start_ts", F.expr("paid_ts IS NOT NULL AS paid"))
         .agg(

@@ -1,11 +1,11 @@
 """Products to show a user, from the categories they click and what others click there.
 
-A product's score is the chance that the user picks its category, times the chance that a visitor
-of that category picks the product. Users whose categories offer too little get the most popular
-products of the whole shop.
+A product's score is the number of products that the user clicked in its category, times its share
+of that category's visitors. Its share of the whole shop's visitors is added, so that best sellers
+reach everybody, and users whose categories offer too little still get a full list.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.models.training import cutoff_day
@@ -13,6 +13,8 @@ from shoptrail.operators.actions import having
 from shoptrail.operators.ordering import numbered, top_per_group
 from shoptrail.sources.scratch import materialize
 
+# What is popular in the whole shop weighs as much as this many of a user's own clicks.
+SHOP_WEIGHT = 64
 _PLACES_PER_ROW = 1000
 
 
@@ -28,8 +30,7 @@ def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
             "user_id", "click_product_id AS product_id", "click_category_id AS category_id"
         ).distinct()
     )
-    seen = evidence.select("user_id", "product_id").distinct()
-    products = materialize(_products(evidence, seen))
+    products = materialize(_products(evidence))
     placed = materialize(
         numbered(_on_shelves(products), ["shelf", F.desc("users"), "product_id"], "place")
     )
@@ -40,21 +41,21 @@ def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
             F.sum("users").alias("shelf_users"),
         )
     )
-    # The whole shop's shelf holds all of a user's products, and has their largest count.
-    liking = F.col("count") / F.max("count").over(Window.partitionBy("user_id"))
+    shop_users = shelves.agg(F.max("shelf_users")).first()[0] or 1
+    seen = evidence.withColumnRenamed("category_id", "clicked_under").join(products, "product_id")
+    # A click that found the product under another category says nothing about this one.
+    liking = "count_if(shelf != 'shop' AND nvl(clicked_under = category_id, true))"
     candidates = (
-        _on_shelves(seen.join(products, "product_id"))
+        _on_shelves(seen)
         .groupBy("user_id", "shelf")
-        .count()
-        .withColumn("liking", liking)
+        .agg(F.count("*").alias("count"), F.expr(liking).alias("liking"))
         .join(shelves, "shelf")
         .withColumn("last", F.expr(f"least(last, first + count + {limit - 1})"))
         .withColumn("row", F.expr(f"explode(sequence(first, last, {_PLACES_PER_ROW}))"))
         .withColumn("row_end", F.expr(f"least(last, row + {_PLACES_PER_ROW - 1})"))
         .selectExpr("user_id", "liking", "shelf_users", "explode(sequence(row, row_end)) AS place")
     )
-    # Merely popular products score below zero, and so after all that suit the user.
-    score = "max(if(shelf = 'shop', users / shelf_users - 1, liking * users / shelf_users))"
+    score = f"max(users * (liking / shelf_users + {SHOP_WEIGHT} / {shop_users}))"
     scored = (
         candidates.join(placed, "place")
         .groupBy("user_id", "product_id")
@@ -67,7 +68,7 @@ def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def _products(evidence: DataFrame, seen: DataFrame) -> DataFrame:
+def _products(evidence: DataFrame) -> DataFrame:
     """Each product's distinct ``users``, and the category under which most of them clicked it."""
     homes = (
         having(evidence, "category_id")
@@ -76,7 +77,7 @@ def _products(evidence: DataFrame, seen: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.expr("min(struct(-count, category_id)).category_id AS category_id"))
     )
-    popularity = seen.groupBy("product_id").agg(F.count("*").alias("users"))
+    popularity = evidence.groupBy("product_id").agg(F.count_distinct("user_id").alias("users"))
     return popularity.join(homes, "product_id", "left")
 
 

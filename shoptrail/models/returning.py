@@ -10,11 +10,11 @@ from shoptrail.models.training import (
     save_version,
     with_probability,
 )
-from shoptrail.operators.actions import having
+from shoptrail.operators.users import active_days
 from shoptrail.sources.scratch import materialize
 
-_HABITS = ("days_idle", "days_known", "active_days", "recent_days", "actions")
-FEATURES = [f"log_{name}" for name in _HABITS]
+# Days count, not actions, so that neither a robot's pace nor repeated rows have any weight.
+FEATURES = {"weeks_idle": "days_idle / 7", "log_active_days": "log1p(active_days)"}
 
 
 def habits(user_days: DataFrame, day: int) -> DataFrame:
@@ -24,14 +24,11 @@ def habits(user_days: DataFrame, day: int) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.expr("min(ago) FILTER (WHERE ago > 0) AS days_idle"),
-            F.expr("max(ago) AS days_known"),
             F.expr("count_if(ago > 0) AS active_days"),
-            F.expr("count_if(ago BETWEEN 1 AND 7) AS recent_days"),
-            F.expr("sum(count) FILTER (WHERE ago > 0) AS actions"),
             F.expr("bool_or(ago <= 0) AS returned"),
         )
         .where("days_idle IS NOT NULL")
-        .selectExpr("*", *(f"log1p({name}) AS log_{name}" for name in _HABITS))
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in FEATURES.items()))
     )
 
 
@@ -42,15 +39,11 @@ def predict_returns(actions: DataFrame, model_path: str) -> DataFrame:
     less than two weeks, so it never sees a held-out day.
     """
     actions, cutoff = cutoff_day(actions)
-    user_days = materialize(
-        having(actions, "user_id", "action_date")
-        .groupBy("user_id", F.unix_date("action_date").alias("day"))
-        .count()
-    )
+    user_days = materialize(active_days(actions).withColumn("day", F.unix_date("action_date")))
     history = user_days.where(F.col("day") < cutoff)
     known_days = history.agg(cutoff - F.min("day")).first()[0] or 0
     rehearsal = cutoff - min(HELD_OUT_DAYS, known_days // 2)
-    model = fit_classifier(materialize(habits(history, rehearsal)), FEATURES, "returned")
+    model = fit_classifier(materialize(habits(history, rehearsal)), list(FEATURES), "returned")
     save_version(actions.sparkSession, model, model_path)
     return with_probability(model, habits(user_days, cutoff), "return_probability").select(
         "user_id", "days_idle", "returned", "return_probability"

@@ -1,12 +1,13 @@
 """Actions per city and hour for the week ahead.
 
 The forecast is a weekday's usual volume, times the city's share of it, times the hour's share of
-the city's day. Volumes are medians, so that a sale or an outage isn't expected to recur.
+the city's day. Volumes are medians, so that a sale or an outage isn't expected to recur, and
+neither is a spike, such as an hour in which one action was delivered over and over.
 """
 
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, slot_of, time_of
@@ -17,6 +18,8 @@ from shoptrail.sources.scratch import materialize
 HISTORY_DAYS = 56
 # A city's own daily rhythm outweighs the shop's once it rests on this many actions.
 PRIOR_ACTIONS = 20_000
+# An hour is a spike insofar as it exceeds the 90th percentile of its city's hours so many times.
+SPIKE_FACTOR = 3
 _HOURS_AHEAD = 24 * HELD_OUT_DAYS
 
 
@@ -45,11 +48,13 @@ def forecast_traffic(actions: DataFrame) -> DataFrame:
 
 def forecast(history: DataFrame, first_day: int) -> DataFrame:
     """From each city's ``count`` per ``hour`` since 1970, the week that begins on a day."""
-    recent = history.selectExpr(
+    busy_hour = F.percentile("count", 0.9).over(Window.partitionBy("city_id"))
+    recent = history.withColumn("busy_hour", busy_hour).selectExpr(
         "city_id",
         "floor(hour / 24) AS day",
         "pmod(hour, 24) AS clock",
-        f"if(day >= {first_day - HISTORY_DAYS}, count, 0) AS count",
+        f"least(count, ceil({SPIKE_FACTOR} * busy_hour)) AS ordinary",
+        f"if(day >= {first_day - HISTORY_DAYS}, ordinary, 0) AS count",
     )
     by_clock = F.array(*(F.expr(f"sum(if(clock = {hour}, count, 0))") for hour in range(24)))
     days = dict(recent.where("count > 0").groupBy("day").agg(by_clock).collect())

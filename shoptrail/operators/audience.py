@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import sessions
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import is_busy, look_up
+from shoptrail.operators.ordering import among_busiest, estimated_counts, look_up
 from shoptrail.operators.tasks import Task, TaskBatch, restrict
 from shoptrail.sources import schemas
 
@@ -120,7 +120,8 @@ def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = Fal
     if few:
         joined = in_range.join(F.broadcast(wanted), "session_id")
     else:
-        joined = look_up(in_range, wanted, "session_id", is_busy(in_range, "session_id"))
+        busiest = among_busiest(estimated_counts(in_range, "session_id"), "session_id")
+        joined = look_up(in_range, wanted, "session_id", busiest)
     return batch.by_task(restrict(joined, "choosing")).select(*DETAIL, *_origin(chosen))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import counted_as_busy, look_up, parallelism, top_per_group
+from shoptrail.operators.ordering import among_busiest, look_up, parallelism, top_per_group
 from shoptrail.sources.scratch import materialize
 
 WIDE = 512
@@ -37,7 +37,7 @@ def shared_groups(
     if widest is None:
         pairs = _both_ways(_count_narrow(members), at_least)
     else:
-        busy = counted_as_busy(wide_groups, "group")
+        busy = among_busiest(wide_groups, "group")
         narrow = _count_narrow(look_up(members, wide_groups, "group", busy, "anti"))
         # If one shared group isn't enough, the widest can only add to pairs found in the others.
         passive = (F.col("group") == widest.group) & F.lit(at_least > 1)

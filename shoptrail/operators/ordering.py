@@ -23,8 +23,10 @@ from shoptrail.sources.tables import small_frame
 # The setting for the number of rows from which a key is busy, and its default.
 BUSY_ROWS_SETTING = "spark.shoptrail.busyRows"
 BUSY_ROWS = 2000
-# Bounds the list of busy keys. Any further key holds less than 1/10,000 of the rows.
+# Bounds the list of busy keys, and with it all that is collected or broadcast for them.
 MOST_BUSY_KEYS = 10_000
+# No key with more rows than this is left unsliced, even if the list has no room for it.
+MOST_WHOLE_ROWS = 1_000_000
 # The sample that finds them holds about so many rows of a key that is just busy.
 _SAMPLED_ROWS = 40
 
@@ -35,18 +37,29 @@ _COMBINED = {
 }
 
 
-def is_busy(rows: DataFrame, key: str) -> Column:
-    """A test for the values of a column that hold many of these rows, judged from a sample."""
+def estimated_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The ``count`` of rows per key, judged from a sample that shows only the larger keys."""
     fraction = min(_SAMPLED_ROWS / _busy_rows(rows), 1.0)
     sample = having(rows.select(key), key).sample(fraction, seed=0)
-    return counted_as_busy(sample.groupBy(key).agg((F.count("*") / fraction).alias("count")), key)
+    return sample.groupBy(key).agg((F.count("*") / fraction).alias("count"))
+
+
+def is_busy(rows: DataFrame, key: str) -> Column:
+    """A test for the keys that hold many of these rows; all pass if too many are very large."""
+    busiest = _busiest(estimated_counts(rows, key), key)
+    if len(busiest) == MOST_BUSY_KEYS and min(busiest.values()) > MOST_WHOLE_ROWS:
+        return F.lit(True)
+    return F.expr(is_one_of(key, busiest))
+
+
+def among_busiest(counts: DataFrame, key: str) -> Column:
+    """A test for up to ``MOST_BUSY_KEYS`` busy keys: those with the largest ``count`` of rows."""
+    return F.expr(is_one_of(key, _busiest(counts, key)))
 
 
-def counted_as_busy(counts: DataFrame, key: str) -> Column:
-    """The test of :func:`is_busy`, for when each key's ``count`` of rows is known already."""
-    busy = counts.where(F.col("count") >= _busy_rows(counts))
-    busiest = busy.orderBy(F.desc("count")).select(key).take(MOST_BUSY_KEYS)
-    return F.expr(is_one_of(key, [value for (value,) in busiest]))
+def _busiest(counts: DataFrame, key: str) -> dict[str | int, float]:
+    busy = counts.select(key, "count").where(F.col("count") >= _busy_rows(counts))
+    return dict(busy.orderBy(F.desc("count")).take(MOST_BUSY_KEYS))
 
 
 def _busy_rows(rows: DataFrame) -> int:
@@ -54,14 +67,15 @@ def _busy_rows(rows: DataFrame) -> int:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, busy: Column, how: str = "inner"
+    rows: DataFrame, table: DataFrame, key: str, busiest: Column, how: str = "inner"
 ) -> DataFrame:
     """Join rows, whose keys aren't null, with a table that has a row or two per key.
 
-    The rows of busy keys stay where they are, and their few rows of the table are broadcast.
+    Rows whose key is :func:`among_busiest` stay where they are, and the table's few rows for
+    those keys are broadcast.
     """
-    ordinary = rows.where(~busy).join(table, key, how)
-    return ordinary.union(rows.where(busy).join(F.broadcast(table.where(busy)), key, how))
+    ordinary = rows.where(~busiest).join(table, key, how)
+    return ordinary.union(rows.where(busiest).join(F.broadcast(table.where(busiest)), key, how))
 
 
 def in_slices(rows: DataFrame, busy: Column, counts: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import day_of
 from shoptrail.operators import flows, paths
 from shoptrail.operators.actions import parse_actions, sums
-from shoptrail.operators.ordering import in_slices, is_busy, look_up
+from shoptrail.operators.ordering import among_busiest, estimated_counts, in_slices, look_up
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans.inputs import read_tasks
 from shoptrail.sources.scratch import materialize
@@ -56,7 +56,7 @@ class PageConversion(StreamJob):
         other_days = self.day_ends.read(self.day_ends.folders().keys() - days)
         earlier = same_days.unionByName(other_days).where(F.col("batch_id") < batch_id)
         continued = materialize(new.select("session_id").distinct())
-        busy = is_busy(same_days, "session_id")
+        busy = among_busiest(estimated_counts(same_days, "session_id"), "session_id")
         near = materialize(look_up(earlier, continued, "session_id", busy, "semi"))
         both_ways = F.expr(f"explode(if(batch_id = {batch_id}, array(1), array(-1, 1)))")
         views = near.unionByName(new).withColumn("sign", both_ways).drop(*stamps)

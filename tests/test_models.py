@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from shoptrail.models import anomalies, embeddings, recommendations, returning
+from shoptrail.models import anomalies, embeddings, recommendations, returning, traffic
 from shoptrail.plans import predictions
 from shoptrail.plans.common_sql import statement
 from shoptrail.plans.inputs import read_actions
@@ -132,6 +132,23 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, shop):
         assert hits > 1.5 * popular_hits
 
 
+def test_a_best_seller_reaches_users_of_other_categories(actions_of):
+    def click(user, category, product):
+        return action("s", 0, user_id=user, click_category_id=category, click_product_id=product)
+
+    log = [*(click(user, 1, 0) for user in range(50)), *(click(n, 2, n) for n in range(50, 80))]
+    first = recommendations.recommend(actions_of(log)).where("user_id >= 50 AND product_rank = 1")
+    assert rows_of(first.groupBy("product_id").count()) == [(0, 30)]
+
+
+def test_a_spike_is_not_expected_to_recur(spark):
+    history = spark.range(21 * 24).selectExpr(
+        "explode(array(1, 2)) AS city_id", "id AS hour", "if(id = 100, 50000, 10) AS count"
+    )
+    forecasts = [row.forecast_count for row in traffic.forecast(history, first_day=21).collect()]
+    assert forecasts == pytest.approx([10] * 2 * 168, abs=1)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, shop):
     source, judged = shop
     counts = statement(

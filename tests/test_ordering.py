@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators import ordering
 from shoptrail.operators.ordering import (
+    among_busiest,
     in_slices,
     is_busy,
     look_up,
@@ -36,6 +38,17 @@ def test_only_busy_keys_are_cut(events):
     assert rows_of(cut) == [("dense", True), ("ordinary", False), ("sparse", True)]
 
 
+@pytest.mark.parametrize(("whole_rows", "busy"), [(100, [0, 1]), (35, [0, 1, 2, 3])])
+def test_all_keys_are_cut_if_the_list_has_no_room_for_a_very_large_one(
+    spark, monkeypatch, whole_rows, busy
+):
+    monkeypatch.setattr(ordering, "MOST_BUSY_KEYS", 2)
+    monkeypatch.setattr(ordering, "MOST_WHOLE_ROWS", whole_rows)
+    keys = [(key,) for key, size in enumerate([60, 50, 40, 1]) for _ in range(size)]
+    rows = small_frame(spark, keys, "key bigint")
+    assert rows_of(rows.where(is_busy(rows, "key")).distinct()) == list(zip(busy))
+
+
 def test_copies_of_a_busy_key_are_added_up(spark):
     copies = spark.range(100_000).selectExpr("'robot' AS key", "id % 2 * 3600 AS ts", "1L AS n")
     sliced = in_slices(copies, is_busy(copies, "key"), ["n"])
@@ -67,7 +80,7 @@ def test_totals_run_across_slices_in_both_directions(events):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_look_up_equals_a_join(spark, events, how):
     table = small_frame(spark, [("dense", 1), ("ordinary", 2), ("unused", 3)], "key string, n int")
-    found = look_up(events, table, "key", is_busy(events, "key"), how)
+    found = look_up(events, table, "key", among_busiest(events.groupBy("key").count(), "key"), how)
     assert rows_of(found) == rows_of(events.join(table, "key", how))
 
 
