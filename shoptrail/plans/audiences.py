@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import audience, categories, sampling, sessions
+from shoptrail.operators import audience, categories, interests, sampling, sessions
 from shoptrail.operators.tasks import TaskBatch, decode_tasks
 from shoptrail.plans.inputs import over_tasks, read_actions, read_task_table
 from shoptrail.plans.session_tasks import SAMPLE_SIZE
@@ -126,7 +126,7 @@ def sampled_session_details(spark: SparkSession, source: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count clicks, orders and payments of all categories that each task's audience touches."""
-    return _from_audiences(spark, source, categories.audience_counts)
+    return _from_audiences(spark, source, interests.counts)
 
 
 def top_category_session_clicks(spark: SparkSession, source: str) -> DataFrame:
@@ -134,13 +134,13 @@ def top_category_session_clicks(spark: SparkSession, source: str) -> DataFrame:
 
     def job(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
         selected = materialize(selected)
-        counts = categories.audience_counts(actions, selected, batch)
+        counts = interests.counts(actions, selected, batch)
         top = materialize(categories.top_categories(counts, ["task_id"]))
-        return categories.audience_clicks(actions, selected, top, batch)
+        return interests.top_clicks(actions, selected, top, batch)
 
     return _from_audiences(spark, source, job)
 
 
 def task_category_lift(spark: SparkSession, source: str) -> DataFrame:
     """Find the categories that set each task's audience apart from all sessions of its dates."""
-    return _from_audiences(spark, source, categories.audience_lift)
+    return _from_audiences(spark, source, interests.lift)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators import audience, categories, paths
+from shoptrail.operators import audience, interests, paths
 from shoptrail.operators.actions import parse_actions
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans import audiences, category_reports, page_reports, page_tasks, session_reports
@@ -72,7 +72,7 @@ def test_the_top_lists_of_many_tasks_take_two_scans_of_the_log(cluster, small):
     batch = TaskBatch(cluster, (Task(day, "session", f"2024-03-{day}") for day in range(10, 30)))
     actions = read_actions(cluster, small)
     selected = audience.select_sessions(actions, read_users(cluster, small), batch)
-    plan = plan_of(categories.audience_top(actions, selected, batch))
+    plan = plan_of(interests.top_lists(actions, selected, batch))
     assert plan.count("user_visit_action.parquet") == 2
     assert re.search("WindowGroupLimit .* 6, Partial", plan)
 
