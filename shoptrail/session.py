@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and sets per category or day fit in memory; by default 128 keys force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Streams and loops repeat their plans; let them reuse the code that was compiled for those.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

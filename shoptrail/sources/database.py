@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.scratch import is_local
 
+STAGING_ATTEMPTS = 3
+
 
 class Database:
     """A database that Spark reaches at a JDBC URL.
@@ -62,24 +64,32 @@ class Database:
         return self.read(stored, pushDownPredicate="false").select(rows.columns)
 
     def _swap_in(self, table: str, rows: DataFrame, owned: str) -> None:
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(map(self._quote, rows.columns))
-        self.create(staging, rows.limit(0))
         rows = rows.select("*").persist()
         try:
             # Counting first computes the rows on all executors, not on the few that may write.
             expected = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                if self._try_swap(table, rows, expected, owned):
+                    return
+            raise RuntimeError(f"couldn't stage exactly {expected} rows for {table}")
+        finally:
+            rows.unpersist()
+
+    def _try_swap(self, table: str, rows: DataFrame, expected: int, owned: str) -> bool:
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        names = ", ".join(map(self._quote, rows.columns))
+        self.create(staging, rows.limit(0))
+        try:
             self.append(staging, rows)
             # An executor that is lost right after its commit has its rows inserted twice.
-            staged = self.read(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
-            if staged != expected:
-                raise RuntimeError(f"staged {staged} rows for {table} instead of {expected}")
+            if self.read(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0] != expected:
+                return False
             self._transact(
                 f"DELETE FROM {table} WHERE {owned}",
                 f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
             )
+            return True
         finally:
-            rows.unpersist()
             self._transact(f"DROP TABLE {staging}")
 
     def _quote(self, column: str) -> str:

@@ -80,13 +80,20 @@ class FeedStore:
     def unseen(self, feed: DataFrame) -> DataFrame:
         """The parsed messages that aren't stored yet, each once.
 
-        A copy has the same time of receipt as its original. Stored ids are therefore read only
-        from the row groups whose statistics overlap the time span of the offered messages.
+        A copy is filed under the same day as its original and has the same time of receipt. Stored
+        ids are therefore read only from those days, and there from the row groups of that time.
         """
-        span = feed.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        recent = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-        stored = self.messages().where(recent)
-        new = feed.dropDuplicates(["message_id"]).join(stored, "message_id", "anti")
+        days, first, last = feed.agg(
+            F.collect_set(valid_date(r"substring_index(payload, '\t', 1)")),
+            F.min("received_at").cast("string"),
+            F.max("received_at").cast("string"),
+        ).first()
+        span = [F.lit(time).cast("timestamp_ntz") for time in (first, last)]
+        accepted = self.actions().where(F.isnull("action_date") | F.col("action_date").isin(days))
+        rejected = self.quarantine().where(F.col("received_date").between(*map(F.to_date, span)))
+        stored = accepted.unionByName(rejected, allowMissingColumns=True)
+        recent = stored.where(F.col("received_at").between(*span))
+        new = feed.dropDuplicates(["message_id"]).join(recent, "message_id", "anti")
         return materialize(parse_messages(new))
 
     def add(self, unseen: DataFrame) -> None:

@@ -108,6 +108,18 @@ def test_values_survive_the_database_and_a_failed_write_changes_nothing(spark):
     assert rows_of(database.read("notes")) == rows[-1:]
 
 
+def test_rows_that_a_retried_task_inserts_twice_are_staged_again(spark, monkeypatch):
+    database, append = Database.embedded(spark), Database.append
+
+    def append_twice(self, table, rows):
+        monkeypatch.undo()
+        append(self, table, rows.union(rows))
+
+    monkeypatch.setattr(Database, "append", append_twice)
+    stored = database.replace("notes", small_frame(spark, [(1,), (1,)], "task_id bigint"), [1])
+    assert rows_of(stored) == [(1,), (1,)]
+
+
 def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
     def load(name, *rows):
         return read_log(spark, write_source(tmp_path / name, user_visit_action=rows))
