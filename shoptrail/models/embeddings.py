@@ -8,7 +8,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import numbered, parallelism
+from shoptrail.operators.actions import having
+from shoptrail.operators.ordering import numbered, parallelism, sum_per_key
 from shoptrail.operators.products import click_trails
 from shoptrail.sources.scratch import materialize
 
@@ -55,16 +56,15 @@ def _neighbours(actions: DataFrame) -> DataFrame:
     """Sessions per pair of neighbours, each product being its own too. A robot counts once."""
     later = [f"next_{offset}" for offset in range(1, REACH + 1)]
     pairs = ", ".join(f"product_id, {name}, {name}, product_id" for name in later)
-    return (
-        click_trails(actions, REACH)
-        .selectExpr(
-            "session_id",
-            f"stack({2 * REACH + 1}, product_id, product_id, {pairs}) AS (product_id, other_id)",
-        )
-        .where("product_id IS NOT NULL AND other_id IS NOT NULL")
-        .groupBy("product_id", "other_id")
-        .agg(F.count_distinct("session_id").alias("session_count"))
+    meetings = click_trails(actions, REACH).selectExpr(
+        "session_id",
+        "slice",
+        f"stack({2 * REACH + 1}, product_id, product_id, {pairs}) AS (product_id, other_id)",
+        "1 AS times",
     )
+    pair = ["product_id", "other_id"]
+    per_session = sum_per_key(having(meetings, *pair), "session_id", pair, "times")
+    return per_session.groupBy(*pair).agg(F.count("*").alias("session_count"))
 
 
 def substitutes(embeddings: DataFrame, product_id: int, limit: int = 10) -> DataFrame:

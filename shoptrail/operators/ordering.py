@@ -114,7 +114,8 @@ def with_neighbours(
     }
     marked = rows.withColumns({**found, **position})
     at_seam = F.expr(f"slice IS NOT NULL AND (place <= {reach} OR beyond IS NULL)")
-    seams = marked.where(at_seam).withColumns(repaired)
+    # Showing that a seam's slice is never null lets a later filter drop this branch, too.
+    seams = marked.where(at_seam).withColumns(repaired).withColumn("slice", F.expr("nvl(slice, 0)"))
     return marked.where(~at_seam).unionByName(seams).drop(*position)
 
 
@@ -149,6 +150,15 @@ def with_running(
     )
 
 
+def sum_per_key(rows: DataFrame, key: str, by: Sequence[str], *counts: str) -> DataFrame:
+    """Add up ``counts`` per key and further columns, over all slices.
+
+    After a window, an ordinary key's rows lie together already, so only busy keys are shuffled.
+    """
+    whole = rows.where("slice IS NULL").groupBy(key, "slice", *by).agg(*sums(*counts))
+    return whole.drop("slice").union(having(rows, "slice").groupBy(key, *by).agg(*sums(*counts)))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

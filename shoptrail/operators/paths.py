@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import in_slices, is_busy, with_neighbours
+from shoptrail.operators.actions import having, sums
+from shoptrail.operators.ordering import in_slices, is_busy, sum_per_key, with_neighbours
 
 PATH_ORDER = ("ts", "page_id")
 
@@ -47,13 +47,11 @@ def moves(
 def transitions(actions: DataFrame) -> DataFrame:
     """How often, and in how many sessions, each page directly follows another."""
     leaving = F.sum("transition_count").over(Window.partitionBy("from_page"))
+    pair = ["from_page", "to_page"]
     return (
-        having(moves(stops(actions)), "to_page")
-        .groupBy("from_page", "to_page")
-        .agg(
-            F.sum("moves").alias("transition_count"),
-            F.count_distinct("session_id").alias("session_count"),
-        )
+        sum_per_key(having(moves(stops(actions)), "to_page"), "session_id", pair, "moves")
+        .groupBy(*pair)
+        .agg(F.sum("moves").alias("transition_count"), F.count("*").alias("session_count"))
         .withColumn("share", F.col("transition_count") / leaving)
     )
 
@@ -86,10 +84,11 @@ def top_runs(actions: DataFrame, length: int = 4, limit: int = 100) -> DataFrame
     )
     ahead = {name: ("page_id", offset) for offset, name in enumerate(pages)}
     order = [F.desc("session_count"), F.desc("occurrences"), *pages]
+    runs = having(with_neighbours(arrivals, ["session_id"], PATH_ORDER, ahead), pages[-1])
     return (
-        having(with_neighbours(arrivals, ["session_id"], PATH_ORDER, ahead), pages[-1])
+        sum_per_key(runs.withColumn("occurrences", F.lit(1)), "session_id", pages, "occurrences")
         .groupBy(*pages)
-        .agg(F.count_distinct("session_id").alias("session_count"), F.expr("count(*) occurrences"))
+        .agg(F.count("*").alias("session_count"), *sums("occurrences"))
         .orderBy(*order)
         .limit(limit)
         .select(F.row_number().over(Window.orderBy(*order)).alias("path_rank"), "*")

@@ -13,6 +13,7 @@ from shoptrail.operators.ordering import (
     is_busy,
     look_up,
     numbered,
+    sum_per_key,
     with_neighbours,
     with_running,
 )
@@ -77,6 +78,12 @@ def test_totals_run_across_slices_in_both_directions(events):
     assert rows_of(running) == rows_of(expected)
 
 
+def test_sums_per_key_span_all_slices(events):
+    ahead = with_neighbours(events, ["key"], ["ts", "value"], {"next": ("value", 1)})
+    expected = ahead.groupBy("key", "next").sum("value")
+    assert rows_of(sum_per_key(ahead, "key", ["next"], "value")) == rows_of(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_look_up_equals_a_join(spark, events, how):
     table = small_frame(spark, [("dense", 1), ("ordinary", 2), ("unused", 3)], "key string, n int")
