@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import look_up
 from shoptrail.sources.scratch import checkpoint, materialize
 
 _WALK_STEPS = 10
@@ -129,7 +130,8 @@ def components(links: DataFrame) -> DataFrame:
     Each pass renames every node after the first of itself and its neighbours and drops the links
     that this closes. Passes alternate between the order of the ids, which folds a star at once,
     and a hashed order, which shrinks any graph by a constant factor on average. Even a long chain
-    therefore needs only a logarithmic number of passes.
+    therefore needs only a logarithmic number of passes. Hubs and giant components are spread over
+    many tasks in every join.
     """
     renamings = []
     for number in count():
@@ -141,9 +143,9 @@ def components(links: DataFrame) -> DataFrame:
             .agg(F.expr(first).alias("component"))
         )
         renamings.append(names)
+        half_renamed = look_up(links, names.toDF("source", "a"), "source", ["target"])
         links = materialize(
-            links.join(names.toDF("source", "a"), "source")
-            .join(names.toDF("target", "b"), "target")
+            look_up(half_renamed, names.toDF("target", "b"), "target", ["source"])
             .where("a != b")
             .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
             .distinct()
@@ -152,7 +154,8 @@ def components(links: DataFrame) -> DataFrame:
             break
     final = renamings.pop()
     for names in reversed(renamings):
-        final = names.join(final.toDF("component", "later"), "component", "left").selectExpr(
+        later = final.toDF("component", "later")
+        final = look_up(names, later, "component", ["node"], "left").selectExpr(
             "node", "coalesce(later, component) AS component"
         )
     return final

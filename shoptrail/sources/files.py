@@ -37,13 +37,19 @@ def read(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file that readers see whole or not at all; False if it exists already."""
-    file_system, target = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    return not file_system.exists(target) and file_system.rename(draft, target)
+
+
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that readers see whole or not at all; False if it exists already."""
+    file_system, target = locate(spark, path)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    create(spark, draft, text.encode())
+    return not file_system.exists(target) and file_system.rename(locate(spark, draft)[1], target)

@@ -25,6 +25,14 @@ def table_path(source: str, name: str) -> str | None:
     return None if source.startswith(_CATALOG) else f"{source}/{name}.parquet"
 
 
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Any table of a source, with the columns that it is stored with."""
+    path = table_path(source, name)
+    if path is None:
+        return spark.table(f"{source.removeprefix(_CATALOG)}.{name}")
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, source: str, name: str, check: bool = False) -> DataFrame:
     """A table under its declared schema.
 
@@ -33,11 +41,11 @@ def read_table(spark: SparkSession, source: str, name: str, check: bool = False)
     """
     declared, path = schemas.BY_TABLE[name], table_path(source, name)
     if path is None:
-        table = spark.table(f"{source.removeprefix(_CATALOG)}.{name}")
+        table = open_table(spark, source, name)
         check_schema(table, name)
         return table.select(declared.names)
     if check:
-        check_schema(spark.read.parquet(path), name)
+        check_schema(open_table(spark, source, name), name)
     return spark.read.schema(declared).parquet(path).select(declared.names)
 
 
