@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LANE = "_lane"
+from shoptrail.sources.tables import small_frame
+
+# Keys are counted in so many buckets, which bounds all that is collected or broadcast about them.
+_BUCKETS = 1 << 16
+# No bucket is split into lanes of fewer rows than this.
+_LEAST_LANE_ROWS = 100
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,14 +33,26 @@ def look_up(
 ) -> DataFrame:
     """Join rows, of which any share may have one key, with a table that has few rows per key.
 
-    A table that :func:`fits_broadcast` is broadcast. Otherwise each key's rows are dealt into as
-    many lanes as there are shuffle partitions, by the hash of the ``spread`` columns, and the
-    table's rows are copied only to the lanes that are in use. That reads ``rows`` twice, once for
-    the key and ``spread`` alone. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    A table that :func:`fits_broadcast` is broadcast. Otherwise the keys of ``rows`` are first
+    counted by bucket. A bucket with over half a partition's share of the rows is split into lanes
+    of that size, by the hash of the ``spread`` columns, and its part of the table is copied to each
+    lane. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    lanes = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn(_LANE, F.pmod(F.xxhash64(*spread), F.lit(lanes)))
-    copies = dealt.select(key, _LANE).distinct().join(table, key)
-    return dealt.join(copies, [key, _LANE], how).drop(_LANE)
+    bucket = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(_BUCKETS))
+    counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    share = sum(counts["count"]) // (2 * shuffle_partitions(rows.sparkSession)) + _LEAST_LANE_ROWS
+    crowded = [(at, size // share + 1) for at, size in zip(*counts.values()) if size > share]
+    if not crowded:
+        return rows.join(table, key, how)
+    lanes = F.broadcast(small_frame(rows.sparkSession, crowded, "_bucket bigint, _lanes bigint"))
+    width = F.coalesce("_lanes", F.lit(1))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(lanes, bucket == F.col("_bucket"), "left")
+        return marked.withColumn("_lane", lane).drop(*lanes.columns)
+
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*spread), width))
+    copied = in_lanes(table, F.explode(F.sequence(F.lit(0), width - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
