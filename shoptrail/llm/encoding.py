@@ -1,7 +1,9 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,12 @@ from shoptrail.llm.workers import bounds_of, stretches, strings
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of so many words, of at most so many bytes each.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_WORD = 40
-# The library needs far more memory than its input, so it gets about so many characters per call.
-_CALL_CHARS = 1 << 16
+# The library needs far more memory than its input, so it gets words of so many bytes per call.
+_CALL_BYTES = 2048
+# New words are encoded in one text with this rare word between them, as every call has its price.
+_DIVIDER = "^"
 _PROBE = " It's  3.14, \t(naïve)\r\n\nΟΔΟΣ ́e 語\x0b-\x0c- of the "
 
 
@@ -46,8 +50,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = max(self.tokenizer.get_vocab().values()) + 1
-        blank, whole, *words = self._encode_each([" \n", _PROBE, *_PROBE.split()])
-        self.by_word = not blank and whole == b"".join(words)
+        probes = [_DIVIDER, " \n", _PROBE, *_PROBE.split()]
+        self._divider, blank, whole, *words = map(self._encode, probes)
+        self.by_word = bool(self._divider) and not blank and whole == b"".join(words)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +63,7 @@ class Encoder:
             parts = pa.array(self._recall(coded.dictionary), pa.large_binary()).take(coded.indices)
         else:
             word_bounds = np.arange(len(texts) + 1)
-            parts = pa.array(self._encode_each(strings(texts)), pa.large_binary())
+            parts = pa.array(map(self._encode, strings(texts)), pa.large_binary())
         _, offsets, data = parts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[word_bounds] // ID_TYPE.itemsize
         ids = np.frombuffer(data, ID_TYPE, bounds[-1])
@@ -68,22 +73,27 @@ class Encoder:
         words = different.to_numpy(zero_copy_only=False)
         found = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        fresh = self._encode_each([word.decode(errors="replace") for word in words[missing]])
-        for place, word, ids in zip(missing, words[missing], fresh):
+        new = words[missing]
+        calls = (new[first:end] for first, end in stretches(list(map(len, new)), _CALL_BYTES))
+        fresh = chain.from_iterable(map(self._encode_words, calls))
+        for place, word, ids in zip(missing, new, fresh):
             found[place] = ids
             # Frequent words turn up early, so the first ones are those worth keeping.
             if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_WORD:
                 self._remembered[word] = ids
         return found
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for first, end in stretches(list(map(len, texts)), _CALL_CHARS)
-            for encoding in self.tokenizer.encode_batch_fast(
-                texts[first:end], add_special_tokens=False
-            )
-        ]
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        joined = self._encode(f" {_DIVIDER} ".encode().join(words).decode(errors="replace"))
+        parts = joined.split(self._divider)
+        if len(parts) == len(words) and parts == joined.rsplit(self._divider):
+            return parts
+        # Some word's ids contain or overlap the divider's bytes.
+        return [self._encode(word.decode(errors="replace")) for word in words]
+
+    def _encode(self, text: str) -> bytes:
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 @lru_cache(maxsize=1)
