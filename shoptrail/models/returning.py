@@ -12,9 +12,12 @@ from shoptrail.models.training import (
 )
 from shoptrail.operators.users import active_days
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import small_frame
 
 # Days count, not actions, so that neither a robot's pace nor repeated rows have any weight.
 FEATURES = {"weeks_idle": "days_idle / 7", "log_active_days": "log1p(active_days)"}
+# Two further examples, as a prior: of one-time users, yesterday's returns and last month's doesn't.
+_PRIOR = [(1, 1, True), (28, 1, False)]
 
 
 def habits(user_days: DataFrame, day: int) -> DataFrame:
@@ -28,23 +31,28 @@ def habits(user_days: DataFrame, day: int) -> DataFrame:
             F.expr("bool_or(ago <= 0) AS returned"),
         )
         .where("days_idle IS NOT NULL")
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in FEATURES.items()))
     )
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in FEATURES.items()))
+
+
 def predict_returns(actions: DataFrame, model_path: str) -> DataFrame:
     """Score every user seen before the held-out week, and save the model.
 
-    The model learns from the same question asked a week earlier, or halfway through a history of
-    less than two weeks, so it never sees a held-out day.
+    The model learns from the same question asked a week earlier, so it never sees a held-out day
+    and its label always means one week. With a week of history or less, it has only its prior.
     """
     actions, cutoff = cutoff_day(actions)
     user_days = materialize(active_days(actions).withColumn("day", F.unix_date("action_date")))
     history = user_days.where(F.col("day") < cutoff)
-    known_days = history.agg(cutoff - F.min("day")).first()[0] or 0
-    rehearsal = cutoff - min(HELD_OUT_DAYS, known_days // 2)
-    model = fit_classifier(materialize(habits(history, rehearsal)), list(FEATURES), "returned")
-    save_version(actions.sparkSession, model, model_path)
-    return with_probability(model, habits(user_days, cutoff), "return_probability").select(
+    spark = actions.sparkSession
+    prior = small_frame(spark, _PRIOR, "days_idle int, active_days int, returned boolean")
+    examples = habits(history, cutoff - HELD_OUT_DAYS).drop("user_id").unionByName(prior)
+    model = fit_classifier(materialize(_with_features(examples)), list(FEATURES), "returned")
+    save_version(spark, model, model_path)
+    users = _with_features(habits(user_days, cutoff))
+    return with_probability(model, users, "return_probability").select(
         "user_id", "days_idle", "returned", "return_probability"
     )

@@ -1,13 +1,15 @@
 """Actions per city and hour for the week ahead.
 
-The forecast is a weekday's usual volume, times the city's share of it, times the hour's share of
-the city's day. Volumes are medians, so that a sale or an outage isn't expected to recur, and
-neither is a spike, such as an hour in which one action was delivered over and over.
-"""
+The forecast is a city's usual day, times the hour's usual share of the shop's day, times a factor
+for the weekday. Where a city's own hour nearly always lies above or below that, as with a peak that
+only this city has, its own usual count is taken instead.
 
-from statistics import median
+*Usual* is the median over all days of history. So a peak that recurs is expected in full, while a
+sale, an outage or an action that was delivered over and over isn't. A day weighs as much as it has
+hours with traffic, which gives no say to the stray days of clocks that were set wrong.
+"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, slot_of, time_of
@@ -15,12 +17,8 @@ from shoptrail.models.training import HELD_OUT_DAYS, cutoff_day
 from shoptrail.operators.actions import having
 from shoptrail.sources.scratch import materialize
 
-HISTORY_DAYS = 56
-# A city's own daily rhythm outweighs the shop's once it rests on this many actions.
-PRIOR_ACTIONS = 20_000
-# An hour is a spike insofar as it exceeds the 90th percentile of its city's hours so many times.
-SPIKE_FACTOR = 3
-_HOURS_AHEAD = 24 * HELD_OUT_DAYS
+# A city's hour "nearly always" lies between these quantiles of its days.
+_RARELY_BELOW, _RARELY_ABOVE = 0.1, 0.9
 
 
 def forecast_traffic(actions: DataFrame) -> DataFrame:
@@ -48,36 +46,53 @@ def forecast_traffic(actions: DataFrame) -> DataFrame:
 
 def forecast(history: DataFrame, first_day: int) -> DataFrame:
     """From each city's ``count`` per ``hour`` since 1970, the week that begins on a day."""
-    busy_hour = F.percentile("count", 0.9).over(Window.partitionBy("city_id"))
-    recent = history.withColumn("busy_hour", busy_hour).selectExpr(
-        "city_id",
-        "floor(hour / 24) AS day",
-        "pmod(hour, 24) AS clock",
-        f"least(count, ceil({SPIKE_FACTOR} * busy_hour)) AS ordinary",
-        f"if(day >= {first_day - HISTORY_DAYS}, ordinary, 0) AS count",
-    )
+    hours = history.selectExpr("city_id", "floor(hour / 24) day", "pmod(hour, 24) clock", "count")
     by_clock = F.array(*(F.expr(f"sum(if(clock = {hour}, count, 0))") for hour in range(24)))
-    days = dict(recent.where("count > 0").groupBy("day").agg(by_clock).collect())
-    total = max(sum(map(sum, days.values())), 1)
-    rhythm = [sum(counts[hour] for counts in days.values()) / total for hour in range(24)]
-    volumes = [_usual_volume(days, first_day + ahead) for ahead in range(HELD_OUT_DAYS)]
-    hour_share = (
-        f"(own[ahead % 24] + {PRIOR_ACTIONS} * rhythm[ahead % 24]) / (count + {PRIOR_ACTIONS})"
+    shop_days = materialize(hours.groupBy("day").agg(by_clock.alias("counts"), F.count("*")))
+    shop_days = shop_days.toDF("day", "counts", "weight")
+    all_weight, *usual = shop_days.agg(F.sum("weight"), *_quantiles("counts", 0.5)).first()
+    rhythm = [count / sum(usual) if any(usual) else 1 / 24 for count in usual]
+
+    # A city's medians are over the days on which it was seen, and count by their share of all days.
+    cities = (
+        hours.groupBy("city_id", "day")
+        .agg(by_clock.alias("counts"), F.sum("count").alias("volume"))
+        .join(shop_days.drop("counts"), "day")
+        .groupBy("city_id")
+        .agg(
+            (F.sum("weight") / (all_weight or 1)).alias("presence"),
+            F.percentile("volume", 0.5, F.col("weight")).alias("volume"),
+            F.array(*_quantiles("counts", [_RARELY_BELOW, 0.5, _RARELY_ABOVE])).alias("own"),
+        )
     )
+    factors = _weekday_factors(shop_days, usual)
+    week = [factors.get((first_day + ahead) % 7, 1.0) for ahead in range(HELD_OUT_DAYS)]
     return (
-        recent.groupBy("city_id")
-        .agg(by_clock.alias("own"), F.sum("count").alias("count"))
-        .withColumns({"rhythm": F.lit(rhythm), "volumes": F.lit(volumes)})
-        .selectExpr("*", f"explode(sequence(0, {_HOURS_AHEAD - 1})) AS ahead")
+        cities.withColumns({"rhythm": F.lit(rhythm), "week": F.lit(week)})
+        .selectExpr("*", "posexplode(own) AS (clock, seen)")
+        .selectExpr("*", "volume * rhythm[clock] AS pooled", "posexplode(week) AS (ahead, factor)")
         .selectExpr(
             "city_id",
-            f"{first_day * 24}L + ahead AS hour",
-            f"volumes[int(ahead / 24)] * count / {total} * {hour_share} AS forecast_count",
+            f"({first_day}L + ahead) * 24 + clock AS hour",
+            "presence * factor * if(pooled BETWEEN seen[0] AND seen[2], pooled, seen[1])"
+            " AS forecast_count",
         )
     )
 
 
-def _usual_volume(days: dict[int, list[int]], day: int) -> float:
-    """The median volume of the same weekday, or of all days if that weekday was never seen."""
-    same_weekday = [sum(counts) for seen, counts in days.items() if (day - seen) % 7 == 0]
-    return float(median(same_weekday or [sum(counts) for counts in days.values()] or [0]))
+def _quantiles(counts: str, shares: float | list[float]) -> list[Column]:
+    """For each clock hour, weighted quantiles of its count over the days."""
+    return [F.percentile(F.col(counts)[hour], shares, F.col("weight")) for hour in range(24)]
+
+
+def _weekday_factors(shop_days: DataFrame, usual: list[float | None]) -> dict[int, float]:
+    """For each weekday, the median ratio of its hours to the usual count at that time of day."""
+    usual_count = F.lit([count or 0.0 for count in usual])[F.col("clock")]
+    ratio, say = F.col("count") / usual_count, F.ceil(F.col("weight") * usual_count)
+    return dict(
+        shop_days.selectExpr("day", "weight", "posexplode(counts) AS (clock, count)")
+        .where(usual_count > 0)
+        .groupBy(F.expr("pmod(day, 7)"))
+        .agg(F.percentile(ratio, 0.5, say))
+        .collect()
+    )
