@@ -1,93 +1,51 @@
 """The chance that a random walk ends in success rather than in failure.
 
-Visitors circle among a few pages for a long time, so plain iteration needs hundreds of passes.
-Instead, the nodes are cut into blocks of bounded size, and each task solves its block exactly,
-given the current chances outside it. The busiest nodes, and with them nearly all cycles, share a
-block, so that few passes are needed.
+The chances solve a linear system. An estimate is off by at most its largest residual for every
+step that a walk is expected to take, so the expected steps are solved for in the same joins, and
+tell when every single chance is close enough. That holds however long visitors circle.
 """
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import numbered
-from shoptrail.sources.scratch import materialize
-
-# Tasks receive the solver's code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BLOCK_SIZE = 2048
-MAX_PASSES = 500
+from shoptrail.operators.relaxation import refine
+from shoptrail.operators.skew import look_up
+from shoptrail.sources.scratch import materialize, self_contained
 
 
-def success_chances(
-    moves: DataFrame, error: float = 0.001, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+@self_contained
+def success_chances(moves: DataFrame, error: float = 0.001) -> DataFrame:
     """Each ``node`` with its number of ``moves`` and its ``chance`` of ending in success.
 
     ``moves`` counts, in ``weight``, how often a ``source`` leads to a ``target``. A null target
     ends the walk, and ``success`` tells how. Some end must be reachable from every node. A chance
     is exactly 0 if success isn't reachable, and otherwise within a fraction ``error`` of its limit.
     """
-    totals = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("moves"))
+    # Staying on a node changes no chance, so only the moves that leave it are followed.
     nodes = materialize(
-        numbered(totals, [F.desc("moves"), "node"], "place").selectExpr(
-            "node", "moves", f"(place - 1) div {block_size} AS block", "0D AS won", "0D AS lost"
+        moves.groupBy("source").agg(
+            F.expr("sum(weight) AS moves"),
+            F.expr("sum(if(source <=> target, 0, weight)) AS leaving"),
+            F.expr("sum(if(target IS NULL AND success, weight, 0)) AS winning"),
         )
     )
-    hopeful_before = None
-    for _ in range(MAX_PASSES):
-        nodes = materialize(
-            _equations(moves, nodes).groupBy("block").applyInPandas(_solve_block, nodes.schema)
-        )
-        # Both chances rise towards their limits, which add up to 1: the rest bounds the error.
-        last_block, hopeful, unsettled = nodes.selectExpr(
-            "max(block)",
-            "count_if(won > 0)",
-            f"count_if(won > 0 AND 1 - won - lost > {error} * won + 1e-12)",
-        ).first()
-        if not last_block or (hopeful == hopeful_before and not unsettled):
-            return nodes.selectExpr("node", "moves", "won AS chance")
-        hopeful_before = hopeful
-    raise RuntimeError(f"chances didn't settle in {MAX_PASSES} passes; try a larger block_size")
-
-
-def _equations(moves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's ``share`` of moves to each target in its block, and one row for all the others.
-
-    That row holds what they add to the node's chances, so a block has a bounded number of rows.
-    """
-    sources = nodes.selectExpr("node AS source", "moves", "block")
-    targets = nodes.selectExpr("node AS target", "block AS target_block", "won", "lost")
-    return (
-        moves.join(sources, "source")
-        .join(targets, "target", "left")
-        .withColumn("inside", F.expr("block <=> target_block"))
-        .groupBy("block", "source", "moves", "inside", F.expr("if(inside, target, source) target"))
-        .agg(
-            F.expr("sum(weight / moves) AS share"),
-            F.expr("sum(weight / moves * coalesce(won, double(success))) AS won"),
-            F.expr("sum(weight / moves * coalesce(lost, double(NOT success))) AS lost"),
-        )
+    onward = look_up(moves.where("source != target"), nodes, "source", ["target"])
+    links = onward.select("target", "source", F.expr("weight / leaving"))
+    constants = nodes.selectExpr("source AS node", "winning / leaving AS won", "1 AS steps")
+    solutions = refine(links.toDF("source", "target", "factor"), constants)
+    settled = next(state for state in solutions if _is_settled(state, error))
+    return settled.join(nodes, F.expr("node = source")).selectExpr(
+        "node", "moves", "least(won, 1) AS chance"
     )
 
 
-def _solve_block(equations: pd.DataFrame) -> pd.DataFrame:
-    nodes = equations[["source", "moves", "block"]].drop_duplicates().sort_values("source")
-    ids = nodes["source"].to_numpy()
-    inside, leaving = equations[equations["inside"]], equations[~equations["inside"]]
-    stay = np.zeros((len(ids), len(ids)))
-    stay[ids.searchsorted(inside["source"]), ids.searchsorted(inside["target"])] = inside["share"]
-    outcomes = np.zeros((len(ids), 2))
-    outcomes[ids.searchsorted(leaving["source"])] = leaving[["won", "lost"]]
-    won, lost = np.linalg.solve(np.eye(len(ids)) - stay, outcomes).clip(0, 1).T
-    # Elimination can leave a trace where the true chance is zero.
-    hopeful = added = outcomes[:, 0] > 0
-    while added.any():
-        added = stay[:, added].any(axis=1) & ~hopeful
-        hopeful = hopeful | added
-    return nodes.rename(columns={"source": "node"}).assign(won=won * hopeful, lost=lost)
+def _is_settled(state: DataFrame, error: float) -> bool:
+    """A node whose estimate is 0 can't reach success, unless a residual shows it is about to."""
+    won_left, steps_left = state.selectExpr("nvl(max(abs(won_0)), 0)", "max(steps_0)").first()
+    if not won_left:
+        return True
+    if steps_left >= 1:
+        return False
+    off_by = won_left * F.col("steps") / (1 - steps_left)
+    hopeful = state.where("won != 0 OR won_0 != 0")
+    return hopeful.where(off_by > error * (F.col("won") - off_by)).isEmpty()

@@ -4,19 +4,16 @@ Every loop cuts its lineage in the shared folder, so plans stay short and a lost
 one pass at most.
 """
 
-from itertools import combinations_with_replacement, count
+from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.relaxation import refine
 from shoptrail.operators.skew import look_up
 from shoptrail.sources.scratch import checkpoint, materialize
 
-_WALK_STEPS = 10
 _SEARCH_STEPS = 5
-# A hub's links are spread over lanes of about this size, which different tasks can follow.
-_LINKS_PER_LANE = 256
 
 
 def page_rank(
@@ -29,69 +26,14 @@ def page_rank(
     scaled to sum to 1. Once no residual of that equation exceeds ``e``, every value is within a
     fraction ``e`` of its limit, which guarantees the relative ``error`` of each single score.
     """
-    outgoing = materialize(
-        links.groupBy("source").agg(
-            F.expr("sum(weight) AS leaving"), F.expr(f"ceil(count(*) / {_LINKS_PER_LANE}) AS lanes")
-        )
-    )
-    moves = links.join(outgoing, "source").selectExpr(
-        "source",
-        "pmod(xxhash64(target), lanes) AS lane",
-        "target",
-        f"{damping}D * weight / leaving AS chance",
-    )
-    # A link without a chance leads from each node to itself and carries its values along.
-    moves = materialize(moves.union(nodes.selectExpr("node", "0", "node", "NULL")))
-    state = nodes.join(outgoing, F.expr("node = source"), "left").selectExpr(
-        "node", "nvl(lanes, 1) AS lanes", "0D AS x", "1D AS r0"
-    )
-    largest = 1.0
-    while largest is not None and largest > error / (2 + error):
-        for step in range(_WALK_STEPS):
-            state = _step(moves, state, step)
-        state, largest = _extrapolate(checkpoint(state))
-    total = state.agg(F.sum("x")).first()[0]
-    return state.select("node", (F.col("x") / (total or 1.0)).alias("score"))
-
-
-def _step(moves: DataFrame, state: DataFrame, step: int) -> DataFrame:
-    """Move the residual ``r<step>`` along the links, and add what arrives as the next residual."""
-    values = state.columns[1:]
-    kept = (F.expr(f"max(if(chance IS NULL, {name}, NULL)) AS {name}") for name in values)
-    return (
-        state.selectExpr("node AS source", "explode(sequence(0, lanes - 1)) AS lane", *values)
-        .join(moves, ["source", "lane"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(*kept, F.expr(f"sum(nvl(chance, 0) * r{step}) AS r{step + 1}"))
+    outgoing = materialize(links.groupBy("source").agg(F.sum("weight").alias("leaving")))
+    moves = look_up(links, outgoing, "source", ["target"]).selectExpr(
+        "source", "target", f"{damping}D * weight / leaving AS factor"
     )
-
-
-def _extrapolate(walked: DataFrame) -> tuple[DataFrame, float | None]:
-    """The next estimate ``x`` with its residual ``r0``, and the largest such residual.
-
-    ``r1``, ``r2`` and so on are the residual after each step. Plain iteration adds them all to the
-    estimate. Weighting them by least squares (GMRES; Saad and Schultz, 1986) needs less than half
-    the steps; it is taken whenever it leaves less residual, so convergence is never slower.
-    """
-    steps = range(_WALK_STEPS)
-    terms = [*(f"(r{step} - r{step + 1})" for step in steps), "r0"]
-    products = (f"nvl(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(terms, 2))
-    gram = np.zeros((len(terms), len(terms)))
-    gram[np.triu_indices(len(terms))] = walked.selectExpr(*products).first()
-    gram += np.triu(gram, 1).T
-    fitted = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1])[0]
-
-    def weighted(weights: np.ndarray) -> tuple[str, str]:
-        estimate = "x" + "".join(f" + {weights[step]:.17e} * r{step}" for step in steps)
-        residual = "r0" + "".join(f" - {weights[step]:.17e} * {terms[step]}" for step in steps)
-        return estimate, residual
-
-    options = [weighted(fitted), weighted(np.ones(_WALK_STEPS))]
-    norms = walked.selectExpr(
-        *(f"struct(nvl(sum(abs({residual})), 0), max(abs({residual})))" for _, residual in options)
-    ).first()
-    (_, largest), (estimate, residual) = min(zip(norms, options), key=lambda pair: pair[0][0])
-    return walked.selectExpr("node", "lanes", f"{estimate} AS x", f"{residual} AS r0"), largest
+    for state in refine(moves, nodes.selectExpr("node", "1 AS x")):
+        total, largest = state.selectExpr("sum(x)", "nvl(max(abs(x_0)), 0)").first()
+        if largest <= error / (2 + error):
+            return state.select("node", (F.col("x") / (total or 1.0)).alias("score"))
 
 
 def breadth_first(links: DataFrame, start: DataFrame) -> DataFrame:

@@ -6,12 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from shoptrail.operators import graphs, networks
+from shoptrail.operators import graphs
 from shoptrail.operators.absorption import success_chances
 from shoptrail.plans import page_reports, product_reports
 from shoptrail.plans.common_sql import statement
-from shoptrail.plans.inputs import read_actions
-from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import small_frame
 from tests.compare import query
 
@@ -92,9 +90,20 @@ def test_page_values_reach_their_limit(spark, request, shop):
     assert_within_a_thousandth(values, exact_chances(source))
 
 
-def test_page_values_do_not_depend_on_the_blocks(spark, odd):
-    moves = materialize(networks.journey_moves(read_actions(spark, odd)))
-    assert_within_a_thousandth(success_chances(moves, block_size=6), exact_chances(odd))
+def test_chances_settle_on_thousands_of_pages_and_where_a_robot_circles(spark):
+    chance, size = random.Random(4), 2600
+    moves = [(n, chance.randrange(size), False, chance.randint(1, 30)) for n in [*range(size)] * 4]
+    moves += [(n, None, n % 50 == 0, 4) for n in range(size)]
+    moves += [(0, 1, False, 10**6), (1, 0, False, 10**6)]
+    system, paying, total = np.zeros((size, size)), *np.zeros((2, size))
+    for source, target, success, weight in moves:
+        total[source] += weight
+        paying[source] += weight * success
+        if target is not None:
+            system[source, target] -= weight
+    expected = dict(enumerate(zip(total, np.linalg.solve(system + np.diag(total), paying))))
+    rows = small_frame(spark, moves, f"{LINKS}, success boolean, weight long")
+    assert_within_a_thousandth(success_chances(rows), expected)
 
 
 def test_a_page_that_cannot_lead_to_a_payment_is_worth_exactly_nothing(spark):
