@@ -7,8 +7,6 @@ and any number of users with equal interests is spread evenly by the sort.
 """
 
 import sys
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import parallelism, top_per_group
+from shoptrail.operators.ordering import numbered, parallelism, top_per_group
 from shoptrail.sources.scratch import materialize
 
 # Tasks receive the comparison's code, so executors need not have this package installed.
@@ -41,23 +39,26 @@ def nearest_users(
 ) -> DataFrame:
     """For each user, ``limit`` similar users with the exact cosine of their interest profiles.
 
+    Each ordering is cut into blocks of ``block_size`` users, and every block is compared with
+    itself and the next, so the result depends on the data alone and not on the cluster.
+
     More ``orderings`` or a larger ``block_size`` find the truly nearest users more often.
     """
     profiles = materialize(interest_profiles(actions))
-    # These few join every comparison, so that even a user alone in a partition gets neighbours.
-    reserves = pd.DataFrame(profiles.orderBy("user_id").take(limit + 1), columns=profiles.columns)
+    users, block_size = profiles.count() or 1, max(block_size, limit)
     uniform = "(pmod(xxhash64(ordering, category), 1000000) + 0.5D) / 1000000"
     favourites = f"""sort_array(zip_with(categories, clicks, (category, n) -> struct(
         pow(n, 2) / if(ordering = 0, -1, ln({uniform})) AS priority, category AS id))).id"""
+    listed = profiles.selectExpr("*", f"explode(sequence(0, {orderings - 1})) AS ordering")
     order = ["ordering", "favourites", "user_id"]
+    block = f"(place - 1) % {users} div {block_size}"
     candidates = (
-        profiles.selectExpr("*", f"explode(sequence(0, {orderings - 1})) AS ordering")
-        .withColumn("favourites", F.expr(favourites))
-        .repartitionByRange(parallelism(profiles), *order)
-        .sortWithinPartitions(*order)
-        .select(profiles.columns)
-        .mapInPandas(
-            partial(_compare_nearby, reserves=reserves, limit=limit, block_size=block_size),
+        numbered(listed.withColumn("favourites", F.expr(favourites)), order, "place")
+        .selectExpr(*listed.columns, f"explode(array({block}, {block} + 1)) AS pool")
+        .repartition(parallelism(profiles), "ordering", "pool")
+        .groupBy("ordering", "pool")
+        .applyInPandas(
+            lambda pool: _nearest_within(pool.sort_values("user_id"), min(limit, len(pool) - 1)),
             "user_id bigint, neighbour_id bigint, similarity double",
         )
         .groupBy("user_id", "neighbour_id")
@@ -69,18 +70,6 @@ def nearest_users(
     )
 
 
-def _compare_nearby(
-    batches: Iterator[pd.DataFrame], reserves: pd.DataFrame, limit: int, block_size: int
-) -> Iterator[pd.DataFrame]:
-    previous = None
-    for batch in batches:
-        for start in range(0, len(batch), block_size):
-            block = batch.iloc[start : start + block_size]
-            pool = pd.concat([previous, block, reserves]).drop_duplicates("user_id")
-            yield _nearest_within(pool, min(limit, len(pool) - 1))
-            previous = block
-
-
 def _nearest_within(pool: pd.DataFrame, limit: int) -> pd.DataFrame:
     categories, columns = np.unique(np.concatenate(list(pool["categories"])), return_inverse=True)
     rows = np.arange(len(pool)).repeat(pool["categories"].map(len))

@@ -1,5 +1,7 @@
 """Estimates from sketches, whose size is fixed however long the log is."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,28 +99,36 @@ def frequent_keywords(actions: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def category_overlap(actions: DataFrame, strips: int = 16) -> DataFrame:
+def category_overlap(actions: DataFrame, tile_size: int = 16) -> DataFrame:
     """For any two categories, an estimate of their shared users divided by their joint users.
 
     The log is reduced to one sketch per category. The report has a row for any two of those, and
-    is filled in so many ``strips``, which are spread over the cluster.
+    is filled in tiles of about ``tile_size`` by ``tile_size`` categories. Only those on and above
+    the diagonal exist, and there are as many partitions as tiles.
     """
     audiences = materialize(
         having(actions, "click_category_id", "user_id")
         .groupBy("click_category_id")
         .agg(F.theta_sketch_agg("user_id", THETA_BITS).alias("users"))
     )
-    first = audiences.toDF("category_a", "users_a").selectExpr(
-        "*", f"explode(sequence(0, {strips - 1})) AS strip"
+    bands = max(ceil(audiences.count() / tile_size), 1)
+    banded = audiences.toDF("id", "users").withColumn("band", F.expr(f"pmod(hash(id), {bands})"))
+    first = banded.selectExpr(
+        "id AS a", "users AS users_a", "band AS row", f"explode(sequence(band, {bands - 1})) column"
     )
-    second = audiences.toDF("category_b", "users_b").selectExpr(
-        "*", f"pmod(hash(category_b), {strips}) AS strip"
+    second = banded.selectExpr(
+        "id AS b", "users AS users_b", "band AS column", "explode(sequence(0, band)) AS row"
     )
+    tile, tiles = ["row", "column"], bands * (bands + 1) // 2
     both = "theta_sketch_estimate(theta_intersection(users_a, users_b))"
     either = f"theta_sketch_estimate(theta_union(users_a, users_b, {THETA_BITS + 1}))"
     return (
-        first.repartition(strips, "strip")
-        .join(second, "strip")
-        .where("category_a < category_b")
-        .selectExpr("category_a", "category_b", f"least({both} / {either}, 1D) AS overlap_estimate")
+        first.repartition(tiles, *tile)
+        .join(second.repartition(tiles, *tile).hint("merge"), tile)
+        .where("row < column OR a < b")
+        .selectExpr(
+            "least(a, b) AS category_a",
+            "greatest(a, b) AS category_b",
+            f"least({both} / {either}, 1D) AS overlap_estimate",
+        )
     )
