@@ -3,16 +3,29 @@
 Ordinary sessions hold a handful of items and are simply counted. A robot may hold the whole
 catalogue, and pairing its items would never end. Items of such *wide* groups are therefore put in
 classes by the set of wide groups they are in. Two items share exactly as many wide groups as their
-classes do, and one robot, however large, makes one class. No group is left out or cut short.
+classes do, and one robot, however large, makes one class. Where many crawlers make many classes,
+those are compared tile by tile, and only the pairs that can still rank ever leave a task. No group
+is left out or cut short.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import among_busiest, look_up, parallelism, top_per_group
+from shoptrail.operators.ordering import numbered, parallelism, top_per_group
+from shoptrail.operators.skew import look_up
 from shoptrail.sources.scratch import materialize
 
+# Tasks receive the comparison's code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WIDE = 512
 
 
@@ -33,16 +46,22 @@ def shared_groups(
     counted by class; the result doesn't depend on that number.
     """
     wide_groups = materialize(members.groupBy("group").count().where(f"count > {wide}"))
-    widest = wide_groups.orderBy(F.desc("count"), "group").first()
-    if widest is None:
+    if wide_groups.isEmpty():
         pairs = _both_ways(_count_narrow(members), at_least)
     else:
-        busy = among_busiest(wide_groups, "group")
-        narrow = _count_narrow(look_up(members, wide_groups, "group", busy, "anti"))
-        # If one shared group isn't enough, the widest can only add to pairs found in the others.
-        passive = (F.col("group") == widest.group) & F.lit(at_least > 1)
-        wide_members = look_up(members, wide_groups, "group", busy).withColumn("passive", passive)
-        pairs = _add_wide(narrow, wide_members, at_least, best, wide)
+        wide_groups = materialize(numbered(wide_groups, ["count", "group"], "number"))
+        narrow = _count_narrow(look_up(members, wide_groups, "group", ["item"], "anti"))
+        memberships = materialize(
+            look_up(members, wide_groups, "group", ["item"])
+            .groupBy("item")
+            .agg(F.expr("sort_array(collect_list(number)) AS groups"))
+        )
+        pairs = (
+            _both_ways(_add_wide(materialize(narrow), memberships), at_least)
+            .union(_only_wide(memberships, at_least, best, wide))
+            .groupBy("item", "other")
+            .agg(F.max("shared").alias("shared"))
+        )
     if best is None:
         return pairs
     return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], best, "other_rank")
@@ -68,57 +87,78 @@ def _both_ways(pairs: DataFrame, at_least: int) -> DataFrame:
     )
 
 
-def _add_wide(
-    narrow: DataFrame, members: DataFrame, at_least: int, best: int | None, wide: int
-) -> DataFrame:
-    """Add the wide groups to the pairs of narrow groups, and the pairs that only they hold."""
-    # A class is named by a 128-bit fingerprint of its groups.
-    name = """struct(bit_xor(xxhash64(1, group)) AS a, bit_xor(xxhash64(2, group)) AS b,
-        int(bool_or(passive)) AS passive) AS class"""
-    classes = materialize(members.groupBy("item").agg(F.expr(name)))
-    partners = classes.toDF("other", "other_class")
-    active = members.where("NOT passive").join(classes, "item")
-    class_pairs = materialize(_count_classes(active, wide))
-    shared_wide = "nvl(shared_active, 0) + nvl(class.passive * other_class.passive, 0)"
-    in_both = (
-        narrow.join(classes, "item", "left")
-        .join(partners, "other", "left")
-        .join(class_pairs, ["class", "other_class"], "left")
-        .selectExpr("item", "other", f"shared + {shared_wide} AS shared")
-    )
-    # Among partners that share only wide groups with an item, lower ids of a class rank first.
-    # One more than the best is kept, since the item itself may be among them.
-    if best is not None:
-        partners = top_per_group(partners, ["other_class"], ["other"], best + 1, "place")
-    reached = (
-        class_pairs.withColumn("shared", F.expr(shared_wide))
-        .where(f"shared >= {at_least}")
-        .join(partners, "other_class")
-    )
-    if best is not None:
-        reached = top_per_group(reached, ["class"], [F.desc("shared"), "other"], best + 1, "place")
-    only_wide = classes.join(reached, "class").where("item != other").select(in_both.columns)
-    return (
-        _both_ways(in_both, at_least)
-        .union(only_wide)
-        .groupBy("item", "other")
-        .agg(F.max("shared").alias("shared"))
+def _add_wide(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add to each pair the wide groups that hold both of its items."""
+    one_side = look_up(pairs, memberships, "item", ["other"], "left")
+    both = look_up(one_side, memberships.toDF("other", "theirs"), "other", ["item"], "left")
+    return both.selectExpr(
+        "item", "other", "shared + nvl(array_size(array_intersect(groups, theirs)), 0) AS shared"
     )
 
 
-def _count_classes(members: DataFrame, wide: int) -> DataFrame:
-    """The wide groups shared by two classes, from tiles of bounded size spread over the cluster."""
-    tiles = (
-        members.selectExpr("group", "class", f"int(ceil(count / {wide})) AS tiles")
+def _only_wide(memberships: DataFrame, at_least: int, best: int | None, wide: int) -> DataFrame:
+    """The pairs that could qualify by their wide groups alone. A class is named by its least item.
+
+    One more than the best is kept at every step, since an item itself may be among them.
+    """
+
+    def leading(rows: DataFrame, key: str, *order) -> DataFrame:
+        return rows if best is None else top_per_group(rows, [key], order, best + 1, "n").drop("n")
+
+    classes = materialize(memberships.groupBy("groups").agg(F.min("item").alias("class")))
+    items = materialize(look_up(memberships, classes, "groups", ["item"]).drop("groups"))
+    compared = _compare_classes(classes, at_least, wide, best and best + 1)
+    related = materialize(leading(compared, "class", F.desc("shared"), "other_class"))
+    partners = leading(items.toDF("other", "other_class"), "other_class", "other")
+    reached = look_up(related, partners, "other_class", ["class"])
+    reached = leading(reached, "class", F.desc("shared"), "other")
+    pairs = look_up(items, reached, "class", ["item"])
+    return pairs.where("item != other").select("item", "other", "shared")
+
+
+def _compare_classes(classes: DataFrame, at_least: int, wide: int, keep: int | None) -> DataFrame:
+    """Classes that share enough groups; for each, the ``keep`` best from every tile of others.
+
+    Two classes meet in the smallest group that they share. That can't be among the largest
+    ``at_least - 1`` of either, so a class stays out of those, and thus out of a lone robot's.
+    """
+    meeting_places = f"slice(groups, 1, greatest(size(groups) - {at_least - 1}, 0))"
+    entries = classes.selectExpr(f"explode({meeting_places}) AS group", "class", "groups")
+    sizes = entries.groupBy("group").agg(F.expr(f"int(ceil(count(*) / {wide})) AS tiles"))
+    tiles = materialize(
+        look_up(entries, sizes, "group", ["class"])
         .groupBy("group", "tiles", F.expr("pmod(hash(class), tiles) AS tile"))
-        .agg(F.collect_set("class").alias("classes"))
+        .agg(F.expr("collect_list(struct(class, groups)) AS others"))
     )
     return (
-        tiles.selectExpr("group", "classes AS own", "explode(sequence(0, tiles - 1)) AS tile")
+        tiles.selectExpr("group", "others AS own", "explode(sequence(0, tiles - 1)) AS tile")
         .repartition(parallelism(tiles), "group", "tile")
-        .join(tiles, ["group", "tile"])
-        .selectExpr("classes", "explode(own) AS class")
-        .selectExpr("class", "explode(classes) AS other_class")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared_active"))
+        .join(tiles.hint("merge"), ["group", "tile"])
+        .select("group", "own", "others")
+        .mapInArrow(
+            partial(_compare_tiles, at_least=at_least, keep=keep),
+            "class bigint, other_class bigint, shared bigint",
+        )
     )
+
+
+def _compare_tiles(
+    batches: Iterator[pa.RecordBatch], at_least: int, keep: int | None
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for group, own, others in zip(*batch.columns):
+            both = pa.concat_arrays([own.values, others.values.sort(by="class")])
+            names, lists = both.field("class").to_numpy().astype(np.int64), both.field("groups")
+            groups, columns = np.unique(lists.flatten(), return_inverse=True)
+            held = np.zeros((len(both), len(groups)), np.float32)
+            held[lists.value_parent_indices(), columns] = 1
+            left, right = held[: len(own)], held[len(own) :]
+            smaller = groups < group.as_py()
+            shared = (left @ right.T) * (left[:, smaller] @ right[:, smaller].T == 0)
+            best = np.argsort(-shared, axis=1, kind="stable")[:, :keep]
+            counts = np.take_along_axis(shared, best, axis=1).astype(np.int64)
+            rows, places = np.nonzero(counts >= at_least)
+            yield pa.record_batch(
+                [names[rows], names[len(own) + best[rows, places]], counts[rows, places]],
+                ["class", "other_class", "shared"],
+            )

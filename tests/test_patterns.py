@@ -5,10 +5,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
-from shoptrail.operators import patterns
+from shoptrail.operators import cooccurrence, patterns
 from shoptrail.operators.cooccurrence import shared_groups
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.shops import BIG, action
@@ -49,6 +51,23 @@ def test_a_robot_is_not_paired_out_when_crawlers_cut_its_items_into_many_classes
     assert best.where(f"shared = 2 AND {in_a_line}").count() == side * side
 
 
+def test_twenty_differing_crawlers_leave_only_the_pairs_that_can_rank(spark, monkeypatch):
+    seen = np.random.default_rng(0).random((2000, 20)) < 0.6
+    shared = seen.astype(int) @ seen.T * (1 - np.eye(2000, dtype=int))
+    expected = [
+        (item, other, int(shared[item, other]), rank)
+        for item, others in enumerate(np.argsort(-shared, kind="stable")[:, :10].tolist())
+        for rank, other in enumerate(others, 1)
+    ]
+    stored = []
+    monkeypatch.setattr(
+        cooccurrence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    members = small_frame(spark, np.argwhere(seen).tolist(), "item bigint, group bigint")
+    assert_same_rows(rows_of(shared_groups(members, at_least=2, best=10)), expected)
+    assert max(table.count() for table in stored) <= 2000 * 11
+
+
 def test_order_sets_equal_those_counted_from_all_subsets(actions_of):
     chance = random.Random(5)
     baskets = [range(14), *(chance.sample(range(14), chance.randint(1, 7)) for _ in range(40))]
@@ -67,7 +86,7 @@ def test_order_sets_equal_those_counted_from_all_subsets(actions_of):
     assert_same_rows(rows_of(patterns.order_sets(actions_of(log))), expected)
 
 
-def test_page_sequences_survive_the_condensing_of_busy_sessions(actions_of):
+def test_page_sequences_survive_the_condensing_of_paths(actions_of):
     chance, popularity = random.Random(11), [30, 12, 3, 2, 1]
     paths = [chance.choices(range(5), popularity, k=chance.randint(1, 36)) for _ in range(30)]
     log = [
