@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,42 +24,49 @@ from shoptrail.plans import (
     session_tasks,
     user_reports,
 )
-from shoptrail.session import build_session
+from shoptrail.session import PERSISTENT_CATALOG, build_session, read_settings
 from shoptrail.sources.tables import SchemaMismatch
 from shoptrail.streaming import activity, conversion, feed, orders, sessions
 
-_MODULES = (
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' public functions whose first two parameters are a session and a source."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+JOBS = jobs_in(
     *(session_tasks, page_tasks, backlog, audiences, ingest, incremental),
     *(session_reports, category_reports, product_reports, page_reports, keyword_reports),
     *(user_reports, estimates, predictions, feed, activity, sessions, conversion, orders),
 )
 
-# A job is a public function whose first two parameters are a session and a source.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
-
 _OPTIONS = {
     "output": (str, "folder for the job's tables; task jobs also take a JDBC URL"),
     "task_id": (int, "the task to run (default: the first runnable one)"),
     "tasks_from": (str, "source or JDBC URL of the task table (default: the source)"),
+    "catalog": (str, "database of the Hive catalog that the source's tables are entered into"),
+    "tokenizers": (str, "folder of the vocabulary files (default: $TOKENIZER_DIR)"),
     "loads": (int, "how many loads the log is divided into"),
     "size": (int, "the most sessions to draw"),
     "per_minute": (int, "actions in one minute from which a session counts as a robot"),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser("shoptrail", description="Clickstream session analytics.")
+    parser = argparse.ArgumentParser("shoptrail", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -68,15 +76,20 @@ def build_parser() -> argparse.ArgumentParser:
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, type=kind, default=option.default, help=text)
         command.add_argument("--save", help="write the result to this new Parquet folder")
+        command.add_argument("--settings", help="file of Spark settings, such as the database's")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, save = arguments.pop("job"), arguments.pop("save")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    name, save, settings_file = (arguments.pop(option) for option in ("job", "save", "settings"))
+    settings = read_settings(settings_file) if settings_file else {}
+    places = (arguments.get(option) or "" for option in ("source", "tasks_from"))
+    if arguments.get("catalog") or any(place.startswith("catalog:") for place in places):
+        settings = PERSISTENT_CATALOG | settings
     try:
-        result = JOBS[name](build_session(f"shoptrail {name}"), **arguments)
+        result = jobs[name](build_session(f"shoptrail {name}", settings=settings), **arguments)
     except (TaskError, SchemaMismatch) as refusal:
         raise SystemExit(f"shoptrail: {refusal}") from None
     if save:

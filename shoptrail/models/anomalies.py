@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR
 from shoptrail.operators.actions import KINDS, having, sums
-from shoptrail.operators.ordering import in_slices, is_busy, with_neighbours
+from shoptrail.operators.ordering import in_slices, with_neighbours
 from shoptrail.sources.scratch import materialize
 
 # Shares and spreads are pulled towards ordinary values, so that a few actions prove nothing.
@@ -42,7 +42,7 @@ def session_traits(actions: DataFrame) -> DataFrame:
         "1 AS step_length",
         *(f"nvl2({column}, 1, 0) AS {kind}_actions" for kind, column in KINDS.items()),
     )
-    sliced = in_slices(steps, is_busy(actions, "session_id"), counts)
+    sliced = in_slices(steps, counts)
     new_hour = f"NOT floor(ts / {HOUR}) <=> floor(previous_ts / {HOUR})"
     return (
         with_neighbours(sliced, ["session_id"], ["ts"], {"previous_ts": ("ts", -1)})

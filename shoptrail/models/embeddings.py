@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import numbered, parallelism, sum_per_key
+from shoptrail.operators.ordering import numbered, parallelism
 from shoptrail.operators.products import click_trails
 from shoptrail.sources.scratch import materialize
 
@@ -58,12 +58,10 @@ def _neighbours(actions: DataFrame) -> DataFrame:
     pairs = ", ".join(f"product_id, {name}, {name}, product_id" for name in later)
     meetings = click_trails(actions, REACH).selectExpr(
         "session_id",
-        "slice",
         f"stack({2 * REACH + 1}, product_id, product_id, {pairs}) AS (product_id, other_id)",
-        "1 AS times",
     )
     pair = ["product_id", "other_id"]
-    per_session = sum_per_key(having(meetings, *pair), "session_id", pair, "times")
+    per_session = having(meetings, *pair).distinct()
     return per_session.groupBy(*pair).agg(F.count("*").alias("session_count"))
 
 

@@ -8,8 +8,8 @@ from shoptrail.models.training import cutoff_day
 from shoptrail.operators import paths
 from shoptrail.operators.actions import having, sums
 from shoptrail.operators.ordering import top_per_group, with_neighbours
+from shoptrail.sources.outputs import write_table
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.stored_table import write_stored
 
 CONTEXT = ["previous_page", "current_page"]
 # What follows the current page in general weighs as much as this many examples of a context.
@@ -85,7 +85,7 @@ def predict_next_pages(actions: DataFrame, model_path: str) -> DataFrame:
         .groupBy(*CONTEXT, "next_page", (F.col("at") >= cutoff * DAY).alias("held_out"))
         .agg(*sums("count"))
     )
-    model = write_stored(fit(counted.where("NOT held_out")), model_path)
+    model = write_table(fit(counted.where("NOT held_out")), model_path)
     return (
         predict(model, counted.where("held_out AND previous_page IS NOT NULL"))
         .groupBy(*CONTEXT, "predicted_pages")

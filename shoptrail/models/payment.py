@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import DAY, MINUTE
 from shoptrail.models.training import cutoff_day, fit_classifier, save_version, with_probability
 from shoptrail.operators.actions import having, kind_counts
-from shoptrail.operators.ordering import among_busiest, look_up
+from shoptrail.operators.skew import left_join, look_up
 from shoptrail.sources.scratch import materialize
 
 FEATURES = {
@@ -36,12 +36,11 @@ def openings(actions: DataFrame, users: DataFrame) -> DataFrame:
         timed.groupBy("session_id").agg(
             F.expr("min(ts) AS start_ts"),
             F.expr("min(if(pay_category_ids IS NULL, NULL, ts)) AS paid_ts"),
-            F.expr("count(*) AS count"),
         )
     )
     undecided = starts.where(f"paid_ts IS NULL OR paid_ts >= start_ts + {MINUTE}")
-    return (
-        look_up(timed, undecided, "session_id", among_busiest(starts, "session_id"))
+    first_minutes = (
+        look_up(timed, undecided, "session_id", ["ts", F.spark_partition_id()])
         .where(f"ts < start_ts + {MINUTE}")
         .groupBy("session_id", "start_ts", F.expr("paid_ts IS NOT NULL AS paid"))
         .agg(
@@ -52,14 +51,13 @@ def openings(actions: DataFrame, users: DataFrame) -> DataFrame:
             F.expr("min(struct(ts, page_id)) AS first_view"),
             F.expr("max(struct(ts, page_id)) AS last_view"),
         )
-        .join(users, "user_id", "left")
-        .selectExpr(
-            "session_id",
-            "start_ts",
-            "opening_actions",
-            "paid",
-            *(f"{value} AS {name}" for name, value in FEATURES.items()),
-        )
+    )
+    return left_join(first_minutes, users, "user_id", ["session_id"]).selectExpr(
+        "session_id",
+        "start_ts",
+        "opening_actions",
+        "paid",
+        *(f"{value} AS {name}" for name, value in FEATURES.items()),
     )
 
 

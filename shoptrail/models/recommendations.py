@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from shoptrail.models.training import cutoff_day
 from shoptrail.operators.actions import having
 from shoptrail.operators.ordering import numbered, top_per_group
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import look_up
+from shoptrail.sources.scratch import materialize, self_contained
 
 # What is popular in the whole shop weighs as much as this many of a user's own clicks.
 SHOP_WEIGHT = 64
 _PLACES_PER_ROW = 1000
 
 
+@self_contained
 def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
     """For each user in ``clicks``, the ``limit`` best products among them that the user hasn't.
 
     Products stand on *shelves*, most popular first: one shelf per category and one for the whole
     shop. A user's best products on a shelf lie within ``limit`` places plus those they have
-    clicked there, so looking that far is exact, and the work is linear in the clicks.
+    clicked there, so looking that far is exact, and the work is linear in the clicks. Every user
+    looks at the shop's shelf and its first places, so those keys are split in the joins.
     """
     evidence = materialize(
         clicks.selectExpr(
@@ -42,14 +45,17 @@ def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
         )
     )
     shop_users = shelves.agg(F.max("shelf_users")).first()[0] or 1
-    seen = evidence.withColumnRenamed("category_id", "clicked_under").join(products, "product_id")
+    clicked = evidence.withColumnRenamed("category_id", "clicked_under")
+    seen = look_up(clicked, products, "product_id", ["user_id"])
     # A click that found the product under another category says nothing about this one.
     liking = "count_if(shelf != 'shop' AND nvl(clicked_under = category_id, true))"
-    candidates = (
+    tastes = materialize(
         _on_shelves(seen)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("count"), F.expr(liking).alias("liking"))
-        .join(shelves, "shelf")
+    )
+    candidates = (
+        look_up(tastes, shelves, "shelf", ["user_id"])
         .withColumn("last", F.expr(f"least(last, first + count + {limit - 1})"))
         .withColumn("row", F.expr(f"explode(sequence(first, last, {_PLACES_PER_ROW}))"))
         .withColumn("row_end", F.expr(f"least(last, row + {_PLACES_PER_ROW - 1})"))
@@ -57,7 +63,7 @@ def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
     )
     score = f"max(users * (liking / shelf_users + {SHOP_WEIGHT} / {shop_users}))"
     scored = (
-        candidates.join(placed, "place")
+        look_up(candidates, placed, "place", ["user_id"])
         .groupBy("user_id", "product_id")
         .agg(F.expr(score).alias("score"))
         .join(evidence, ["user_id", "product_id"], "anti")

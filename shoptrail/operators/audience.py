@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import sessions
 from shoptrail.operators.actions import having
-from shoptrail.operators.ordering import among_busiest, estimated_counts, look_up
+from shoptrail.operators.skew import left_join, look_up
 from shoptrail.operators.tasks import Task, TaskBatch, restrict
 from shoptrail.sources import schemas
 
@@ -77,10 +77,9 @@ def attrition(actions: DataFrame, users: DataFrame, batch: TaskBatch) -> DataFra
         **{name: batch.mask(test) for name, test in ACCOUNT_FILTERS.items()},
         **{name: F.col(name) for name in ACTION_FILTERS},
     }
-    judged = (
-        candidates(actions, batch)
-        .join(users.withColumn("has_account", F.lit(True)), "user_id", "left")
-        .select("tasks", *(mask.alias(name) for name, mask in masks.items()))
+    accounts = users.withColumn("has_account", F.lit(True))
+    judged = left_join(candidates(actions, batch), accounts, "user_id", ["session_id"]).select(
+        "tasks", *(mask.alias(name) for name, mask in masks.items())
     )
     counts, stages, so_far = [], [], "tasks"
     for stage, name in enumerate(masks, 1):
@@ -104,11 +103,11 @@ def members(chosen: DataFrame, batch: TaskBatch) -> DataFrame:
 
 
 def rows_of(rows: DataFrame, chosen: DataFrame, batch: TaskBatch) -> DataFrame:
-    """Each row, with a ``task_id``, for those of its ``tasks`` that have ``chosen`` its session.
+    """The rows with only those of their ``tasks`` that have ``chosen`` their session.
 
     The rows must be aggregated so far that no session has many.
     """
-    return batch.by_task(restrict(rows.join(members(chosen, batch), "session_id"), "choosing"))
+    return restrict(rows.join(members(chosen, batch), "session_id"), "choosing")
 
 
 def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = False) -> DataFrame:
@@ -120,8 +119,7 @@ def details(log: DataFrame, chosen: DataFrame, batch: TaskBatch, few: bool = Fal
     if few:
         joined = in_range.join(F.broadcast(wanted), "session_id")
     else:
-        busiest = among_busiest(estimated_counts(in_range, "session_id"), "session_id")
-        joined = look_up(in_range, wanted, "session_id", busiest)
+        joined = look_up(in_range, wanted, "session_id", ["action_time", F.spark_partition_id()])
     return batch.by_task(restrict(joined, "choosing")).select(*DETAIL, *_origin(chosen))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators import sessions
 from shoptrail.operators.actions import having, sums
 from shoptrail.operators.cooccurrence import session_members, shared_groups
-from shoptrail.operators.ordering import in_slices, is_busy, numbered, top_per_group
+from shoptrail.operators.ordering import in_slices, numbered, top_per_group
+from shoptrail.sources.scratch import self_contained
 
 COUNTS = ("click_count", "order_count", "pay_count")
 COUNTS_SCHEMA = "category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
@@ -153,7 +154,7 @@ def funnel(actions: DataFrame) -> DataFrame:
         *pair, "ts", "if(click_count > 0, ts, NULL) AS clicked", "order_count", "pay_count"
     )
     slices = (
-        in_slices(moments, is_busy(actions, "session_id"), ["order_count", "pay_count"])
+        in_slices(moments, ["order_count", "pay_count"])
         .withColumn("clicked", F.min("clicked").over(Window.partitionBy(*pair, "slice")))
         .groupBy(*pair, "slice")
         .agg(
@@ -187,6 +188,7 @@ def funnel(actions: DataFrame) -> DataFrame:
     )
 
 
+@self_contained
 def affinity(actions: DataFrame) -> DataFrame:
     """For categories that share a session, how much more often they do than chance would give."""
     members = session_members(actions, "click_category_id")

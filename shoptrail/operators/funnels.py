@@ -16,10 +16,10 @@ from shoptrail.sources.tables import small_frame
 # Stands for pages that no flow lists; the ids in a flow are never negative.
 _DETOUR = -1
 
-# A whole path is only ever entered at stage 0, but a slice may be entered at any stage.
+# A slice may be entered at any stage.
 _LEADS_TO = """
     transform(
-        sequence(0, if(slice IS NULL, 0, size(flow))),
+        sequence(0, size(flow)),
         start -> aggregate(pages, start, (stage, page) -> stage + int(page <=> get(flow, stage))))
 """
 _ENDS = f"""
@@ -71,7 +71,6 @@ def _sessions_per_outcome(slices: DataFrame, flows: DataFrame) -> DataFrame:
     """Each task's ``count`` of sessions per stage ``reached`` at all, and reached ``direct``."""
     sessions = (
         slices.join(F.broadcast(flows), "task_id")
-        .where("slice IS NOT NULL OR array_contains(path.page_id, flow[0])")
         .withColumn("pages", F.expr("filter(path, view -> view.tasks & tasks != 0).page_id"))
         .selectExpr("*", f"{_LEADS_TO} AS leads_to", f"{_ENDS} AS ends", f"{_run('pages')} AS run")
         .groupBy("session_id", "task_id")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import WEEK, slot_of
 from shoptrail.operators.actions import having, sums
-from shoptrail.operators.ordering import in_slices, is_busy, with_running
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.ordering import in_slices, with_running
+from shoptrail.sources.scratch import materialize, self_contained
 
 _OPENS, _PAYS, _CLOSES = 0, 1, 2
 
@@ -36,8 +36,8 @@ def performance(actions: DataFrame) -> DataFrame:
 def _credit_clicks(actions: DataFrame) -> DataFrame:
     """Counts of searches, with a null ``category``, and of clicks, each under its ``keyword``.
 
-    In a busy session, only the clicks before a slice's first search are compared with earlier
-    slices, each of which is represented by its last search.
+    Only the clicks before a slice's first search are compared with earlier slices, each of which
+    is represented by its last search.
     """
     piece = ["session_id", "slice"]
     both = "stack(2, search_keyword, NULL, NULL, click_category_id) AS (keyword, category)"
@@ -51,19 +51,18 @@ def _credit_clicks(actions: DataFrame) -> DataFrame:
     inside = Window.partitionBy(*piece).orderBy("ts", F.desc_nulls_last("keyword"))
     whole_piece = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     credited = (
-        in_slices(events, is_busy(actions, "session_id"), ["count"])
+        in_slices(events, ["count"])
         .withColumns({"keyword": latest.over(inside), "closing": latest.over(whole_piece)})
         .groupBy(*piece, "keyword", "category", "closing")
         .agg(*sums("count"))
     )
-    at_seam = F.expr(
-        "slice IS NOT NULL AND (keyword IS NULL OR (category IS NULL AND keyword = closing))"
-    )
+    at_seam = F.expr("keyword IS NULL OR (category IS NULL AND keyword = closing)")
     across = Window.partitionBy("session_id").orderBy("slice", F.asc_nulls_first("keyword"))
     seams = credited.where(at_seam).withColumn("keyword", latest.over(across))
     return credited.where(~at_seam).unionByName(seams)
 
 
+@self_contained
 def attribution(actions: DataFrame, within: int = WEEK) -> DataFrame:
     """Credit each payment to the keywords that its user searched ``within`` seconds before it.
 
@@ -73,7 +72,7 @@ def attribution(actions: DataFrame, within: int = WEEK) -> DataFrame:
     that a keyword sees while open are differences of running sums.
     """
     user, order = ["user_id"], ["ts", "kind"]
-    timeline = in_slices(materialize(_timeline(actions, within)), is_busy(actions, "user_id"))
+    timeline = in_slices(materialize(_timeline(actions, within)))
     forwards = {
         "open": ("sum", "change"),
         "latest": ("min", f"if(kind = {_OPENS} AND change = 0, struct(-ts, keyword), NULL)"),

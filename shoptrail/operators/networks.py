@@ -7,12 +7,14 @@ from shoptrail.operators import graphs, paths
 from shoptrail.operators.absorption import success_chances
 from shoptrail.operators.actions import having
 from shoptrail.operators.cooccurrence import session_members
-from shoptrail.operators.ordering import in_slices, is_busy, with_neighbours, with_running
+from shoptrail.operators.ordering import in_slices, with_neighbours, with_running
 from shoptrail.operators.products import click_trails
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import look_up
+from shoptrail.sources.scratch import materialize, self_contained
 from shoptrail.sources.tables import small_frame
 
 
+@self_contained
 def product_rank(actions: DataFrame) -> DataFrame:
     """Each clicked product's PageRank over the moves from one product click to the next."""
     # Rows with a null target keep the products that nobody moves on from.
@@ -60,7 +62,7 @@ def journey_moves(actions: DataFrame) -> DataFrame:
     timed = having(actions, "session_id", "ts").selectExpr(
         "session_id", *paths.PATH_ORDER, "1L AS views", "nvl2(pay_category_ids, 1L, 0L) AS payments"
     )
-    sliced = in_slices(timed, is_busy(actions, "session_id"), ["views", "payments"])
+    sliced = in_slices(timed, ["views", "payments"])
     so_far, ahead = {"paid": ("sum", "payments")}, {"will_pay": ("sum", "payments")}
     journeys = with_running(sliced, ["session_id"], ["ts"], so_far, ahead).where("paid = 0")
     return (
@@ -80,6 +82,7 @@ def page_value(actions: DataFrame) -> DataFrame:
     return chances.toDF("page_id", "move_count", "pay_probability")
 
 
+@self_contained
 def account_groups(actions: DataFrame) -> DataFrame:
     """Each user's group of users connected by shared sessions, named after its least member.
 
@@ -92,7 +95,7 @@ def account_groups(actions: DataFrame) -> DataFrame:
         .where("users > 1")
     )
     links = materialize(
-        members.join(shared, "group")
+        look_up(members, shared, "group", ["item"])
         .where("item != source")
         .selectExpr("source", "item AS target")
         .distinct()
@@ -105,6 +108,6 @@ def account_groups(actions: DataFrame) -> DataFrame:
         having(actions, "user_id")
         .selectExpr("user_id AS node")
         .distinct()
-        .join(linked.join(groups, "component"), "node", "left")
+        .join(look_up(linked, groups, "component", ["node"]), "node", "left")
         .selectExpr("node AS user_id", "nvl(least, node) AS group_id", "nvl(size, 1) AS group_size")
     )

@@ -1,12 +1,9 @@
 """Order-dependent work that stays parallel when one key holds much of the data.
 
-A window over a session sorts that whole session in one task. That is the cheapest way for ordinary
-sessions, but a robot's can be a third of the log. So the few *busy* keys are found first, and their
-rows are cut into *slices* of one clock hour, after those that are alike within a second have been
-aggregated. The clock then bounds both the size and the number of a key's slices. The work is done
-inside the slices, and the seams are repaired from a few rows of each.
-
-Which keys count as busy affects only the speed, never a result.
+A window over a session sorts that whole session in one task, and a robot's can be a third of the
+log. So every key's rows are cut into *slices* of one clock hour, after those that are alike within
+a second have been aggregated. The clock then bounds both the size and the number of a key's slices.
+The work is done inside the slices, and the seams are repaired from a few rows of each.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,21 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR
-from shoptrail.functions.literals import is_one_of
-from shoptrail.operators.actions import having, sums
+from shoptrail.operators.actions import sums
 from shoptrail.sources.scratch import checkpoint
 from shoptrail.sources.tables import small_frame
 
-# The setting for the number of rows from which a key is busy, and its default.
-BUSY_ROWS_SETTING = "spark.shoptrail.busyRows"
-BUSY_ROWS = 2000
-# Bounds the list of busy keys, and with it all that is collected or broadcast for them.
-MOST_BUSY_KEYS = 10_000
-# No key with more rows than this is left unsliced, even if the list has no room for it.
-MOST_WHOLE_ROWS = 1_000_000
-# The sample that finds them holds about so many rows of a key that is just busy.
-_SAMPLED_ROWS = 40
-
 _COMBINED = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -37,59 +23,15 @@ _COMBINED = {
 }
 
 
-def estimated_counts(rows: DataFrame, key: str) -> DataFrame:
-    """The ``count`` of rows per key, judged from a sample that shows only the larger keys."""
-    fraction = min(_SAMPLED_ROWS / _busy_rows(rows), 1.0)
-    sample = having(rows.select(key), key).sample(fraction, seed=0)
-    return sample.groupBy(key).agg((F.count("*") / fraction).alias("count"))
-
-
-def is_busy(rows: DataFrame, key: str) -> Column:
-    """A test for the keys that hold many of these rows; all pass if too many are very large."""
-    busiest = _busiest(estimated_counts(rows, key), key)
-    if len(busiest) == MOST_BUSY_KEYS and min(busiest.values()) > MOST_WHOLE_ROWS:
-        return F.lit(True)
-    return F.expr(is_one_of(key, busiest))
-
-
-def among_busiest(counts: DataFrame, key: str) -> Column:
-    """A test for up to ``MOST_BUSY_KEYS`` busy keys: those with the largest ``count`` of rows."""
-    return F.expr(is_one_of(key, _busiest(counts, key)))
-
-
-def _busiest(counts: DataFrame, key: str) -> dict[str | int, float]:
-    busy = counts.select(key, "count").where(F.col("count") >= _busy_rows(counts))
-    return dict(busy.orderBy(F.desc("count")).take(MOST_BUSY_KEYS))
-
-
-def _busy_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
-
+def in_slices(rows: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """Add ``slice``, the clock hour of ``ts``.
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, busiest: Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows, whose keys aren't null, with a table that has a row or two per key.
-
-    Rows whose key is :func:`among_busiest` stay where they are, and the table's few rows for
-    those keys are broadcast.
-    """
-    ordinary = rows.where(~busiest).join(table, key, how)
-    return ordinary.union(rows.where(busiest).join(F.broadcast(table.where(busiest)), key, how))
-
-
-def in_slices(rows: DataFrame, busy: Column, counts: Sequence[str] = ()) -> DataFrame:
-    """Add ``slice``: the clock hour of ``ts`` where the key :func:`is_busy`, and else null.
-
-    Keys must not be null. Rows of busy keys that differ only in the columns ``counts`` are added
-    up before any shuffle. A later filter on whether ``slice`` is null costs nothing, as Spark
-    then drops one of the two branches from the plan.
+    Rows that differ only in the columns ``counts`` are added up first, so that any number of copies
+    of a row is reduced in the tasks that read them.
     """
-    cut = rows.where(busy)
     if counts:
-        cut = cut.groupBy([name for name in rows.columns if name not in counts]).agg(*sums(*counts))
-    whole = rows.where(~busy).withColumn("slice", F.expr("bigint(NULL)"))
-    return whole.unionByName(cut.withColumn("slice", F.expr(f"nvl(floor(ts / {HOUR}), 0)")))
+        rows = rows.groupBy(rows.drop(*counts).columns).agg(*sums(*counts))
+    return rows.withColumn("slice", F.expr(f"nvl(floor(ts / {HOUR}), 0)"))
 
 
 def with_neighbours(
@@ -113,9 +55,8 @@ def with_neighbours(
         name: F.coalesce(name, F.lead(*shift).over(across)) for name, shift in shifts.items()
     }
     marked = rows.withColumns({**found, **position})
-    at_seam = F.expr(f"slice IS NOT NULL AND (place <= {reach} OR beyond IS NULL)")
-    # Showing that a seam's slice is never null lets a later filter drop this branch, too.
-    seams = marked.where(at_seam).withColumns(repaired).withColumn("slice", F.expr("nvl(slice, 0)"))
+    at_seam = F.expr(f"place <= {reach} OR beyond IS NULL")
+    seams = marked.where(at_seam).withColumns(repaired)
     return marked.where(~at_seam).unionByName(seams).drop(*position)
 
 
@@ -129,7 +70,7 @@ def with_running(
     """Add running totals from either end of each key's rows, up to the row and its ties.
 
     Each new column maps to ``sum``, ``min`` or ``max`` and a SQL expression. The rows come from
-    :func:`in_slices`, and ``order`` begins with ``ts``. Those of busy keys are read twice.
+    :func:`in_slices`, and ``order`` begins with ``ts``. They are read twice.
     """
     per_slice, inside, carried, combined = [], {}, {}, {}
     for direction, totals in ((F.asc, forwards), (F.desc, backwards or {})):
@@ -141,24 +82,15 @@ def with_running(
             inside[name] = F.expr(f"{how}({value})").over(own_slice)
             carried[f"{name}_carried"] = F.expr(f"{how}({name})").over(passed_slices)
             combined[name] = F.expr(_COMBINED[how].format(name, f"{name}_carried"))
-    slice_totals = having(rows, "slice").groupBy(*keys, "slice").agg(*per_slice)
+    slice_totals = rows.groupBy(*keys, "slice").agg(*per_slice)
     return (
         rows.withColumns(inside)
-        .join(slice_totals.withColumns(carried).drop(*inside), [*keys, "slice"], "left")
+        .join(slice_totals.withColumns(carried).drop(*inside), [*keys, "slice"])
         .withColumns(combined)
         .select(*rows.columns, *combined)
     )
 
 
-def sum_per_key(rows: DataFrame, key: str, by: Sequence[str], *counts: str) -> DataFrame:
-    """Add up ``counts`` per key and further columns, over all slices.
-
-    After a window, an ordinary key's rows lie together already, so only busy keys are shuffled.
-    """
-    whole = rows.where("slice IS NULL").groupBy(key, "slice", *by).agg(*sums(*counts))
-    return whole.drop("slice").union(having(rows, "slice").groupBy(key, *by).agg(*sums(*counts)))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having, sums
-from shoptrail.operators.ordering import in_slices, is_busy, sum_per_key, with_neighbours
+from shoptrail.operators.ordering import in_slices, with_neighbours
 
 PATH_ORDER = ("ts", "page_id")
 
@@ -23,7 +23,7 @@ def stops(actions: DataFrame, *columns: str) -> DataFrame:
 
     Views of a page within one second are neighbours in the path, so a stop may stand for many.
     """
-    return in_slices(page_views(actions, *columns), is_busy(actions, "session_id"), ["views"])
+    return in_slices(page_views(actions, *columns), ["views"])
 
 
 def moves(
@@ -49,7 +49,9 @@ def transitions(actions: DataFrame) -> DataFrame:
     leaving = F.sum("transition_count").over(Window.partitionBy("from_page"))
     pair = ["from_page", "to_page"]
     return (
-        sum_per_key(having(moves(stops(actions)), "to_page"), "session_id", pair, "moves")
+        having(moves(stops(actions)), "to_page")
+        .groupBy("session_id", *pair)
+        .agg(*sums("moves"))
         .groupBy(*pair)
         .agg(F.sum("moves").alias("transition_count"), F.count("*").alias("session_count"))
         .withColumn("share", F.col("transition_count") / leaving)
@@ -86,9 +88,8 @@ def top_runs(actions: DataFrame, length: int = 4, limit: int = 100) -> DataFrame
     order = [F.desc("session_count"), F.desc("occurrences"), *pages]
     runs = having(with_neighbours(arrivals, ["session_id"], PATH_ORDER, ahead), pages[-1])
     return (
-        sum_per_key(runs.withColumn("occurrences", F.lit(1)), "session_id", pages, "occurrences")
-        .groupBy(*pages)
-        .agg(F.count("*").alias("session_count"), *sums("occurrences"))
+        runs.groupBy(*pages)
+        .agg(F.expr("count(DISTINCT session_id) AS session_count"), F.expr("count(*) occurrences"))
         .orderBy(*order)
         .limit(limit)
         .select(F.row_number().over(Window.orderBy(*order)).alias("path_rank"), "*")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import paths
 from shoptrail.operators.cooccurrence import session_members, shared_groups
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import look_up
+from shoptrail.sources.scratch import materialize, self_contained
 from shoptrail.sources.tables import small_frame
 
 # However small the log, a pattern must be seen in this many sessions.
@@ -22,6 +23,7 @@ def _threshold(sessions: int, support: Fraction) -> int:
     return max(LEAST_SESSIONS, ceil(sessions * support))
 
 
+@self_contained
 def order_sets(
     actions: DataFrame, support: Fraction = Fraction(1, 10_000), largest: int = 4
 ) -> DataFrame:
@@ -29,13 +31,14 @@ def order_sets(
 
     A basket's subsets are never listed. Frequent sets grow one product at a time, from rare to
     common and only along frequent pairs, and a lookup tells whether the basket has that product.
-    The work for a basket is thus bounded by the size of the result, not by its own.
+    The work for a basket is thus bounded by the size of the result, not by its own. The baskets
+    of a best seller are spread over many tasks in every join.
     """
     ordered = session_members(actions, "explode(order_product_ids)")
     baskets = ordered.select("group").distinct().count()
     needed = _threshold(baskets, support)
     products = materialize(ordered.groupBy("item").count().where(f"count >= {needed}"))
-    members = materialize(ordered.join(products, "item", "semi"))
+    members = materialize(look_up(ordered, products, "item", ["group"], "semi"))
     pairs = materialize(
         shared_groups(members, needed)
         .join(products, "item")
@@ -46,17 +49,17 @@ def order_sets(
 
     def grown(holders: DataFrame) -> DataFrame:
         return (
-            holders.join(pairs, "item")
+            look_up(holders, pairs, "item", ["group"])
             .selectExpr("group", "array_append(items, other) AS items", "other AS item")
             .join(members, ["group", "item"], "semi")
         )
 
     levels = [pairs.selectExpr("array(item, other) AS items", "shared AS count")]
-    holders = grown(members.selectExpr("group", "array(item) AS items", "item"))
+    holders = materialize(grown(members.selectExpr("group", "array(item) AS items", "item")))
     for _ in range(2, largest):
         holders = materialize(grown(holders))
         levels.append(materialize(holders.groupBy("items").count().where(f"count >= {needed}")))
-        holders = holders.join(levels[-1], "items", "semi")
+        holders = look_up(holders, levels[-1], "items", ["group"], "semi")
     return reduce(DataFrame.unionByName, levels).selectExpr(
         "array_join(sort_array(items), ',') AS product_set",
         "size(items) AS set_size",
@@ -65,13 +68,14 @@ def order_sets(
     )
 
 
+@self_contained
 def page_sequences(
     actions: DataFrame, support: Fraction = Fraction(1, 50), longest: int = 4
 ) -> DataFrame:
     """The sequences of two to ``longest`` pages that enough paths contain, with any detours.
 
-    PrefixSpan needs each path in one row. Those of busy sessions are first replaced, by hour, by
-    day and as a whole, with paths of bounded length that contain exactly the same sequences.
+    PrefixSpan needs each path in one row. So each is first replaced, by hour, by day and as a whole,
+    with a path of bounded length that contains exactly the same sequences.
     """
     if not 2 <= longest <= 4:
         raise ValueError("sequences have two to four pages")
@@ -83,18 +87,17 @@ def page_sequences(
         .agg(F.count_distinct("session_id").alias("sessions"))
         .where(f"sessions >= {needed}")
     )
-    views = stops.join(pages, "page_id", "semi").selectExpr(
+    views = look_up(stops, pages, "page_id", ["session_id", "ts"], "semi").selectExpr(
         "session_id", "slice", "ts", "page_id", f"explode(sequence(1, least(views, {longest}))) nth"
     )
-    condensed = views.where("slice IS NOT NULL").withColumn("day", F.expr("floor(slice / 24)"))
+    condensed = views.withColumn("day", F.expr("floor(slice / 24)"))
     for piece in (["session_id", "slice"], ["session_id", "day"], ["session_id"]):
         condensed = _condense(condensed, piece)
     in_order = "sort_array(collect_list(struct(ts, page_id)))"
     sequences = materialize(
-        views.where("slice IS NULL")
-        .unionByName(condensed.drop("day"))
-        .groupBy("session_id")
-        .agg(F.expr(f"transform({in_order}, view -> array(view.page_id)) AS sequence"))
+        condensed.groupBy("session_id").agg(
+            F.expr(f"transform({in_order}, view -> array(view.page_id)) AS sequence")
+        )
     )
     return (
         _prefix_span(sequences, needed, longest)

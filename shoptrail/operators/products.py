@@ -8,7 +8,8 @@ from shoptrail.functions.text import product_status
 from shoptrail.operators.actions import having, sums
 from shoptrail.operators.categories import COUNTS, mentions
 from shoptrail.operators.cooccurrence import session_members, shared_groups
-from shoptrail.operators.ordering import in_slices, is_busy, top_per_group, with_neighbours
+from shoptrail.operators.ordering import in_slices, top_per_group, with_neighbours
+from shoptrail.sources.scratch import self_contained
 
 
 def city_top(actions: DataFrame, products: DataFrame, limit: int = 3) -> DataFrame:
@@ -49,6 +50,7 @@ def performance(actions: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+@self_contained
 def also_clicked(actions: DataFrame, limit: int = 10, at_least: int = 2) -> DataFrame:
     """For each product, the others that share most sessions with it, and ``at_least`` so many."""
     members = session_members(actions, "click_product_id")
@@ -71,12 +73,11 @@ def click_trails(actions: DataFrame, reach: int = 1) -> DataFrame:
     Clicks are ordered by time and then by product; those on one product in one second are one.
     """
     clicks = having(actions, "session_id", "ts", "click_product_id").selectExpr(
-        "session_id", "ts", "click_product_id AS product_id", "1L AS clicks"
+        "session_id", "ts", "click_product_id AS product_id"
     )
-    sliced = in_slices(clicks, is_busy(actions, "session_id"), ["clicks"])
-    distinct = sliced.drop("clicks").repartition("session_id", "slice").distinct()
+    sliced = in_slices(clicks.distinct())
     shifts = {f"next_{offset}": ("product_id", offset) for offset in range(1, reach + 1)}
-    return with_neighbours(distinct, ["session_id"], ["ts", "product_id"], shifts)
+    return with_neighbours(sliced, ["session_id"], ["ts", "product_id"], shifts)
 
 
 def purchases(actions: DataFrame) -> DataFrame:

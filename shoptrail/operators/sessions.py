@@ -14,7 +14,7 @@ from shoptrail.functions.measures import (
     visit_bucket,
 )
 from shoptrail.operators.actions import having, kind_counts, sums
-from shoptrail.operators.ordering import in_slices, is_busy
+from shoptrail.operators.ordering import in_slices
 
 SEGMENTS = ("professional", "city", "sex")
 ATTRIBUTES = ("age", *SEGMENTS)
@@ -84,11 +84,6 @@ def combine_rollups(parts: DataFrame) -> DataFrame:
     return combine(parts, *unions)
 
 
-def continued(known: DataFrame, parts: DataFrame) -> DataFrame:
-    """Those of the known sessions of which there are new parts."""
-    return known.join(parts, "session_id", "semi")
-
-
 def with_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add the account's attributes, dropping the rows of unknown users.
 
@@ -233,15 +228,15 @@ def bursts(actions: DataFrame) -> DataFrame:
     timed = having(actions, "session_id", "ts").selectExpr(
         "session_id", "ts", "1L AS timed_actions", "nvl2(click_category_id, 1L, 0L) AS click_count"
     )
-    borrowed = f"slice IS NOT NULL AND pmod(ts, {HOUR}) < {MINUTE}"
+    borrowed = f"pmod(ts, {HOUR}) < {MINUTE}"
     next_minute = (
         Window.partitionBy("session_id", "searched").orderBy("ts").rangeBetween(0, MINUTE - 1)
     )
     return (
-        in_slices(timed, is_busy(actions, "session_id"), counts)
+        in_slices(timed, counts)
         .selectExpr("*", f"explode(if({borrowed}, array(slice, slice - 1), array(slice))) searched")
         .withColumn("burst", F.sum("timed_actions").over(next_minute))
-        .where("searched <=> slice")
+        .where("searched = slice")
         .groupBy("session_id")
         .agg(
             F.max("burst").alias("peak_actions"),

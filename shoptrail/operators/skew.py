@@ -56,3 +56,15 @@ def look_up(
     dealt = in_lanes(rows, F.pmod(F.xxhash64(*spread), width))
     copied = in_lanes(table, F.explode(F.sequence(F.lit(0), width - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
+def left_join(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
+    """A left join for rows whose key is often null, but has no other very frequent value.
+
+    Those rows match nothing, so they are scattered by the hash of ``spread`` instead of meeting in
+    one task. Unlike :func:`look_up`, this reads ``rows`` only once.
+    """
+    dealt = rows.withColumn("_lane", F.when(F.isnull(key), F.hash(*spread)).otherwise(0))
+    # A lane that the optimiser could see to be constant would be dropped from the join's keys.
+    known = table.withColumn("_lane", F.pmod(F.hash(key), F.lit(1)))
+    return dealt.join(known, [key, "_lane"], "left").drop("_lane")

@@ -90,3 +90,34 @@ def rolling_actives(actions: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Da
         .where("idle = 0")
         .drop("idle")
     )
+
+
+def first_payment_waits(actions: DataFrame) -> DataFrame:
+    """For each wait in days from a user's first visit, the share who have paid by then.
+
+    A user who hasn't paid counts as waiting until the log's last day, and says nothing about
+    longer waits (Kaplan and Meier, 1958). Users are first reduced to counts per pair of days, so
+    the windows see rows whose number depends on the calendar alone.
+    """
+    last_day = F.max("seen").over(Window.partitionBy())
+    waiting = F.sum(F.expr("first_payers + unpaid_users")).over(Window.orderBy(F.desc("wait_days")))
+    unpaid = F.product(F.expr("1 - first_payers / waiting_users")).over(Window.orderBy("wait_days"))
+    return (
+        having(actions, "user_id", "action_date")
+        .groupBy("user_id")
+        .agg(
+            F.expr("min(action_date) AS came"),
+            F.expr("min(action_date) FILTER (WHERE pay_category_ids IS NOT NULL) AS paid"),
+            F.expr("max(action_date) AS seen"),
+        )
+        .groupBy("came", "paid")
+        .agg(F.count("*").alias("users"), F.max("seen").alias("seen"))
+        .withColumn("wait_days", F.datediff(F.coalesce("paid", last_day), "came"))
+        .groupBy("wait_days")
+        .agg(
+            F.expr("sum(nvl2(paid, users, 0)) AS first_payers"),
+            F.expr("sum(nvl2(paid, 0, users)) AS unpaid_users"),
+        )
+        .select("wait_days", waiting.alias("waiting_users"), "first_payers", "unpaid_users")
+        .withColumn("paid_share", 1 - unpaid)
+    )

@@ -131,14 +131,7 @@ def category_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def top_category_session_clicks(spark: SparkSession, source: str) -> DataFrame:
     """Count the clicks of every selected session on each of its task's ten top categories."""
-
-    def job(actions: DataFrame, selected: DataFrame, batch: TaskBatch) -> DataFrame:
-        selected = materialize(selected)
-        counts = interests.counts(actions, selected, batch)
-        top = materialize(categories.top_categories(counts, ["task_id"]))
-        return interests.top_clicks(actions, selected, top, batch)
-
-    return _from_audiences(spark, source, job)
+    return _from_audiences(spark, source, interests.top_clicks)
 
 
 def task_category_lift(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import lookalikes, sessions, sketches
 from shoptrail.plans.inputs import over_tasks, read_actions
+from shoptrail.sources.outputs import write_table
 from shoptrail.sources.scratch import output_path
-from shoptrail.sources.stored_table import write_stored
 
 
 def approx_category_reach(spark: SparkSession, source: str) -> DataFrame:
@@ -16,7 +16,7 @@ def approx_category_reach(spark: SparkSession, source: str) -> DataFrame:
 def approx_task_reach(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store ``daily_reach``, and estimate from it the sessions and users in each task's range."""
     summaries = sketches.daily_reach(read_actions(spark, source))
-    daily = write_stored(summaries, output_path(spark, output, "daily_reach"))
+    daily = write_table(summaries, output_path(spark, output, "daily_reach"))
     return over_tasks(spark, source, None, lambda batch: sketches.task_reach(daily, batch))
 
 

@@ -1,7 +1,7 @@
 """Tables that are kept current load by load, without reading earlier loads again.
 
-A scheduler calls ``merge`` with each new load and an id for it. The two jobs build the tables from
-an existing log in the same way.
+A scheduler calls ``merge`` with each new load and an id for it, and now and then ``compact`` on
+the table. The two jobs build the tables from an existing log in the same way.
 """
 
 from itertools import pairwise
@@ -12,29 +12,27 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import valid_date
 from shoptrail.operators import categories, sessions
 from shoptrail.operators.actions import having, kind_counts, parse_actions, sums
+from shoptrail.sources.loads import LoadTable
+from shoptrail.sources.outputs import content_digest
 from shoptrail.sources.scratch import output_folder
-from shoptrail.sources.stored_table import StoredTable, by_day
 from shoptrail.sources.tables import read_log
 
 
 class SessionSummaries:
-    """The table ``session_summary``, filed by the day on which each session was last seen.
-
-    Sessions that go on move to the new day, so old days are rewritten only for late rows.
-    """
+    """The table ``session_summary``, with a row for every session of all loads so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{sessions.SUMMARY_SCHEMA}, order_actions bigint, pay_actions bigint"
-        self.table = StoredTable(spark, f"{folder}/session_summary", schema, by_day("end_time"))
+        self.table = LoadTable(spark, f"{folder}/session_summary", schema, self._add_up)
 
     def merge(self, log: DataFrame, load_id: str) -> None:
         """Insert the load's new sessions and update those that it continues."""
-        self.table.merge(
-            sessions.summarize(parse_actions(log), *kind_counts("order", "pay")),
-            load_id,
-            lambda parts: sessions.combine(parts, *sums("order_actions", "pay_actions")),
-            meets=sessions.continued,
-        )
+        parts = sessions.summarize(parse_actions(log), *kind_counts("order", "pay"))
+        self.table.add(parts, load_id)
+
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        return sessions.combine(parts, *sums("order_actions", "pay_actions"))
 
 
 class CategoryDays:
@@ -42,7 +40,8 @@ class CategoryDays:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"action_day date, {categories.COUNTS_SCHEMA}, late_count bigint, last_filed date"
-        self.table = StoredTable(spark, f"{folder}/category_daily", schema, by_day("action_day"))
+        path = f"{folder}/category_daily"
+        self.table = LoadTable(spark, path, schema, self._add_up, dated_by="action_day")
 
     def merge(self, log: DataFrame, load_id: str) -> None:
         """Add the load's counts to the days that its actions belong to."""
@@ -53,7 +52,7 @@ class CategoryDays:
             "int(action_date > action_day) AS late_count",
             "action_date AS last_filed",
         )
-        self.table.merge(self._add_up(mentions), load_id, self._add_up)
+        self.table.add(self._add_up(mentions), load_id)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -63,7 +62,10 @@ class CategoryDays:
 
 
 def divide_into_loads(log: DataFrame, loads: int) -> dict[str, DataFrame]:
-    """The log as so many ranges of its ``date`` text, by load id; null dates join the first."""
+    """The log as so many ranges of its ``date`` text; null dates join the first.
+
+    A load's id has a digest of its rows, so it changes with any of them.
+    """
     dates = log.select("date").distinct().where(valid_date("date").isNotNull())
     days = sorted(day for (day,) in dates.collect()) or [""]
     borders = [None, *(days[len(days) * part // loads] for part in range(1, loads)), None]
@@ -71,23 +73,31 @@ def divide_into_loads(log: DataFrame, loads: int) -> dict[str, DataFrame]:
     for number, (start, end) in enumerate(pairwise(borders), 1):
         before_end = F.lit(True) if end is None else date < end
         belongs = before_end | date.isNull() if start is None else before_end & (date >= start)
-        divided[f"{number}:{start or ''}..{end or ''}"] = log.where(belongs)
+        rows = log.where(belongs)
+        divided[f"{number}-{rows.agg(content_digest(rows)).first()[0]}"] = rows
     return divided
 
 
 def _backfill(target: SessionSummaries | CategoryDays, log: DataFrame, loads: int) -> DataFrame:
     divided = divide_into_loads(log, loads)
-    if foreign := set(target.table.loads()) - divided.keys():
-        raise ValueError(f"{target.table.path} holds loads that may overlap: {sorted(foreign)}")
+    if foreign := target.table.loads() - divided.keys():
+        raise ValueError(
+            f"the log has changed or is divided differently, so its loads may overlap those in "
+            f"{target.table.path}: {sorted(foreign)}; merge only the new rows, or use a new output"
+        )
     for load_id, rows in divided.items():
         target.merge(rows, load_id)
+    target.table.compact()
     return target.table.read()
 
 
 def session_summary_upsert(
     spark: SparkSession, source: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Build the stored session table by merging the log into it load by load."""
+    """Build the stored session table by merging the log into it load by load.
+
+    A stopped run goes on where it was. An output that was built from other rows is refused.
+    """
     target = SessionSummaries(spark, output_folder(spark, output))
     return _backfill(target, read_log(spark, source), loads)
 
@@ -95,6 +105,9 @@ def session_summary_upsert(
 def category_daily_restatement(
     spark: SparkSession, source: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Build the daily category counts load by load, correcting earlier days for late rows."""
+    """Build the daily category counts load by load, correcting earlier days for late rows.
+
+    A stopped run goes on where it was. An output that was built from other rows is refused.
+    """
     target = CategoryDays(spark, output_folder(spark, output))
     return _backfill(target, read_log(spark, source), loads)

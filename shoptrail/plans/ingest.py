@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import quality
 from shoptrail.operators.actions import typed_log
 from shoptrail.sources.feed import FeedStore
+from shoptrail.sources.outputs import write_table
 from shoptrail.sources.scratch import output_folder, output_path
-from shoptrail.sources.stored_table import by_day, write_stored
 from shoptrail.sources.tables import read_products, read_table, read_users
 
 INPUT_TABLES = ("user_visit_action", "user_info", "product_info")
@@ -29,21 +29,21 @@ def register_input_tables(spark: SparkSession, source: str) -> DataFrame:
 def normalize_actions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the log as ``typed_actions``: real dates, times and arrays, in one folder per day."""
     typed = typed_log(_checked_log(spark, source))
-    return write_stored(typed, output_path(spark, output, "typed_actions"), by_day("action_date"))
+    return write_table(typed, output_path(spark, output, "typed_actions"), "action_date")
 
 
 def action_quality_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the log's defects per day, and its broken rows in ``action_quarantine``."""
     log, folder = _checked_log(spark, source), output_folder(spark, output)
-    write_stored(quality.broken_rows(log), f"{folder}/action_quarantine")
+    write_table(quality.broken_rows(log), f"{folder}/action_quarantine")
     report = quality.daily_defects(log, read_users(spark, source), read_products(spark, source))
-    return write_stored(report, f"{folder}/action_quality_report")
+    return write_table(report, f"{folder}/action_quality_report")
 
 
 def deduplicate_actions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the log as ``deduplicated_actions``, with actions that were delivered again merged."""
     distinct = quality.deduplicate(_checked_log(spark, source))
-    return write_stored(distinct, output_path(spark, output, "deduplicated_actions"))
+    return write_table(distinct, output_path(spark, output, "deduplicated_actions"))
 
 
 def load_action_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

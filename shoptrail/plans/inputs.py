@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators.actions import parse_actions
 from shoptrail.operators.tasks import Task, TaskBatch, collect_tasks, find_task, runnable
 from shoptrail.sources.database import Database
-from shoptrail.sources.tables import read_log, read_table
+from shoptrail.sources.tables import has_table, read_log, read_table
 
 TASK_TABLE = "analysis_task"
+# The setting for the task table's name in a database, where it may have another.
+TASK_TABLE_SETTING = "spark.shoptrail.taskTable"
 
 
 def read_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -21,10 +23,17 @@ def read_actions(spark: SparkSession, source: str) -> DataFrame:
 def read_task_table(spark: SparkSession, place: str) -> DataFrame:
     """The control table of a source, or that of the database at a JDBC URL."""
     if place.startswith("jdbc:"):
-        return Database(spark, place).read(TASK_TABLE)
+        return Database(spark, place).read(spark.conf.get(TASK_TABLE_SETTING, TASK_TABLE))
     return read_table(spark, place, TASK_TABLE)
 
 
+def copy_tasks(spark: SparkSession, source: str, database: Database) -> None:
+    """Add to a database the tasks that only the source has, if that has a task table."""
+    if has_table(spark, source, TASK_TABLE):
+        table = spark.conf.get(TASK_TABLE_SETTING, TASK_TABLE)
+        database.add_missing(table, read_task_table(spark, source), "task_id")
+
+
 def read_tasks(spark: SparkSession, place: str, task_type: str | None = None) -> list[Task]:
     """The runnable tasks, by id, optionally only those of one type."""
     return runnable(collect_tasks(read_task_table(spark, place)), task_type)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import keywords
+from shoptrail.operators import keywords, spelling
 from shoptrail.plans.inputs import read_actions
+from shoptrail.sources.outputs import write_table
+from shoptrail.sources.scratch import output_path, short_lived
 
 
 def keyword_performance(spark: SparkSession, source: str) -> DataFrame:
@@ -14,3 +16,10 @@ def keyword_performance(spark: SparkSession, source: str) -> DataFrame:
 def search_payment_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Credit payments to the keywords of the week before: first touch, last touch and shared."""
     return keywords.attribution(read_actions(spark, source))
+
+
+def keyword_corrections(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store a did-you-mean table for the cased, padded and mistyped keywords that filters miss."""
+    with short_lived(spark):
+        corrections = spelling.corrections(read_actions(spark, source))
+        return write_table(corrections, output_path(spark, output, "keyword_corrections"))

@@ -40,3 +40,36 @@ PAYMENT_ATTRIBUTION = statement(
     GROUP BY user_id, paid, keyword WINDOW payment AS (PARTITION BY user_id, paid)
     """,
 )
+
+KEYWORD_CORRECTIONS = statement(
+    """
+    SELECT search_keyword, search_count, plain_form, form_count, suggestion, suggestion_count
+    FROM spellings JOIN forms USING (plain_form) LEFT JOIN better USING (plain_form)
+    """,
+    spellings=r"""
+    SELECT keyword AS search_keyword, count(*) AS search_count,
+        trim(regexp_replace(
+            translate(keyword, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[\t-\r \x{3000}]+', ' ', 'g'), ' ') AS plain_form
+    FROM actions WHERE keyword IS NOT NULL GROUP BY keyword
+    """,
+    forms="""
+    SELECT plain_form, CAST(sum(search_count) AS BIGINT) AS form_count FROM spellings GROUP BY 1
+    """,
+    shortened="""
+    SELECT *, left(plain_form, place - 1) || substring(plain_form, place + 1) AS rest
+    FROM (SELECT plain_form, unnest(range(1, length(plain_form) + 1)) AS place FROM forms)
+    """,
+    neighbours="""
+    SELECT plain_form, rest AS suggestion FROM shortened WHERE rest <> ''
+    UNION ALL SELECT rest, plain_form FROM shortened WHERE rest <> ''
+    UNION ALL SELECT a.plain_form, b.plain_form FROM shortened a JOIN shortened b USING (place, rest)
+    """,
+    better="""
+    SELECT n.plain_form, suggestion, other.form_count AS suggestion_count
+    FROM neighbours n JOIN forms own USING (plain_form)
+    JOIN forms other ON other.plain_form = suggestion AND other.form_count > own.form_count
+    QUALIFY row_number() OVER (
+        PARTITION BY n.plain_form ORDER BY other.form_count DESC, suggestion) = 1
+    """,
+)

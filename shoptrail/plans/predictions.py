@@ -13,8 +13,8 @@ from shoptrail.models import (
     traffic,
 )
 from shoptrail.plans.inputs import read_actions
+from shoptrail.sources.outputs import write_table
 from shoptrail.sources.scratch import output_path
-from shoptrail.sources.stored_table import write_stored
 from shoptrail.sources.tables import read_users
 
 
@@ -41,7 +41,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Store ten products for each user that they hadn't clicked before the last week."""
     chosen = recommendations.recommend_from_history(read_actions(spark, source))
-    return write_stored(chosen, output_path(spark, output, "product_recommendations"))
+    return write_table(chosen, output_path(spark, output, "product_recommendations"))
 
 
 def hourly_traffic_forecast(spark: SparkSession, source: str) -> DataFrame:
@@ -53,14 +53,14 @@ def session_clusters(spark: SparkSession, source: str, output: str | None = None
     """Sort sessions into six learned types, and store the types as ``session_cluster_centres``."""
     clustered = clusters.cluster_sessions(read_actions(spark, source))
     centres = clusters.describe_clusters(clustered)
-    write_stored(centres, output_path(spark, output, "session_cluster_centres"))
+    write_table(centres, output_path(spark, output, "session_cluster_centres"))
     return clustered
 
 
 def product_embeddings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store a vector for each product, close to those of the products clicked next to it."""
     vectors = embeddings.embed_products(read_actions(spark, source))
-    return write_stored(vectors, output_path(spark, output, "product_embeddings"))
+    return write_table(vectors, output_path(spark, output, "product_embeddings"))
 
 
 def session_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:

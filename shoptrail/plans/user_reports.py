@@ -22,6 +22,11 @@ def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     return users.rolling_actives(read_actions(spark, source))
 
 
+def time_to_first_payment(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many days users take to their first payment, allowing for those still waiting."""
+    return users.first_payment_waits(read_actions(spark, source))
+
+
 def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Group users who share sessions, even indirectly, to find households and shared devices."""
     return networks.account_groups(read_actions(spark, source))

@@ -56,3 +56,21 @@ LINKED_ACCOUNTS = statement(
     UNION SELECT user_id, b FROM reachable JOIN links ON a = other
     """,
 )
+
+FIRST_PAYMENT_WAITS = statement(
+    """
+    SELECT *, 1 - product(1 - first_payers / waiting_users) OVER (ORDER BY wait_days) AS paid_share
+    FROM (SELECT wait_days,
+              (SELECT count(*) FROM waits longer WHERE longer.wait_days >= waits.wait_days)
+                  AS waiting_users,
+              count(paid) AS first_payers, count(*) - count(paid) AS unpaid_users
+          FROM waits GROUP BY 1)
+    """,
+    counted="SELECT * FROM actions WHERE user_id IS NOT NULL AND action_date IS NOT NULL",
+    waits="""
+    SELECT min(action_date) FILTER (pay_category_ids IS NOT NULL) AS paid,
+        CAST(coalesce(paid, (SELECT max(action_date) FROM counted)) - min(action_date) AS INT)
+            AS wait_days
+    FROM counted GROUP BY user_id
+    """,
+)

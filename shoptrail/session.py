@@ -3,7 +3,9 @@
 The jobs run on any session; these settings only make them faster and leaner.
 """
 
+import re
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +20,23 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streams keep a little state for every session; this store holds it on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line behind every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Opens the Hive metastore that the site has configured, or else one in the working directory.
+PERSISTENT_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
+
+def read_settings(path: str) -> dict[str, str]:
+    """Settings from a file with a name and a value on each line, as ``spark-submit`` takes them."""
+    setting = r"^[ \t]*([^\s#=]+)[ \t]*[ \t=][ \t]*(.*?)[ \t]*$"
+    return dict(re.findall(setting, Path(path).read_text(encoding="utf-8"), re.MULTILINE))
 
 
 def build_session(

@@ -2,26 +2,43 @@
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import is_local
 
+# Settings that begin like this are options for the database, such as url, driver, user, password.
+SETTING_PREFIX = "spark.shoptrail.jdbc."
+# The URL that stands for the one in the settings.
+CONFIGURED = "jdbc:"
 STAGING_ATTEMPTS = 3
 
+_SLICES = 1024
+
 
 class Database:
     """A database that Spark reaches at a JDBC URL.
 
-    ``options`` go to Spark's JDBC source: ``user`` and ``password``, ``batchsize`` for the rows
-    per insert, and ``numPartitions`` for the most connections that write at once.
+    ``options`` go to Spark's JDBC source: ``driver``, ``user`` and ``password``, ``batchsize`` for
+    the rows per insert, and ``numPartitions`` for the most connections at once. They default to the
+    session's settings, unless those name the ``url`` of another database.
     """
 
-    def __init__(self, spark: SparkSession, url: str, **options: str):
+    def __init__(self, spark: SparkSession, url: str = CONFIGURED, **options: str):
+        settings = {
+            name.removeprefix(SETTING_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTING_PREFIX)
+        }
+        own_url = settings.pop("url", url)
         self.spark = spark
-        self.url = url
-        self.options = {"batchsize": "5000", "numPartitions": "16", **options}
+        self.url = own_url if url == CONFIGURED else url
+        if self.url == CONFIGURED:
+            raise ValueError(f"give the database's whole URL, or set {SETTING_PREFIX}url")
+        defaults = {"batchsize": "5000", "fetchsize": "5000", "numPartitions": "16"}
+        self.options = defaults | (settings if self.url == own_url else {}) | options
         self._writing = threading.Lock()
 
     @classmethod
@@ -31,17 +48,42 @@ class Database:
             raise ValueError("on a cluster, name a database that all executors can reach")
         return cls(spark, f"jdbc:derby:memory:shoptrail_{uuid.uuid4().hex};create=true")
 
+    @classmethod
+    def open(cls, spark: SparkSession, url: str | None) -> "Database":
+        """The database at a URL; without one that of the settings, or else an embedded one."""
+        url = url or spark.conf.get(f"{SETTING_PREFIX}url", None)
+        return cls(spark, url) if url else cls.embedded(spark)
+
     def read(self, table: str, **options: str) -> DataFrame:
         """A table of the database. By default, filters on it are evaluated by the database."""
         return self.spark.read.jdbc(self.url, table, properties=self.options | options)
 
+    def all_rows(self, table: str, schema: str) -> DataFrame:
+        """A small table, which is created if it is missing."""
+        self._create(table, self.spark.createDataFrame([], schema))
+        return self.read(table, pushDownPredicate="false")
+
+    def totals(self, table: str, column: str | None = None, origin: str | None = None) -> DataFrame:
+        """Each task's ``row_count`` in a table or of one origin, and the ``total`` of a column.
+
+        The database adds them up, so no rows travel.
+        """
+        task, total = self._quote("task_id"), f"SUM({self._quote(column)})" if column else "0"
+        rows = f"{_ledger(table)} WHERE {self._of_origins([origin])}" if origin else table
+        sums = f"(SELECT {task}, COUNT(*) AS n, {total} AS total FROM {rows} GROUP BY {task}) sums"
+        return self.read(sums).selectExpr("task_id", "bigint(n) row_count", "bigint(total) total")
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, creating the table if it is missing."""
         rows.write.jdbc(self.url, table, mode="append", properties=self.options)
 
-    def create(self, table: str, rows: DataFrame) -> None:
-        """Create a table with these rows. A table that already exists is left as it is."""
-        rows.write.jdbc(self.url, table, mode="ignore", properties=self.options)
+    def add_missing(self, table: str, rows: DataFrame, key: str) -> None:
+        """Insert the rows whose ``key`` the table lacks, all or none, creating it if need be."""
+        key = self._quote(key)
+        lacking = f"NOT EXISTS (SELECT 1 FROM {table} known WHERE known.{key} = given.{key})"
+        with self._writing:
+            self._create(table, rows)
+            self._swap_in(table, rows, lambda staging: [self._copy(staging, table, rows, lacking)])
 
     def replace(
         self, table: str, rows: DataFrame, task_ids: Sequence[int], origins: Sequence[str] = ()
@@ -54,40 +96,81 @@ class Database:
         ids = ", ".join(f"{task_id:d}" for task_id in task_ids)
         owned = f"{self._quote('task_id')} IN ({ids})" if task_ids else "1 = 0"
         if origins:
-            # Some databases store text as large objects, which allow LIKE but not equality.
-            tests = (f"{self._quote('origin')} LIKE '{origin}'" for origin in origins)
-            owned += f" AND ({' OR '.join(tests)})"
+            return self._replace_origins(table, rows, owned, origins)
+
+        def swap(staging: str) -> list[str]:
+            return [f"DELETE FROM {table} WHERE {owned}", self._copy(staging, table, rows)]
+
         with self._writing:
-            self.create(table, rows.limit(0))
-            self._swap_in(table, rows, owned)
-        stored = f"(SELECT * FROM {table} WHERE {owned}) owned"
-        return self.read(stored, pushDownPredicate="false").select(rows.columns)
+            self._create(table, rows)
+            self._swap_in(table, rows, swap)
+        return self._rows_where(table, owned).select(rows.columns)
 
-    def _swap_in(self, table: str, rows: DataFrame, owned: str) -> None:
+    def _replace_origins(
+        self, table: str, rows: DataFrame, owned: str, origins: Sequence[str]
+    ) -> DataFrame:
+        """Equal rows may come from several steps, so a side table records whose each one is.
+
+        The table itself is refilled from that. The side table also deals its rows evenly into
+        slices, by which many connections can read them back.
+        """
+        ledger, plain = _ledger(table), rows.drop("origin")
+        sliced = rows.withColumn("slice", F.monotonically_increasing_id() * 389 % _SLICES)
+        replaced = f"{owned} AND {self._of_origins(origins)}"
+
+        def swap(staging: str) -> list[str]:
+            return [
+                f"DELETE FROM {ledger} WHERE {replaced}",
+                self._copy(staging, ledger, sliced),
+                f"DELETE FROM {table} WHERE {owned}",
+                self._copy(ledger, table, plain, owned),
+            ]
+
+        with self._writing:
+            self._create(table, plain)
+            self._create(ledger, sliced)
+            self._swap_in(table, sliced, swap)
+        bounds = {"partitionColumn": "slice", "lowerBound": "0", "upperBound": str(_SLICES)}
+        return self._rows_where(ledger, replaced, **bounds).select(rows.columns)
+
+    def _rows_where(self, table: str, test: str, **options: str) -> DataFrame:
+        chosen = f"(SELECT * FROM {table} WHERE {test}) chosen"
+        return self.read(chosen, pushDownPredicate="false", **options)
+
+    def _of_origins(self, origins: Sequence[str]) -> str:
+        # Some databases store text as large objects, which allow LIKE but not equality.
+        tests = (f"{self._quote('origin')} LIKE '{origin}'" for origin in origins)
+        return f"({' OR '.join(tests)})"
+
+    def _copy(self, source: str, target: str, like: DataFrame, test: str = "1 = 1") -> str:
+        names = ", ".join(map(self._quote, like.columns))
+        return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source} given WHERE {test}"
+
+    def _create(self, table: str, like: DataFrame) -> None:
+        like.limit(0).write.jdbc(self.url, table, mode="ignore", properties=self.options)
+
+    def _swap_in(self, table: str, rows: DataFrame, swap: Callable[[str], list[str]]) -> None:
+        """Stage the rows, then run the statements that ``swap`` gives for the staging table."""
         rows = rows.select("*").persist()
         try:
             # Counting first computes the rows on all executors, not on the few that may write.
             expected = rows.count()
             for _ in range(STAGING_ATTEMPTS):
-                if self._try_swap(table, rows, expected, owned):
+                staging = f"{table}_{uuid.uuid4().hex[:12]}"
+                if self._try_swap(staging, rows, expected, swap(staging)):
                     return
             raise RuntimeError(f"couldn't stage exactly {expected} rows for {table}")
         finally:
             rows.unpersist()
 
-    def _try_swap(self, table: str, rows: DataFrame, expected: int, owned: str) -> bool:
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(map(self._quote, rows.columns))
-        self.create(staging, rows.limit(0))
+    def _try_swap(self, staging: str, rows: DataFrame, expected: int, swap: list[str]) -> bool:
+        self._create(staging, rows)
         try:
             self.append(staging, rows)
             # An executor that is lost right after its commit has its rows inserted twice.
             if self.read(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0] != expected:
                 return False
-            self._transact(
-                f"DELETE FROM {table} WHERE {owned}",
-                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
-            )
+            self._transact(*swap)
             return True
         finally:
             self._transact(f"DROP TABLE {staging}")
@@ -112,3 +195,7 @@ class Database:
             raise
         finally:
             connection.close()
+
+
+def _ledger(table: str) -> str:
+    return f"{table}_origin"

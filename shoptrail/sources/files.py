@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it: absolute, and with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = locate(spark, path)
@@ -27,6 +33,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern with ``*`` or ``{this,that}``."""
+    file_system, location = locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that isn't in use."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"couldn't move {source} to {target}")
+
+
 def read(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = locate(spark, path)

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +83,21 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             file_system.delete(own_table, True)
 
 
+def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result at once, and release its intermediate tables.
+
+    Its first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with short_lived(rows.sparkSession):
+            return outside.run(materialize, operator(rows, *arguments, **options))
+
+    return run
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage in the shared folder; cheaper than a table, but without a known size."""
     shared_folder(rows.sparkSession)

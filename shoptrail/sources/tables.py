@@ -5,13 +5,14 @@ A *source* is either a folder that holds ``<table>.parquet`` files or folders, o
 """
 
 from collections.abc import Iterable, Sequence
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.sources import schemas
+from shoptrail.sources import files, schemas
 
 _CATALOG = "catalog:"
 
@@ -33,6 +34,44 @@ def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether a source has a table of this name."""
+    path = table_path(source, name)
+    if path is None:
+        return spark.catalog.tableExists(f"{source.removeprefix(_CATALOG)}.{name}")
+    return files.exists(spark, path)
+
+
+def enter_catalog(
+    spark: SparkSession, source: str, names: Iterable[str], database: str | None = None
+) -> str:
+    """Enter a folder's tables into the catalog without copying them, and return the new source.
+
+    ``database`` defaults to one named after the folder. A name that it already has for other files
+    is refused. A source that is in the catalog is returned as it is.
+    """
+    if source.startswith(_CATALOG):
+        return source
+    database = database or f"shop_{sha256(source.encode()).hexdigest()[:12]}"
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for name in names:
+        table, stored = f"{database}.{name}", read_table(spark, source, name, check=True)
+        folders = [column for column in stored.columns if _names_folders(stored, column)]
+        layout = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
+        location = files.qualify(spark, table_path(source, name))
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({stored.schema.toDDL()}) USING parquet {layout}
+            LOCATION :location COMMENT :location""",
+            {"location": location},
+        )
+        if spark.catalog.getTable(table).description != location:
+            raise ValueError(f"{table} exists already, and wasn't entered for {location}")
+        if folders:
+            spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+    return f"{_CATALOG}{database}"
+
+
 def read_table(spark: SparkSession, source: str, name: str, check: bool = False) -> DataFrame:
     """A table under its declared schema.
 

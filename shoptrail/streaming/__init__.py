@@ -1,9 +1,9 @@
 """Tables that are kept current while actions arrive.
 
 Clients' clocks are unreliable: actions come days late, and a few claim to be from 2037. A
-watermark would follow those and discard everything else, so these jobs use none. Counts per period
-of time, which are few, are held in Spark's state store. Anything per session or user is held in
-the stored table itself, of which a batch rewrites only the days it touches.
+watermark would follow those and discard everything else, so these jobs use none. A batch adds only
+its own partial rows to a job's tables, and whatever it must know of the past comes from Spark's
+keyed state or from the few stored days or batches concerned. Its cost doesn't grow with history.
 
 Each module has a class that can be started on any stream, and a function that replays a source's
 table through it and returns the final result.

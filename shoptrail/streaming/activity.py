@@ -1,6 +1,6 @@
 """Live counts per period of time, aggregated in Spark's state store."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import time_key
 from shoptrail.operators import categories
 from shoptrail.operators.actions import KINDS, having, kind_counts, parse_actions
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.loads import LoadTable
 from shoptrail.streaming.runner import StreamJob
 
 
-def _publish(
-    table: StoredTable, batch_id: int, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
+def _publish(table: LoadTable, batch_id: int, totals: DataFrame) -> None:
     if table.holds(batch_id):
         # The table has this batch, but Spark's state only moves on if the batch is computed.
         totals.write.format("noop").mode("append").save()
     else:
-        table.merge(totals, batch_id, combine)
+        table.add(totals, batch_id)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -36,7 +34,9 @@ class MinuteActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = "minute timestamp_ntz, " + ", ".join(f"{name} bigint" for name in self.COUNTS)
-        self.minutes = self.stored("minute_activity", schema, "minute")
+        self.published = self.stored(
+            "minute_activity", schema, lambda totals: _latest(totals, ["minute"], self.COUNTS)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -47,11 +47,11 @@ class MinuteActivity(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        _publish(self.minutes, batch_id, rows, lambda both: _latest(both, ["minute"], self.COUNTS))
+        _publish(self.published, batch_id, rows)
 
     def result(self) -> DataFrame:
         minute_key = time_key("minute", "minute").alias("minute_key")
-        return self.minutes.read().select(minute_key, *self.COUNTS)
+        return self.published.read().select(minute_key, *self.COUNTS)
 
 
 class TopCategories(StreamJob):
@@ -62,7 +62,7 @@ class TopCategories(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"window_start timestamp_ntz, category_rank int, {categories.COUNTS_SCHEMA}"
-        self.rankings = self.stored("hourly_top_categories", schema, "window_start")
+        self.published = self.stored("hourly_top_categories", schema, self._rank)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = F.window("action_time", "1 hour", "10 minutes")
@@ -70,15 +70,13 @@ class TopCategories(StreamJob):
         return totals.selectExpr("window.start AS window_start", "category_id", *categories.COUNTS)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        # A category can enter a top ten only by changing, so the rest need not be looked at.
-        def rank(both: DataFrame) -> DataFrame:
-            totals = _latest(both, ["window_start", "category_id"], categories.COUNTS)
-            return categories.top_categories(totals, ["window_start"])
-
-        _publish(self.rankings, batch_id, rows, rank)
+        # Totals only grow, so a category behind ten others stays there until it changes again.
+        _publish(self.published, batch_id, categories.top_categories(rows, ["window_start"]))
 
-    def result(self) -> DataFrame:
-        return self.rankings.read()
+    @staticmethod
+    def _rank(rows: DataFrame) -> DataFrame:
+        totals = _latest(rows, ["window_start", "category_id"], categories.COUNTS)
+        return categories.top_categories(totals, ["window_start"])
 
 
 def stream_minute_activity(

@@ -3,28 +3,33 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import day_of
+from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import flows, paths
 from shoptrail.operators.actions import parse_actions, sums
-from shoptrail.operators.ordering import among_busiest, estimated_counts, in_slices, look_up
+from shoptrail.operators.ordering import in_slices
+from shoptrail.operators.skew import look_up
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans.inputs import read_tasks
+from shoptrail.sources.loads import days_of
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.runner import StreamJob
 
 
 class PageConversion(StreamJob):
-    """The table ``page_conversion``: the counts and rate of every step of some page tasks.
+    """The table ``live_conversion``: the counts and rate of every step of some page tasks.
 
     A late view that falls between two others replaces their transition with two. So a batch counts
     the stored views near its own twice, without and with the new ones, and adds the difference.
-    Near are its sessions' views on the days that it touches, and on any other day their first and
-    last view, which are stored apart for this. What lies between those cancels out.
+    Near are its sessions' views on the days that it touches, and on their nearest days before and
+    after those. Spark's state holds each session's days, so no other day has to be searched.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, tasks: Sequence[Task], folder: str | None = None):
         super().__init__(spark, folder)
         self.batches = TaskBatch.split(spark, tasks)
@@ -32,37 +37,46 @@ class PageConversion(StreamJob):
             session_id string, ts bigint, page_id bigint, date string, view_day date,
             batch_id bigint, views bigint
         """
-        self.views = self.stored("path_views", view, "view_day")
-        self.day_ends = self.stored("path_day_ends", view, "view_day")
+        self.views = self.stored("path_views", view, dated_by="view_day")
         rate = """
             task_id bigint, step int, from_page bigint, to_page bigint,
             split_count bigint, from_views bigint, convert_rate double
         """
-        self.rates = self.stored("page_conversion", rate)
+        self.published = self.stored("live_conversion", rate, self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return paths.page_views(parse_actions(stream), "date")
+        """The arriving views, and for each of their sessions a row with all its ``days`` so far."""
+        views = paths.page_views(parse_actions(stream), "date").withColumn("view_day", day_of("ts"))
+        calendars = views.groupBy("session_id").agg(F.expr("collect_set((view_day, date)) AS days"))
+        return views.unionByName(calendars, allowMissingColumns=True)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        stamps = {"view_day": day_of("ts"), "batch_id": F.lit(batch_id).cast("bigint")}
-        arriving = rows.withColumns(stamps)
+        rows = materialize(rows)
+        calendars = rows.where("days IS NOT NULL").select("session_id", "days")
+        arriving = rows.where("days IS NULL").drop("days").withColumn("batch_id", F.lit(batch_id))
         without_copies = arriving.groupBy(arriving.drop("views").columns).agg(*sums("views"))
-        self.views.append(without_copies, batch_id)
-        days = self.views.last_written()
-        same_days = self.views.read(days)
-        new = same_days.where(F.col("batch_id") == batch_id)
-        self.day_ends.append(self._day_ends(new), batch_id)
-
-        other_days = self.day_ends.read(self.day_ends.folders().keys() - days)
-        earlier = same_days.unionByName(other_days).where(F.col("batch_id") < batch_id)
-        continued = materialize(new.select("session_id").distinct())
-        busy = among_busiest(estimated_counts(same_days, "session_id"), "session_id")
-        near = materialize(look_up(earlier, continued, "session_id", busy, "semi"))
+        self.views.add(without_copies, batch_id)
+        new = self.views.rows_of([batch_id])
+
+        days = self._days_near(calendars, days_of(new, "view_day"))
+        earlier = self.views.read(days).where(F.col("batch_id") < batch_id)
+        near = look_up(earlier, calendars.select("session_id"), "session_id", ["ts"], "semi")
         both_ways = F.expr(f"explode(if(batch_id = {batch_id}, array(1), array(-1, 1)))")
-        views = near.unionByName(new).withColumn("sign", both_ways).drop(*stamps)
-        signed = in_slices(views, busy)
+        views = materialize(near).unionByName(new).withColumn("sign", both_ways)
+        signed = in_slices(views.drop("view_day", "batch_id"))
         changes = reduce(DataFrame.union, (self._changes(signed, batch) for batch in self.batches))
-        self.rates.merge(changes, batch_id, self._add_up)
+        self.published.add(self._add_up(changes), batch_id)
+
+    def _days_near(self, calendars: DataFrame, touched: list[str]) -> list[str]:
+        """The touched days, and those next to them among a session's days in any task's range."""
+        dated = calendars.selectExpr("session_id", "inline(days)")
+        around = Window.partitionBy("session_id", "tasks").orderBy("view_day").rowsBetween(-1, 1)
+        is_near = F.bool_or(F.expr(is_one_of("string(view_day)", touched))).over(around)
+        marked = (
+            batch.by_range(batch.scan(dated)).drop("date").distinct().withColumn("near", is_near)
+            for batch in self.batches
+        )
+        return days_of(reduce(DataFrame.union, marked).where("near"), "view_day")
 
     @staticmethod
     def _changes(signed: DataFrame, batch: TaskBatch) -> DataFrame:
@@ -74,19 +88,6 @@ class PageConversion(StreamJob):
     def _add_up(counts: DataFrame) -> DataFrame:
         return flows.with_rate(counts.groupBy(*flows.STEP).agg(*sums(*flows.STEP_COUNTS)))
 
-    @staticmethod
-    def _day_ends(views: DataFrame) -> DataFrame:
-        """Each day's first and last view per filing date, as a task may cover only some dates."""
-        return (
-            views.groupBy("session_id", "date", "view_day", "batch_id")
-            .agg(F.expr("array(min(struct(ts, page_id)), max(struct(ts, page_id))) AS ends"))
-            .selectExpr("*", "inline(array_distinct(ends))", "1L AS views")
-            .select(views.columns)
-        )
-
-    def result(self) -> DataFrame:
-        return self.rates.read()
-
 
 def stream_page_conversion(
     spark: SparkSession, source: str, output: str | None = None

@@ -20,8 +20,11 @@ class FeedIngest(StreamJob):
         super().__init__(spark, folder)
         self.store = FeedStore(spark, self.folder)
         counts = ", ".join(f"{name} bigint" for name in DELIVERY_COUNTS)
-        schema = f"received_hour timestamp_ntz, {counts}"
-        self.hours = self.stored("hourly_deliveries", schema, "received_hour")
+        self.published = self.stored(
+            "hourly_deliveries",
+            f"received_hour timestamp_ntz, {counts}",
+            lambda parts: parts.groupBy("received_hour").agg(*sums(*DELIVERY_COUNTS)),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -29,16 +32,9 @@ class FeedIngest(StreamJob):
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         # The figures go first: once some of the batch is stored, a retry sees less of it as new.
         new = self.store.unseen(rows)
-        self.hours.merge(
-            hourly_deliveries(new),
-            batch_id,
-            lambda both: both.groupBy("received_hour").agg(*sums(*DELIVERY_COUNTS)),
-        )
+        self.published.add(hourly_deliveries(new), batch_id)
         self.store.add(new)
 
-    def result(self) -> DataFrame:
-        return self.hours.read()
-
 
 def stream_feed_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream the feed into the action table and the quarantine, and count deliveries per hour."""

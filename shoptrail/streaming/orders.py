@@ -3,54 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import MINUTE, seconds_of, time_of
+from shoptrail.functions.clock import MINUTE, day_of, seconds_of, time_of
 from shoptrail.operators import products
 from shoptrail.operators.actions import parse_actions
+from shoptrail.sources.loads import days_of
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.runner import StreamJob
 
 PAY_WITHIN = 30 * MINUTE
 
+_LINE = ("user_id", "order_time", "product_id")
+
 
 class UnpaidOrders(StreamJob):
     """The table ``unpaid_orders``: ordered products without a payment within half an hour.
 
     An order and its payment may arrive in either order, so payments are kept too. A batch looks
-    only at the stored days that lie within half an hour of one of its rows.
+    only at the stored days that lie within half an hour of one of its rows, and adds the orders
+    that it finds newly unpaid or settled.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        line = "user_id bigint, order_time timestamp_ntz, product_id bigint, due_time timestamp_ntz"
+        line = "user_id bigint, order_time timestamp_ntz, product_id bigint, settled boolean"
         payment = "user_id bigint, product_id bigint, pay_time timestamp_ntz"
-        self.unpaid = self.stored("unpaid_orders", line, "order_time")
-        self.payments = self.stored("payments", payment, "pay_time")
+        self.published = self.stored("unpaid_orders", line, self._still_unpaid, "order_time")
+        self.payments = self.stored("payments", payment, dated_by="pay_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return products.purchases(parse_actions(stream))
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         events = materialize(rows.distinct())
-        nearby = F.array(time_of(f"ts - {PAY_WITHIN}"), time_of(f"ts + {PAY_WITHIN}"))
-        days = self.unpaid.parts_of(events.select(F.explode(nearby).alias("order_time")))
-        waiting = self.unpaid.read(days).select(
+        nearby = F.array(day_of(f"ts - {PAY_WITHIN}"), day_of(f"ts + {PAY_WITHIN}"))
+        days = days_of(events, F.explode(nearby))
+        listed = self.published.read(days)
+        waiting = listed.select(
             "user_id", "product_id", seconds_of("order_time"), F.lit(True), F.lit(False)
         )
         paid_before = self.payments.read(days).select(
             "user_id", "product_id", seconds_of("pay_time"), F.lit(False), F.lit(True)
         )
-        unpaid = (
+        changes = (
             products.match_payments(events.union(waiting).union(paid_before), PAY_WITHIN)
-            .where("seconds_to_pay IS NULL")
-            .select("user_id", "order_time", "product_id")
-            .withColumn("due_time", F.expr(f"order_time + INTERVAL {PAY_WITHIN} SECONDS"))
+            .join(listed.selectExpr(*_LINE, "true AS listed"), list(_LINE), "left")
+            .withColumn("settled", F.col("pay_time").isNotNull())
+            .where("settled = nvl(listed, false)")
         )
-        self.unpaid.replace(unpaid, days, batch_id)
-        paid = events.where("paid").withColumn("pay_time", time_of("ts"))
-        self.payments.append(paid.select("user_id", "product_id", "pay_time"), batch_id)
+        self.published.add(changes, batch_id)
+        self.payments.add(events.where("paid").withColumn("pay_time", time_of("ts")), batch_id)
+
+    @staticmethod
+    def _still_unpaid(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*_LINE).agg(F.expr("bool_or(settled) settled")).where("NOT settled")
 
     def result(self) -> DataFrame:
-        return self.unpaid.read()
+        due_time = f"order_time + INTERVAL {PAY_WITHIN} SECONDS AS due_time"
+        return self.published.read().selectExpr(*_LINE, due_time)
 
 
 def stream_unpaid_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

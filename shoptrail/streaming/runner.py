@@ -1,17 +1,16 @@
 """Running a streaming job on a live stream, or on a table at rest."""
 
-import uuid
 from abc import ABC, abstractmethod
-from hashlib import sha256
-from math import ceil
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sources import files, schemas
+from shoptrail.sources.loads import LoadTable
+from shoptrail.sources.outputs import same_rows, write_table
 from shoptrail.sources.scratch import output_folder, short_lived
-from shoptrail.sources.stored_table import StoredTable, by_day
-from shoptrail.sources.tables import read_table, table_path
+from shoptrail.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 # Several files per batch let several tasks read it.
@@ -37,15 +36,22 @@ class StreamJob(ABC):
 
     table = "user_visit_action"
     output_mode = "append"
+    # The stored table that holds the job's result.
+    published: LoadTable
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
 
-    def stored(self, name: str, schema: str, dated_by: str | None = None) -> StoredTable:
-        """One of the job's tables, optionally divided by the day of a column."""
-        filing = by_day(dated_by) if dated_by else None
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, filing)
+    def stored(
+        self,
+        name: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        dated_by: str | None = None,
+    ) -> LoadTable:
+        """One of the job's tables, whose loads are its batches."""
+        return LoadTable(self.spark, f"{self.folder}/{name}", schema, combine, dated_by)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,9 +64,9 @@ class StreamJob(ABC):
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch; safe to repeat."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
+        return self.published.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` for Spark, it stops when caught up."""
@@ -76,29 +82,30 @@ class StreamJob(ABC):
     def replay(self, source: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Stream a source's table through the job in at least so many batches, rows permitting.
 
-        A table of enough files is streamed where it lies. Any other is first copied into smaller
-        files, once. A resumed replay goes on with that copy, and refuses a table that has changed.
+        The rows are delivered to an inbox in small files, however the table is stored. A later
+        replay resumes and delivers only the rows that the table has gained. Rows can't be taken
+        back from a stream, so it refuses a table that has lost or changed any.
         """
         rows = read_table(self.spark, source, self.table, check=True)
-        folder, file_count = table_path(source, self.table), len(rows.inputFiles())
-        copies = f"{self.folder}/replay/{type(self).__name__}"
-        if folder is None or file_count < max(batches, 2) or files.exists(self.spark, copies):
-            folder = self._copy_in_pieces(rows, copies, batches * _FILES_PER_BATCH)
-            file_count = len(files.list_names(self.spark, folder))
-        per_batch = ceil(file_count / batches)
-        if per_batch > 1 and ceil(file_count / per_batch) < batches:
-            per_batch -= 1
-        self.start(file_stream(self.spark, folder, self.table, per_batch)).awaitTermination()
+        inbox = f"{self.folder}/replay/{type(self).__name__}"
+        latest = _deliver_new_rows(rows, inbox, batches * _FILES_PER_BATCH)
+        per_batch = max(len(files.list_names(self.spark, latest)) // batches, 1)
+        stream = file_stream(self.spark, f"{inbox}/[0-9]*", self.table, per_batch)
+        self.start(stream).awaitTermination()
+        self.published.compact()
         return self.result()
 
-    def _copy_in_pieces(self, rows: DataFrame, copies: str, pieces: int) -> str:
-        marker = f"{copies}/complete"
-        version = sha256(repr(sorted(rows.inputFiles())).encode()).hexdigest()
-        if not files.exists(self.spark, marker):
-            name, per_file = uuid.uuid4().hex, max(rows.count() // pieces, 1)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{copies}/{name}")
-            files.publish(self.spark, marker, f"{name} {version}")
-        name, copied_version = files.read(self.spark, marker).split()
-        if copied_version != version:
-            raise ValueError(f"{self.table} has changed since its replay into {self.folder} began")
-        return f"{copies}/{name}"
+
+def _deliver_new_rows(rows: DataFrame, inbox: str, pieces: int) -> str:
+    """Add the rows that an inbox lacks as a new folder, and return its last folder."""
+    spark = rows.sparkSession
+    if earlier := files.glob(spark, f"{inbox}/[0-9]*"):
+        delivered = spark.read.schema(rows.schema).parquet(*earlier)
+        if same_rows(rows, delivered):
+            return earlier[-1]
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"the table has changed or lost rows that were replayed in {inbox}")
+        rows = rows.exceptAll(delivered)
+    folder = f"{inbox}/{len(earlier):06d}"
+    write_table(rows, folder, file_rows=max(rows.count() // pieces, 1))
+    return folder

@@ -10,8 +10,6 @@ from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_users, small_frame
 from shoptrail.streaming.runner import StreamJob
 
-_SUMMARIZED = ("session_id", "user_id", "action_time")
-
 
 class SessionRollup(StreamJob):
     """The table ``session_rollup``: every session's summary, keywords and clicked categories."""
@@ -20,25 +18,26 @@ class SessionRollup(StreamJob):
         super().__init__(spark, folder)
         sets = "search_keywords array<string>, click_category_ids array<bigint>"
         schema = f"{sessions.SUMMARY_SCHEMA}, {sets}"
-        self.sessions = self.stored("session_rollup", schema, "end_time")
+        self.published = self.stored("session_rollup", schema, sessions.combine_rollups)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_actions(stream).select(*_SUMMARIZED, "search_keyword", "click_category_id")
+        return parse_actions(stream).select(
+            "session_id", "user_id", "action_time", "search_keyword", "click_category_id"
+        )
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        parts = sessions.rollup(rows)
-        self.sessions.merge(parts, batch_id, sessions.combine_rollups, meets=sessions.continued)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+        self.published.add(sessions.rollup(rows), batch_id)
 
 
 class SessionHistogram(StreamJob):
     """The table ``session_counters``: known users' sessions in total, by duration and by depth.
 
-    A session that a batch continues is taken out of its old buckets and put into its new ones.
+    Spark's state holds each session's totals, and the times of the batches that changed them. A
+    batch stores the new totals under its own time. So it knows which earlier batches to read for
+    the old ones, takes those sessions out of their old buckets and puts them into their new ones.
     """
 
+    output_mode = "update"
     COUNTERS = (
         ("total", "all"),
         *(("visit_length", label) for label in VISIT_BUCKETS),
@@ -48,18 +47,30 @@ class SessionHistogram(StreamJob):
     def __init__(self, spark: SparkSession, users: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.users = users
-        self.sessions = self.stored("counted_sessions", sessions.SUMMARY_SCHEMA, "end_time")
-        schema = "measure string, bucket string, session_count bigint"
-        self.counters = self.stored("session_counters", schema)
+        self.versions = self.stored("counted_sessions", f"{sessions.SUMMARY_SCHEMA}, batch bigint")
+        self.published = self.stored(
+            "session_counters",
+            "measure string, bucket string, session_count bigint",
+            lambda moves: moves.groupBy("measure", "bucket").agg(*sums("session_count")),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_actions(stream).select(*_SUMMARIZED)
+        # In a stream this is the time of the batch, which stays the same when it is retried.
+        actions = parse_actions(stream).withColumn("batch", F.unix_millis(F.current_timestamp()))
+        return sessions.summarize(actions, F.expr("sort_array(collect_set(batch), false) batches"))
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        parts = materialize(sessions.summarize(rows))
-        before = materialize(sessions.continued(self.sessions.read(), parts))
-        after = sessions.combine(before.unionByName(parts))
-        signed = before.selectExpr("*", "-1L AS sign").union(after.selectExpr("*", "1L"))
+        after = materialize(
+            rows.selectExpr(*sessions.SUMMARY, "batches[0] AS batch", "get(batches, 1) AS previous")
+        )
+        now, earlier = after.agg(F.max("batch"), F.collect_set("previous")).first()
+        if now is not None:
+            self.versions.add(after, now)
+        continued = after.selectExpr("session_id", "previous AS batch")
+        before = self.versions.rows_of(earlier).join(continued, continued.columns, "semi")
+        signed = before.selectExpr(*sessions.SUMMARY, "-1L AS sign").union(
+            after.selectExpr(*sessions.SUMMARY, "1L")
+        )
         moves = (
             sessions.with_buckets(sessions.with_users(signed, self.users))
             .selectExpr(
@@ -69,17 +80,8 @@ class SessionHistogram(StreamJob):
             )
             .where("bucket IS NOT NULL")
         )
-        zeros = small_frame(self.spark, [(*key, 0) for key in self.COUNTERS], self.counters.schema)
-        # The counters go first, since they need the sessions as they were before this batch.
-        self.counters.merge(
-            moves.unionByName(zeros),
-            batch_id,
-            lambda both: both.groupBy("measure", "bucket").agg(*sums("session_count")),
-        )
-        self.sessions.merge(parts, batch_id, sessions.combine, meets=lambda stored, new: before)
-
-    def result(self) -> DataFrame:
-        return self.counters.read()
+        zeros = small_frame(self.spark, [(*key, 0) for key in self.COUNTERS], self.published.schema)
+        self.published.add(self.published.combine(moves.unionByName(zeros)), batch_id)
 
 
 class UserVisits(StreamJob):
@@ -88,38 +90,25 @@ class UserVisits(StreamJob):
     A late action may extend a stored visit or join two of them into one.
     """
 
-    COUNTS = ("step_length", "pay_actions")
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = """
             user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz,
             step_length bigint, pay_actions bigint
         """
-        self.visits = self.stored("user_visits", schema, "end_time")
+        self.published = self.stored("user_visits", schema, self._join)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_actions(stream).select("user_id", "action_time", "ts", "pay_category_ids")
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        self.visits.merge(
-            visits.visit_pieces(rows, "user_id", *kind_counts("pay")),
-            batch_id,
-            lambda both: visits.join_pieces(both, "user_id", self.COUNTS).select(both.columns),
-            meets=self._within_reach,
-        )
+        pieces = visits.visit_pieces(rows, "user_id", *kind_counts("pay"))
+        self.published.add(self._join(pieces), batch_id)
 
     @staticmethod
-    def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        idle = f"INTERVAL {visits.IDLE_SECONDS} SECONDS"
-        spans = pieces.groupBy("user_id").agg(
-            F.expr(f"min(start_time) - {idle} AS earliest"),
-            F.expr(f"max(end_time) + {idle} AS latest"),
-        )
-        return stored.join(spans, "user_id").where("end_time >= earliest AND start_time <= latest")
-
-    def result(self) -> DataFrame:
-        return self.visits.read()
+    def _join(pieces: DataFrame) -> DataFrame:
+        joined = visits.join_pieces(pieces, "user_id", ("step_length", "pay_actions"))
+        return joined.select(pieces.columns)
 
 
 def stream_session_rollup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.sources import schemas
 
@@ -42,6 +43,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(map(tuple, frame.collect()))
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The fraction of a DataFrame's rows that lie in its largest partition."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by their exact values; fractions, which may differ slightly, decide last."""
 

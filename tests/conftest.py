@@ -5,7 +5,6 @@ import os
 import pytest
 
 from shoptrail.operators.actions import parse_actions
-from shoptrail.operators.ordering import BUSY_ROWS_SETTING
 from shoptrail.session import build_session
 from shoptrail.sources import schemas
 from tests import shops
@@ -20,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone whose clocks jump within the log's dates, to expose any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # So low that even the small shops have both ordinary and busy sessions.
-        BUSY_ROWS_SETTING: "20",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",
@@ -31,19 +28,36 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def cluster(spark):
+    """A session that plans as for tables too large to broadcast or to put in one partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    return session
+
+
+def sample_source(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_source("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,6 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.plans.page_tasks_sql import FIRST_TASK_CONVERSION
-from shoptrail.sources.stored_table import read_stored
 from tests.compare import assert_matches_sql
 
 
@@ -17,10 +16,28 @@ def test_a_job_runs_with_its_options(spark, odd, tmp_path):
     saved, output = str(tmp_path / "saved"), str(tmp_path / "output")
     cli.main(["page_flow_job", odd, "--task-id", "0", "--output", output, "--save", saved])
     assert_matches_sql(spark.read.parquet(saved), odd, FIRST_TASK_CONVERSION)
-    stored = read_stored(spark, f"{output}/page_split_convert_rate")
+    stored = spark.read.parquet(f"{output}/page_conversion")
     assert_matches_sql(stored, odd, FIRST_TASK_CONVERSION)
 
 
 def test_a_refusal_ends_with_a_plain_message(spark, odd):
     with pytest.raises(SystemExit, match="there is no task 404"):
         cli.main(["session_analysis_job", odd, "--task-id", "404"])
+
+
+def test_settings_come_from_a_file_and_a_catalog_source_opens_the_metastore(tmp_path, monkeypatch):
+    # The password is made up for the test.
+    lines = ["# The database", "spark.shoptrail.jdbc.user = shop", "spark.shoptrail.jdbc.password a=b"]
+    (tmp_path / "shop.conf").write_text("\n".join(lines))
+
+    def stop_with_settings(name, settings):
+        raise SystemExit(settings)
+
+    monkeypatch.setattr(cli, "build_session", stop_with_settings)
+    with pytest.raises(SystemExit) as stopped:
+        cli.main(["task_params", "catalog:shop", "--settings", str(tmp_path / "shop.conf")])
+    assert stopped.value.code == {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.shoptrail.jdbc.user": "shop",
+        "spark.shoptrail.jdbc.password": "a=b",
+    }

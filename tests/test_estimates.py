@@ -10,7 +10,7 @@ from shoptrail.operators import lookalikes, sketches
 from shoptrail.plans import estimates
 from shoptrail.plans.common_sql import IN_RANGE, statement
 from shoptrail.plans.inputs import read_actions
-from tests.compare import query
+from tests.compare import query, rows_of
 from tests.shops import action
 
 CLICKS = statement("""
@@ -139,6 +139,12 @@ def test_lookalikes_are_found_when_a_block_is_a_tiny_part_of_the_users(spark, la
     assert_lookalikes(lookalikes.nearest_users(read_actions(spark, large), block_size=16), large)
 
 
+def test_lookalikes_do_not_depend_on_the_cluster(spark, cluster, medium, monkeypatch):
+    usual = rows_of(lookalikes.nearest_users(read_actions(spark, medium), block_size=16))
+    monkeypatch.setattr(lookalikes, "parallelism", lambda rows: 3)
+    assert rows_of(lookalikes.nearest_users(read_actions(cluster, medium), block_size=16)) == usual
+
+
 @pytest.mark.parametrize("users", [1, 3])
 def test_few_users_get_all_the_others(actions_of, users):
     log = [action("s", 0, user_id=user, click_category_id=user) for user in range(users)]

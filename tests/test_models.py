@@ -7,13 +7,22 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.models import anomalies, embeddings, recommendations, returning, traffic
+from shoptrail.models import (
+    anomalies,
+    embeddings,
+    next_page,
+    payment,
+    recommendations,
+    returning,
+    traffic,
+)
 from shoptrail.plans import predictions
 from shoptrail.plans.common_sql import statement
 from shoptrail.plans.inputs import read_actions
-from shoptrail.sources.stored_table import read_stored
+from shoptrail.sources.tables import read_users
 from tests.compare import assert_same_rows, query, rows_of
 from tests.shops import action
 
@@ -80,6 +89,39 @@ def test_the_held_out_week_has_no_say_in_returns_or_recommendations(spark, mediu
     assert predicted(actions) == predicted(actions.where("date < '2024-03-25' OR page_id = 1"))
 
 
+def test_the_held_out_week_has_no_say_in_payments_next_pages_or_traffic(spark, small, tmp_path):
+    def learned(actions, folder):
+        chances = payment.predict_payments(actions, read_users(spark, small), str(folder / "pay"))
+        next_page.predict_next_pages(actions, str(folder / "pages"))
+        forecasts = traffic.forecast_traffic(actions).drop("actual_count")
+        weights = PipelineModel.load(str(folder / "pay" / "v0001")).stages[-1].coefficients
+        assert not chances.isEmpty()
+        return rows_of(spark.read.parquet(str(folder / "pages"))), rows_of(forecasts), weights
+
+    actions = read_actions(spark, small)
+    begun = F.min("action_time").over(Window.partitionBy("session_id")).cast("string")
+    made_up = {"page_id": F.lit(1), "city_id": F.lit(1), "pay_category_ids": F.lit(None)}
+    altered = actions.withColumns(
+        {k: F.when(begun >= "2024-03-25", v).otherwise(F.col(k)) for k, v in made_up.items()}
+    )
+    *usual, usual_weights = learned(actions, tmp_path / "usual")
+    *changed, changed_weights = learned(altered, tmp_path / "altered")
+    assert changed == usual and np.allclose(changed_weights.toArray(), usual_weights.toArray())
+
+
+def test_a_return_means_one_week_however_short_the_history(actions_of, tmp_path):
+    # Everybody comes every sixth day, so a label of fewer days would see nobody return.
+    log = [action("s", day * 86_400, user_id=user) for user in range(200) for day in (0, 6, 12, 15)]
+    rows = returning.predict_returns(actions_of(log), str(tmp_path)).collect()
+    assert all(row.returned and row.return_probability > 0.9 for row in rows)
+
+
+def test_without_a_week_to_learn_from_recent_users_rank_first(actions_of, tmp_path):
+    log = [action("s", day * 86_400, user_id=day) for day in (0, 1, 2, 9)]
+    rows = returning.predict_returns(actions_of(log), str(tmp_path)).sort("days_idle").collect()
+    assert rows[0].return_probability > rows[1].return_probability > rows[2].return_probability
+
+
 def test_next_pages_are_predicted_better_than_from_one_page(spark, shop):
     source, judged = shop
     runs = statement(f"""
@@ -149,6 +191,21 @@ def test_a_spike_is_not_expected_to_recur(spark):
     assert forecasts == pytest.approx([10] * 2 * 168, abs=1)
 
 
+def test_a_daily_peak_is_expected_in_full_and_only_in_its_own_city(spark):
+    count = "if(city_id = 1 AND hour % 24 = 20, 1000, 10)"
+    hours = spark.range(21 * 24).selectExpr("explode(array(1, 2)) AS city_id", "id AS hour")
+    week = traffic.forecast(hours.selectExpr("*", f"{count} AS count"), first_day=21)
+    assert week.where(f"abs(forecast_count - {count}) < 0.01").count() == 2 * 168
+
+
+def test_all_of_a_long_history_counts(spark):
+    history = spark.range(120 * 24).selectExpr(
+        "explode(if(id < 60 * 24, array(1, 2), array(1))) AS city_id", "id AS hour", "10 AS count"
+    )
+    means = dict(traffic.forecast(history, 120).groupBy("city_id").avg("forecast_count").collect())
+    assert means[1] == pytest.approx(10) and 4 < means[2] < 8
+
+
 def test_the_forecast_beats_repeating_last_week(spark, shop):
     source, judged = shop
     counts = statement(
@@ -183,7 +240,7 @@ def test_clusters_are_tighter_than_groups_by_duration(spark, shop, tmp_path):
     """)
     rows = rows_of(predictions.session_clusters(spark, source, str(tmp_path)))
     assert_same_rows([row[:6] for row in rows], query(source, measures))
-    centres = sorted(read_stored(spark, str(tmp_path / "session_cluster_centres")).collect())
+    centres = sorted(spark.read.parquet(str(tmp_path / "session_cluster_centres")).collect())
     assert {cluster: size for cluster, _, size in centres} == Counter(row[6] for row in rows)
     if judged:
         rows.sort(key=lambda row: (row[1], row[0]))

@@ -6,24 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators import ordering
-from shoptrail.operators.ordering import (
-    among_busiest,
-    in_slices,
-    is_busy,
-    look_up,
-    numbered,
-    sum_per_key,
-    with_neighbours,
-    with_running,
-)
+from shoptrail.operators.ordering import in_slices, numbered, with_neighbours, with_running
 from shoptrail.sources.tables import small_frame
 from tests.compare import rows_of
 
 
 @pytest.fixture
 def events(spark):
-    """An ordinary key, and two busy ones with hours of none, one or many rows, some identical."""
+    """Keys with hours of none, one or many rows, some identical."""
     chance = random.Random(7)
     rows = [
         (key, chance.randrange(-5, span) * 900, chance.randrange(3))
@@ -31,28 +21,12 @@ def events(spark):
         for _ in range(size)
     ]
     frame = small_frame(spark, rows, "key string, ts bigint, value bigint")
-    return in_slices(frame, is_busy(frame, "key"))
+    return in_slices(frame)
 
 
-def test_only_busy_keys_are_cut(events):
-    cut = events.selectExpr("key", "slice IS NOT NULL").distinct()
-    assert rows_of(cut) == [("dense", True), ("ordinary", False), ("sparse", True)]
-
-
-@pytest.mark.parametrize(("whole_rows", "busy"), [(100, [0, 1]), (35, [0, 1, 2, 3])])
-def test_all_keys_are_cut_if_the_list_has_no_room_for_a_very_large_one(
-    spark, monkeypatch, whole_rows, busy
-):
-    monkeypatch.setattr(ordering, "MOST_BUSY_KEYS", 2)
-    monkeypatch.setattr(ordering, "MOST_WHOLE_ROWS", whole_rows)
-    keys = [(key,) for key, size in enumerate([60, 50, 40, 1]) for _ in range(size)]
-    rows = small_frame(spark, keys, "key bigint")
-    assert rows_of(rows.where(is_busy(rows, "key")).distinct()) == list(zip(busy))
-
-
-def test_copies_of_a_busy_key_are_added_up(spark):
+def test_copies_are_added_up(spark):
     copies = spark.range(100_000).selectExpr("'robot' AS key", "id % 2 * 3600 AS ts", "1L AS n")
-    sliced = in_slices(copies, is_busy(copies, "key"), ["n"])
+    sliced = in_slices(copies, ["n"])
     assert rows_of(sliced) == [("robot", 0, 50_000, 0), ("robot", 3600, 50_000, 1)]
 
 
@@ -78,19 +52,6 @@ def test_totals_run_across_slices_in_both_directions(events):
     assert rows_of(running) == rows_of(expected)
 
 
-def test_sums_per_key_span_all_slices(events):
-    ahead = with_neighbours(events, ["key"], ["ts", "value"], {"next": ("value", 1)})
-    expected = ahead.groupBy("key", "next").sum("value")
-    assert rows_of(sum_per_key(ahead, "key", ["next"], "value")) == rows_of(expected)
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_look_up_equals_a_join(spark, events, how):
-    table = small_frame(spark, [("dense", 1), ("ordinary", 2), ("unused", 3)], "key string, n int")
-    found = look_up(events, table, "key", among_busiest(events.groupBy("key").count(), "key"), how)
-    assert rows_of(found) == rows_of(events.join(table, "key", how))
-
-
 def test_numbering_continues_from_one_partition_to_the_next(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators import audience, interests, paths
+from shoptrail.operators import audience, interests, paths, sketches
 from shoptrail.operators.actions import parse_actions
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans import audiences, category_reports, page_reports, page_tasks, session_reports
 from shoptrail.plans.inputs import read_actions
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_log, read_users
+from tests.compare import largest_share
 from tests.shops import action, write_source
 
 WEEK = Task(1, "session", "2024-03-04", "2024-03-10", start_age=18, end_age=35, sex="female")
@@ -31,17 +33,6 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that plans as for tables too large to broadcast or to put in one partition."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    return session
-
-
 @pytest.mark.parametrize("job", CORE_JOBS, ids=lambda job: job.__name__)
 def test_core_jobs_stay_in_the_jvm_and_join_on_keys(cluster, small, job):
     assert not re.findall("Python|Pandas|Cartesian|NestedLoop", plan_of(job(cluster, small)))
@@ -68,13 +59,27 @@ def test_a_task_reads_only_the_folders_of_its_days(cluster, tmp_path):
     assert in_range.count() == 7
 
 
-def test_the_top_lists_of_many_tasks_take_two_scans_of_the_log(cluster, small):
+def test_the_top_lists_of_many_tasks_take_two_scans_of_the_log(cluster, small, monkeypatch):
     batch = TaskBatch(cluster, (Task(day, "session", f"2024-03-{day}") for day in range(10, 30)))
     actions = read_actions(cluster, small)
     selected = audience.select_sessions(actions, read_users(cluster, small), batch)
+    stored = []
+    monkeypatch.setattr(interests, "materialize", lambda r: stored.append(r) or materialize(r))
     plan = plan_of(interests.top_lists(actions, selected, batch))
-    assert plan.count("user_visit_action.parquet") == 2
-    assert re.search("WindowGroupLimit .* 6, Partial", plan)
+    assert "".join([plan, *map(plan_of, stored)]).count("user_visit_action.parquet") == 2
+    assert re.search("WindowGroupLimit .* 5, Partial(?s:.*)BroadcastHashJoin .* LeftSemi", plan)
+
+
+def test_paths_take_one_scan_of_the_log(cluster, small):
+    transitions = page_reports.page_transitions(cluster, small)
+    transitions.collect()
+    final_plan = plan_of(transitions).partition("== Initial Plan ==")[0]
+    assert final_plan.count("user_visit_action.parquet") == 1
+
+
+def test_the_tiles_of_the_category_overlap_grow_in_number_with_the_categories(cluster):
+    clicks = cluster.range(200).selectExpr("id AS click_category_id", "id % 7 AS user_id")
+    assert largest_share(sketches.category_overlap(clicks)) < 0.08
 
 
 @pytest.mark.parametrize("second", ["id * 7", "0"], ids=["robot", "copies"])
@@ -87,5 +92,11 @@ def test_a_session_with_a_third_of_the_rows_overloads_no_partition(cluster, smal
     made_up = cluster.range(300_000).select(*(F.expr(v).alias(k) for k, v in columns.items()))
     log = read_log(cluster, small).unionByName(made_up, allowMissingColumns=True)
     moves = paths.moves(paths.stops(parse_actions(log)))
-    sizes = [size for _, size in moves.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 10
+    assert largest_share(moves) < 0.1
+
+
+def test_no_number_of_long_sessions_leaves_one_of_them_whole(cluster):
+    views = cluster.range(240_000).selectExpr(
+        "string(id % 12000) AS session_id", "id div 12000 * 1800 AS ts", "1L AS page_id"
+    )
+    assert paths.stops(views).groupBy("session_id", "slice").count().where("count > 2").isEmpty()

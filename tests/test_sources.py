@@ -1,6 +1,5 @@
 """Reading the inputs and storing results."""
 
-from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
@@ -8,13 +7,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shoptrail.plans import incremental, incremental_sql, ingest, ingest_sql
-from shoptrail.sources import files, scratch, stored_table
-from shoptrail.sources.database import Database
+from shoptrail.sources import files, scratch
+from shoptrail.sources.database import SETTING_PREFIX, Database
 from shoptrail.sources.feed import FeedStore
+from shoptrail.sources.loads import LoadTable
+from shoptrail.sources.outputs import write_table
 from shoptrail.sources.results import ResultFolder
-from shoptrail.sources.stored_table import ConcurrentWrite, StoredTable, read_stored
-from shoptrail.sources.tables import SchemaMismatch, read_log, read_table, read_users, small_frame
-from tests.compare import assert_matches_sql, rows_of
+from shoptrail.sources.tables import (
+    SchemaMismatch,
+    enter_catalog,
+    read_log,
+    read_table,
+    read_users,
+    small_frame,
+)
+from tests.compare import assert_matches_sql, largest_share, rows_of
 from tests.shops import BIG, action, write_source
 
 
@@ -41,6 +48,10 @@ def test_a_log_in_date_folders_passes_the_check_and_keeps_its_dates_as_text(spar
     log.write.parquet(str(tmp_path / "user_visit_action.parquet"), partitionBy="date")
     filed = read_table(spark, str(tmp_path), "user_visit_action", check=True)
     assert rows_of(filed) == rows_of(log)
+    named = enter_catalog(spark, str(tmp_path), ["user_visit_action"], "filed")
+    assert rows_of(read_log(spark, named)) == rows_of(log)
+    with pytest.raises(ValueError, match="exists already"):
+        enter_catalog(spark, str(tmp_path / "flat"), ["user_visit_action"], "filed")
 
 
 def test_a_cluster_must_name_its_shared_folder_and_its_database():
@@ -66,20 +77,78 @@ def test_a_short_lived_block_removes_only_what_was_materialized_in_it(spark):
     assert before.count() == 3
 
 
+def test_a_self_contained_operator_leaves_only_its_result(spark):
+    steps = []
+
+    @scratch.self_contained
+    def doubled(rows):
+        steps.extend((stored := scratch.materialize(rows)).inputFiles())
+        return stored.union(stored)
+
+    assert doubled(spark.range(3)).count() == 6
+    assert steps and not any(files.exists(spark, path) for path in steps)
+
+
 def test_typed_actions_lie_in_day_folders_and_a_rerun_adds_nothing(spark, odd, tmp_path):
     for _ in range(2):
         typed = ingest.normalize_actions(spark, odd, str(tmp_path))
-    assert typed.count() == read_log(spark, odd).count()
-    folders = StoredTable(spark, str(tmp_path / "typed_actions")).folders()
+    plain = spark.read.parquet(str(tmp_path / "typed_actions"))
+    assert typed.count() == plain.count() == read_log(spark, odd).count()
+    folders = {file.parent for file in tmp_path.rglob("*.parquet")}
     assert len(folders) == typed.select("action_date").distinct().count()
 
 
+def test_a_rerun_with_other_rows_replaces_a_table_and_deletes_nothing(spark, tmp_path):
+    for size in (3, 2):
+        write_table(spark.range(size), str(tmp_path / "numbers"))
+    [earlier] = tmp_path.glob("_superseded/*")
+    assert rows_of(spark.read.parquet(str(tmp_path / "numbers"))) == [(0,), (1,)]
+    assert spark.read.parquet(str(earlier)).count() == 3 and not list(tmp_path.glob("_staging/*"))
+
+
+@pytest.mark.parametrize("place", ["folder", "database"])
+def test_each_task_and_origin_replaces_only_its_own_rows_even_with_none(spark, tmp_path, place):
+    results = ResultFolder(spark, str(tmp_path)) if place == "folder" else Database.embedded(spark)
+    columns = "task_id bigint, note string"
+
+    def store(task_id, origin, *notes):
+        rows = [(task_id, note, origin) for note in notes]
+        given = small_frame(spark, rows, f"{columns}, origin string")
+        assert rows_of(results.replace("notes", given, [task_id], [origin])) == rows
+        return rows_of(results.all_rows("notes", columns))
+
+    store(1, "sample", "same", "same")
+    store(-1, "top", "other task")
+    assert store(1, "top", "same") == [(-1, "other task"), *[(1, "same")] * 3]
+    assert store(1, "sample") == [(-1, "other task"), (1, "same")]
+
+
+def test_a_table_whose_last_rows_are_withdrawn_can_still_be_opened(spark, tmp_path):
+    for size in (1, 0):
+        ResultFolder(spark, str(tmp_path)).replace("ids", spark.range(size).toDF("task_id"), [0])
+    assert spark.read.parquet(str(tmp_path / "ids")).select("task_id").isEmpty()
+
+
+def test_details_are_read_back_from_a_database_over_many_connections(spark):
+    rows = spark.range(4000).selectExpr("1L AS task_id", "'top' AS origin")
+    assert largest_share(Database.embedded(spark).replace("copies", rows, [1], ["top"])) < 0.1
+
+
+def test_configured_credentials_go_to_the_configured_database_only(spark):
+    session = spark.newSession()
+    # The address and the password are made up for the test.
+    session.conf.set(f"{SETTING_PREFIX}url", "jdbc:mysql://db.example/shop")
+    session.conf.set(f"{SETTING_PREFIX}password", "made-up")
+    assert Database(session).options["password"] == "made-up"
+    assert "password" not in Database(session, "jdbc:mysql://other.example/shop").options
+
+
 def test_broken_rows_are_set_aside_unchanged_with_their_reasons(spark, tmp_path):
     # The defects are made up for the test.
     log = [action("s", 1), action("", 2, pay_product_ids="1,"), action("s", 3, action_time="noon")]
     source = write_source(tmp_path, user_visit_action=log)
     ingest.action_quality_report(spark, source, source)
-    quarantine = read_stored(spark, f"{source}/action_quarantine")
+    quarantine = spark.read.parquet(f"{source}/action_quarantine")
     assert rows_of(quarantine.select("session_id", "action_time", "reasons")) == [
         ("", "2024-03-04 0:00:02", ["no_session", "bad_list"]),
         ("s", "noon", ["bad_time"]),
@@ -120,23 +189,23 @@ def test_rows_that_a_retried_task_inserts_twice_are_staged_again(spark, monkeypa
     assert rows_of(stored) == [(1,), (1,)]
 
 
-def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
+def test_a_load_changes_only_the_days_it_touches(spark, tmp_path):
     def load(name, *rows):
         return read_log(spark, write_source(tmp_path / name, user_visit_action=rows))
 
     days = incremental.CategoryDays(spark, str(tmp_path))
     first, next_day = action("s", 1, click_category_id=7), action("s", 90_000, click_category_id=7)
     days.merge(load("first", first, next_day), "first")
-    before = days.table.folders()
+    before = set(tmp_path.rglob("day=*/*.parquet"))
     for _ in range(2):
         days.merge(load("late", {**first, "date": "2024-03-07"}), "late")
-    after = days.table.folders()
-    assert [day for day in sorted(after) if after[day] != before[day]] == ["2024-03-04"]
+    changed = before ^ set(tmp_path.rglob("day=*/*.parquet"))
+    assert [file.parent.name for file in changed] == ["day=2024-03-04"]
     counts = days.table.read().selectExpr("day(action_day)", "click_count", "late_count")
     assert rows_of(counts) == [(4, 2, 1), (5, 1, 0)]
 
 
-@pytest.mark.parametrize(
+every_backfill = pytest.mark.parametrize(
     ("job", "sql"),
     [
         (incremental.session_summary_upsert, incremental_sql.SESSION_SUMMARIES),
@@ -144,24 +213,40 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
     ],
     ids=["sessions", "categories"],
 )
+
+
+@every_backfill
 def test_a_merge_that_stops_before_its_commit_is_taken_up_again(
     spark, odd, tmp_path, monkeypatch, job, sql
 ):
-    publish = files.publish
+    write = LoadTable._write
 
-    def crash_on_second(spark, path, text):
-        if path.endswith("00000001.json"):
+    def crash_on_second(table, rows, folder):
+        if "/loads/2-" in folder:
+            unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+            rows.write.options(**unmarked).parquet(folder)
             raise OSError("the cluster went away")
-        return publish(spark, path, text)
+        write(table, rows, folder)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "publish", crash_on_second)
+        patch.setattr(LoadTable, "_write", crash_on_second)
         job(spark, odd, str(tmp_path))
     assert_matches_sql(job(spark, odd, str(tmp_path)), odd, sql)
     with pytest.raises(ValueError, match="may overlap"):
         job(spark, odd, str(tmp_path), loads=2)
 
 
+@every_backfill
+def test_a_log_that_has_grown_since_its_backfill_is_refused(spark, tmp_path, job, sql):
+    log = [action("s", day * 86_400, click_category_id=1) for day in range(27)]
+    source = write_source(tmp_path, user_visit_action=log)
+    assert_matches_sql(job(spark, source, source), source, sql)
+    for extra in (action("next day", 27 * 86_400), action("late", 5, date="2024-03-06")):
+        write_source(tmp_path, user_visit_action=[*log, extra])
+        with pytest.raises(ValueError, match="the log has changed"):
+            job(spark, source, source)
+
+
 def test_sessions_do_not_depend_on_the_order_of_the_loads(spark, odd, tmp_path):
     summaries = incremental.SessionSummaries(spark, str(tmp_path))
     for load_id, rows in reversed(incremental.divide_into_loads(read_log(spark, odd), 4).items()):
@@ -169,42 +254,24 @@ def test_sessions_do_not_depend_on_the_order_of_the_loads(spark, odd, tmp_path):
     assert_matches_sql(summaries.table.read(), odd, incremental_sql.SESSION_SUMMARIES)
 
 
-def test_appends_are_gathered_and_the_folders_left_over_are_listed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MOST_FOLDERS", 2)
-    table = StoredTable(spark, str(tmp_path), "id bigint")
-    for batch in (0, 1, 1, 2, 3):
-        table.append(spark.range(batch, batch + 1), batch)
-    [current] = table.folders().values()
-    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)] and len(current) == 2
-    assert table.superseded() == set(map(str, tmp_path.glob("data/*"))) - set(current)
-
-
-def test_a_reader_keeps_the_commit_it_began_with(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id bigint")
-    table.append(spark.range(2), "first")
-    earlier = table.read()
-    table.merge(spark.range(5), "second", lambda both: both.distinct())
-    assert (earlier.count(), table.read().count(), table.loads()) == (2, 5, ["first", "second"])
-
+def test_compacting_changes_neither_the_rows_nor_which_loads_count(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) id"))
+    for batch in (1, 2, 2, 3, 1):
+        table.add(spark.range(batch, batch + 1), batch)
+        if batch == 2:
+            earlier = table.read()
+            table.compact()
+    assert (rows_of(earlier), rows_of(table.read())) == ([(3,)], [(6,)])
+    assert table.loads() == {"1", "2", "3"}
+    assert not any("/loads/1/" in path for path in table.read().inputFiles())
 
-@pytest.mark.parametrize("other_task", [1, 2])
-def test_simultaneous_runs_collide_only_on_the_same_task(spark, tmp_path, monkeypatch, other_task):
-    results, publish = ResultFolder(spark, str(tmp_path)), files.publish
 
-    def store(task_id, run):
-        rows = small_frame(spark, [(task_id, run)], "task_id bigint, run string")
-        results.replace("notes", rows, [task_id])
-
-    def let_another_run_go_first(*arguments):
-        monkeypatch.undo()
-        store(other_task, "other")
-        return publish(*arguments)
-
-    monkeypatch.setattr(files, "publish", let_another_run_go_first)
-    with pytest.raises(ConcurrentWrite) if other_task == 1 else nullcontext():
-        store(1, "own")
-    stored = dict(read_stored(spark, str(tmp_path / "notes")).collect())
-    assert stored == {1: "own", other_task: "other"}
+def test_two_runs_that_both_finish_a_load_count_it_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LoadTable, "holds", lambda table, load: False)
+    table = LoadTable(spark, str(tmp_path), "id bigint")
+    for _ in range(2):
+        table.add(spark.range(3), "same")
+    assert table.read().count() == 3
 
 
 def test_a_marker_file_is_never_overwritten(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams survive a stop at the worst moment, and take in rows however late they are."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.operators.tasks import Task
-from shoptrail.sources import files
+from shoptrail.sources import schemas
+from shoptrail.sources.loads import LoadTable
+from shoptrail.streaming.activity import MinuteActivity
 from shoptrail.streaming.conversion import PageConversion
 from shoptrail.streaming.orders import UnpaidOrders
 from shoptrail.streaming.runner import StreamJob, file_stream
-from shoptrail.streaming.sessions import SessionRollup, UserVisits
+from shoptrail.streaming.sessions import SessionHistogram, SessionRollup, UserVisits
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import START, action, arrow_table
 from tests.test_jobs_match_sql import STATEMENTS
@@ -25,16 +28,16 @@ STREAMS = [job for job in STATEMENTS if job.__name__.startswith("stream_")]
 def test_a_stream_that_stops_inside_a_batch_counts_each_row_once(
     spark, odd, tmp_path, monkeypatch, job
 ):
-    publish = files.publish
+    add, written = LoadTable.add, Counter()
 
-    def crash_after_first_commit_of_second_batch(spark, path, text):
-        published = publish(spark, path, text)
-        if path.endswith("00000001.json"):
+    def crash_after_first_write_of_second_batch(table, rows, load):
+        add(table, rows, load)
+        written[table.path] += 1
+        if written[table.path] == 2:
             raise OSError("the cluster went away")
-        return published
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "publish", crash_after_first_commit_of_second_batch)
+        patch.setattr(LoadTable, "add", crash_after_first_write_of_second_batch)
         job(spark, odd, str(tmp_path))
     assert_matches_sql(job(spark, odd, str(tmp_path)), odd, STATEMENTS[job])
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) >= 3
@@ -91,29 +94,48 @@ def test_a_batch_leaves_no_intermediate_data_behind(spark, deliver, tmp_path):
     assert set(shared.glob("shoptrail/*")) == before
 
 
-def add_days(source: Path, days: range) -> None:
-    """Adds a file with one action for each of these days to a source's log."""
-    folder = source / "user_visit_action.parquet"
-    folder.mkdir(exist_ok=True)
-    for day in days:
-        rows = [action("s", day * DAY)]
-        pq.write_table(arrow_table("user_visit_action", rows), folder / f"{day}.parquet")
+def with_one_user(spark) -> SessionHistogram:
+    users = arrow_table("user_info", [{"user_id": 1}])
+    return SessionHistogram(spark, spark.createDataFrame(users, schemas.USERS))
 
 
-def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path):
-    job = SessionRollup(spark, str(tmp_path / "output"))
-    add_days(tmp_path, range(3))
-    result = job.replay(str(tmp_path))
-    assert rows_of(result.select("visit_length", "step_length")) == [(2 * DAY, 3)]
-    assert not (tmp_path / "output" / "replay").exists()
-    add_days(tmp_path, range(3, 4))
-    assert rows_of(job.replay(str(tmp_path)).select("step_length")) == [(4,)]
+def with_one_flow(spark) -> PageConversion:
+    return PageConversion(spark, [Task(1, "page", "2024-03-04", target_page_flow=[1, 1])])
 
 
-def test_a_replay_from_a_copy_refuses_a_table_that_has_grown_since(spark, tmp_path):
-    job = SessionRollup(spark, str(tmp_path / "output"))
-    add_days(tmp_path, range(1))
-    job.replay(str(tmp_path))
-    add_days(tmp_path, range(1, 4))
+@pytest.mark.parametrize("make_job", [SessionRollup, UserVisits, with_one_user, with_one_flow])
+def test_a_small_batch_neither_reads_nor_rewrites_a_long_history(
+    spark, deliver, monkeypatch, make_job
+):
+    def view(session, day):
+        return action(session, day * DAY, user_id=1, page_id=1)
+
+    job, touched = make_job(spark), []
+    deliver(job, *(view(name, day) for day in range(100) for name in ("robot", f"s{day}")))
+    deliver(job, view("robot", 100))
+    scan, write = LoadTable._scan, LoadTable._write
+    monkeypatch.setattr(LoadTable, "_scan", lambda *a: touched.append(scan(*a).count()) or scan(*a))
+    monkeypatch.setattr(LoadTable, "_write", lambda *a: touched.append(a[1].count()) or write(*a))
+    monkeypatch.setattr(job, "result", lambda: None)
+    deliver(job, view("robot", 101), view("new", 101))
+    assert 0 < sum(touched) < 25
+
+
+@pytest.mark.parametrize("file_count", [1, 4])
+def test_a_second_replay_takes_in_new_and_late_rows_and_refuses_lost_ones(
+    spark, tmp_path, file_count
+):
+    folder = tmp_path / "user_visit_action.parquet"
+    folder.mkdir()
+
+    def replayed(rows):
+        for n in range(file_count):
+            pq.write_table(arrow_table(folder.stem, rows[n::file_count]), folder / f"{n}.parquet")
+        minutes = MinuteActivity(spark, str(tmp_path / "output")).replay(str(tmp_path), batches=1)
+        return [count for _, count in rows_of(minutes.select("minute_key", "action_count"))]
+
+    log = [action("s", day * DAY) for day in range(4)]
+    assert replayed(log) == replayed(log) == [1, 1, 1, 1]
+    assert replayed([*log, log[0], action("s", 4 * DAY)]) == [2, 1, 1, 1, 1]
     with pytest.raises(ValueError, match="has changed"):
-        job.replay(str(tmp_path))
+        replayed(log)
