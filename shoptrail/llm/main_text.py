@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from shoptrail.llm.fitting import Adam, sample_texts
 from shoptrail.llm.html_blocks import Block, split_blocks
 from shoptrail.llm.lstm import BiLstm
-from shoptrail.llm.page_labels import CUES, Layouts, hide_cues, label_by_cues
+from shoptrail.llm.page_labels import CUES, Layouts, hide_cues, label_by_cues, unwrapped
 from shoptrail.llm.words import LETTERS_AND_DIGITS, bucket_of, split_words
 from shoptrail.llm.workers import Columns, map_slices, strings
 
@@ -43,7 +43,7 @@ class BlockLabeller:
     def main_blocks(self, pages: list[str]) -> list[list[str]]:
         """For each page's HTML, the texts of the blocks that belong to its article."""
         known = frozenset(self.names)
-        split = [split_blocks(html, known) for html in pages]
+        split = [unwrapped(split_blocks(html, known)) for html in pages]
         blocks = list(chain.from_iterable(split))
         shapes = np.concatenate(list(map(_shapes, split)))
         inputs = np.empty((len(blocks), _WIDTH), np.float32)
@@ -115,7 +115,8 @@ def extract(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
 
 def _labelled(pages: list[str]) -> list[tuple[list[Block], list[bool]]]:
-    examples = ((blocks, label_by_cues(blocks)) for blocks in map(split_blocks, pages))
+    split = (unwrapped(split_blocks(html)) for html in pages)
+    examples = ((blocks, label_by_cues(blocks)) for blocks in split)
     return [(blocks, labels) for blocks, labels in examples if any(labels)]
 
 

@@ -43,6 +43,19 @@ _FURNITURE = frozenset().union(*FURNITURE_CUES.values())
 CUES = _FURNITURE | set(ARTICLE_CUES)
 
 
+def unwrapped(blocks: list[Block]) -> list[Block]:
+    """The blocks without those cues for furniture that only describe the layout.
+
+    A form around the whole page, or a class such as ``with-sidebar``, holds the headline and the
+    marked article that makes up most of the text.
+    """
+    suspects = set().union(*(block.path & _FURNITURE for block in blocks if "h1" in block.path))
+    marked = [block for block in blocks if suspects and not block.path.isdisjoint(ARTICLE_CUES)]
+    half = sum(len(block.text) for block in blocks) / 2
+    wrappers = {cue for cue in suspects if sum(len(b.text) for b in marked if cue in b.path) > half}
+    return [block._replace(path=block.path - wrappers) for block in blocks] if wrappers else blocks
+
+
 def label_by_cues(blocks: list[Block]) -> list[bool]:
     """Which blocks the markup marks as the article; none if it marks no article.
 
@@ -91,7 +104,7 @@ class Layouts:
 
     def page(self) -> str:
         """The HTML of one page, with cues on its article and on all its furniture."""
-        headline = f"<h1>{self._words(1, 12)}</h1>"
+        headline = self._boxed(f"<h1>{self._words(1, 12)}</h1>", 0.15)
         above, inside = self.random.choice(
             [("", headline)] * 4 + [("", f"<header>{headline}</header>"), (headline, ""), ("", "")]
         )
@@ -104,16 +117,21 @@ class Layouts:
             middle = self._marked(self.random.choice(["main", "content"]), middle)
         top = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
         bottom = self._some(0.3, "sidebar", "advert", "form") + self._some(0.8, "footer")
-        page = self._boxed(top + self._boxed(middle, 0.3) + bottom, 0.4) + self._some(0.2, "notice")
+        if self._chance(0.1):
+            page = f"<table><tr><td>{top}<td>{middle}<tr><td>{bottom}</table>"
+        else:
+            page = self._boxed(top + self._boxed(middle, 0.3) + bottom, 0.4)
+        page += self._some(0.2, "notice")
         return f"<html><body>{page}</body></html>" if self._chance(0.9) else page
 
     def _body(self) -> str:
-        tag, parts = self.random.choice(["p"] * 7 + ["div"]), []
+        unusual = ["<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</p></section>"]
+        paragraph, parts = self.random.choice(["<p>{}</p>"] * 7 + unusual), []
         for _ in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14])):
             link = f" <a>{self._words(1, 4)}</a>" if self._chance(0.15) else ""
             style = self.random.choice(["b", "em", "span"] + [""] * 20)
             text = f"<{style}>{self._paragraph()}</{style}>" if style else self._paragraph()
-            parts.append(f"<{tag}>{text}{link}</{tag}>")
+            parts.append(paragraph.format(text + link))
             if self._chance(0.25):
                 parts.append(self._inset())
             parts.append(self._some(0.04, "advert", "sidebar", "form"))
@@ -148,14 +166,15 @@ class Layouts:
             author = f"<div><b>{self._words(1, 2)}</b></div>" if self._chance(0.6) else ""
             return f"<div>{author}<p>{line(60)}</p></div>"
 
-        heading = f"<h3>{line(3)}</h3>" if self._chance(0.6) else ""
+        level = "1" if kind == "header" else self.random.choice("234")
+        heading = f"<h{level}>{line(3)}</h{level}>" if self._chance(0.6) else ""
         note = f"<p>{line(35)}</p>" if self._chance(0.5) else line(25)
         if kind == "comments":
             inner = heading + "".join(comment() for _ in range(self.random.randint(1, 4)))
         elif kind in ("menu", "sharing"):
             inner = links(2)
         elif kind in ("header", "footer", "sidebar"):
-            inner = heading * (kind == "sidebar") + self._pick(note, [links(6), links(2) + note])
+            inner = heading * (kind != "footer") + self._pick(note, [links(6), links(2) + note])
         else:
             inner = self._pick(note, [heading + note, f"{note} <a>{line(3)}</a>"])
         return self._marked(self._pick(FURNITURE_CUES[kind][0], FURNITURE_CUES[kind]), inner)

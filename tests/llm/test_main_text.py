@@ -15,9 +15,9 @@ from tests.llm.corpora import pages_of, prose, table_rows
 
 LINKS = "<ul><li><a href=/>{m0}</a><li><a href=/a>{m1}</a><li><a href=/b>{m2}</a></ul>"
 STORY = "<h1>{title}</h1><p>{p0}</p><p>{p1}</p><h2>{sub}</h2><p>{p2}</p>"
-# Hand-written layouts, of which the last has no telling tag or name at all.
+# Hand-written layouts, of which the last two have no telling tag or name at all.
 LAYOUTS = {
-    "semantic": f"""<body class="has-sidebar"><header><p>{{n0}}</p><nav>{LINKS}</nav></header>
+    "semantic": f"""<body class="has-sidebar"><header><h1>{{m0}}</h1><nav>{LINKS}</nav></header>
         <main><article>{STORY}</article><section id="comments"><h3>Comments</h3>
         <article class="comment-body"><p>{{n1}}</p></article></section></main>
         <aside><p>{{n2}}</p></aside><form><label>Email</label><input></form><footer>{{n0}}</footer>""",
@@ -25,6 +25,9 @@ LAYOUTS = {
         </div><div class="entry-content"><h1>{{title}}</h1><p>{{p0}}<div class="ad-slot">{{n1}}</div>
         <p>{{p1}}<h2>{{sub}}</h2><p>{{p2}}</div><div class="commentList"><div><p>{{n2}}</div></div>
         <div id="site_footer">{{n1}}</div>""",
+    "wrapped": f"""<form><div class="menu">{LINKS}</div><div class="page with-sidebar">
+        <div class="post">{STORY}</div><div class="widget">{{n0}}</div></div></form>""",
+    "tabular": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; {{m0}} {{m1}}</table>",
     "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2">{STORY}</div>
         <div class="x3">{LINKS}</div><div class="x4">&copy; 2031 {{m0}}. All rights reserved.</div>""",
 }
