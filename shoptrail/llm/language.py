@@ -37,19 +37,25 @@ _LONGEST_NGRAM = 3
 _AFFIX_LENGTHS = (3, 4, 5)
 # A word enters a language's lexicon once the sample has it so often.
 _LEXICON_COUNT = 3
-_RUNS_PER_STEP = 512
+# A training step splices so many runs of each language.
+_RUNS_PER_STEP = 128
 _LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
 class LanguageModel:
-    """A trained field. ``bands`` grades each word of the ``lexicon`` per language; 0 is absent."""
+    """A trained field.
+
+    ``bands`` grades each word of the ``lexicon`` per language, with 0 for absent. ``openings`` are
+    the scores for a text's first word to be in each language, from their shares of the documents.
+    """
 
     languages: list[str]
     lexicon: pd.Index
     bands: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    openings: np.ndarray
 
     def features(self, words: Words) -> list[Bags]:
         """The hashed n-grams of each word, and its affixes and lexicon grades."""
@@ -70,9 +76,10 @@ class LanguageModel:
         """The words of some texts, and a column of language probabilities for each."""
         words = _words_of(texts)
         different, kinds = words.distinct()
-        scores = sum(bags.sums(self.weights) for bags in self.features(different))
+        scores = sum(bags.sums(self.weights) for bags in self.features(different)).take(kinds, 1)
         first = np.diff(words.owners(), prepend=-1) != 0
-        return words, forward_backward(scores.take(kinds, 1), self.transitions, first).labels
+        scores[:, first] += self.openings[:, None]
+        return words, forward_backward(scores, self.transitions, first).labels
 
 
 def train(
@@ -94,11 +101,14 @@ def train(
         *_lexicon(words, labels, len(languages)),
         weights=np.zeros((len(languages), 1 << _BITS), np.float32),
         transitions=np.zeros((len(languages), len(languages)), np.float32),
+        openings=np.log([sample.totals.get(name, 1) for name in languages]),
     )
     optimiser = Adam([model.weights, model.transitions], rate=0.08, steps=steps, floor=0.3)
     random = np.random.default_rng(0)
+    pools = [np.flatnonzero(labels == label) for label in range(len(languages))]
+    text_ends = bounds[1:][owners]
     for _ in range(steps if len(languages) > 1 else 0):
-        chosen, first = _splice(random, labels, bounds[1:][owners])
+        chosen, first = _splice(random, pools, text_ends)
         optimiser.descend(_gradients(model, words.take(chosen), labels[chosen], first))
     return model
 
@@ -169,12 +179,10 @@ def _lexicon(words: Words, labels: np.ndarray, languages: int) -> tuple[pd.Index
 
 
 def _splice(
-    random: np.random.Generator, labels: np.ndarray, text_ends: np.ndarray
+    random: np.random.Generator, pools: list[np.ndarray], text_ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Random runs of words, equally many per language, and where new sequences begin in them."""
-    pools = (np.flatnonzero(labels == label) for label in range(labels.max() + 1))
-    per_language = _RUNS_PER_STEP // (labels.max() + 1) + 1
-    firsts = random.permutation(np.concatenate([random.choice(p, per_language) for p in pools]))
+    firsts = random.permutation(np.concatenate([random.choice(p, _RUNS_PER_STEP) for p in pools]))
     ends = np.minimum(firsts + random.geometric(1 / 12, len(firsts)), text_ends[firsts])
     runs, chosen = expand(firsts, ends)
     sequences = np.cumsum(random.random(len(firsts)) < 0.4)[runs]
