@@ -5,7 +5,9 @@ row per digest, dealt into the same buckets, merged against the index by an anti
 The index itself is never shuffled, so a small delivery stays cheap beside a large history.
 """
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,22 +29,20 @@ class DigestIndex:
         layout = f"{path}/_buckets"
         if not files.exists(spark, layout):
             files.publish(spark, layout, str(buckets or shuffle_partitions(spark)))
-        file_system, folder = files.locate(spark, path)
-        location = file_system.makeQualified(folder).toString()
         self.spark = spark
+        self.path = files.qualify(spark, path)
         self.buckets = int(files.read(spark, layout))
-        self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table} (text_sha256 STRING, keep_id BIGINT)
-            USING parquet CLUSTERED BY (text_sha256) SORTED BY (text_sha256)
-            INTO {self.buckets} BUCKETS LOCATION :location""",
-            {"location": location},
-        )
-        spark.catalog.refreshTable(self.table)
 
     def entries(self) -> DataFrame:
         """Every known ``text_sha256``, with the ``keep_id`` of the document that stays for it."""
-        return self.spark.table(self.table)
+        with self._in_catalog() as table:
+            return self.spark.table(table)
+
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy with one file per bucket, for an index of many deliveries or too few buckets."""
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy._append(self.entries())
+        return copy
 
     def unknown(self, groups: DataFrame) -> DataFrame:
         """Of rows with different ``text_sha256``, those that the index lacks."""
@@ -63,7 +63,7 @@ class DigestIndex:
                 F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
             )
         )
-        self.unknown(groups.drop("group_size")).write.insertInto(self.table)
+        self._append(groups.drop("group_size"))
         verdicts = self._merge(groups.drop("keep_id"), "inner")
         return look_up(digests, verdicts, "text_sha256", ["doc_id"]).selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
@@ -74,6 +74,25 @@ class DigestIndex:
         kept = self.add(documents).where("kept").select(row_key(F.col("text_sha256")))
         return keep_once(documents, row_key(_digest()), kept)
 
+    def _append(self, entries: DataFrame) -> None:
+        with self._in_catalog() as table:
+            self.unknown(entries).write.insertInto(table)
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog. The table is external, so its files stay."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"""CREATE TABLE {table} (text_sha256 STRING, keep_id BIGINT) USING parquet
+            CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {self.buckets} BUCKETS
+            LOCATION :path""",
+            {"path": self.path},
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
+
     def _merge(self, groups: DataFrame, how: str) -> DataFrame:
         dealt = groups.repartition(self.buckets, "text_sha256")
         return dealt.join(self.entries().hint("merge"), "text_sha256", how)

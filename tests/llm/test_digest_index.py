@@ -29,14 +29,16 @@ def test_an_empty_delivery_gives_no_rows(spark, no_documents, tmp_path):
 
 
 def test_a_later_session_adds_only_new_texts_and_may_repeat_itself(spark, tmp_path):
-    earlier = DigestIndex(spark, str(tmp_path), buckets=3)
+    earlier = DigestIndex(spark, str(tmp_path / "index"), buckets=3)
     earlier.add(documents_of(spark, [(1, "old"), (2, "old")]))
-    spark.sql(f"DROP TABLE {earlier.table}")
-    index = DigestIndex(spark, str(tmp_path), buckets=7)
+    later = spark.newSession()
+    index = DigestIndex(later, str(tmp_path / "index"), buckets=7)
     for _ in range(2):
-        verdicts = index.add(documents_of(spark, [(8, "old"), (9, "Old")]))
+        verdicts = index.add(documents_of(later, [(8, "old"), (9, "Old")]))
         assert [row[:4] for row in rows_of(verdicts)] == [(8, 2, 1, False), (9, 9, 1, True)]
     assert (index.buckets, index.entries().count()) == (3, 2)
+    assert rows_of(index.copy_to(str(tmp_path / "copy"), 1).entries()) == rows_of(index.entries())
+    assert len(list(tmp_path.glob("copy/*.parquet"))) == 1
 
 
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
