@@ -5,7 +5,8 @@ Texts are compared as words: runs of letters and digits, without regard to case.
 1. Every word n-gram of a benchmark item is a *seed*. One pass over the corpus counts in how many
    different contexts each seed occurs. Contexts rather than occurrences, because a stock phrase
    has many of them while a leak has few, however often it was copied.
-2. Each item keeps its rare seeds, and always the rarer half of them.
+2. Each item keeps its rare seeds, and always the rarer half of those that are its own. The wording
+   of a template that many items share is no sign of any one of them.
 3. A second pass cuts out the passages around those seeds, and a join on the seeds pairs them with
    the items.
 4. Smith-Waterman alignment scores each pair, which allows for changed, added and lost words.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.words import LETTERS_AND_DIGITS, Words, mix, split_words
 from shoptrail.llm.workers import Columns, bounds_of, expand, map_slices, strings
 from shoptrail.operators.skew import look_up
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, self_contained
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -45,7 +46,7 @@ class Criteria:
     An alignment must score as much as ``share`` of the item would verbatim, but ``enough_words``
     always suffice, and fewer than ``least_words`` only if they are the whole item. Items with fewer
     than ``seed_words`` words are never found. A seed is rare, whatever the item's others, if it has
-    at most ``rare_contexts`` contexts in corpus and benchmark together.
+    at most ``rare_contexts`` contexts in the corpus, and a template's if more items have it.
     """
 
     share: float = 0.5
@@ -55,6 +56,7 @@ class Criteria:
     rare_contexts: int = 16
 
 
+@self_contained
 def find_copies(
     documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
@@ -92,32 +94,11 @@ def find_copies(
     )
 
 
-def flag(documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """A verdict for every row: ``doc_id``, ``contaminated``, and ``n_items`` that it copies.
-
-    The other columns are those of :func:`find_copies` for its most similar item, the lowest in a
-    tie. For a clean row ``similarity`` is 0 and the rest is null.
-    """
-    details = ["item_id", "similarity", "score", "start", "end"]
-    best = F.min_by(F.struct(*details), F.struct(-F.col("similarity"), "item_id"))
-    leaks = (
-        find_copies(documents, benchmark, criteria)
-        .groupBy(F.col("doc_id").alias("leaking_id"))
-        .agg(F.count("*").alias("n_items"), best.alias("best"))
-    )
-    return (
-        documents.select("doc_id")
-        .join(leaks, F.expr("doc_id <=> leaking_id"), "left")
-        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "best.*")
-        .fillna({"n_items": 0, "similarity": 0.0})
-    )
-
-
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The rows whose ``doc_id``, null being one as any other, holds no copy of an item."""
-    leaks = materialize(find_copies(documents, benchmark, criteria).select("doc_id").distinct())
+    leaks = find_copies(documents, benchmark, criteria)
     return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
 
 
@@ -223,15 +204,19 @@ def _rare_seeds(texts: DataFrame, windows: DataFrame, criteria: Criteria) -> Dat
 
     contexts = (
         map_slices(texts.select("text"), run, "seed bigint, context bigint")
-        .union(seeds.select("seed", F.xxhash64("window")))
+        .unionByName(seeds, allowMissingColumns=True)
         .groupBy("seed")
-        .agg(F.approx_count_distinct("context", 0.1).alias("contexts"))
+        .agg(F.approx_count_distinct("context", 0.1), F.count("window"))
+        .toDF("seed", "contexts", "sharers")
+        .withColumn("own", F.col("sharers") <= criteria.rare_contexts)
     )
-    in_window = Window.partitionBy("window").orderBy("contexts", "seed")
+    in_window = Window.partitionBy("window")
+    by_rarity = in_window.orderBy(F.desc("own"), F.expr("contexts + sharers"), "seed")
     return (
         look_up(seeds, materialize(contexts), "seed", ["window"])
-        .withColumn("rank", F.percent_rank().over(in_window))
-        .where(f"rank <= 0.5 OR contexts <= {criteria.rare_contexts}")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .withColumn("half", F.count_if("own").over(in_window) / 2)
+        .where(f"rank <= half + 1 OR (own AND contexts <= {criteria.rare_contexts})")
         .select("seed", "window")
     )
 

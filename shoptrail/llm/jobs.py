@@ -12,8 +12,8 @@ from shoptrail.llm import (
     decontamination,
     language,
     main_text,
-    packing,
     quality,
+    recipes,
     simhash,
     token_counts,
     token_files,
@@ -21,15 +21,10 @@ from shoptrail.llm import (
 )
 from shoptrail.llm.digest_index import DigestIndex
 from shoptrail.llm.encoding import vocabulary_path
+from shoptrail.llm.recipes import held_out
 from shoptrail.sources.scratch import output_path
 from shoptrail.sources.tables import open_table
 
-TRAINING_VOCABULARY = "word_bpe_49k.json"
-COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
-# The ids that end a document in the token stream and in packed sequences.
-STREAM_END_ID = 2
-SEQUENCE_END_ID = 1
-
 
 def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, learning from those that aren't held out."""
@@ -54,14 +49,15 @@ def extract_articles(spark: SparkSession, source: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for quality, learning from the labels that aren't held out."""
-    scores = quality.score(open_table(spark, source, "documents"), quality_model(spark, source))
+    model = recipes.quality_model(spark, source)
+    scores = quality.score(open_table(spark, source, "documents"), model)
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", held_out(), "score", predicted)
 
 
 def count_line_tokens(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Count every document's tokens, and attribute them to its lines."""
-    vocabulary = vocabulary_path(COUNTING_VOCABULARY, tokenizers)
+    vocabulary = vocabulary_path(recipes.COUNTING_VOCABULARY, tokenizers)
     return token_counts.count_by_line(open_table(spark, source, "documents"), vocabulary)
 
 
@@ -70,21 +66,21 @@ def export_token_ids(
 ) -> DataFrame:
     """Write all documents as bit-packed token ids, and report each as read from the files."""
     folder = output_path(spark, output, "tokens")
-    vocabulary = vocabulary_path(TRAINING_VOCABULARY, tokenizers)
+    vocabulary = vocabulary_path(recipes.TRAINING_VOCABULARY, tokenizers)
     documents = open_table(spark, source, "documents")
-    token_files.write_tokens(documents, folder, vocabulary, STREAM_END_ID)
-    return _with_checksum(token_files.read_tokens(spark, folder))
+    token_files.write_tokens(documents, folder, vocabulary, recipes.STREAM_END_ID)
+    return recipes.with_checksum(token_files.read_tokens(spark, folder))
 
 
 def pack_sequences(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and report the place of each piece."""
-    return sequence_layout(open_table(spark, source, "documents"), tokenizers)
+    return recipes.sequence_layout(open_table(spark, source, "documents"), tokenizers)
 
 
-def flag_benchmark_copies(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for every document whether it holds a copy of a benchmark item, and where."""
+def find_benchmark_copies(spark: SparkSession, source: str) -> DataFrame:
+    """List every document that holds a copy of a benchmark item, with the item and the place."""
     documents, benchmark = (open_table(spark, source, name) for name in ("documents", "benchmark"))
-    return decontamination.flag(documents, benchmark)
+    return decontamination.find_copies(documents, benchmark)
 
 
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -104,24 +100,3 @@ def group_exact_copies(spark: SparkSession, source: str, output: str | None = No
     """Add all documents to a digest index, and tell for each which copy of its text stays."""
     index = DigestIndex(spark, output_path(spark, output, "digests"))
     return index.add(open_table(spark, source, "documents"))
-
-
-def held_out() -> Column:
-    """Whether a document is in the quarter, by the checksum of its id, that no model learns."""
-    return F.expr("crc32(binary(string(doc_id))) % 4 <=> 2").alias("held_out")
-
-
-def quality_model(spark: SparkSession, source: str) -> quality.QualityModel:
-    """The classifier that a source's labels teach, apart from the held-out ones."""
-    labels = open_table(spark, source, "labels").where(~held_out())
-    return quality.train(open_table(spark, source, "documents"), labels)
-
-
-def sequence_layout(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The pieces of some documents with their places, and a checksum instead of their ids."""
-    vocabulary = vocabulary_path(TRAINING_VOCABULARY, tokenizers)
-    return packing.place(_with_checksum(packing.cut_pieces(documents, vocabulary, SEQUENCE_END_ID)))
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -25,7 +25,7 @@ from shoptrail.llm.words import split_at_spaces
 from shoptrail.llm.workers import Columns, bounds_of, expand, map_partitions, map_slices
 from shoptrail.operators.graphs import components
 from shoptrail.operators.skew import look_up
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, self_contained
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -37,6 +37,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitord
 _FRONTIER = 1 << 16
 
 
+@self_contained
 def cluster(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

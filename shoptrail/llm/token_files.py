@@ -28,9 +28,9 @@ from shoptrail.llm.workers import (
     Columns,
     bounds_of,
     create_file,
+    file_uri,
     map_partitions,
     open_file,
-    qualified,
     slices,
     stretches,
 )
@@ -128,7 +128,7 @@ def write_tokens(
     equal ids go by the hash of their text, and a repeated row is written again. A file is closed
     once it has ``file_ids`` ids, or a document for every 256 of those.
     """
-    base = qualified(documents.sparkSession, folder)
+    base = file_uri(documents.sparkSession, folder)
     bits = max(load_encoder(vocabulary).size - 1, end_id, 1).bit_length()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -164,7 +164,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are a binary value of little-endian unsigned 32-bit integers.
     """
-    base = qualified(spark, folder)
+    base = file_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -190,7 +190,7 @@ def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     Only the blocks that a range touches are read, and it may cross documents and files. Equal
     ranges give one row. A range is cut to the stream, and gives no row if nothing remains.
     """
-    base = qualified(ranges.sparkSession, folder)
+    base = file_uri(ranges.sparkSession, folder)
     manifest = read_manifest(ranges.sparkSession, folder)
     total = manifest.agg(F.sum("n_tokens")).first()[0] or 0
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.workers import Columns, create_file, map_partitions, open_file, qualified, slices
+from shoptrail.llm.workers import Columns, create_file, file_uri, map_partitions, open_file, slices
 from shoptrail.operators.skew import look_up, shuffle_partitions
 from shoptrail.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def write_archives(
     without the payload. A null id counts as the smallest, and a repeated row is written again.
     Records carry their ``page_id`` in a field of their own; one without a URL gets ``about:blank``.
     """
-    base = qualified(pages.sparkSession, folder)
+    base = file_uri(pages.sparkSession, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = (
         pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(nvl(html, '')) AS payload")
@@ -107,7 +107,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     ``payload_digest`` in hex, and ``payload``. A revisit has no payload, but its size and digest,
     and the ``page_id`` that it refers to. A damaged record fails its checksum and raises.
     """
-    base = qualified(selected.sparkSession, folder)
+    base = file_uri(selected.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         entries = chain.from_iterable(batch.to_pylist() for batch in batches)

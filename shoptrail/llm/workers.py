@@ -37,9 +37,9 @@ def supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = qualified(spark, f"{new_folder(spark, 'code')}.zip")
+        path = f"{new_folder(spark, 'code')}.zip"
         files.create(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(file_uri(spark, path))
     _supplied.add(spark.sparkContext)
 
 
@@ -61,6 +61,7 @@ def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, text: str = "text"
 ) -> DataFrame:
     """Apply a function to all rows, in :func:`slices` by the column ``text``."""
+    rows = rows.withColumn(text, rows[text].cast("string"))
     return map_partitions(rows, lambda batches: map(function, slices(batches, text)), schema)
 
 
@@ -97,8 +98,8 @@ def strings(texts: pa.Array) -> list[str]:
     return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist()]
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as Spark resolves it, with its scheme, so that it means the same in every task."""
+def file_uri(spark: SparkSession, path: str) -> str:
+    """The URI of a path as Spark resolves it, which means the same in every task."""
     file_system, location = files.locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

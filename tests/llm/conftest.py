@@ -4,7 +4,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoptrail.llm.encoding import vocabulary_path
-from shoptrail.llm.jobs import TRAINING_VOCABULARY
+from shoptrail.llm.recipes import TRAINING_VOCABULARY
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of
 
 

@@ -1,12 +1,13 @@
 """Alignment against the textbook recurrence, and planted copies of benchmark items."""
 
+import random
 import re
 
 import numpy as np
 
 from shoptrail.llm import decontamination, jobs
 from shoptrail.llm.decontamination import GAP, MATCH, MISMATCH
-from shoptrail.sources.tables import small_frame
+from shoptrail.sources.tables import open_table, small_frame
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, table_rows
 
@@ -32,16 +33,39 @@ def test_alignments_equal_the_textbook_recurrence():
         assert plain_score(item, passage[first + 1 : end]) < score
 
 
-def test_the_job_flags_exactly_the_documents_that_hold_an_item(spark, medium):
+def test_the_job_lists_exactly_the_documents_that_hold_an_item(spark, medium):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
 
-    items = [plain(text) for (text,) in table_rows(medium, "benchmark", "text")]
+    items = {n: plain(text) for n, text in table_rows(medium, "benchmark", "item_id", "text")}
     texts = {n: plain(text) for n, text in table_rows(medium, "documents", "doc_id", "text")}
-    expected = {n: sum(item in text for item in items) for n, text in texts.items()}
-    rows = jobs.flag_benchmark_copies(spark, medium).collect()
-    assert {row.doc_id: row.n_items for row in rows} == expected and any(expected.values())
-    assert all(row.contaminated == row.similarity == (row.n_items > 0) for row in rows)
+    expected = [(n, item, 1) for n in texts for item in items if items[item] in texts[n]]
+    assert sorted(row[:3] for row in jobs.find_benchmark_copies(spark, medium).collect()) == expected
+    assert expected
+
+
+def test_seeds_miss_hardly_any_copy_that_aligning_all_pairs_finds(spark, large):
+    chance, items = random.Random(0), dict(table_rows(large, "benchmark", "item_id", "text"))
+    words = {n: re.findall(r"\w+", text.lower()) for n, text in items.items()}
+
+    def edited(word):
+        return chance.choices([[word], [], ["other"], [word, "extra"]], [80, 5, 10, 5])[0]
+
+    copies = {n: [new for word in words[n] for new in edited(word)] for n in items}
+    needed = {n: MATCH * min(max(len(words[n]) / 2, 8), 13) for n in items}
+    expected = {(-n - 1, n) for n in items if plain_score(words[n], copies[n]) >= needed[n]}
+    planted = small_frame(spark, [(-n - 1, " ".join(copies[n])) for n in items], ITEMS)
+    corpus = open_table(spark, large, "documents").select("doc_id", "text").union(planted)
+    found = decontamination.find_copies(corpus, open_table(spark, large, "benchmark"))
+    pairs = {row[:2] for row in found.where("doc_id < 0").collect()}
+    assert pairs <= expected and len(pairs) >= 0.99 * len(expected) > 190
+
+
+def test_a_template_that_many_items_share_flags_nothing_by_itself(spark):
+    template = prose(0, 40)
+    items = small_frame(spark, [(n, f"{template} {prose(n, 6)}") for n in range(1, 50)], ITEMS)
+    documents = documents_of(spark, [(1, template), (2, f"{template} {prose(7, 6)}")])
+    assert [row[:3] for row in decontamination.find_copies(documents, items).collect()] == [(2, 7, 1)]
 
 
 def test_edited_and_much_copied_leaks_are_found_and_stock_phrases_are_not(unmerged):
@@ -75,10 +99,8 @@ def test_edited_and_much_copied_leaks_are_found_and_stock_phrases_are_not(unmerg
 def test_odd_rows_on_both_sides(spark):
     items = [(None, prose(1, 60)), (1, None), (2, ""), (3, "one two"), *[(4, prose(2, 30))] * 2]
     documents, benchmark = documents_of(spark, ODD_DOCUMENTS), small_frame(spark, items, ITEMS)
-    verdicts = rows_of(decontamination.flag(documents, benchmark))
-    assert len(verdicts) == len(ODD_DOCUMENTS)
-    leaking = [(n, True, 1, None) for n in (-9, 8, 8)] + [(None, True, 1, 4)] * 2
-    assert [row[:4] for row in verdicts if row[1]] == leaking
+    found = rows_of(decontamination.find_copies(documents, benchmark))
+    assert [row[:3] for row in found] == [(-9, None, 1), (8, None, 1), (None, 4, 1)]
     kept = decontamination.drop_contaminated(documents, benchmark)
     assert rows_of(kept) == rows_of(documents.where("doc_id NOT IN (-9, 8)"))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.llm import jobs, language
+from shoptrail.llm import jobs, language, recipes
 from shoptrail.llm.chain import forward_backward
 from shoptrail.llm.fitting import sample_texts
 from shoptrail.sources.tables import open_table
@@ -59,7 +59,7 @@ def test_held_out_documents_get_their_language(spark, medium):
 
 
 def test_held_out_labels_have_no_say(spark, small, tmp_path):
-    scrambled = F.when(jobs.held_out(), "xx").otherwise(F.col("lang"))
+    scrambled = F.when(recipes.held_out(), "xx").otherwise(F.col("lang"))
     documents = open_table(spark, small, "documents").withColumn("lang", scrambled)
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     changed, usual = (rows_of(jobs.identify_languages(spark, s)) for s in (str(tmp_path), small))

@@ -9,7 +9,7 @@ from math import ceil, log2
 import numpy as np
 import pytest
 
-from shoptrail.llm import jobs, packing
+from shoptrail.llm import jobs, packing, recipes
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, table_rows
 
@@ -89,7 +89,7 @@ def test_odd_rows_come_back_from_their_sequences(odd_documents, no_documents, vo
     ]
     pieces = [(n, ids) for n, text in ODD_DOCUMENTS for ids in batched([*encode(text), 1], 64)]
     assert_same_rows(found, pieces)
-    assert jobs.sequence_layout(no_documents).isEmpty()
+    assert recipes.sequence_layout(no_documents).isEmpty()
 
 
 def test_places_do_not_depend_on_the_partitions_when_most_pieces_are_equally_long(unmerged):

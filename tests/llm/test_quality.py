@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.llm import jobs, quality
+from shoptrail.llm import jobs, quality, recipes
 from shoptrail.sources.tables import open_table, small_frame
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, table_rows
@@ -38,11 +38,11 @@ def test_held_out_labels_are_predicted(spark, medium):
 
 
 def test_held_out_labels_have_no_say(spark, small, tmp_path):
-    flipped = F.when(jobs.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    flipped = F.when(recipes.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = open_table(spark, small, "labels").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     open_table(spark, small, "documents").write.parquet(str(tmp_path / "documents.parquet"))
-    changed, usual = (jobs.quality_model(spark, source) for source in (str(tmp_path), small))
+    changed, usual = (recipes.quality_model(spark, source) for source in (str(tmp_path), small))
     assert (changed.embeddings == usual.embeddings).all() and (changed.bias == usual.bias).all()
 
 

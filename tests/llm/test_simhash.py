@@ -77,11 +77,17 @@ def test_crowded_cells_are_divided_without_losing_a_link(unmerged, monkeypatch):
     prints = list(enumerate(swarm(random.Random(5), 700)))
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints]
     given = small_frame(unmerged, signed, "doc_id bigint, fingerprint bigint")
-    cells, divided = simhash._cells, []
+    cells, largest = simhash._cells, []
+
+    def measured_cells(*arguments):
+        members = cells(*arguments)
+        largest.extend(members.groupBy("cell").count().agg({"count": "max"}).first())
+        return members
+
     monkeypatch.setattr(simhash, "fingerprints", lambda rows, _: rows)
-    monkeypatch.setattr(simhash, "_cells", lambda *a: divided.append(cells(*a)) or divided[0])
+    monkeypatch.setattr(simhash, "_cells", measured_cells)
     assert_same_rows(clusters_of(simhash.cluster(given, cell_rows=12)), plain_clusters(prints))
-    assert divided[0].groupBy("cell").count().where("count > 12").isEmpty()
+    assert largest[0] <= 12
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
