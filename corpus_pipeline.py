@@ -5,17 +5,19 @@ tables. All but the last return some of those rows with all their columns. A nul
 empty and a null ``doc_id`` as an id like any other; no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.llm import decontamination, jobs, quality, simhash
+from shoptrail.llm import decontamination, quality, recipes, simhash
 from shoptrail.llm.digest_index import DigestIndex
-from shoptrail.sources.scratch import materialize, new_folder
+from shoptrail.sources.scratch import new_folder, self_contained
 from shoptrail.sources.tables import open_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what scores 0.7 or more under the source's labels; everything if it has none."""
-    return quality.keep_good(docs, jobs.quality_model(spark, sf_dir))
+    return quality.keep_good(docs, recipes.quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens, and return the place of each piece."""
-    return jobs.sequence_layout(docs)
+    return recipes.sequence_layout(docs)
 
 
 STAGES = [
@@ -48,8 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply all stages to the source's ``documents``.
+
+    Each result is written to the shared folder as Parquet and read again, and the stage's own
+    intermediate tables are then released.
+    """
     docs = open_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = self_contained(partial(stage, spark))(docs, sf_dir)
     return docs
