@@ -85,11 +85,12 @@ def find_copies(
     match = f"""struct(
         score / ({MATCH} * words) AS similarity, score, origin + start AS start, origin + end AS end
     )"""
+    merit = "(match.similarity, match.score, -match.start, -match.end)"
     return (
         look_up(passages.select("doc_id", "passage", "origin"), found, "passage", ["doc_id"])
         .select("doc_id", "item_id", F.expr(match).alias("match"))
         .groupBy("doc_id", "item_id")
-        .agg(F.expr("max_by(match, (match.similarity, match.score, -match.start, -match.end)) best"))
+        .agg(F.max_by("match", F.expr(merit)).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
 
@@ -137,7 +138,8 @@ def _excerpts(
     texts: list[str], words: Words, owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray
 ) -> tuple[list[str], np.ndarray]:
     """The text of some ranges of words, and where each begins in its whole text."""
-    low, high = (edge - words.origins[owners] for edge in (words.start[firsts], words.end[ends - 1]))
+    origins = words.origins[owners]
+    low, high = words.start[firsts] - origins, words.end[ends - 1] - origins
     return [texts[owner][a:b] for owner, a, b in zip(owners, low, high)], low
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shoptrail.llm.words import split_at_spaces
-from shoptrail.llm.workers import bounds_of, stretches, strings
+from shoptrail.llm.workers import stretches, strings
 
 # Ids travel between operators as binary values of this element type.
 ID_TYPE = np.dtype("<u4")
@@ -22,7 +22,7 @@ _LONGEST_WORD = 40
 _CALL_BYTES = 2048
 # New words are encoded in one text with this rare word between them, as every call has its price.
 _DIVIDER = "^"
-_PROBE = " It's  3.14, \t(naïve)\r\n\nΟΔΟΣ ́e 語\x0b-\x0c- of the "
+_PROBE = " It's  3.14, \t(naïve)\r\n\nΟΔΟΣ \u0301e 語\x0b-\x0c- of the "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -66,7 +66,7 @@ def split_blocks(html: str, known: frozenset[str] | None = None) -> list[Block]:
     Any text is accepted: missing end tags are implied and stray ones ignored.
     """
     splitter = _Splitter(known)
-    splitter.feed(_HUGE_REFERENCE.sub("�", html).replace("<![", "<!("))
+    splitter.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace("<![", "<!("))
     splitter.close()
     splitter.end_block()
     return splitter.blocks

@@ -158,8 +158,8 @@ def spans(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "score": sum_runs(chances.max(0).astype(float), bounds) / np.diff(bounds),
         }
 
-    rows = documents.select("doc_id", "text")
-    return map_slices(rows, run, "doc_id bigint, start bigint, end bigint, lang string, score double")
+    schema = "doc_id bigint, start bigint, end bigint, lang string, score double"
+    return map_slices(documents.select("doc_id", "text"), run, schema)
 
 
 def _words_of(texts: list[str]) -> Words:

@@ -56,7 +56,7 @@ class BiLstm:
             by_output += step.hidden.mT @ error
             hidden = by_hidden[:, :active] + error * self.output.mT
             cell = by_cell[:, :active] + hidden * show * (1 - step.squashed**2)
-            opened = (cell * candidate, cell * step.cell_before, hidden * step.squashed, cell * admit)
+            opened = cell * candidate, cell * step.cell_before, hidden * step.squashed, cell * admit
             slopes = step.gates * (1 - step.gates)
             slopes[..., 3 * self.size :] = 1 - candidate**2
             by_gates = np.concatenate(opened, axis=2) * slopes

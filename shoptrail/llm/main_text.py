@@ -90,8 +90,8 @@ def fit(examples: list[tuple[list[Block], list[bool]]], steps: int) -> BlockLabe
     embeddings = random.normal(0, 0.02, (parts[0][0].shape[1], _WIDTH)).astype(np.float32)
     lstm = BiLstm(_WIDTH, _CELLS, random)
     optimiser = Adam([embeddings, *lstm.parameters()], rate=0.02, steps=steps, floor=1e-5)
-    for _ in range(steps):
-        vectors, labels = zip(*(parts[n] for n in random.integers(len(parts), size=_PAGES_PER_STEP)))
+    for chosen in random.integers(len(parts), size=(steps, _PAGES_PER_STEP)):
+        vectors, labels = zip(*(parts[number] for number in chosen))
         lengths, vectors = np.array(list(map(len, labels))), np.vstack(vectors, dtype=np.float32)
         by_inputs, by_lstm = lstm.gradients(vectors @ embeddings, lengths, np.concatenate(labels))
         optimiser.descend([vectors.T @ by_inputs, *by_lstm])
@@ -132,14 +132,14 @@ def _frequent_names(pages: list[list[Block]]) -> dict[str, int]:
 
 
 def _shapes(blocks: list[Block]) -> np.ndarray:
-    """For a page's blocks: length, links, punctuation, nesting, and their parent's share of text."""
+    """For a page's blocks: length, links, punctuation, nesting, and the parent's share of text."""
     if not blocks:
         return np.empty((0, 8), np.float32)
-    texts, _, parents, depths, shared, links = (np.array(f, object) for f in zip(*blocks))
-    depths, shared, links = depths.astype(int), shared.astype(int), links.astype(float)
+    texts, _, *numbers = zip(*blocks)
+    parents, depths, shared, links = map(np.array, numbers)
     sizes = np.array(list(map(len, texts)))
     prose = sizes * (1 - links)
-    with_siblings = np.bincount(parents.astype(int), prose)[parents.astype(int)]
+    with_siblings = np.bincount(parents, prose)[parents]
     measures = [
         np.log(sizes) / 2 - 2,
         links,

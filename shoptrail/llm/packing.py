@@ -87,9 +87,8 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     row = F.struct("*").alias("row")
     carried = pieces.drop("sequence_id", "offset").select(F.col("length").cast("bigint"), row)
-    dealt = materialize(
-        carried.withColumn("lot", F.xxhash64("row")).withColumn("lane", F.pmod("lot", F.lit(_LANES)))
-    )
+    lot = F.xxhash64("row")
+    dealt = materialize(carried.withColumns({"lot": lot, "lane": F.pmod(lot, F.lit(_LANES))}))
     lanes = materialize(dealt.groupBy("length", "lane").count())
     counts = dict(lanes.groupBy("length").agg(F.sum("count")).take(capacity + 1))
     schema = ", ".join(f"{name} bigint" for name in Run._fields)

@@ -113,7 +113,8 @@ def count_by_field(
 def allocate(tokens: Spans, sections: Spans, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens count for each of some disjoint sections, and how many of those cross it."""
     first = np.searchsorted(tokens.end, sections.start, "right")
-    end = np.where(sections.end > sections.start, np.searchsorted(tokens.start, sections.end), first)
+    filled = sections.end > sections.start
+    end = np.where(filled, np.searchsorted(tokens.start, sections.end), first)
     inner_first = np.clip(np.searchsorted(tokens.start, sections.start), first, end)
     inner_end = np.clip(np.searchsorted(tokens.end, sections.end, "right"), inner_first, end)
     section, token = np.hstack([expand(first, inner_first), expand(inner_end, end)])

@@ -69,7 +69,7 @@ def write_archives(
     large = materialize(rows.where(f"size >= {revisit_bytes}").drop("payload", "size"))
     originals = (
         large.groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url", "key")).alias("original"))
+        .agg(F.expr("count(*) AS copies"), F.expr("max((page_id, url, key)) AS original"))
         .where("copies > 1")
     )
     revisits = look_up(large, originals, "digest", ["page_id"]).where("key != original.key")

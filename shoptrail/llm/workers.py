@@ -1,7 +1,6 @@
 """Running NumPy code inside Spark tasks, on slices of bounded size."""
 
 import io
-import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping

@@ -32,7 +32,7 @@ ODD_DOCUMENTS = [
     (4, "12 34 ... 😀"),
     (5, "One"),
     (6, "one  TWO"),
-    (7, "Ünïcödé İstanbul ΟΔΟΣ é́ ́x 火锅　店 a\x00b \x1c\x85 it's <|endoftext|>"),
+    (7, "Ünï İz ΟΔΟΣ é\u0301 \u0301x 火锅\u3000店\u00a0a\x00b \x1c\x85 it's <|endoftext|>"),
     (8, prose(1, 60)),
     (8, prose(1, 60)),
     (-9, prose(1, 60)),
@@ -44,7 +44,7 @@ ODD_DOCUMENTS = [
 ]
 
 
-def documents_of(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
+def documents_of(spark: SparkSession, rows, schema="doc_id bigint, text string") -> DataFrame:
     """Rows in several partitions, with further columns whose names could get in the way."""
     extra = {name: F.lit(name) for name in CLASHING}
     return small_frame(spark, rows, schema).repartition(3).withColumns(extra)

@@ -40,8 +40,8 @@ def test_the_job_lists_exactly_the_documents_that_hold_an_item(spark, medium):
     items = {n: plain(text) for n, text in table_rows(medium, "benchmark", "item_id", "text")}
     texts = {n: plain(text) for n, text in table_rows(medium, "documents", "doc_id", "text")}
     expected = [(n, item, 1) for n in texts for item in items if items[item] in texts[n]]
-    assert sorted(row[:3] for row in jobs.find_benchmark_copies(spark, medium).collect()) == expected
-    assert expected
+    found = jobs.find_benchmark_copies(spark, medium).collect()
+    assert found and sorted(row[:3] for row in found) == expected
 
 
 def test_seeds_miss_hardly_any_copy_that_aligning_all_pairs_finds(spark, large):
@@ -65,7 +65,8 @@ def test_a_template_that_many_items_share_flags_nothing_by_itself(spark):
     template = prose(0, 40)
     items = small_frame(spark, [(n, f"{template} {prose(n, 6)}") for n in range(1, 50)], ITEMS)
     documents = documents_of(spark, [(1, template), (2, f"{template} {prose(7, 6)}")])
-    assert [row[:3] for row in decontamination.find_copies(documents, items).collect()] == [(2, 7, 1)]
+    found = decontamination.find_copies(documents, items).collect()
+    assert [row[:3] for row in found] == [(2, 7, 1)]
 
 
 def test_edited_and_much_copied_leaks_are_found_and_stock_phrases_are_not(unmerged):

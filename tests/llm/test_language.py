@@ -84,14 +84,15 @@ def test_the_whole_text_decides(spark, model):
 def test_odd_rows_get_a_learned_language_or_none(odd_documents, no_documents, model):
     rows = rows_of(language.identify(odd_documents, model))
     assert len(rows) == len(ODD_DOCUMENTS) and model.languages == ["aa", "bb"]
-    assert [(n, score) for n, name, score in rows if name == "und"] == [(n, 0) for n in (1, 2, 3, 4)]
+    assert [row for row in rows if row[1] == "und"] == [(n, "und", 0) for n in (1, 2, 3, 4)]
     assert all(0.5 <= score <= 1 for _, name, score in rows if name != "und")
     assert language.identify(no_documents, model).isEmpty()
 
 
 def test_without_labels_every_text_is_undetermined(spark, odd_documents):
     untrained = language.train(documents_of(spark, [], LABELLED))
-    assert {row.lang_pred for row in language.identify(odd_documents, untrained).collect()} == {"und"}
+    rows = language.identify(odd_documents, untrained).collect()
+    assert {row.lang_pred for row in rows} == {"und"}
 
 
 def test_a_sample_keeps_its_bounds_and_rare_labels_whatever_the_partitions(spark):

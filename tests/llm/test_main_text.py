@@ -20,16 +20,19 @@ LAYOUTS = {
     "semantic": f"""<body class="has-sidebar"><header><h1>{{m0}}</h1><nav>{LINKS}</nav></header>
         <main><article>{STORY}</article><section id="comments"><h3>Comments</h3>
         <article class="comment-body"><p>{{n1}}</p></article></section></main>
-        <aside><p>{{n2}}</p></aside><form><label>Email</label><input></form><footer>{{n0}}</footer>""",
-    "named": f"""<div id="cookieBanner">{{n0}} <button>OK</button></div><div class="top-menu">{LINKS}
-        </div><div class="entry-content"><h1>{{title}}</h1><p>{{p0}}<div class="ad-slot">{{n1}}</div>
+        <aside><p>{{n2}}</p></aside><form><label>Email</label><input></form>
+        <footer>{{n0}}</footer>""",
+    "named": f"""<div id="cookieBanner">{{n0}} <button>OK</button></div>
+        <div class="top-menu">{LINKS}</div><div class="entry-content"><h1>{{title}}</h1>
+        <p>{{p0}}<div class="ad-slot">{{n1}}</div>
         <p>{{p1}}<h2>{{sub}}</h2><p>{{p2}}</div><div class="commentList"><div><p>{{n2}}</div></div>
         <div id="site_footer">{{n1}}</div>""",
     "wrapped": f"""<form><div class="menu">{LINKS}</div><div class="page with-sidebar">
         <div class="post">{STORY}</div><div class="widget">{{n0}}</div></div></form>""",
     "tabular": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; {{m0}} {{m1}}</table>",
     "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2">{STORY}</div>
-        <div class="x3">{LINKS}</div><div class="x4">&copy; 2031 {{m0}}. All rights reserved.</div>""",
+        <div class="x3">{LINKS}</div>
+        <div class="x4">&copy; 2031 {{m0}}. All rights reserved.</div>""",
 }
 
 
@@ -51,7 +54,7 @@ def marked_article(page: str) -> str:
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ("<div>a<p>b</p>c</div></div>d", ["a", "b", "c", "d"]),
         ('<ul><li>a<li><a title="x>y">b</a></ul>1 < 2', ["a", "b", "1 < 2"]),
-        ("<![weird]><p>&#x1F600;&#" + "9" * 5000 + ";<svg><text>no</text></svg>", ["😀�"]),
+        ("<![weird]><p>&#x1F600;&#" + "9" * 5000 + ";<svg><text>no</text></svg>", ["😀\ufffd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
     ids=["inline", "unread", "nested", "implied", "broken", "deep"],

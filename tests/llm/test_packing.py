@@ -84,8 +84,8 @@ def test_odd_rows_come_back_from_their_sequences(odd_documents, no_documents, vo
     placed = packing.place(packing.cut_pieces(odd_documents, vocabulary, 1, 64), 64)
     found = [
         (doc_id, tuple(ids.tolist()))
-        for row in packing.assemble(placed).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for _, doc_ids, offsets, joined in packing.assemble(placed).collect()
+        for doc_id, ids in zip(doc_ids, np.split(np.frombuffer(joined, "<u4"), offsets[1:]))
     ]
     pieces = [(n, ids) for n, text in ODD_DOCUMENTS for ids in batched([*encode(text), 1], 64)]
     assert_same_rows(found, pieces)

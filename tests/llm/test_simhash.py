@@ -49,7 +49,7 @@ def swarm(chance: random.Random, size: int) -> list[int]:
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 5])
 def test_the_trie_join_finds_each_close_pair_once(monkeypatch, max_distance):
     monkeypatch.setattr(simhash, "_FRONTIER", 500)
-    cells = [sorted(set(swarm(random.Random(seed), size))) for seed, size in enumerate([300, 2, 90])]
+    cells = [sorted(set(swarm(random.Random(size), size))) for size in (300, 2, 90)]
     prints, bounds = sum(cells, []), np.cumsum([0, *map(len, cells)])
     found = simhash.close_pairs(np.array(prints, np.uint64), bounds, max_distance)
     assert sorted(pair for chunk in found for pair in zip(*chunk)) == [
@@ -92,7 +92,8 @@ def test_crowded_cells_are_divided_without_losing_a_link(unmerged, monkeypatch):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(7, 20_000)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (4, text.upper()), (9, prose(8, 50))]
-    documents = documents_of(spark, [*rows, (None, prose(9, 50)), (20, None), (21, " ")])
+    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (4, text.upper())]
+    rows += [(9, prose(8, 50)), (None, prose(9, 50)), (20, None), (21, " ")]
+    documents = documents_of(spark, rows)
     expected = documents.where("doc_id IS NULL OR doc_id IN (3, 9, 20)").distinct()
     assert rows_of(simhash.drop_near_copies(documents)) == rows_of(expected)

@@ -44,7 +44,7 @@ def test_misfits_and_cut_off_files_are_refused():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" \n^'sΣ1.́ ") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(st.sampled_from(" \n^'sΣ1.\u0301\u00a0") | st.characters(codec="utf-8"))))
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, encode, texts):
     encoder = load_encoder(vocabulary)
     ids, bounds = encoder.encode(pa.array([None, *texts], pa.string()), 2)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from shoptrail.llm import words, workers
 
-some_texts = st.lists(st.text("ab AÉé1,.\n\t火 \x00😀", max_size=30), max_size=5)
+some_texts = st.lists(st.text("ab AÉé1,.\n\t火\u00a0\x00😀", max_size=30), max_size=5)
 quickly = settings(deadline=None, database=None)
 
 
@@ -44,4 +44,4 @@ def test_stretches_stay_within_their_limit_unless_one_element_exceeds_it():
 
 def test_bytes_that_are_not_utf8_are_replaced():
     broken = pa.array([b"a\xffb", None]).view(pa.string())
-    assert workers.strings(broken) == ["a�b", ""]
+    assert workers.strings(broken) == ["a\ufffdb", ""]
