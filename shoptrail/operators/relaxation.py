@@ -41,11 +41,14 @@ def refine(links: DataFrame, constants: DataFrame) -> Iterator[DataFrame]:
         *(f"0D AS {name}" for name in systems),
         *(f"double({name}) AS {name}_0" for name in systems),
     )
+    lowest = dict.fromkeys(systems, np.inf)
     while True:
         for step in range(_STEPS):
             state = _step(moves, state, systems, step)
-        walked = checkpoint(state)
-        columns = (column for name in systems for column in _extrapolate(walked, name))
+        walked, columns = checkpoint(state), []
+        for name in systems:
+            estimate, residual, lowest[name] = _extrapolate(walked, name, lowest[name])
+            columns += [f"{estimate} AS {name}", f"{residual} AS {name}_0"]
         state = walked.selectExpr("node", "lanes", *columns)
         yield state
 
@@ -63,12 +66,12 @@ def _step(moves: DataFrame, state: DataFrame, systems: Sequence[str], step: int)
     )
 
 
-def _extrapolate(walked: DataFrame, name: str) -> tuple[str, str]:
-    """SQL for a system's next estimate and its residual.
+def _extrapolate(walked: DataFrame, name: str, lowest: float) -> tuple[str, str, float]:
+    """SQL for a system's next estimate and its residual, and the new value of ``lowest``.
 
     Plain iteration adds the residuals of all steps to the estimate. Weighting them by least squares
-    (GMRES; Saad and Schultz, 1986) needs far fewer steps; it is taken whenever it leaves less
-    residual, so convergence is never slower.
+    (GMRES; Saad and Schultz, 1986) needs far fewer steps, but can stall. So it is taken only if it
+    leaves less residual than plain iteration, and than the ``lowest`` that it has left before.
     """
     residuals = [f"{name}_{step}" for step in range(_STEPS + 1)]
     terms = [*(f"({now} - {then})" for now, then in pairwise(residuals)), residuals[0]]
@@ -87,6 +90,5 @@ def _extrapolate(walked: DataFrame, name: str) -> tuple[str, str]:
         return name + "".join(gained), residuals[0] + "".join(lost)
 
     options = [weighted(np.ones(_STEPS)), weighted(fitted)]
-    norms = walked.selectExpr(*(f"nvl(sum(abs({left})), 0)" for _, left in options)).first()
-    estimate, residual = options[np.argmin(norms)]
-    return f"{estimate} AS {name}", f"{residual} AS {residuals[0]}"
+    plain, best = walked.selectExpr(*(f"nvl(sum(abs({left})), 0)" for _, left in options)).first()
+    return (*options[1], best) if best < min(plain, 0.99 * lowest) else (*options[0], lowest)
