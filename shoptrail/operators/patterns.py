@@ -74,8 +74,8 @@ def page_sequences(
 ) -> DataFrame:
     """The sequences of two to ``longest`` pages that enough paths contain, with any detours.
 
-    PrefixSpan needs each path in one row. So each is first replaced, by hour, by day and as a whole,
-    with a path of bounded length that contains exactly the same sequences.
+    PrefixSpan needs each path in one row. So each is first replaced, by hour, by day and as a
+    whole, with a path of bounded length that contains exactly the same sequences.
     """
     if not 2 <= longest <= 4:
         raise ValueError("sequences have two to four pages")

@@ -23,7 +23,7 @@ def corrections(actions: DataFrame) -> DataFrame:
         having(actions, "search_keyword")
         .groupBy("search_keyword")
         .agg(F.count("*").alias("search_count"))
-        .withColumn("plain_form", F.trim(F.regexp_replace(lowered, "[\t-\r 　]+", " ")))
+        .withColumn("plain_form", F.trim(F.regexp_replace(lowered, "[\t-\r \u3000]+", " ")))
     )
     totals = keywords.groupBy("plain_form").agg(F.sum("search_count").alias("form_count"))
     forms = materialize(numbered(totals, [F.desc("form_count"), "plain_form"], "rank"))

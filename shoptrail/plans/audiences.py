@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import audience, categories, interests, sampling, sessions
+from shoptrail.operators import audience, interests, sampling, sessions
 from shoptrail.operators.tasks import TaskBatch, decode_tasks
 from shoptrail.plans.inputs import over_tasks, read_actions, read_task_table
 from shoptrail.plans.session_tasks import SAMPLE_SIZE

@@ -63,7 +63,8 @@ KEYWORD_CORRECTIONS = statement(
     neighbours="""
     SELECT plain_form, rest AS suggestion FROM shortened WHERE rest <> ''
     UNION ALL SELECT rest, plain_form FROM shortened WHERE rest <> ''
-    UNION ALL SELECT a.plain_form, b.plain_form FROM shortened a JOIN shortened b USING (place, rest)
+    UNION ALL SELECT a.plain_form, b.plain_form
+        FROM shortened a JOIN shortened b USING (place, rest)
     """,
     better="""
     SELECT n.plain_form, suggestion, other.form_count AS suggestion_count

@@ -128,7 +128,8 @@ def test_top_runs_skip_reloads_and_rank_by_sessions_then_repeats_then_pages(acti
 def filtered(spark, actions_of):
     """A task with every filter, and for each filter a session that fails it alone."""
     fitting = {"age": 18, "professional": "cook", "city": "Oslo", "sex": "female"}
-    flaws = [{}, {"age": 35}, {"age": 36}, {"professional": "Cook"}, {"city": None}, {"sex": "male"}]
+    flaws = [{}, {"age": 35}, {"age": 36}]
+    flaws += [{"professional": "Cook"}, {"city": None}, {"sex": "male"}]
     accounts = [{"user_id": n, **fitting, **flaw} for n, flaw in enumerate(flaws)]
     wanted = {"search_keyword": "tea", "click_category_id": 1}
     names = ["young", "old", "age", "professionals", "cities", "sex"]
@@ -174,8 +175,8 @@ def test_users_who_have_not_paid_count_only_as_long_as_they_were_seen(actions_of
 
 def test_a_suggestion_is_one_edit_away_and_more_popular(actions_of):
     long = "ab" * 5000
-    counts = {"tea": 2, " TEA　": 1, "sea": 3, "ea": 1, "te😀": 1, "teas": 2, "teasy": 1, "eta": 1}
-    counts |= {" ": 9, "x": 1, long: 2, long[:6001] + long[6002:]: 1}
+    counts = {"tea": 2, " TEA\u3000": 1, "sea": 3, "ea": 1, "te😀": 1, "teas": 2}
+    counts |= {"teasy": 1, "eta": 1, " ": 9, "x": 1, long: 2, long[:6001] + long[6002:]: 1}
     log = [action("s", 0, search_keyword=word) for word, n in counts.items() for _ in range(n)]
     found = spelling.corrections(actions_of(log)).where("suggestion IS NOT NULL")
     assert dict(found.select("search_keyword", "suggestion").collect()) == {

@@ -27,8 +27,9 @@ def test_a_refusal_ends_with_a_plain_message(spark, odd):
 
 def test_settings_come_from_a_file_and_a_catalog_source_opens_the_metastore(tmp_path, monkeypatch):
     # The password is made up for the test.
-    lines = ["# The database", "spark.shoptrail.jdbc.user = shop", "spark.shoptrail.jdbc.password a=b"]
-    (tmp_path / "shop.conf").write_text("\n".join(lines))
+    (tmp_path / "shop.conf").write_text(
+        "# The database\nspark.shoptrail.jdbc.user = shop\nspark.shoptrail.jdbc.password a=b\n"
+    )
 
     def stop_with_settings(name, settings):
         raise SystemExit(settings)
