@@ -165,8 +165,8 @@ def _windows(items: DataFrame, size: int) -> DataFrame:
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
-    """64-bit slots in which every ``seed`` has set three bits; 64 bits per seed if room allows."""
-    slots = 1 << min(seeds.count().bit_length(), _MOST_FILTER_BITS - 6)
+    """64-bit slots in which every ``seed`` has set three bits; 16 slots per seed if room allows."""
+    slots = 1 << min(seeds.count().bit_length() + 4, _MOST_FILTER_BITS - 6)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (20, 26, 32))
     filled = (
         seeds.groupBy(F.expr(f"shiftright(seed, 40) & {slots - 1} AS slot"))
