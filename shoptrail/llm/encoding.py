@@ -1,23 +1,21 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shoptrail.llm.words import split_at_spaces
-from shoptrail.llm.workers import stretches, strings
+from shoptrail.llm.workers import bounds_of, stretches, strings
 
 # Ids travel between operators as binary values of this element type.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of so many words, of at most so many bytes each.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_WORD = 40
+# A worker remembers the ids of words until those take so many bytes.
+_MEMORY_BYTES = 32 << 20
 # The library needs far more memory than its input, so it gets words of so many bytes per call.
 _CALL_BYTES = 2048
 # New words are encoded in one text with this rare word between them, as every call has its price.
@@ -52,48 +50,54 @@ class Encoder:
         self.size = max(self.tokenizer.get_vocab().values()) + 1
         probes = [_DIVIDER, " \n", _PROBE, *_PROBE.split()]
         self._divider, blank, whole, *words = map(self._encode, probes)
-        self.by_word = bool(self._divider) and not blank and whole == b"".join(words)
-        self._remembered: dict[bytes, bytes] = {}
+        additive = np.array_equal(whole, np.concatenate(words))
+        self.by_word = additive and len(self._divider) == 1 and not len(blank)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and each text's bounds."""
         if self.by_word:
             words, word_bounds = split_at_spaces(texts)
             coded = words.dictionary_encode()
-            parts = pa.array(self._recall(coded.dictionary), pa.large_binary()).take(coded.indices)
+            parts = self._recall(coded.dictionary).take(coded.indices)
         else:
-            word_bounds = np.arange(len(texts) + 1)
-            parts = pa.array(map(self._encode, strings(texts)), pa.large_binary())
+            word_bounds, parts = np.arange(len(texts) + 1), self._encode_each(strings(texts))
         _, offsets, data = parts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[word_bounds] // ID_TYPE.itemsize
         ids = np.frombuffer(data, ID_TYPE, bounds[-1])
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _recall(self, different: pa.BinaryArray) -> list[bytes]:
-        words = different.to_numpy(zero_copy_only=False)
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = words[missing]
-        calls = (new[first:end] for first, end in stretches(list(map(len, new)), _CALL_BYTES))
-        fresh = chain.from_iterable(map(self._encode_words, calls))
-        for place, word, ids in zip(missing, new, fresh):
-            found[place] = ids
-            # Frequent words turn up early, so the first ones are those worth keeping.
-            if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_WORD:
-                self._remembered[word] = ids
-        return found
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        joined = self._encode(f" {_DIVIDER} ".encode().join(words).decode(errors="replace"))
-        parts = joined.split(self._divider)
-        if len(parts) == len(words) and parts == joined.rsplit(self._divider):
-            return parts
-        # Some word's ids contain or overlap the divider's bytes.
-        return [self._encode(word.decode(errors="replace")) for word in words]
-
-    def _encode(self, text: str) -> bytes:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of some different words, from memory where possible."""
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        new = words.take(missing)
+        calls = stretches(pc.binary_length(new), _CALL_BYTES)
+        fresh = [self._encode_words(new[first:end]) for first, end in calls]
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *fresh])
+        # Frequent words turn up early, so the first ones are those worth keeping.
+        if self._words.nbytes + self._ids.nbytes < _MEMORY_BYTES:
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, *fresh])
+        return found.take(np.argsort(np.concatenate([known, missing])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        joined = f" {_DIVIDER} ".encode().join(words.to_numpy(zero_copy_only=False))
+        ids = self._encode(joined.decode(errors="replace"))
+        dividers = np.flatnonzero(ids == self._divider)
+        if len(dividers) != len(words) - 1:
+            return self._encode_each(strings(words))
+        sizes = np.diff(dividers, prepend=-1, append=len(ids)) - 1
+        return as_binary(np.delete(ids, dividers), bounds_of(sizes))
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        encoded = list(map(self._encode, texts))
+        return as_binary(np.concatenate(encoded), bounds_of(list(map(len, encoded))))
+
+    def _encode(self, text: str) -> np.ndarray:
         [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
