@@ -1,7 +1,9 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
+from string import ascii_letters, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,15 @@ from shoptrail.llm.workers import bounds_of, stretches, strings
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of words until those take so many bytes.
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 24 << 20
 # The library needs far more memory than its input, so it gets words of so many bytes per call.
 _CALL_BYTES = 2048
 # New words are encoded in one text with this rare word between them, as every call has its price.
 _DIVIDER = "^"
-_PROBE = " It's  3.14, \t(naïve)\r\n\nΟΔΟΣ \u0301e 語\x0b-\x0c- of the "
+_PROBE = " It's  3.14, \t(naïve)\r\n\nΟΔΟΣ \u0301e 語\x0b-\x0c- Of the, End. A. x.. "
+_CAPITALS, _LETTERS, _STOPS = (
+    np.isin(np.arange(256), list(kind.encode())) for kind in (ascii_uppercase, ascii_letters, ".,")
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,7 +43,8 @@ class Encoder:
     """Encodes whole texts, without adding special tokens.
 
     A vocabulary that drops white space gives a text the ids of its words in a row. With such a
-    one, each different word is encoded once, which is several times quicker.
+    one, each different word is encoded once, which is several times quicker. A probe text tells
+    whether the vocabulary allows that, and whether it also allows :func:`_plain_words`.
     """
 
     def __init__(self, path: str):
@@ -48,16 +54,14 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = max(self.tokenizer.get_vocab().values()) + 1
-        probes = [_DIVIDER, " \n", _PROBE, *_PROBE.split()]
-        self._divider, blank, whole, *words = map(self._encode, probes)
-        additive = np.array_equal(whole, np.concatenate(words))
-        self.by_word = additive and len(self._divider) == 1 and not len(blank)
+        self._divider = self._encode(_DIVIDER)
+        self.splitter = next(filter(self._allows, [_plain_words, split_at_spaces]), None)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and each text's bounds."""
-        if self.by_word:
-            words, word_bounds = split_at_spaces(texts)
+        if self.splitter:
+            words, word_bounds = self.splitter(texts)
             coded = words.dictionary_encode()
             parts = self._recall(coded.dictionary).take(coded.indices)
         else:
@@ -67,6 +71,11 @@ class Encoder:
         ids = np.frombuffer(data, ID_TYPE, bounds[-1])
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _allows(self, splitter: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> bool:
+        words = strings(splitter(pa.array([_PROBE]))[0])
+        in_a_row = np.concatenate(list(map(self._encode, words)))
+        return len(self._divider) == 1 and np.array_equal(in_a_row, self._encode(_PROBE))
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of some different words, from memory where possible."""
         places = pc.index_in(self._words, value_set=words)
@@ -100,6 +109,25 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words without a capital at their start, and with a closing full stop or comma set apart.
+
+    Prose has far fewer different words that way. Only ASCII next to ASCII letters is touched, where
+    no Unicode normalisation can apply.
+    """
+    words, bounds = split_at_spaces(texts)
+    offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+    data = np.frombuffer(words.buffers()[2], np.uint8).copy()
+    longer = np.flatnonzero(np.diff(offsets) > 1)
+    first, last = offsets[longer], offsets[longer + 1] - 1
+    data[first[_CAPITALS[data[first]] & _LETTERS[data[first + 1]]]] += ord("a") - ord("A")
+    closed = _STOPS[data[last]] & _LETTERS[data[last - 1]]
+    offsets = np.insert(offsets, longer[closed] + 1, last[closed])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    plain = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return plain, bounds + np.searchsorted(longer[closed], bounds)
+
+
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
     """The encoder for a vocabulary file, which a worker keeps from task to task."""

@@ -51,17 +51,29 @@ def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """Ids at ``bits`` bits each."""
     if len(ids) and int(ids.max()) >> bits:
         raise ValueError(f"id {ids.max()} doesn't fit into {bits} bits")
-    octets = np.ascontiguousarray(ids, ID_TYPE).view(np.uint8)
-    spelled = np.unpackbits(octets, bitorder="little").reshape(-1, 8 * ID_TYPE.itemsize)
-    return np.packbits(spelled[:, :bits], bitorder="little").tobytes()
+    groups = np.pad(ids.astype(ID_TYPE), (0, -len(ids) % 8)).reshape(-1, 8)
+    packed = np.zeros((len(groups), bits), np.uint8)
+    for member, byte, shift in _overlaps(bits):
+        column = groups[:, member]
+        packed[:, byte] |= (column >> shift if shift >= 0 else column << -shift).astype(np.uint8)
+    return packed.tobytes()[: -(-len(ids) * bits // 8)]
 
 
 def unpack_bits(data: bytes, bits: int, count: int) -> np.ndarray:
-    """The inverse of :func:`pack_bits`: load the 8 bytes in which each id lies, shift and mask."""
-    windows = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
-    places = np.arange(count) * bits
-    shifted = windows[places >> 3] >> (places & 7).view(np.uint64)
-    return (shifted & ((1 << bits) - 1)).astype(ID_TYPE)
+    """The inverse of :func:`pack_bits`."""
+    packed = np.frombuffer(data + bytes(-len(data) % bits), np.uint8).reshape(-1, bits)
+    groups = np.zeros((8, len(packed)), ID_TYPE)
+    for member, byte, shift in _overlaps(bits):
+        column = packed[:, byte].astype(ID_TYPE)
+        groups[member] |= column << shift if shift >= 0 else column >> -shift
+    return (groups.T & (1 << bits) - 1).ravel()[:count]
+
+
+def _overlaps(bits: int) -> Iterator[tuple[int, int, int]]:
+    """Eight ids fill ``bits`` bytes. Yields which lies in which, and at which of its bits."""
+    for member in range(8):
+        for byte in range(member * bits // 8, -(-(member + 1) * bits // 8)):
+            yield member, byte, 8 * byte - member * bits
 
 
 class TokenWriter:

@@ -44,11 +44,11 @@ def test_misfits_and_cut_off_files_are_refused():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" \n^'sΣ1.\u0301\u00a0") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(st.sampled_from(" \n^'sJΣ1.,\u030c\u0301\u00a0")) | st.text()))
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, encode, texts):
     encoder = load_encoder(vocabulary)
     ids, bounds = encoder.encode(pa.array([None, *texts], pa.string()), 2)
-    assert encoder.by_word
+    assert encoder.splitter
     assert [list(part) for part in np.split(ids, bounds[1:-1])] == [
         [*encode(text), 2] for text in [None, *texts]
     ]
