@@ -2,7 +2,8 @@
 
 The forecast is a city's usual day, times the hour's usual share of the shop's day, times a factor
 for the weekday. Where a city's own hour nearly always lies above or below that, as with a peak that
-only this city has, its own usual count is taken instead.
+only this city has, its own usual count is taken instead. So is that of an hour of the week
+that stands far out in most weeks.
 
 *Usual* is the median over all days of history. So a peak that recurs is expected in full, while a
 sale, an outage or an action that was delivered over and over isn't. A day weighs as much as it has
@@ -19,6 +20,8 @@ from shoptrail.sources.scratch import materialize
 
 # A city's hour "nearly always" lies between these quantiles of its days.
 _RARELY_BELOW, _RARELY_ABOVE = 0.1, 0.9
+# An hour of the week stands out if it is so many times what is expected plus a visitor's actions.
+_FAR_OUT, _VISIT = 3, 15
 
 
 def forecast_traffic(actions: DataFrame) -> DataFrame:
@@ -61,22 +64,28 @@ def forecast(history: DataFrame, first_day: int) -> DataFrame:
         .groupBy("city_id")
         .agg(
             (F.sum("weight") / (all_weight or 1)).alias("presence"),
+            F.count("*").alias("days"),
             F.percentile("volume", 0.5, F.col("weight")).alias("volume"),
             F.array(*_quantiles("counts", [_RARELY_BELOW, 0.5, _RARELY_ABOVE])).alias("own"),
         )
     )
+    weekly = history.groupBy("city_id", F.expr("pmod(hour, 7 * 24) AS week_hour")).agg(
+        F.expr("count(*) AS weeks"),
+        F.expr("median(count) AS weekly"),
+        F.expr(f"percentile_disc({_RARELY_BELOW}) WITHIN GROUP (ORDER BY count) AS low"),
+    )
+    daily = "presence * factor * if(pooled BETWEEN seen[0] AND seen[2], pooled, seen[1])"
+    recurs = f"weeks > greatest(days / 14, 1) AND low > {_FAR_OUT} * (daily / presence + {_VISIT})"
     factors = _weekday_factors(shop_days, usual)
     week = [factors.get((first_day + ahead) % 7, 1.0) for ahead in range(HELD_OUT_DAYS)]
     return (
         cities.withColumns({"rhythm": F.lit(rhythm), "week": F.lit(week)})
         .selectExpr("*", "posexplode(own) AS (clock, seen)")
         .selectExpr("*", "volume * rhythm[clock] AS pooled", "posexplode(week) AS (ahead, factor)")
-        .selectExpr(
-            "city_id",
-            f"({first_day}L + ahead) * 24 + clock AS hour",
-            "presence * factor * if(pooled BETWEEN seen[0] AND seen[2], pooled, seen[1])"
-            " AS forecast_count",
-        )
+        .selectExpr("*", f"({first_day}L + ahead) * 24 + clock AS hour", f"{daily} AS daily")
+        .withColumn("week_hour", F.expr("pmod(hour, 7 * 24)"))
+        .join(weekly, ["city_id", "week_hour"], "left")
+        .selectExpr("city_id", "hour", f"if({recurs}, presence * weekly, daily) AS forecast_count")
     )
 
 

@@ -191,8 +191,9 @@ def test_a_spike_is_not_expected_to_recur(spark):
     assert forecasts == pytest.approx([10] * 2 * 168, abs=1)
 
 
-def test_a_daily_peak_is_expected_in_full_and_only_in_its_own_city(spark):
-    count = "if(city_id = 1 AND hour % 24 = 20, 1000, 10)"
+@pytest.mark.parametrize("period", [24, 168], ids=["daily", "weekly"])
+def test_a_recurring_peak_is_expected_in_full_and_only_in_its_own_city(spark, period):
+    count = f"if(city_id = 1 AND hour % {period} = 20, 1000, 10)"
     hours = spark.range(21 * 24).selectExpr("explode(array(1, 2)) AS city_id", "id AS hour")
     week = traffic.forecast(hours.selectExpr("*", f"{count} AS count"), first_day=21)
     assert week.where(f"abs(forecast_count - {count}) < 0.01").count() == 2 * 168
