@@ -1,6 +1,8 @@
 """Listings and small marker files on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import ExitStack
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -47,6 +49,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"couldn't move {source} to {target}")
 
 
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """:func:`move` each source to its target; if one fails, those before it are moved back."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            move(spark, source, target)
+            undo.callback(move, spark, target, source)
+        undo.pop_all()
+
+
 def read(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = locate(spark, path)

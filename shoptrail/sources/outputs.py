@@ -3,7 +3,7 @@
 New files are first written beside the table and then moved in. If they hold the rows that are
 stored already, they are dropped instead, so repeating a job adds nothing to the disk. The library
 deletes nothing that an earlier run wrote: files whose rows are replaced by different ones are kept
-in ``_superseded``, next to the table.
+in ``_superseded``, next to the table. If moving fails halfway, the earlier rows are put back.
 """
 
 import uuid
@@ -36,8 +36,7 @@ def write_table(
         if not files.exists(spark, path):
             files.move(spark, staged, path)
         elif not same_rows(read(staged), read(path)):
-            files.move(spark, path, _beside(path, "_superseded"))
-            files.move(spark, staged, path)
+            files.move_all(spark, [(path, _beside(path, "_superseded")), (staged, path)])
     return read(path)
 
 
@@ -55,11 +54,11 @@ def write_parts(rows: DataFrame, path: str, parts: Collection[str]) -> None:
             if same_rows(new, read_parts(spark, path, parts, stored.schema)):
                 return
         aside = _beside(path, "_superseded")
-        for file in old:
-            files.move(spark, file, f"{aside}/{file.rpartition('/')[2]}")
+        moves = [(file, f"{aside}/{file.rpartition('/')[2]}") for file in old]
         for file in files.glob(spark, f"{staged}/part=*/*.parquet"):
             folder, name = file.split("/")[-2:]
-            files.move(spark, file, f"{path}/{folder.removeprefix('part=')}.{name}")
+            moves.append((file, f"{path}/{folder.removeprefix('part=')}.{name}"))
+        files.move_all(spark, moves)
     if not files.glob(spark, f"{path}/*.parquet"):
         # A file without rows tells readers the columns.
         stored.limit(0).write.parquet(path, mode="append")

@@ -106,6 +106,29 @@ def test_a_rerun_with_other_rows_replaces_a_table_and_deletes_nothing(spark, tmp
     assert spark.read.parquet(str(earlier)).count() == 3 and not list(tmp_path.glob("_staging/*"))
 
 
+@pytest.mark.parametrize("by_task", [False, True])
+def test_a_replacement_that_fails_halfway_leaves_the_earlier_rows(
+    spark, tmp_path, monkeypatch, by_task
+):
+    def store(note):
+        rows = small_frame(spark, [(1, note), (2, note)], "task_id bigint, note string")
+        if by_task:
+            ResultFolder(spark, str(tmp_path)).replace("notes", rows, [1, 2])
+        else:
+            write_table(rows, str(tmp_path / "notes"))
+
+    def failing_last(session, source, target, move=files.move):
+        if "/_staging/" in source and "task1" not in source:
+            raise OSError("the store is unreachable")
+        move(session, source, target)
+
+    store("earlier")
+    monkeypatch.setattr(files, "move", failing_last)
+    with pytest.raises(OSError, match="unreachable"):
+        store("later")
+    assert rows_of(spark.read.parquet(str(tmp_path / "notes"))) == [(1, "earlier"), (2, "earlier")]
+
+
 @pytest.mark.parametrize("place", ["folder", "database"])
 def test_each_task_and_origin_replaces_only_its_own_rows_even_with_none(spark, tmp_path, place):
     results = ResultFolder(spark, str(tmp_path)) if place == "folder" else Database.embedded(spark)
