@@ -6,6 +6,8 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
+
 # Kinds of HTML elements: those that start a block, have no end tag, or hold no readable text.
 _BLOCK = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -27,6 +29,11 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+(?![a-z])|[0-9][a-z0-9]*")
+# Class names that give a state or a topic, such as "has-sidebar", and not what the element is.
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category|overflow)[-_A-Z]\S*"
+    r"|\S+-(?:open|closed|enabled|disabled)(?!\S))"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers with thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
@@ -37,7 +44,8 @@ class Block(NamedTuple):
 
     ``path`` has the tags around it, and the words of their classes, ids and roles. ``parent``
     numbers the element that it is a child of, ``depth`` counts the block elements around it, and
-    ``shared_depth`` those that also hold the block before it.
+    ``shared_depth`` those that also hold the block before it. ``article`` numbers the outermost
+    ``<article>`` around it, and is 0 without one.
     """
 
     text: str
@@ -45,6 +53,7 @@ class Block(NamedTuple):
     parent: int
     depth: int
     shared_depth: int
+    article: int
     link_share: float
 
 
@@ -54,6 +63,7 @@ class _Element(NamedTuple):
     tag: str
     path: frozenset[str]
     unread: bool
+    article: int
     block: str
     number: int
     parent: int
@@ -72,12 +82,21 @@ def split_blocks(html: str, known: frozenset[str] | None = None) -> list[Block]:
     return splitter.blocks
 
 
+def levels_apart(blocks: list[Block], anchor: int) -> np.ndarray:
+    """For each block, how far above the anchor's parent their common element is; 0 inside it."""
+    shared = np.array([block.shared_depth for block in blocks])
+    before = np.minimum.accumulate(shared[anchor:0:-1])[::-1]
+    after = np.minimum.accumulate(shared[anchor + 1 :])
+    depth = blocks[anchor].depth
+    return np.maximum(depth - 1 - np.concatenate([before, [depth], after]), 0)
+
+
 class _Splitter(HTMLParser):
     def __init__(self, known: frozenset[str] | None):
         super().__init__()
         self.known = known
         self.blocks: list[Block] = []
-        self.stack = [_Element("", frozenset(), False, "", 0, 0, 0)]
+        self.stack = [_Element("", frozenset(), False, 0, "", 0, 0, 0)]
         self.open = Counter()
         self.elements = self.shared_depth = self.linked = 0
         self.pieces: list[str] = []
@@ -92,16 +111,19 @@ class _Splitter(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag == "br" else "")
             return
-        _, path, unread, *block = outer = self.stack[-1]
+        _, path, unread, article, *block = outer = self.stack[-1]
         # The classes of the whole page describe its layout, not any one block.
         names = {tag} if tag in ("html", "body") or not attrs else {tag, *_names(attrs)}
+        # Scripts often reveal a hidden block, even the whole page, so that is left to be judged.
+        unread = unread or tag in _UNREAD or (not is_block and any(map(_hides, attrs)))
         if self.known is not None:
             names &= self.known
         if is_block:
             self.elements += 1
             block = tag, self.elements, outer.number, outer.depth + 1
+            article = article or self.elements * (tag == "article")
         path = path if names <= path else path | names
-        self.stack.append(_Element(tag, path, unread or tag in _UNREAD, *block))
+        self.stack.append(_Element(tag, path, unread, article, *block))
         self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,7 +148,8 @@ class _Splitter(HTMLParser):
         if holder := self.holder:
             text = " ".join("".join(self.pieces).split())
             place = holder.parent, holder.depth, min(self.shared_depth, holder.depth)
-            self.blocks.append(Block(text, holder.path, *place, min(self.linked / len(text), 1.0)))
+            link_share = min(self.linked / len(text), 1.0)
+            self.blocks.append(Block(text, holder.path, *place, holder.article, link_share))
             self.shared_depth = holder.depth
         self.pieces, self.linked, self.holder = [], 0, None
 
@@ -142,17 +165,25 @@ def _is_block(tag: str) -> bool:
     return tag in _BLOCK or "-" in tag
 
 
+def _hides(attribute: tuple[str, str | None]) -> bool:
+    name, value = attribute
+    return name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value or "")))
+
+
 def _names(attrs: list[tuple[str, str | None]]) -> list[str]:
     names = []
     for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop"):
+        # A longer label is a title, whose words say nothing about the element.
+        short_label = name == "aria-label" and len((value or "").split()) <= 2
+        if short_label or name in ("class", "id", "role", "itemprop"):
             names.extend(_name_parts(value or ""))
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
+        elif _hides((name, value)) or (name, value) == ("aria-hidden", "true"):
             names.append("hidden")
     return names
 
 
 @lru_cache(maxsize=4096)
 def _name_parts(value: str) -> tuple[str, ...]:
-    parts = (part.lower().rstrip("0123456789") for part in _NAME_PART.findall(value))
+    found = _NAME_PART.findall(_MODIFIER.sub("", value))
+    parts = (part.lower().rstrip("0123456789") for part in found)
     return tuple(part for part in parts if len(part) > 1 and part.isalpha())

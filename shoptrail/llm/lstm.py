@@ -43,10 +43,13 @@ class BiLstm:
     def gradients(
         self, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Of the mean logistic loss, by back-propagation: for the inputs and the parameters."""
+        """Of the mean logistic loss, by back-propagation: for the inputs and the parameters.
+
+        A position whose label is NaN is read as context, but adds no loss.
+        """
         steps = list(self._steps(inputs, lengths))
         chances = _sigmoid(self._read_out(steps, len(inputs)))
-        surplus = ((chances - labels) / len(labels)).astype(inputs.dtype)
+        surplus = (np.nan_to_num(chances - labels) / len(labels)).astype(inputs.dtype)
         by_inputs = np.zeros((2, *inputs.shape), inputs.dtype)
         by_weights, by_bias, by_output = map(np.zeros_like, self.parameters())
         by_hidden, by_cell = np.zeros((2, 2, len(lengths), self.size), inputs.dtype)

@@ -16,20 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.fitting import Adam, sample_texts
-from shoptrail.llm.html_blocks import Block, split_blocks
+from shoptrail.llm.html_blocks import Block, levels_apart
 from shoptrail.llm.lstm import BiLstm
-from shoptrail.llm.page_labels import CUES, Layouts, hide_cues, label_by_cues, unwrapped
+from shoptrail.llm.page_labels import Example, Layouts, hide_roles, label_by_markup
+from shoptrail.llm.page_roles import CUES, read_blocks
 from shoptrail.llm.words import LETTERS_AND_DIGITS, bucket_of, split_words
 from shoptrail.llm.workers import Columns, map_slices, strings
 
 _PATH_NAMES = 192
+# Names count for more than the other inputs, so that a role decides wherever a page gives one.
+_PATH_WEIGHT = 2
 _WORD_BITS = 8
+_MEASURES = 14
 _WIDTH = 32
 _CELLS = 24
 _PAGES_PER_STEP = 24
 # Vectors are built for so many blocks at a time, and training reads pages in parts of this length.
 _BLOCKS_AT_ONCE = 4096
-_TRAINING_BLOCKS = 200
+_TRAINING_BLOCKS = 100
 
 
 @dataclass
@@ -42,8 +46,8 @@ class BlockLabeller:
 
     def main_blocks(self, pages: list[str]) -> list[list[str]]:
         """For each page's HTML, the texts of the blocks that belong to its article."""
-        known = frozenset(self.names)
-        split = [unwrapped(split_blocks(html, known)) for html in pages]
+        known = CUES.union(self.names)
+        split = [read_blocks(html, known) for html in pages]
         blocks = list(chain.from_iterable(split))
         shapes = np.concatenate(list(map(_shapes, split)))
         inputs = np.empty((len(blocks), _WIDTH), np.float32)
@@ -59,8 +63,8 @@ def train(
     pages: DataFrame,
     max_pages: int = 300,
     max_chars: int = 3_000_000,
-    layouts: int = 1200,
-    steps: int = 400,
+    layouts: int = 1500,
+    steps: int = 500,
 ) -> BlockLabeller:
     """Fit a labeller to at most ``max_pages`` whole pages of together ``max_chars`` characters.
 
@@ -72,11 +76,11 @@ def train(
     examples = _labelled(sample.texts)
     paragraphs = [block.text for page in examples for block in compress(*page)]
     composer = Layouts([text for text in paragraphs if len(text) < 1500] or _filler(random), random)
-    examples += _labelled([composer.page() for _ in range(layouts)])
-    return fit([(hide_cues(blocks, random), labels) for blocks, labels in examples], steps)
+    examples += [composer.example() for _ in range(layouts)]
+    return fit([hide_roles(example, random) for example in examples], steps)
 
 
-def fit(examples: list[tuple[list[Block], list[bool]]], steps: int) -> BlockLabeller:
+def fit(examples: list[Example], steps: int) -> BlockLabeller:
     """Fit a labeller to pages whose blocks are labelled, by markup or by hand."""
     random = np.random.default_rng(0)
     names = _frequent_names([blocks for blocks, _ in examples])
@@ -86,15 +90,17 @@ def fit(examples: list[tuple[list[Block], list[bool]]], steps: int) -> BlockLabe
         for first in range(0, len(blocks), _TRAINING_BLOCKS):
             part = slice(first, first + _TRAINING_BLOCKS)
             vectors = _vectors(blocks[part], shapes[part], names)
-            parts.append((vectors.astype(np.float16), labels[part]))
+            parts.append((vectors, np.array(labels[part], np.float32)))
     embeddings = random.normal(0, 0.02, (parts[0][0].shape[1], _WIDTH)).astype(np.float32)
     lstm = BiLstm(_WIDTH, _CELLS, random)
     optimiser = Adam([embeddings, *lstm.parameters()], rate=0.02, steps=steps, floor=1e-5)
     for chosen in random.integers(len(parts), size=(steps, _PAGES_PER_STEP)):
         vectors, labels = zip(*(parts[number] for number in chosen))
-        lengths, vectors = np.array(list(map(len, labels))), np.vstack(vectors, dtype=np.float32)
-        by_inputs, by_lstm = lstm.gradients(vectors @ embeddings, lengths, np.concatenate(labels))
-        optimiser.descend([vectors.T @ by_inputs, *by_lstm])
+        lengths = np.array(list(map(len, labels)))
+        rows = _in_tiles(np.vstack(vectors))
+        inputs = (rows @ embeddings).reshape(-1, _WIDTH)[: lengths.sum()]
+        by_inputs, by_lstm = lstm.gradients(inputs, lengths, np.concatenate(labels))
+        optimiser.descend([(rows.mT @ _in_tiles(by_inputs)).sum(0), *by_lstm])
     return BlockLabeller(names, embeddings, lstm)
 
 
@@ -114,12 +120,16 @@ def extract(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     return map_slices(rows, run, "page_id bigint, url string, text string", "html")
 
 
-def _labelled(pages: list[str]) -> list[tuple[list[Block], list[bool]]]:
-    split = (unwrapped(split_blocks(html)) for html in pages)
-    examples = ((blocks, label_by_cues(blocks)) for blocks in split)
+def _labelled(pages: list[str]) -> list[Example]:
+    examples = ((blocks, label_by_markup(blocks)) for blocks in map(read_blocks, pages))
     return [(blocks, labels) for blocks, labels in examples if any(labels)]
 
 
+def _in_tiles(rows: np.ndarray) -> np.ndarray:
+    """Rows in groups so small that NumPy starts no threads for them, which would cost far more."""
+    return np.pad(rows, ((0, -len(rows) % 16), (0, 0))).reshape(-1, 16, rows.shape[1])
+
+
 def _filler(random: Random) -> list[str]:
     words = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(2000)]
     return [" ".join(random.choices(words, k=random.randint(3, 90))) + "." for _ in range(500)]
@@ -132,23 +142,38 @@ def _frequent_names(pages: list[list[Block]]) -> dict[str, int]:
 
 
 def _shapes(blocks: list[Block]) -> np.ndarray:
-    """For a page's blocks: length, links, punctuation, nesting, and the parent's share of text."""
+    """For a page's blocks: length, links, punctuation, nesting, and the parent's share of text.
+
+    Also where they lie in the tree, seen from the headline and from the longest block of the
+    element with most prose, and whether they are that block's siblings and marked up like it.
+    """
     if not blocks:
-        return np.empty((0, 8), np.float32)
-    texts, _, *numbers = zip(*blocks)
-    parents, depths, shared, links = map(np.array, numbers)
+        return np.empty((0, _MEASURES), np.float32)
+    texts, paths, *numbers = zip(*blocks)
+    parents, depths, shared, _, links = map(np.array, numbers)
     sizes = np.array(list(map(len, texts)))
     prose = sizes * (1 - links)
     with_siblings = np.bincount(parents, prose)[parents]
+    core = np.lexsort([prose, with_siblings])[-1]
+    is_paragraph = np.array(["p" in path for path in paths])
+    headlines = [n for n, path in enumerate(paths) if "h1" in path]
+    headline = max(headlines, key=with_siblings.__getitem__, default=core)
+    from_headline = levels_apart(blocks, headline)
     measures = [
         np.log(sizes) / 2 - 2,
         links,
         [text[-1] in ".!?。" for text in texts],
+        ["©" in text for text in texts],
         np.minimum(depths - shared, 4) / 2,
         np.minimum(np.append(0, depths[:-1]) - shared, 4) / 2,
         with_siblings / (prose.sum() + 1),
         with_siblings == with_siblings.max(),
-        np.clip(depths - depths[with_siblings.argmax()], -3, 3) / 2,
+        np.clip(depths - depths[core], -3, 3) / 2,
+        levels_apart(blocks, core) == 0,
+        _PATH_WEIGHT * ((parents == parents[core]) & (is_paragraph == is_paragraph[core])),
+        from_headline == 0,
+        np.minimum(from_headline, 4) / 2,
+        np.arange(len(blocks)) >= headline,
     ]
     return np.array(measures, np.float32).T
 
@@ -158,7 +183,7 @@ def _vectors(blocks: list[Block], shapes: np.ndarray, names: dict[str, int]) ->
     kinds = [paths.setdefault(block.path, len(paths)) for block in blocks]
     on_path = np.zeros((len(paths), len(names)), np.float32)
     for path, kind in paths.items():
-        on_path[kind, [names[name] for name in path if name in names]] = 1
+        on_path[kind, [names[name] for name in path if name in names]] = _PATH_WEIGHT
     words = split_words([block.text for block in blocks], LETTERS_AND_DIGITS, fold_case=True)
     slots = (words.owners() << _WORD_BITS) + bucket_of(words.hashes, _WORD_BITS)
     counts = np.bincount(slots, minlength=len(blocks) << _WORD_BITS).reshape(len(blocks), -1)

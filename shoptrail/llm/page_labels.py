@@ -2,7 +2,7 @@
 
 Many pages say by tags and class names where their article is. Those cues label the blocks of such
 pages. Their articles are also set into other layouts, so that a crawl with few templates still
-shows menus, notices and comments of many shapes. Finally the cues are hidden in some of the
+shows menus, notices and comments of many shapes. Finally the roles are hidden in some of the
 examples, which teaches the labeller to manage from wording, shape and context alone.
 """
 
@@ -10,23 +10,13 @@ from collections import Counter
 from html import escape
 from random import Random
 
-from shoptrail.llm.html_blocks import Block
-
-# Tags, roles and words of class names that mark an article, the most telling first.
-ARTICLE_CUES = ("article", "entry", "post", "story", "prose", "main", "content")
-# Those that mark what surrounds an article, by kind.
-FURNITURE_CUES = {
-    "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar".split(),
-    "header": "header masthead banner topbar".split(),
-    "footer": "footer contentinfo copyright legal colophon".split(),
-    "sidebar": "aside sidebar side complementary widget related recommended popular".split(),
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog hidden".split(),
-    "advert": "ad ads advert advertisement adsbygoogle sponsor sponsored promo".split(),
-    "form": "form newsletter subscribe signup login search".split(),
-    "sharing": "share sharing social tags byline".split(),
-    "comments": "comments comment replies reply responses discussion".split(),
-}
-# Wording that is typical of each kind.
+from shoptrail.llm.html_blocks import Block, levels_apart
+from shoptrail.llm.page_roles import ARTICLE, CONTENT, FURNITURE, MAIN_AREA, read_blocks
+
+# A page's blocks, and for each whether it belongs to the article; None where that isn't known.
+Example = tuple[list[Block], list[bool | None]]
+
+# Wording that is typical of each kind of furniture.
 _STOCK_PHRASES = {
     "menu": ["Home", "About us", "Contact", "News", "Log in", "Next page", "Skip to content"],
     "header": ["Welcome to our site", "News and views since 1999"],
@@ -38,61 +28,61 @@ _STOCK_PHRASES = {
     "sharing": ["Share this article", "Follow us", "Print"],
     "comments": ["Comments", "Leave a reply", "Reply", "Great post, thanks for sharing!"],
 }
-_CUE_TAGS = frozenset("article aside dialog footer form header main menu nav".split())
-_FURNITURE = frozenset().union(*FURNITURE_CUES.values())
-CUES = _FURNITURE | set(ARTICLE_CUES)
-
-
-def unwrapped(blocks: list[Block]) -> list[Block]:
-    """The blocks without those cues for furniture that only describe the layout.
-
-    A form around the whole page, or a class such as ``with-sidebar``, holds the headline and the
-    marked article that makes up most of the text.
-    """
-    suspects = set().union(*(block.path & _FURNITURE for block in blocks if "h1" in block.path))
-    marked = [block for block in blocks if suspects and not block.path.isdisjoint(ARTICLE_CUES)]
-    half = sum(len(block.text) for block in blocks) / 2
-    wrappers = {cue for cue in suspects if sum(len(b.text) for b in marked if cue in b.path) > half}
-    return [block._replace(path=block.path - wrappers) for block in blocks] if wrappers else blocks
+# The ways in which sites mark a paragraph, the usual one first.
+_PARAGRAPHS = ["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>"]
 
 
-def label_by_cues(blocks: list[Block]) -> list[bool]:
+def label_by_markup(blocks: list[Block]) -> list[bool | None]:
     """Which blocks the markup marks as the article; none if it marks no article.
 
-    These are the headline, also in the article's own header, and the blocks under the most
-    telling cue that covers a good part of the text, unless a cue for furniture is around them.
+    The *core* is the element with the most prose under the most telling role. The markup vouches
+    for the headline and for the article around the core; in a mere main area, for the core alone.
+    Other blocks under a role for content may be unnamed comments or teasers, and stay unlabelled.
     """
-    sizes = Counter()
+    prose = {role: Counter() for role in (ARTICLE, MAIN_AREA)}
     for block in blocks:
-        if block.path.isdisjoint(_FURNITURE):
-            sizes.update(dict.fromkeys(block.path.intersection(ARTICLE_CUES), len(block.text)))
-    if not sizes:
+        for role in () if block.path & FURNITURE else block.path & CONTENT:
+            prose[role][block.parent] += len(block.text) * (1 - block.link_share)
+    role = ARTICLE if 4 * prose[ARTICLE].total() >= prose[MAIN_AREA].total() else MAIN_AREA
+    if not prose[role].total():
         return [False] * len(blocks)
-    cue = next(cue for cue in ARTICLE_CUES if 4 * sizes[cue] >= max(sizes.values()))
+    [(parent, _)] = prose[role].most_common(1)
+    core = next(n for n, b in enumerate(blocks) if b.parent == parent and role in b.path)
+    headed = any({"h1", role} <= block.path for block in blocks)
 
-    def in_article(path: frozenset[str]) -> bool:
-        if "h1" in path and cue in path:
-            return path & _FURNITURE <= {"header"}
-        return (cue in path or "h1" in path) and path.isdisjoint(_FURNITURE)
+    def label(block: Block, apart: int) -> bool | None:
+        furniture = block.path & FURNITURE
+        own = role in block.path and block.article == blocks[core].article
+        if "h1" in block.path and furniture <= {"header"}:
+            return own if headed else None
+        if furniture or role not in block.path:
+            return False
+        return True if own and (role == ARTICLE or not apart) else None
 
-    return [in_article(block.path) for block in blocks]
+    return list(map(label, blocks, levels_apart(blocks, core)))
 
 
-def hide_cues(blocks: list[Block], random: Random) -> list[Block]:
-    """The blocks as a site with less telling markup would have them, or unchanged.
+def hide_roles(example: Example, random: Random) -> Example:
+    """The page as a site with less telling markup would have it, or unchanged.
 
-    While the article is marked, so is the furniture inside it. Otherwise the labeller would learn
-    to doubt short paragraphs and lists of links even where the markup vouches for them.
+    Furniture inside the article stays marked, apart from comments on a page without any role.
+    Otherwise the labeller would learn to doubt the article's short paragraphs and lists of links.
     """
-    kind = random.choice(["none", "none", "article", "surroundings", "all"])
-    some = {cue for cue in sorted(_FURNITURE) if random.random() < 0.7}
+    blocks, labels = example
+    article = next(block.article for block, label in reversed(list(zip(*example))) if label)
+    content = random.choice([None, None, {MAIN_AREA}, set(), set()])
+    chance = random.choice([0, 0, 0.7, 1])
+    outside = {role for role in sorted(FURNITURE) if random.random() < chance}
+    inside = outside & {"comments"} if content == set() else set()
 
-    def hidden(path: frozenset[str]) -> frozenset[str] | set[str]:
-        if kind == "surroundings":
-            return some if path.isdisjoint(ARTICLE_CUES) else set()
-        return {"none": set(), "article": set(ARTICLE_CUES), "all": CUES}[kind]
+    def plainer(block: Block) -> Block:
+        within = ARTICLE in block.path and block.article == article
+        path = block.path - (inside if within else outside)
+        if content is not None and path & CONTENT:
+            path = path - CONTENT | content
+        return block._replace(path=path)
 
-    return [block._replace(path=block.path - hidden(block.path)) for block in blocks]
+    return list(map(plainer, blocks)), labels
 
 
 class Layouts:
@@ -102,19 +92,30 @@ class Layouts:
         self.random = random
         self.paragraphs = paragraphs
 
-    def page(self) -> str:
-        """The HTML of one page, with cues on its article and on all its furniture."""
-        headline = self._boxed(f"<h1>{self._words(1, 12)}</h1>", 0.15)
-        above, inside = self.random.choice(
-            [("", headline)] * 4 + [("", f"<header>{headline}</header>"), (headline, ""), ("", "")]
-        )
+    def example(self) -> Example:
+        """One page. All its furniture has a role, so every block has a label."""
+        blocks = read_blocks(self._page())
+        labels = [bool("headline" in b.path or not b.path & FURNITURE) for b in blocks]
+        return [block._replace(path=block.path - {"headline"}) for block in blocks], labels
+
+    def _page(self) -> str:
+        level = 1 if self._chance(0.85) else 2
+        headline = self._boxed(f"<h{level} id=headline>{self._words(1, 12)}</h{level}>", 0.15)
+        headline = self._marked("header", headline) if self._chance(0.2) else headline
+        above, inside = self.random.choice([("", headline)] * 6 + [(headline, "")] * 2 + [("", "")])
         if self._chance(0.2):
             inside += self._furniture("sharing")
-        body = self._boxed(self._body(), 0.3) + self._some(0.15, "sharing", "comments", "footer")
-        middle = above + self._marked(self._pick("article", ARTICLE_CUES), inside + body)
+        if self._chance(0.12):
+            # Without a container of its own, only its tags tell the article from what is near it.
+            middle = headline + self._body(_PARAGRAPHS[0], 0)
+        else:
+            body = self._boxed(self._body(self._pick(_PARAGRAPHS[0], _PARAGRAPHS), 0.04), 0.3)
+            body += self._some(0.12, "sharing", "comments", "footer", "form")
+            middle = f"{above}<article>{inside}{body}</article>"
         middle += self._some(0.25, "sharing", "advert", "sidebar", "form", "comments", "comments")
-        if self._chance(0.3):
-            middle = self._marked(self.random.choice(["main", "content"]), middle)
+        if self._chance(0.45):
+            middle = self._some(0.2, "menu") + middle + self._some(0.4, "sidebar")
+            middle = self._marked(MAIN_AREA, middle)
         top = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
         bottom = self._some(0.3, "sidebar", "advert", "form") + self._some(0.8, "footer")
         if self._chance(0.1):
@@ -124,9 +125,8 @@ class Layouts:
         page += self._some(0.2, "notice")
         return f"<html><body>{page}</body></html>" if self._chance(0.9) else page
 
-    def _body(self) -> str:
-        unusual = ["<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</p></section>"]
-        paragraph, parts = self.random.choice(["<p>{}</p>"] * 7 + unusual), []
+    def _body(self, paragraph: str, interruptions: float) -> str:
+        parts = []
         for _ in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14])):
             link = f" <a>{self._words(1, 4)}</a>" if self._chance(0.15) else ""
             style = self.random.choice(["b", "em", "span"] + [""] * 20)
@@ -134,11 +134,12 @@ class Layouts:
             parts.append(paragraph.format(text + link))
             if self._chance(0.25):
                 parts.append(self._inset())
-            parts.append(self._some(0.04, "advert", "sidebar", "form"))
+            parts.append(self._some(interruptions, "advert", "sidebar", "form", "notice"))
         return "".join(parts)
 
     def _inset(self) -> str:
         first, second = self._words(1, 10), self._words(1, 20)
+        credit = f" © {self._words(1, 3)}" if self._chance(0.4) else ""
         level, listing = self.random.choice("234"), self.random.choice(["ul", "ol"])
         return self.random.choice(
             [
@@ -147,7 +148,7 @@ class Layouts:
                 f"<{listing}><li>{first}<li>{second}<li>{self._words(1, 9)}</{listing}>",
                 f"<blockquote><p>{self._paragraph()}</p></blockquote>",
                 f"<table><tr><th>{self._words(1, 2)}<td>{first}<tr><td>{second}</table>",
-                f"<figure><figcaption>{second}</figcaption></figure>",
+                f"<figure><figcaption>{second}{credit}</figcaption></figure>",
                 f"<pre><code>{second}</code></pre>",
                 f"<p><a>{first}</a></p>",
             ]
@@ -162,32 +163,41 @@ class Layouts:
             each = [f"<a>{line(most)}</a>" for _ in range(self.random.randint(2, 5))]
             return f"<ul><li>{'<li>'.join(each)}</ul>" if self._chance(0.7) else " | ".join(each)
 
-        def comment() -> str:
-            author = f"<div><b>{self._words(1, 2)}</b></div>" if self._chance(0.6) else ""
-            return f"<div>{author}<p>{line(60)}</p></div>"
+        def comments() -> str:
+            author = self.random.choice(["", "", "<b>{}</b>", "<a>{}</a> 12:30", "{}", "<p>{}</p>"])
+            tag = self.random.choice(["div", "div", "li", "article", "span"])
+            names = (self._words(1, 2) for _ in range(self.random.choice([1, 2, 3, 4, 7])))
+            return "".join(f"<{tag}>{author.format(n)}<p>{line(70)}</p></{tag}>" for n in names)
+
+        def teasers() -> str:
+            tag = self.random.choice(["div", "article"])
+            each = (f"<h3><a>{line(8)}</a></h3><p>{line(25)}</p>" for _ in range(4))
+            return "".join(f"<{tag}>{one}</{tag}>" for one in each if self._chance(0.6))
 
         level = "1" if kind == "header" else self.random.choice("234")
         heading = f"<h{level}>{line(3)}</h{level}>" if self._chance(0.6) else ""
         note = f"<p>{line(35)}</p>" if self._chance(0.5) else line(25)
         if kind == "comments":
-            inner = heading + "".join(comment() for _ in range(self.random.randint(1, 4)))
+            inner = heading + comments()
+        elif kind == "sidebar" and self._chance(0.6):
+            inner = heading + (teasers() if self._chance(0.4) else links(8))
+        elif kind == "footer" and self._chance(0.35):
+            inner = f"© {line(10)}" + f" <a>{line(2)}</a>" * self.random.choice([0, 0, 2, 5])
         elif kind in ("menu", "sharing"):
             inner = links(2)
         elif kind in ("header", "footer", "sidebar"):
             inner = heading * (kind != "footer") + self._pick(note, [links(6), links(2) + note])
         else:
             inner = self._pick(note, [heading + note, f"{note} <a>{line(3)}</a>"])
-        return self._marked(self._pick(FURNITURE_CUES[kind][0], FURNITURE_CUES[kind]), inner)
+        return self._marked(kind, inner)
 
     def _some(self, chance: float, *kinds: str) -> str:
         chosen = [kind for kind in kinds if self._chance(chance)]
         return "".join(map(self._furniture, self.random.sample(chosen, len(chosen))))
 
-    def _marked(self, cue: str, inner: str) -> str:
-        if cue in _CUE_TAGS and self._chance(0.7):
-            return f"<{cue}>{inner}</{cue}>"
-        tag = self._pick("div", ["div", "section"])
-        return f'<{tag} class="{cue}">{inner}</{tag}>'
+    @staticmethod
+    def _marked(role: str, inner: str) -> str:
+        return f'<div class="{role}">{inner}</div>'
 
     def _boxed(self, inner: str, chance: float) -> str:
         return f"<div>{inner}</div>" if self._chance(chance) else inner
@@ -199,7 +209,7 @@ class Layouts:
         count = self.random.randint(least, most)
         return " ".join(self._paragraph().split(maxsplit=count)[:count])
 
-    def _pick(self, usual: str, others: list[str] | tuple[str, ...]) -> str:
+    def _pick(self, usual: str, others: list[str]) -> str:
         return usual if self._chance(0.4) else self.random.choice(others)
 
     def _chance(self, chance: float) -> bool:

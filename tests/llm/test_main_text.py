@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 
 from shoptrail.llm import jobs, main_text
-from shoptrail.llm.html_blocks import split_blocks
+from shoptrail.llm.html_blocks import levels_apart, split_blocks
 from shoptrail.llm.lstm import BiLstm
+from shoptrail.llm.page_labels import label_by_markup
+from shoptrail.llm.page_roles import read_blocks
 from shoptrail.sources.tables import open_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import pages_of, prose, table_rows
+from tests.llm.sites import SITES, page_of
 
 LINKS = "<ul><li><a href=/>{m0}</a><li><a href=/a>{m1}</a><li><a href=/b>{m2}</a></ul>"
 STORY = "<h1>{title}</h1><p>{p0}</p><p>{p1}</p><h2>{sub}</h2><p>{p2}</p>"
@@ -41,6 +44,12 @@ def labeller(spark, small):
     return main_text.train(open_table(spark, small, "pages"))
 
 
+@pytest.fixture(scope="module")
+def mixed_labeller(spark):
+    pages = [(n, None, page_of(site, 1000 + n)[0]) for n, site in enumerate([*SITES] * 20)]
+    return main_text.train(pages_of(spark, pages))
+
+
 def marked_article(page: str) -> str:
     parts = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
@@ -56,13 +65,34 @@ def marked_article(page: str) -> str:
         ('<ul><li>a<li><a title="x>y">b</a></ul>1 < 2', ["a", "b", "1 < 2"]),
         ("<![weird]><p>&#x1F600;&#" + "9" * 5000 + ";<svg><text>no</text></svg>", ["😀\ufffd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ('<p>a<span hidden>b</span> <i style="display: none">c</i>d', ["a d"]),
     ],
-    ids=["inline", "unread", "nested", "implied", "broken", "deep"],
+    ids=["inline", "unread", "nested", "implied", "broken", "deep", "invisible"],
 )
 def test_blocks_are_those_that_a_browser_would_show(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
 
 
+def test_levels_count_from_the_parent_of_the_anchor():
+    blocks = split_blocks("<p>a<div><p>b<div><p>c<ul><li>d</ul></div><div><p>e</div></div><p>f")
+    assert list(levels_apart(blocks, 2)) == [2, 1, 0, 0, 1, 2]
+    assert list(levels_apart(blocks, 0)) == [0] * 6
+
+
+@pytest.mark.parametrize(
+    ("page", "labels"),
+    [
+        ("<nav>a</nav><main><div><p>the story</div><div><p>b</div></main>", [False, True, None]),
+        ("<article><p>the story</article><article><p>b</article><p>c", [True, None, False]),
+        ("<h1>a</h1><article><h1>b</h1><p>c<p class=adbox>d</article>", [False, True, True, False]),
+        ("<div><p>a</div><footer>b</footer>", [False, False]),
+        ("", []),
+    ],
+)
+def test_blocks_are_labelled_only_where_the_markup_vouches_for_them(page, labels):
+    assert label_by_markup(read_blocks(page)) == labels
+
+
 def test_the_gradients_of_the_lstm_equal_finite_differences():
     chance, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     lstm = BiLstm(4, 3, chance, np.float64)
@@ -110,6 +140,14 @@ def test_unseen_layouts_are_extracted(labeller, layout):
     assert np.mean(exact) >= 0.95
 
 
+@pytest.mark.parametrize("site", SITES)
+@pytest.mark.parametrize("trained", ["labeller", "mixed_labeller"])
+def test_sites_are_extracted_whether_or_not_the_crawl_has_them(request, trained, site):
+    pages, articles = zip(*(page_of(site, seed) for seed in range(100)))
+    found = request.getfixturevalue(trained).main_blocks(list(pages))
+    assert np.mean([blocks == article for blocks, article in zip(found, articles)]) >= 0.95
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [prose(n, 20) for n in range(5000)]
     long = f"<nav><a>Home</a></nav><article><p>{'<p>'.join(paragraphs)}</article>"
