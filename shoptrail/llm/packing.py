@@ -95,11 +95,19 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     runs = small_frame(pieces.sparkSession, plan(counts, capacity), schema)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot")) - 1
+    # One length may have thousands of runs. A piece is compared only with those in its lane.
+    in_reach = (
+        lanes.withColumn("before", before)
+        .join(F.broadcast(runs), "length")
+        .where("first_rank < before + count AND end_rank > before")
+        .groupBy("length", "lane", "before")
+        .agg(F.collect_list(F.struct(*Run._fields[1:])).alias("runs"))
+    )
+    own_run = "filter(runs, run -> rank >= run.first_rank AND rank < run.end_rank)"
     return (
-        dealt.join(lanes.withColumn("before", before), ["length", "lane"])
+        dealt.join(in_reach, ["length", "lane"])
         .withColumn("rank", F.col("before") + in_lane)
-        .join(F.broadcast(runs), "length")
-        .where("rank >= first_rank AND rank < end_rank")
+        .select("row", "length", "rank", F.inline(F.expr(own_run)))
         .selectExpr(
             "row.*",
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",

@@ -100,3 +100,10 @@ def test_places_do_not_depend_on_the_partitions_when_most_pieces_are_equally_lon
     assert rows_of(placed) == rows_of(packing.place(pieces.repartition(7), 40))
     lengths = [row.length for row in pieces.collect()]
     assert checked_fills(places_of(placed)) == plain_fills(lengths, 40)
+
+
+def test_one_frequent_length_fills_the_gaps_of_many_different_sequences(unmerged):
+    pieces = unmerged.range(5000).selectExpr("id", "if(id < 100, 101 + id, 1) AS length")
+    lengths = [row.length for row in pieces.collect()]
+    assert sum(run.length == 1 for run in packing.plan(Counter(lengths), 200)) > 90
+    assert checked_fills(places_of(packing.place(pieces, 200))) == plain_fills(lengths, 200)
