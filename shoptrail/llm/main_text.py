@@ -27,6 +27,8 @@ _PATH_NAMES = 192
 # Names count for more than the other inputs, so that a role decides wherever a page gives one.
 _PATH_WEIGHT = 2
 _WORD_BITS = 8
+# Word vectors shrink by this factor at each step, so only wording that keeps telling stays in them.
+_WORD_DECAY = 0.98
 _MEASURES = 14
 _WIDTH = 32
 _CELLS = 24
@@ -101,6 +103,7 @@ def fit(examples: list[Example], steps: int) -> BlockLabeller:
         inputs = (rows @ embeddings).reshape(-1, _WIDTH)[: lengths.sum()]
         by_inputs, by_lstm = lstm.gradients(inputs, lengths, np.concatenate(labels))
         optimiser.descend([(rows.mT @ _in_tiles(by_inputs)).sum(0), *by_lstm])
+        embeddings[len(names) : -_MEASURES] *= _WORD_DECAY
     return BlockLabeller(names, embeddings, lstm)
 
 
