@@ -5,11 +5,12 @@ Texts are compared as words: runs of letters and digits, without regard to case.
 1. Every word n-gram of a benchmark item is a *seed*. One pass over the corpus counts in how many
    different contexts each seed occurs. Contexts rather than occurrences, because a stock phrase
    has many of them while a leak has few, however often it was copied.
-2. Each item keeps its rare seeds, and always the rarer half of those that are its own. The wording
-   of a template that many items share is no sign of any one of them.
+2. Each item keeps its rare seeds, and always the rarer half. Only the corpus decides what is rare,
+   so an item is found alike however many others share its wording.
 3. A second pass cuts out the passages around those seeds, and a join on the seeds pairs them with
    the items.
-4. Smith-Waterman alignment scores each pair, which allows for changed, added and lost words.
+4. Smith-Waterman alignment scores each pair, which allows for changed, added and lost words. Items
+   that have the same stretch in common with a passage share one alignment.
 
 The benchmark may be of any size. Only a Bloom filter of its seeds, of at most 32 MiB, is broadcast.
 """
@@ -46,7 +47,7 @@ class Criteria:
     An alignment must score as much as ``share`` of the item would verbatim, but ``enough_words``
     always suffice, and fewer than ``least_words`` only if they are the whole item. Items with fewer
     than ``seed_words`` words are never found. A seed is rare, whatever the item's others, if it has
-    at most ``rare_contexts`` contexts in the corpus, and a template's if more items have it.
+    at most ``rare_contexts`` contexts in the corpus.
     """
 
     share: float = 0.5
@@ -72,15 +73,11 @@ def find_copies(
     passages = materialize(_passages(texts, _bloom_filter(seeds), criteria.seed_words))
     # Equal passages and equal windows share a key, so copies are joined and aligned only once.
     seeded = passages.select("passage", F.explode("seeds").alias("seed")).distinct()
-    pairs = materialize(look_up(seeded, seeds, "seed", ["passage"]).drop("seed").distinct())
-    candidates = look_up(
-        pairs, windows.select("window", "item_text").distinct(), "window", ["passage"]
-    ).join(passages.select("passage", "text").distinct(), "passage")
-    words = (
-        f"least(greatest({criteria.share} * words, least(words, {criteria.least_words})), "
-        f"{criteria.enough_words})"
-    )
-    aligned = materialize(_align(candidates).where(f"score >= {MATCH} * {words}"))
+    pairs = look_up(seeded, seeds, "seed", ["passage"]).drop("seed").distinct()
+    pairs = materialize(pairs.sortWithinPartitions("passage"))
+    pairs = look_up(pairs, windows.select("window", "item_text").distinct(), "window", ["passage"])
+    pairs = look_up(pairs, passages.select("passage", "text").distinct(), "passage", ["window"])
+    aligned = materialize(_align(pairs, criteria))
     found = look_up(aligned, windows.select("window", "item_id").distinct(), "window", ["passage"])
     match = f"""struct(
         score / ({MATCH} * words) AS similarity, score, origin + start AS start, origin + end AS end
@@ -208,17 +205,14 @@ def _rare_seeds(texts: DataFrame, windows: DataFrame, criteria: Criteria) -> Dat
         map_slices(texts.select("text"), run, "seed bigint, context bigint")
         .unionByName(seeds, allowMissingColumns=True)
         .groupBy("seed")
-        .agg(F.approx_count_distinct("context", 0.1), F.count("window"))
-        .toDF("seed", "contexts", "sharers")
-        .withColumn("own", F.col("sharers") <= criteria.rare_contexts)
+        .agg(F.approx_count_distinct("context", 0.1).alias("contexts"))
     )
     in_window = Window.partitionBy("window")
-    by_rarity = in_window.orderBy(F.desc("own"), F.expr("contexts + sharers"), "seed")
     return (
         look_up(seeds, materialize(contexts), "seed", ["window"])
-        .withColumn("rank", F.row_number().over(by_rarity))
-        .withColumn("half", F.count_if("own").over(in_window) / 2)
-        .where(f"rank <= half + 1 OR (own AND contexts <= {criteria.rare_contexts})")
+        .withColumn("rank", F.row_number().over(in_window.orderBy("contexts", "seed")))
+        .withColumn("half", F.count("seed").over(in_window) / 2)
+        .where(f"rank <= half + 1 OR contexts <= {criteria.rare_contexts}")
         .select("seed", "window")
     )
 
@@ -246,31 +240,68 @@ def _passages(texts: DataFrame, bloom: Broadcast, size: int) -> DataFrame:
     return map_slices(texts, run, schema).withColumn("passage", F.expr("unhex(md5(text))"))
 
 
-def _padded(words: Words, bounds: np.ndarray) -> np.ndarray:
+def _padded(words: Words) -> np.ndarray:
+    bounds = words.bounds()
     rows, places = expand(bounds[:-1], bounds[1:])
     matrix = np.zeros((len(bounds) - 1, np.diff(bounds).max()), np.uint64)
     matrix[rows, places - bounds[rows]] = words.hashes[places]
     return matrix
 
 
-def _align(candidates: DataFrame) -> DataFrame:
+def _distinct_texts(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of each different text, and for every text its number among those."""
+    encoded = texts.dictionary_encode()
+    return _words_of(strings(encoded.dictionary)), encoded.indices.to_numpy()
+
+
+def _common_stretches(items: np.ndarray, passages: Words, numbers: np.ndarray) -> np.ndarray:
+    """Each item from the first word that its passage has, with 0 for the words that it lacks.
+
+    Those words match nothing either way, so the stretch aligns exactly as the whole item does.
+    """
+    held = mix(passages.hashes, passages.owners().astype(np.uint64))
+    common = np.isin(mix(items, numbers.astype(np.uint64)[:, None]), held)
+    rows, places = np.nonzero(common)
+    stretches = np.zeros_like(items)
+    stretches[rows, places - common.argmax(1)[rows]] = items[rows, places]
+    return stretches
+
+
+def _align_once(stretches: np.ndarray, passages: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """:func:`smith_waterman` of each stretch with its passage, computed once for equal pairs."""
+    pairs = np.column_stack([numbers.astype(np.uint64), stretches])
+    _, examples, kinds = np.unique(pairs, axis=0, return_index=True, return_inverse=True)
+    results = np.zeros((3, len(pairs)), np.int64)
+    for first in range(0, len(examples), _ALIGNED_AT_ONCE):
+        chunk = examples[first : first + _ALIGNED_AT_ONCE]
+        results[:, chunk] = smith_waterman(stretches[chunk], passages[numbers[chunk]])
+    return results[:, examples[kinds.ravel()]]
+
+
+def _align(candidates: DataFrame, criteria: Criteria) -> DataFrame:
+    """The pairs of a passage and a window whose alignment scores as a copy."""
+
     def run(batch: pa.RecordBatch) -> Columns:
-        sides = [_words_of(strings(batch[name])) for name in ("item_text", "text")]
-        items, passages = sides
-        chunks = (
-            [_padded(side, side.bounds()[first : first + _ALIGNED_AT_ONCE + 1]) for side in sides]
-            for first in range(0, batch.num_rows, _ALIGNED_AT_ONCE)
-        )
-        score, first, end = np.hstack([smith_waterman(*chunk) for chunk in chunks])
-        bounds, origins = passages.bounds()[:-1], passages.origins[:-1]
+        items, item_of = _distinct_texts(batch["item_text"])
+        passages, passage_of = _distinct_texts(batch["text"])
+        words = np.diff(items.bounds())[item_of]
+        needed = np.maximum(criteria.share * words, np.minimum(words, criteria.least_words))
+        needed = np.minimum(needed, criteria.enough_words)
+        stretches = _common_stretches(_padded(items)[item_of], passages, passage_of)
+        # No alignment scores more than all the common words would.
+        rows = np.flatnonzero(np.count_nonzero(stretches, axis=1) >= needed)
+        numbers = passage_of[rows]
+        score, first, end = _align_once(stretches[rows], _padded(passages), numbers)
+        bounds, origins = passages.bounds()[numbers], passages.origins[numbers]
         return {
-            "passage": batch["passage"],
-            "window": batch["window"],
-            "words": np.diff(items.bounds()),
+            "passage": batch["passage"].take(rows),
+            "window": batch["window"].take(rows),
+            "words": words[rows],
             "score": score,
             "start": passages.start[bounds + first] - origins,
             "end": passages.end[bounds + end - 1] - origins,
+            "copy": score >= MATCH * needed[rows],
         }
 
     schema = "passage binary, window binary, words int, score int, start bigint, end bigint"
-    return map_slices(candidates, run, schema)
+    return map_slices(candidates, run, f"{schema}, copy boolean").where("copy").drop("copy")

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from shoptrail.llm import decontamination, jobs
 from shoptrail.llm.decontamination import GAP, MATCH, MISMATCH
@@ -61,12 +62,37 @@ def test_seeds_miss_hardly_any_copy_that_aligning_all_pairs_finds(spark, large):
     assert pairs <= expected and len(pairs) >= 0.99 * len(expected) > 190
 
 
-def test_a_template_that_many_items_share_flags_nothing_by_itself(spark):
-    template = prose(0, 40)
-    items = small_frame(spark, [(n, f"{template} {prose(n, 6)}") for n in range(1, 50)], ITEMS)
-    documents = documents_of(spark, [(1, template), (2, f"{template} {prose(7, 6)}")])
-    found = decontamination.find_copies(documents, items).collect()
-    assert [row[:3] for row in found] == [(2, 7, 1)]
+@pytest.mark.parametrize("sharers", [16, 17, 300])
+def test_a_passage_flags_the_same_documents_however_many_items_share_it(unmerged, sharers):
+    # The reading text, its edited copy and the questions are made up for the test.
+    words = prose(0, 40).split()
+    passage, variant = " ".join(words), " ".join([*words[:20], "other", *words[21:]])
+    items = [(n, f"{passage} {prose(n + 1, 6, 'ka ko ku')}") for n in range(sharers)]
+    texts = [(1, passage), (2, variant), (3, " ".join(words[:12])), (4, prose(1, 40))]
+    found = decontamination.find_copies(
+        documents_of(unmerged, texts), small_frame(unmerged, items, ITEMS)
+    )
+    scores = {1: 40 * MATCH, 2: 39 * MATCH + MISMATCH}
+    expected = [(doc, item, scores[doc]) for doc in scores for item in range(sharers)]
+    assert sorted(found.select("doc_id", "item_id", "score").collect()) == expected
+
+
+def test_items_that_share_most_of_their_words_each_get_their_own_alignment(spark):
+    shared = prose(0, 40)
+    items = {n: f"{shared} {prose(n, 6)}" for n in range(1, 50)}
+    items |= {n: f"{prose(n, n % 7)} {shared}" for n in range(50, 70)}
+    texts = {1: shared, 2: items[7], 3: f"{prose(99, 30)} {items[55]}"}
+    found = decontamination.find_copies(
+        documents_of(spark, texts.items()), small_frame(spark, items.items(), ITEMS)
+    ).collect()
+    assert sorted(row[:2] for row in found) == [(doc, item) for doc in texts for item in items]
+    assert {(2, 7, 1), (3, 55, 1)} <= {row[:3] for row in found}
+    for row in found:
+        text = texts[row.doc_id]
+        parts = items[row.item_id], text, text[row.start : row.end]
+        item, whole, place = (re.findall(r"\w+", part) for part in parts)
+        assert row.score == plain_score(item, whole) == plain_score(item, place)
+        assert row.similarity == row.score / (MATCH * len(item))
 
 
 def test_edited_and_much_copied_leaks_are_found_and_stock_phrases_are_not(unmerged):
