@@ -5,8 +5,9 @@ Texts are compared as words: runs of letters and digits, without regard to case.
 1. Every word n-gram of a benchmark item is a *seed*. One pass over the corpus counts in how many
    different contexts each seed occurs. Contexts rather than occurrences, because a stock phrase
    has many of them while a leak has few, however often it was copied.
-2. Each item keeps its rare seeds, and always the rarer half. Only the corpus decides what is rare,
-   so an item is found alike however many others share its wording.
+2. Each item keeps the seeds that are rare for the size of the corpus, always the rarer half, and
+   the rarer of every two neighbours, so that no part of it is without seeds. Only the corpus
+   decides what is rare, so an item is found alike however many others share its wording.
 3. A second pass cuts out the passages around those seeds, and a join on the seeds pairs them with
    the items.
 4. Smith-Waterman alignment scores each pair, which allows for changed, added and lost words. Items
@@ -47,7 +48,8 @@ class Criteria:
     An alignment must score as much as ``share`` of the item would verbatim, but ``enough_words``
     always suffice, and fewer than ``least_words`` only if they are the whole item. Items with fewer
     than ``seed_words`` words are never found. A seed is rare, whatever the item's others, if it has
-    at most ``rare_contexts`` contexts in the corpus.
+    at most ``rare_contexts`` contexts in the corpus, or at most ``rare_share`` for each word there.
+    A copy with more than ``seed_words`` intact words in a row is found however common they are.
     """
 
     share: float = 0.5
@@ -55,6 +57,7 @@ class Criteria:
     enough_words: int = 13
     seed_words: int = 3
     rare_contexts: int = 16
+    rare_share: float = 5e-6
 
 
 @self_contained
@@ -190,7 +193,8 @@ def _hits(words: Words, bloom: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
 
 
 def _rare_seeds(texts: DataFrame, windows: DataFrame, criteria: Criteria) -> DataFrame:
-    seeds = materialize(windows.select("window", F.explode("seeds").alias("seed")).distinct())
+    seeds = windows.select("window", F.posexplode("seeds").alias("place", "seed"))
+    seeds = materialize(seeds.distinct())
     bloom, size = _bloom_filter(seeds), criteria.seed_words
 
     def run(batch: pa.RecordBatch) -> Columns:
@@ -199,21 +203,34 @@ def _rare_seeds(texts: DataFrame, windows: DataFrame, criteria: Criteria) -> Dat
         bounds = words.bounds()
         before = words.hashes[places - 1] * (places > bounds[owners])
         after = words.hashes.take(places + size, mode="clip") * (places + size < bounds[owners + 1])
-        return {"seed": found, "context": mix(before, after).view(np.int64)}
+        # A last row without a seed counts the words, which saves a pass over the corpus.
+        last = np.arange(len(found) + 1) == len(found)
+        return {
+            "seed": pa.array(np.append(found, 0), mask=last),
+            "context": np.append(mix(before, after).view(np.int64), 0),
+            "words": last * len(words.hashes),
+        }
 
-    contexts = (
-        map_slices(texts.select("text"), run, "seed bigint, context bigint")
-        .unionByName(seeds, allowMissingColumns=True)
+    counts = materialize(
+        map_slices(texts.select("text"), run, "seed bigint, context bigint, words bigint")
+        .unionByName(seeds.select("seed"), allowMissingColumns=True)
         .groupBy("seed")
-        .agg(F.approx_count_distinct("context", 0.1).alias("contexts"))
+        .agg(F.approx_count_distinct("context", 0.1), F.sum("words"))
+        .toDF("seed", "contexts", "words")
     )
-    in_window = Window.partitionBy("window")
+    corpus_words = counts.agg(F.sum("words")).first()[0] or 0
+    most_contexts = max(criteria.rare_contexts, criteria.rare_share * corpus_words)
+    in_window, rarity = Window.partitionBy("window"), F.struct("contexts", "seed")
+    in_order = in_window.orderBy("place")
+    neighbours = F.lag(rarity).over(in_order), F.lead(rarity).over(in_order)
     return (
-        look_up(seeds, materialize(contexts), "seed", ["window"])
-        .withColumn("rank", F.row_number().over(in_window.orderBy("contexts", "seed")))
-        .withColumn("half", F.count("seed").over(in_window) / 2)
-        .where(f"rank <= half + 1 OR contexts <= {criteria.rare_contexts}")
+        look_up(seeds, counts.drop("words"), "seed", ["window"])
+        .withColumn("rank", F.dense_rank().over(in_window.orderBy(rarity)))
+        .withColumn("half", F.max("rank").over(in_window) / 2)
+        .withColumn("covers", rarity <= F.greatest(*neighbours))
+        .where(f"contexts <= {most_contexts} OR rank <= half + 1 OR covers")
         .select("seed", "window")
+        .distinct()
     )
 
 

@@ -95,6 +95,42 @@ def test_items_that_share_most_of_their_words_each_get_their_own_alignment(spark
         assert row.similarity == row.score / (MATCH * len(item))
 
 
+def in_many_contexts(words, places, contexts) -> str:
+    """A made-up text that has the trigram at each place between many different words."""
+    return " ".join(
+        f"before{n} {' '.join(words[place : place + 3])} after{n} {'and so on ' * 3}"
+        for place in places
+        for n in range(contexts)
+    )
+
+
+def test_the_common_part_of_an_item_has_seeds_too(spark):
+    # The item and its edited copies are made up for the test.
+    words = prose(1, 60).split()
+    texts = {
+        shift: " ".join("other" if n % 5 == shift else word for n, word in enumerate(words[:25]))
+        for shift in range(5)
+    }
+    texts |= {5: " ".join(words[:13]), 6: in_many_contexts(words, range(25), 40)}
+    found = decontamination.find_copies(
+        documents_of(spark, texts.items()), small_frame(spark, [(1, " ".join(words))], ITEMS)
+    )
+    assert sorted(row.doc_id for row in found.collect()) == list(range(6))
+
+
+def test_a_seed_with_more_contexts_is_still_rare_in_a_larger_corpus(spark):
+    # The copy is made up for the test, and so edited that only lone trigrams are intact.
+    words = prose(1, 40).split()
+    edited = " ".join("other" if n % 4 == 3 else word for n, word in enumerate(words))
+    texts = [(-1, edited), (-2, in_many_contexts(words, range(0, 40, 4), 30))]
+    filler = spark.range(100).selectExpr("id AS doc_id", "repeat('x ', 100000) AS text")
+    found = decontamination.find_copies(
+        filler.union(small_frame(spark, texts, ITEMS)),
+        small_frame(spark, [(1, " ".join(words))], ITEMS),
+    )
+    assert [row[:2] for row in found.collect()] == [(-1, 1)]
+
+
 def test_edited_and_much_copied_leaks_are_found_and_stock_phrases_are_not(unmerged):
     stock = "which of the following is true"
     words, long = prose(1, 30).split(), prose(2, 900).split()
