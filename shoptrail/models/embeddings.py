@@ -4,6 +4,8 @@ The table of such neighbours is factorised by alternating least squares. Unlike
 keeps the model partitioned, so the catalogue need not fit on one machine.
 """
 
+from math import ceil
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +21,18 @@ REACH = 2
 
 def embed_products(actions: DataFrame, size: int = 32, seed: int = 42) -> DataFrame:
     """Each clicked product's ``session_count`` and its ``embedding``, a vector of length 1."""
-    neighbours = materialize(_neighbours(actions))
+    neighbours = _neighbours(actions)
     own = neighbours.where("product_id = other_id").selectExpr("product_id", "session_count")
     products = materialize(numbered(own, ["product_id"], "id"))
     if products.isEmpty():
         return own.withColumn("embedding", F.array().cast("array<float>"))
+    blocks = parallelism(products)
+    items = materialize(_items_by_category(actions, own, blocks))
     ratings = materialize(
         neighbours.join(products.selectExpr("product_id", "id AS user"), "product_id")
-        .join(products.selectExpr("product_id AS other_id", "id AS item"), "other_id")
+        .join(items.selectExpr("product_id AS other_id", "id AS item"), "other_id")
         .selectExpr("user", "item", "log1p(session_count) AS rating")
     )
-    blocks = parallelism(ratings)
     factoriser = ALS(
         rank=size,
         implicitPrefs=True,
@@ -39,11 +42,13 @@ def embed_products(actions: DataFrame, size: int = 32, seed: int = 42) -> DataFr
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
+        # Storing the model would also compute the last user factors, which nothing here needs.
+        finalStorageLevel="NONE",
     )
     return (
         factoriser.fit(ratings)
         .itemFactors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"))))
-        .join(products, "id")
+        .join(items, "id")
         .selectExpr(
             "product_id",
             "session_count",
@@ -52,17 +57,43 @@ def embed_products(actions: DataFrame, size: int = 32, seed: int = 42) -> DataFr
     )
 
 
+def _items_by_category(actions: DataFrame, products: DataFrame, blocks: int) -> DataFrame:
+    """Add an ``id`` by which ALS puts a category's products together, in blocks of equal size.
+
+    ALS takes an id's remainder for its block, and sends each vector to every block with one of its
+    neighbours. Those often share a category, so it has fewer to go to. Only the users get a random
+    start, so the items' ids have no say in what is learned.
+    """
+    usual = (
+        having(actions, "click_product_id")
+        .groupBy(F.col("click_product_id").alias("product_id"), "click_category_id")
+        .count()
+        .groupBy("product_id")
+        .agg(F.expr("max((count, click_category_id)).click_category_id AS category"))
+    )
+    lined_up = numbered(products.join(usual, "product_id"), ["category", "product_id"], "place")
+    size = ceil(products.count() / blocks)
+    own_id = f"(place - 1) % {size} * {blocks} + (place - 1) div {size} AS id"
+    return lined_up.selectExpr(*products.columns, own_id)
+
+
 def _neighbours(actions: DataFrame) -> DataFrame:
-    """Sessions per pair of neighbours, each product being its own too. A robot counts once."""
+    """Sessions per pair of neighbours, each product being its own too. A robot counts once.
+
+    A pair has the same sessions both ways round, so it is counted one way and then mirrored.
+    """
     later = [f"next_{offset}" for offset in range(1, REACH + 1)]
-    pairs = ", ".join(f"product_id, {name}, {name}, product_id" for name in later)
-    meetings = click_trails(actions, REACH).selectExpr(
-        "session_id",
-        f"stack({2 * REACH + 1}, product_id, product_id, {pairs}) AS (product_id, other_id)",
+    meetings = click_trails(actions, REACH).withColumn(
+        "near", F.explode(F.array("product_id", *later))
+    )
+    per_session = having(meetings, "near").selectExpr(
+        "session_id", "least(product_id, near) AS low", "greatest(product_id, near) AS high"
+    )
+    return (
+        materialize(per_session.distinct().groupBy("low", "high").count())
+        .withColumn("product_id", F.expr("explode(array_distinct(array(low, high)))"))
+        .selectExpr("product_id", "if(product_id = low, high, low) other_id", "count session_count")
     )
-    pair = ["product_id", "other_id"]
-    per_session = having(meetings, *pair).distinct()
-    return per_session.groupBy(*pair).agg(F.count("*").alias("session_count"))
 
 
 def substitutes(embeddings: DataFrame, product_id: int, limit: int = 10) -> DataFrame:

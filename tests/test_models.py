@@ -297,3 +297,16 @@ def test_every_session_gets_a_finite_score(spark, odd, idle):
         depths = statement("SELECT session_id, step_length FROM sessions")
         assert_same_rows([row[:2] for row in rows], query(source, depths))
         assert all(0 <= score < 1000 and trait in anomalies.TRAITS for *_, score, trait in rows)
+
+
+def test_a_vector_goes_only_to_the_block_of_its_neighbours_category(actions_of, monkeypatch):
+    fitted, fit = [], embeddings.ALS.fit
+    monkeypatch.setattr(embeddings, "parallelism", lambda rows: 4)
+    monkeypatch.setattr(embeddings.ALS, "fit", lambda *a: fitted.append(a[1]) or fit(*a))
+    log = [
+        action(f"s{product // 5}", product, click_product_id=product, click_category_id=category)
+        for product, category in enumerate([7] * 5 + [None] * 5 + [2] * 5 + [9] * 5)
+    ]
+    learned = embeddings.embed_products(actions_of(log))
+    assert sorted(row[:2] for row in rows_of(learned)) == [(product, 1) for product in range(20)]
+    assert fitted[0].selectExpr("user", "item % 4").distinct().count() == 20
