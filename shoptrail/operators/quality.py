@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import valid_date, valid_time
 from shoptrail.functions.text import has_skipped_token
 from shoptrail.operators.actions import having
+from shoptrail.operators.skew import gather_copies
 from shoptrail.sources import schemas
 from shoptrail.sources.tables import small_frame
 
@@ -125,7 +126,8 @@ def deduplicate(log: DataFrame) -> DataFrame:
     """One row, with its earliest date and its ``copies``, for rows that differ only in date."""
     content = [name for name in schemas.LOG.names if name != "date"]
     return (
-        log.groupBy(*content)
-        .agg(F.min("date").alias("date"), F.count("*").alias("copies"))
+        gather_copies(log.select(schemas.LOG.names), content)
+        .groupBy(*content)
+        .agg(F.min("date").alias("date"), F.sum("copies").alias("copies"))
         .select(*schemas.LOG.names, "copies")
     )

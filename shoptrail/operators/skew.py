@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from shoptrail.sources.tables import small_frame
 _BUCKETS = 1 << 16
 # No bucket is split into lanes of fewer rows than this.
 _LEAST_LANE_ROWS = 100
+# A task that sorts or groups so many rows of the log holds a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+# Fewer rows than this aren't worth a task of their own.
+_LEAST_TASK_ROWS = 10_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,6 +23,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, per_task: int | None = None) -> int:
+    """A partition count that keeps the cores busy, and grows so that no task's share does.
+
+    The session's own count is fixed, and Spark merges its partitions by their compressed size.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, ceil(rows / _LEAST_TASK_ROWS))
+    return max(ceil(rows / (per_task or ROWS_PER_TASK)), busy, 1)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for a table is within the session's limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,3 +82,22 @@ def left_join(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str]
     # A lane that the optimiser could see to be constant would be dropped from the join's keys.
     known = table.withColumn("_lane", F.pmod(F.hash(key), F.lit(1)))
     return dealt.join(known, [key, "_lane"], "left").drop("_lane")
+
+
+def gather_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring rows with equal keys together in partitions of bounded size, to be grouped there.
+
+    Where most keys occur once, grouping before the shuffle saves nothing and makes a task hold all
+    that it reads. So the keys are counted by bucket, and only in crowded buckets are identical rows
+    merged first. The added column ``copies`` tells how many rows each one stands for.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    total = sum(counts["count"])
+    partitions = partitions_for(rows.sparkSession, total)
+    share = total // _BUCKETS + total // (2 * partitions) + _LEAST_LANE_ROWS
+    counted = rows.selectExpr("*", "1L AS copies")
+    if crowded := [at for at, size in zip(*counts.values()) if size > share]:
+        merged = rows.where(bucket.isin(crowded)).groupBy(rows.columns).count()
+        counted = counted.where(~bucket.isin(crowded)).union(merged)
+    return counted.repartition(partitions, *keys)
