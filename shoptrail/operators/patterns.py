@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import paths
 from shoptrail.operators.cooccurrence import session_members, shared_groups
-from shoptrail.operators.skew import look_up
+from shoptrail.operators.skew import look_up, partitions_for
 from shoptrail.sources.scratch import materialize, self_contained
 from shoptrail.sources.tables import small_frame
 
@@ -80,6 +80,7 @@ def page_sequences(
     if not 2 <= longest <= 4:
         raise ValueError("sequences have two to four pages")
     stops = materialize(paths.stops(actions))
+    partitions = partitions_for(stops.sparkSession, stops.count())
     sessions = stops.select("session_id").distinct().count()
     needed = _threshold(sessions, support)
     pages = materialize(
@@ -92,7 +93,7 @@ def page_sequences(
     )
     condensed = views.withColumn("day", F.expr("floor(slice / 24)"))
     for piece in (["session_id", "slice"], ["session_id", "day"], ["session_id"]):
-        condensed = _condense(condensed, piece)
+        condensed = _condense(condensed, piece, partitions)
     in_order = "sort_array(collect_list(struct(ts, page_id)))"
     sequences = materialize(
         condensed.groupBy("session_id").agg(
@@ -100,7 +101,7 @@ def page_sequences(
         )
     )
     return (
-        _prefix_span(sequences, needed, longest)
+        _prefix_span(sequences, needed, longest, partitions)
         .where("size(sequence) > 1")
         .selectExpr(
             "array_join(flatten(sequence), ',') AS page_sequence",
@@ -111,21 +112,24 @@ def page_sequences(
     )
 
 
-def _prefix_span(sequences: DataFrame, needed: int, longest: int) -> DataFrame:
+def _prefix_span(sequences: DataFrame, needed: int, longest: int, partitions: int) -> DataFrame:
     available = sequences.count()
     if available < needed:
         return small_frame(sequences.sparkSession, [], "sequence array<array<bigint>>, freq bigint")
     # PrefixSpan takes a fraction, multiplies it out and goes up to the next whole number.
     miner = PrefixSpan(minSupport=(needed - 0.5) / available, maxPatternLength=longest)
-    return miner.findFrequentSequentialPatterns(sequences)
+    # It groups the paths by prefix in as many tasks as it is given partitions.
+    return miner.findFrequentSequentialPatterns(sequences.repartition(partitions))
 
 
-def _condense(views: DataFrame, piece: Sequence[str]) -> DataFrame:
+def _condense(views: DataFrame, piece: Sequence[str], partitions: int) -> DataFrame:
     """Remove from each piece of a path the views that no sequence of up to four pages needs.
 
     If a piece contains a, b, c, d, it does so with its first a, the first b after that, its last
     d and the last c before that. So it is enough to keep each page's first and last view as
     landmarks, and between two landmarks again each page's first and last view.
+
+    A task holds three sorts of its rows at once, so ``partitions`` must grow with the views.
     """
     order = ["ts", "page_id", "nth"]
 
@@ -135,7 +139,7 @@ def _condense(views: DataFrame, piece: Sequence[str]) -> DataFrame:
 
     landmarks_passed = F.count_if("landmark").over(Window.partitionBy(*piece).orderBy(*order))
     return (
-        views.repartition(*piece)
+        views.repartition(partitions, *piece)
         .withColumn("landmark", is_outermost())
         .withColumn("stretch", landmarks_passed)
         .withColumn("needed", is_outermost("stretch", "landmark"))

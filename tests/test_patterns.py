@@ -8,7 +8,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from shoptrail.operators import cooccurrence, patterns
+from shoptrail.operators import cooccurrence, patterns, skew
 from shoptrail.operators.cooccurrence import shared_groups
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import small_frame
@@ -98,3 +98,18 @@ def test_page_sequences_survive_the_condensing_of_paths(actions_of):
     expected = [(",".join(map(str, pages)), count) for pages, count in counts.items() if count >= 3]
     found = patterns.page_sequences(actions_of(log), Fraction(1, 10))
     assert_same_rows(rows_of(found.select("page_sequence", "session_count")), expected)
+
+
+def test_more_views_are_condensed_and_mined_in_more_tasks(actions_of, monkeypatch):
+    tasks, mine = [], patterns.PrefixSpan.findFrequentSequentialPatterns
+
+    def noted(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(patterns, "materialize", lambda rows: materialize(noted(rows)))
+    monkeypatch.setattr(patterns.PrefixSpan, mine.__name__, lambda by, rows: mine(by, noted(rows)))
+    log = [action(f"s{number}", page, page_id=page) for number in range(120) for page in (1, 2)]
+    assert rows_of(patterns.page_sequences(actions_of(log))) == [("1,2", 2, 120, 1.0)]
+    assert tasks[-2:] == [12, 12]
