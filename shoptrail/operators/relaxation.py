@@ -5,18 +5,21 @@ pass at most.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import look_up
-from shoptrail.sources.scratch import checkpoint, materialize
+from shoptrail.operators.skew import look_up, partitions_for
+from shoptrail.sources.scratch import checkpoint, materialize, short_lived
 
 _STEPS = 10
 # A hub's links are spread over lanes of about this size, which different tasks can follow.
 _LINKS_PER_LANE = 256
+# Links are narrow, and the more of them a task follows, the more it adds up before the shuffle.
+_LINKS_PER_TASK = 4_000_000
 
 
 def refine(links: DataFrame, constants: DataFrame) -> Iterator[DataFrame]:
@@ -33,7 +36,7 @@ def refine(links: DataFrame, constants: DataFrame) -> Iterator[DataFrame]:
     moves = look_up(links, hubs, "source", ["target"]).selectExpr(
         "source", "pmod(xxhash64(target), lanes) AS lane", "target", "factor"
     )
-    # A link without a factor leads from each node to itself and carries its values along.
+    # A link without a factor leads from each node to itself and carries its lane count along.
     moves = materialize(moves.union(constants.selectExpr("node", "0", "node", "NULL")))
     state = constants.join(hubs, F.expr("node = source"), "left").selectExpr(
         "node",
@@ -42,27 +45,47 @@ def refine(links: DataFrame, constants: DataFrame) -> Iterator[DataFrame]:
         *(f"double({name}) AS {name}_0" for name in systems),
     )
     lowest = dict.fromkeys(systems, np.inf)
-    while True:
-        for step in range(_STEPS):
-            state = _step(moves, state, systems, step)
-        walked, columns = checkpoint(state), []
-        for name in systems:
-            estimate, residual, lowest[name] = _extrapolate(walked, name, lowest[name])
-            columns += [f"{estimate} AS {name}", f"{residual} AS {name}_0"]
-        state = walked.selectExpr("node", "lanes", *columns)
-        yield state
-
-
-def _step(moves: DataFrame, state: DataFrame, systems: Sequence[str], step: int) -> DataFrame:
-    """Move each residual ``<name>_<step>`` along the links, and add what arrives as the next."""
-    values = state.columns[1:]
-    kept = (f"max(if(factor IS NULL, {name}, NULL)) AS {name}" for name in values)
-    moved = (f"sum(nvl(factor, 0) * {name}_{step}) AS {name}_{step + 1}" for name in systems)
+    # The links stay where they are first sorted, and only the residuals travel to them.
+    partitions = partitions_for(moves.sparkSession, moves.count(), _LINKS_PER_TASK)
+    placed = moves.repartition(partitions, "source", "lane").sortWithinPartitions("source", "lane")
+    placed.persist()
+    try:
+        while True:
+            walked, columns = _walk(placed, state, systems), []
+            for name in systems:
+                estimate, residual, lowest[name] = _extrapolate(walked, name, lowest[name])
+                columns += [f"{estimate} AS {name}", f"{residual} AS {name}_0"]
+            state = walked.selectExpr("node", "lanes", *columns)
+            yield state
+    finally:
+        placed.unpersist()
+
+
+def _walk(moves: DataFrame, state: DataFrame, systems: Sequence[str]) -> DataFrame:
+    """Add to the state each residual after every step along the links, as ``<name>_<step>``.
+
+    A step needs only the one before it, so the steps are stored apart and put together at the end.
+    """
+    latest, steps = state.selectExpr("node", "lanes", *(f"{n}_0 AS {n}" for n in systems)), []
+    numbers = range(1, _STEPS + 1)
+    columns = (f"max(if(_step = {k}, {n}, NULL)) AS {n}_{k}" for k in numbers for n in systems)
+    with short_lived(state.sparkSession):
+        for step in numbers:
+            latest = materialize(_step(moves, latest, systems))
+            steps.append(latest.selectExpr("node", f"{step} AS _step", *systems))
+        by_node = reduce(DataFrame.union, steps).repartition("node").groupBy("node")
+        return checkpoint(state.join(by_node.agg(*map(F.expr, columns)).hint("merge"), "node"))
+
+
+def _step(moves: DataFrame, residuals: DataFrame, systems: Sequence[str]) -> DataFrame:
+    """Move each system's residual along the links, and add up what arrives at every node."""
+    moved = (f"sum(nvl(factor, 0) * {name}) AS {name}" for name in systems)
+    lane = "explode(sequence(0, lanes - 1)) AS lane"
     return (
-        state.selectExpr("node AS source", "explode(sequence(0, lanes - 1)) AS lane", *values)
-        .join(moves, ["source", "lane"])
+        residuals.selectExpr("node AS source", lane, "lanes", *systems)
+        .join(moves.hint("merge"), ["source", "lane"])
         .groupBy(F.col("target").alias("node"))
-        .agg(*map(F.expr, (*kept, *moved)))
+        .agg(*map(F.expr, ("max(if(factor IS NULL, lanes, NULL)) AS lanes", *moved)))
     )
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from shoptrail.operators import graphs
+from shoptrail.operators import graphs, relaxation
 from shoptrail.operators.absorption import success_chances
 from shoptrail.plans import page_reports, product_reports
 from shoptrail.plans.common_sql import statement
@@ -130,3 +130,14 @@ def test_components_join_chains_and_stars(spark):
     for part in parts:
         [name] = {component[node] for node in part}
         assert name in part
+
+
+def test_a_step_of_the_ranking_does_not_carry_the_earlier_ones_along(spark, monkeypatch):
+    steps, step = [], relaxation._step
+    monkeypatch.setattr(relaxation, "_step", lambda *given: steps.append(step(*given)) or steps[-1])
+    links = [(0, 1), (1, 2), (2, 0), (2, 3)]
+    weighted = small_frame(spark, links, LINKS).selectExpr("*", "1L AS weight")
+    scores = dict(graphs.page_rank(spark.range(4).toDF("node"), weighted).collect())
+    expected = {node: score for node, (_, score) in exact_ranks(range(4), links).items()}
+    assert scores == pytest.approx(expected, 1e-3)
+    assert {len(moved.columns) for moved in steps} == {3}
