@@ -90,8 +90,9 @@ def daily_defects(log: DataFrame, users: DataFrame, products: DataFrame) -> Data
         "late": valid_time("action_time").cast("date") < valid_date("date"),
     }
     own = (
-        log.groupBy(*schemas.LOG.names)
-        .count()
+        gather_copies(log.select(schemas.LOG.names), schemas.LOG.names)
+        .groupBy(*schemas.LOG.names)
+        .agg(F.sum("copies").alias("count"))
         .select(
             "date",
             F.expr("count AS row_count"),

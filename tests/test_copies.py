@@ -3,7 +3,7 @@
 import pytest
 
 from shoptrail.operators import quality, skew
-from shoptrail.sources.tables import read_log
+from shoptrail.sources.tables import read_log, read_products, read_users
 from tests.compare import largest_share, rows_of
 from tests.shops import action, write_source
 
@@ -27,3 +27,10 @@ def test_deduplication_takes_more_tasks_for_more_rows(spark, shop):
 def test_the_copies_of_one_action_are_merged_before_they_meet(spark, shop):
     gathered = skew.gather_copies(read_log(spark, shop), ["session_id", "action_time"])
     assert gathered.count() == 6002 and largest_share(gathered) < 0.05
+
+
+def test_the_daily_defects_count_copies_in_more_tasks_for_more_rows(cluster, shop):
+    tables = (read(cluster, shop) for read in (read_log, read_users, read_products))
+    report = quality.daily_defects(*tables).select("row_count", "no_session", "extra_copies")
+    assert ", 30), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(report) == [(1500, 1500, 1499), (7500, 1500, 1499)]
