@@ -51,14 +51,15 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{output_folder(spark, output)}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute rows once and return them as a table in the shared folder.
 
     This cuts the lineage, so losing an executor costs no recomputation, and it gives the planner
     the rows' real size, by which it decides whether a join may broadcast them. The table is removed
-    when the application ends, or sooner inside :func:`short_lived`.
+    when the application ends, or sooner inside :func:`short_lived`. It is read back in
+    ``session``, by default that of the rows.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
     if (written := _short_lived.get()) is not None:

@@ -51,7 +51,8 @@ class PageConversion(StreamJob):
         return views.unionByName(calendars, allowMissingColumns=True)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        rows = materialize(rows)
+        # The session of a stream with state can't split or merge partitions; the job's own can.
+        rows = materialize(rows, self.spark)
         calendars = rows.where("days IS NOT NULL").select("session_id", "days")
         arriving = rows.where("days IS NULL").drop("days").withColumn("batch_id", F.lit(batch_id))
         without_copies = arriving.groupBy(arriving.drop("views").columns).agg(*sums("views"))
@@ -60,7 +61,10 @@ class PageConversion(StreamJob):
 
         days = self._days_near(calendars, days_of(new, "view_day"))
         earlier = self.views.read(days).where(F.col("batch_id") < batch_id)
-        near = look_up(earlier, calendars.select("session_id"), "session_id", ["ts"], "semi")
+        # Most stored sessions are over. Those that go on are often few enough to be broadcast.
+        known = earlier.select("session_id").distinct()
+        continued = materialize(calendars.select("session_id").join(known, "session_id", "semi"))
+        near = look_up(earlier, continued, "session_id", ["ts"], "semi")
         both_ways = F.expr(f"explode(if(batch_id = {batch_id}, array(1), array(-1, 1)))")
         views = materialize(near).unionByName(new).withColumn("sign", both_ways)
         signed = in_slices(views.drop("view_day", "batch_id"))
@@ -69,14 +73,16 @@ class PageConversion(StreamJob):
 
     def _days_near(self, calendars: DataFrame, touched: list[str]) -> list[str]:
         """The touched days, and those next to them among a session's days in any task's range."""
-        dated = calendars.selectExpr("session_id", "inline(days)")
+        untouched = f"exists(days, day -> NOT ({is_one_of('string(day.view_day)', touched)}))"
+        dated = calendars.where(untouched).selectExpr("session_id", "inline(days)")
         around = Window.partitionBy("session_id", "tasks").orderBy("view_day").rowsBetween(-1, 1)
         is_near = F.bool_or(F.expr(is_one_of("string(view_day)", touched))).over(around)
         marked = (
             batch.by_range(batch.scan(dated)).drop("date").distinct().withColumn("near", is_near)
             for batch in self.batches
         )
-        return days_of(reduce(DataFrame.union, marked).where("near"), "view_day")
+        near = reduce(DataFrame.union, marked).where("near")
+        return sorted({*touched, *days_of(near, "view_day")})
 
     @staticmethod
     def _changes(signed: DataFrame, batch: TaskBatch) -> DataFrame:

@@ -15,6 +15,8 @@ from shoptrail.sources.tables import read_table
 REPLAY_BATCHES = 3
 # Several files per batch let several tasks read it.
 _FILES_PER_BATCH = 4
+# Tasks can't share a Parquet row group, so a larger table gets more files rather than larger ones.
+_MOST_FILE_ROWS = 250_000
 
 
 def file_stream(
@@ -107,5 +109,5 @@ def _deliver_new_rows(rows: DataFrame, inbox: str, pieces: int) -> str:
             raise ValueError(f"the table has changed or lost rows that were replayed in {inbox}")
         rows = rows.exceptAll(delivered)
     folder = f"{inbox}/{len(earlier):06d}"
-    write_table(rows, folder, file_rows=max(rows.count() // pieces, 1))
+    write_table(rows, folder, file_rows=min(max(rows.count() // pieces, 1), _MOST_FILE_ROWS))
     return folder

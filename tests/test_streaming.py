@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.operators.tasks import Task
 from shoptrail.sources import schemas
 from shoptrail.sources.loads import LoadTable
+from shoptrail.streaming import conversion, runner
 from shoptrail.streaming.activity import MinuteActivity
 from shoptrail.streaming.conversion import PageConversion
 from shoptrail.streaming.orders import UnpaidOrders
 from shoptrail.streaming.runner import StreamJob, file_stream
 from shoptrail.streaming.sessions import SessionHistogram, SessionRollup, UserVisits
 from tests.compare import assert_matches_sql, rows_of
-from tests.shops import START, action, arrow_table
+from tests.shops import START, action, arrow_table, write_source
 from tests.test_jobs_match_sql import STATEMENTS
 
 DAY = 86_400
@@ -139,3 +140,22 @@ def test_a_second_replay_takes_in_new_and_late_rows_and_refuses_lost_ones(
     assert replayed([*log, log[0], action("s", 4 * DAY)]) == [2, 1, 1, 1, 1]
     with pytest.raises(ValueError, match="has changed"):
         replayed(log)
+
+
+def test_stored_views_are_searched_only_for_the_sessions_that_go_on(spark, deliver, monkeypatch):
+    job, sought, look_up = with_one_flow(spark), [], conversion.look_up
+    deliver(job, action("over", 0, page_id=1), action("goes on", 0, page_id=1))
+    monkeypatch.setattr(
+        conversion, "look_up", lambda *given: sought.extend(rows_of(given[1])) or look_up(*given)
+    )
+    rates = deliver(job, action("goes on", 9, page_id=1), action("new", 9, page_id=1))
+    assert rows_of(rates.select("split_count", "from_views")) == [(1, 4)]
+    assert sought == [("goes on",)]
+
+
+def test_a_larger_table_is_replayed_in_more_files_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_MOST_FILE_ROWS", 5)
+    source = write_source(tmp_path / "shop", user_visit_action=[action("s", 0)] * 60)
+    minutes = MinuteActivity(spark, str(tmp_path)).replay(source, batches=1)
+    assert rows_of(minutes.select("action_count")) == [(60,)]
+    assert len(list(tmp_path.glob("replay/*/*/*.parquet"))) == 12
