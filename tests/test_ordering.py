@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import in_slices, numbered, with_neighbours, with_running
+from shoptrail.operators.ordering import (
+    in_slices,
+    numbered,
+    with_neighbours,
+    with_running,
+    with_successors,
+)
 from shoptrail.sources.tables import small_frame
 from tests.compare import rows_of
 
@@ -37,6 +43,20 @@ def test_neighbours_are_found_across_slices(events):
     assert rows_of(with_neighbours(events, ["key"], ["ts", "value"], shifts)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("wanted", ["true", "value = 1"])
+def test_successors_are_found_in_each_subset_across_gaps_and_slices(events, wanted):
+    masks = "array(7L, 7L, 7L, 7L, 5L, 2L, 10L, 0L)"
+    rows = events.withColumn("mask", F.expr(f"{masks}[pmod(hash(ts, value), 8)]"))
+    subsets, expected = {"most": 5, "many": 2, "few": 8, "none": 16}, rows
+    for name, bits in subsets.items():
+        is_member = F.expr(f"mask & {bits} != 0")
+        whole = Window.partitionBy("key", is_member).orderBy("ts", "value")
+        expected = expected.withColumn(name, F.when(is_member, F.lead("value").over(whole)))
+    order = ["ts", "value"]
+    found = with_successors(rows, ["key"], order, "value", "mask", subsets, F.expr(wanted))
+    assert rows_of(found) == rows_of(expected.where(wanted))
+
+
 def test_totals_run_across_slices_in_both_directions(events):
     rare = "if(value = 0, ts, NULL)"
     by_key = Window.partitionBy("key")

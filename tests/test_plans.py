@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators import audience, interests, paths, sketches
+from shoptrail.operators import audience, flows, interests, paths, sketches, skew
 from shoptrail.operators.actions import parse_actions
 from shoptrail.operators.tasks import Task, TaskBatch
 from shoptrail.plans import audiences, category_reports, page_reports, page_tasks, session_reports
@@ -77,6 +77,32 @@ def test_paths_take_one_scan_of_the_log(cluster, small):
     assert final_plan.count("user_visit_action.parquet") == 1
 
 
+def test_page_tasks_put_views_in_order_once_for_all_their_date_ranges(cluster, small):
+    plan = plan_of(page_tasks.task_flow_dropoffs(cluster, small))
+    after_sorting, *sorted_inputs = re.split(r"Sort \[session_id.* ts#.*", plan)
+    assert len(sorted_inputs) == 1
+    assert "sharing" in after_sorting and "sharing" not in sorted_inputs[0]
+
+
+@pytest.mark.parametrize("second", ["id * 7", "0"], ids=["robot", "copies"])
+def test_page_tasks_spread_a_busy_session_over_partitions_of_bounded_size(
+    cluster, second, monkeypatch
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
+    actions = cluster.range(300_000).selectExpr(
+        "if(id % 3 = 0, 'busy', string(id div 15)) AS session_id",
+        f"if(id % 3 = 0, {second}, id) AS ts",
+        "id % 3 AS page_id",
+        "'2024-03-04' AS date",
+    )
+    tasks = (Task(day, "page", f"2024-03-0{day}", target_page_flow=[0, 1, 2, 0]) for day in (4, 5))
+    batch = TaskBatch(cluster, tasks)
+    stops = paths.gathered_stops(batch.scan(actions), "tasks")
+    moves = flows.range_moves(stops, batch)
+    assert largest_share(stops) < 0.06 and largest_share(moves) < 0.1
+    assert moves.agg(F.sum("moves")).first()[0] == 300_000
+
+
 def test_the_tiles_of_the_category_overlap_grow_in_number_with_the_categories(cluster):
     clicks = cluster.range(200).selectExpr("id AS click_category_id", "id % 7 AS user_id")
     assert largest_share(sketches.category_overlap(clicks)) < 0.08
