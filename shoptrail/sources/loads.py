@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.sources import files
+from shoptrail.sources.tables import small_frame
 
 # A load has a name of letters, digits, dots and dashes, or the number of a stream's batch.
 LoadId = str | int
@@ -67,6 +68,11 @@ class LoadTable:
         """The rows that some loads added, as they were given."""
         return self._scan(self._folders(_any(loads)).values() if loads else ())
 
+    def folders_of(self, load: LoadId) -> DataFrame:
+        """The ``day`` of each folder that a load added to a dated table; no file is opened."""
+        found = files.glob(self.spark, f"{self._folders(str(load))[str(load)]}/day=*")
+        return small_frame(self.spark, ([name.rpartition("=")[2]] for name in found), "day string")
+
     def compact(self) -> None:
         """Store the merged rows. No folder is removed, so readers and writers may go on."""
         folders, covered = self._compacted()

@@ -53,28 +53,44 @@ class PageConversion(StreamJob):
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         # The session of a stream with state can't split or merge partitions; the job's own can.
         rows = materialize(rows, self.spark)
-        calendars = rows.where("days IS NOT NULL").select("session_id", "days")
-        arriving = rows.where("days IS NULL").drop("days").withColumn("batch_id", F.lit(batch_id))
+        # Each kind of row has its own files, which Parquet can skip by ts but not by an array.
+        calendars = rows.where("ts IS NULL").select("session_id", "days")
+        arriving = rows.where("ts IS NOT NULL").drop("days").withColumn("batch_id", F.lit(batch_id))
         without_copies = arriving.groupBy(arriving.drop("views").columns).agg(*sums("views"))
         self.views.add(without_copies, batch_id)
         new = self.views.rows_of([batch_id])
 
-        days = self._days_near(calendars, days_of(new, "view_day"))
-        earlier = self.views.read(days).where(F.col("batch_id") < batch_id)
+        touched = days_of(self.views.folders_of(batch_id), "day")
         # Most stored sessions are over. Those that go on are often few enough to be broadcast.
-        known = earlier.select("session_id").distinct()
-        continued = materialize(calendars.select("session_id").join(known, "session_id", "semi"))
-        near = look_up(earlier, continued, "session_id", ["ts"], "semi")
+        continued = materialize(self._continued(calendars, touched, batch_id))
+        earlier = self._earlier(self._days_near(continued, touched), batch_id)
+        near = look_up(earlier, continued.select("session_id"), "session_id", ["ts"], "semi")
         both_ways = F.expr(f"explode(if(batch_id = {batch_id}, array(1), array(-1, 1)))")
         views = materialize(near).unionByName(new).withColumn("sign", both_ways)
         signed = in_slices(views.drop("view_day", "batch_id"))
         changes = reduce(DataFrame.union, (self._changes(signed, batch) for batch in self.batches))
         self.published.add(self._add_up(changes), batch_id)
 
+    def _earlier(self, days: list[str], batch_id: int) -> DataFrame:
+        return self.views.read(days).where(F.col("batch_id") < batch_id)
+
+    def _continued(self, calendars: DataFrame, touched: list[str], batch_id: int) -> DataFrame:
+        """The calendars of the sessions that have views from earlier batches.
+
+        A day that the batch doesn't touch proves that, so only the touched days are searched.
+        """
+        known = self._earlier(touched, batch_id).selectExpr("session_id AS known").distinct()
+        return (
+            calendars.join(known, F.expr("session_id = known"), "left")
+            .where(f"known IS NOT NULL OR {_has_other_day(touched)}")
+            .drop("known")
+        )
+
     def _days_near(self, calendars: DataFrame, touched: list[str]) -> list[str]:
         """The touched days, and those next to them among a session's days in any task's range."""
-        untouched = f"exists(days, day -> NOT ({is_one_of('string(day.view_day)', touched)}))"
-        dated = calendars.where(untouched).selectExpr("session_id", "inline(days)")
+        # One shuffle by session serves both the distinct days and the window.
+        spanning = calendars.where(_has_other_day(touched)).repartition("session_id")
+        dated = spanning.selectExpr("session_id", "inline(days)")
         around = Window.partitionBy("session_id", "tasks").orderBy("view_day").rowsBetween(-1, 1)
         is_near = F.bool_or(F.expr(is_one_of("string(view_day)", touched))).over(around)
         marked = (
@@ -95,6 +111,11 @@ class PageConversion(StreamJob):
         return flows.with_rate(counts.groupBy(*flows.STEP).agg(*sums(*flows.STEP_COUNTS)))
 
 
+def _has_other_day(touched: list[str]) -> str:
+    """SQL that tests whether a calendar's ``days`` hold any besides the touched ones."""
+    return f"exists(days, day -> NOT ({is_one_of('string(day.view_day)', touched)}))"
+
+
 def stream_page_conversion(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from shoptrail.operators.tasks import Task
 from shoptrail.sources import schemas
@@ -153,6 +154,50 @@ def test_stored_views_are_searched_only_for_the_sessions_that_go_on(spark, deliv
     assert sought == [("goes on",)]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a frame takes from its files, after Parquet has skipped what it can."""
+    leaves, total = frame._jdf.queryExecution().sparkPlan().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName().startswith("Scan parquet"):
+            leaf.executeColumnar().count()
+            total += leaf.metrics().apply("numOutputRows").value()
+    return total
+
+
+def test_a_batch_finds_its_days_and_continuing_sessions_without_rereading_views(
+    spark, deliver, monkeypatch
+):
+    def visit(day):
+        return [action("s", day * DAY + second, page_id=1) for second in range(500)]
+
+    def watched(step):
+        return lambda rows, *given: scanned.append(rows_scanned(rows)) or step(rows, *given)
+
+    job, scanned = with_one_flow(spark), []
+    deliver(job, *visit(0))
+    monkeypatch.setattr(conversion, "days_of", watched(conversion.days_of))
+    monkeypatch.setattr(conversion, "materialize", watched(conversion.materialize))
+    assert rows_of(deliver(job, *visit(1)).select("split_count", "from_views")) == [(999, 1000)]
+    # The earlier day has to be read once, to be counted again.
+    assert 500 <= sum(scanned) < 510
+
+
+def test_live_rates_skip_incomplete_rows_and_count_copies_from_any_batch(spark, deliver):
+    job, view = with_one_flow(spark), action("s", 0, page_id=1)
+    # Made-up broken rows, none of which belongs to a path.
+    faults = [("session_id", None), ("session_id", ""), ("page_id", None), ("action_time", "noon")]
+    broken = [{}, *({**view, name: value} for name, value in faults)]
+
+    def counts(*rows):
+        return rows_of(deliver(job, *rows).select("split_count", "from_views"))
+
+    assert counts(*broken) == [(0, 0)]
+    assert counts(view, view, action("s", DAY, page_id=2, date=None), *broken) == [(1, 2)]
+    assert counts() == [(1, 2)]
+    assert counts(view) == [(2, 3)]
+    assert counts(action("s", 2 * DAY, page_id=1)) == [(3, 4)]
+
+
 def test_a_larger_table_is_replayed_in_more_files_not_in_larger_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "_MOST_FILE_ROWS", 5)
     source = write_source(tmp_path / "shop", user_visit_action=[action("s", 0)] * 60)
