task_ordered_funnel: shuffle ordinary sessions once, and slice only busy ones

Symptom: The funnel shuffled 311 MB for a log of 0.05 GB with 3.8 million actions.
Evidence: Every session took the route meant for robots: 102 MB to merge copies, 101 MB to gather its hours, and 108 MB to put the hours together again for each task.
Fix: Count the sessions' rows by bucket first, with the code that gather_copies already had. Ordinary sessions go whole into partitions of about 200,000 views and are followed there. Busy ones keep the hourly slices. No table that grows with the log is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 603 s, shuffle 3.98 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.62 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 470 -> 50 MB; at 6 GB of input CPU 4254 -> 1999 s, shuffle 24.61 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 3.71 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 896 -> 533 s, shuffle 3.99 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.62 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 470 -> 50 MB.

@@ -1,9 +1,10 @@
 """Ordered funnels: how far sessions get along a task's flow, with and without detours.
 
-A *stage* is the number of the flow's pages that a session has passed. Each slice of a path is
-spelled out as an array and reduced to three small things: the stage it leads to from every stage,
-its longest unbroken run of the flow, and its two ends, where a run may go on in another slice. A
-session's result is then put together from those of its slices.
+A *stage* is the number of the flow's pages that a session has passed. An ordinary session's path is
+spelled out as one array and followed from its start. A busy session gets an array for each slice,
+which is reduced to three small things: the stage it leads to from every stage, its longest unbroken
+run of the flow, and its two ends, where a run may go on in another slice. That session's result is
+then put together from those of its slices.
 """
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,9 @@ from shoptrail.sources.tables import small_frame
 # Stands for pages that no flow lists; the ids in a flow are never negative.
 _DETOUR = -1
 
+_STAGE_FROM = "aggregate(pages, {}, (stage, page) -> stage + int(page <=> get(flow, stage)))"
 # A slice may be entered at any stage.
-_LEADS_TO = """
-    transform(
-        sequence(0, size(flow)),
-        start -> aggregate(pages, start, (stage, page) -> stage + int(page <=> get(flow, stage))))
-"""
+_LEADS_TO = f"transform(sequence(0, size(flow)), start -> {_STAGE_FROM.format('start')})"
 _ENDS = f"""
     if(size(pages) <= 2 * size(flow), pages, concat(
         slice(pages, 1, size(flow)), array({_DETOUR}L), slice(pages, -size(flow), size(flow))))
@@ -32,9 +30,9 @@ def ordered_funnel(actions: DataFrame, batch: TaskBatch) -> DataFrame:
     """Per task and stage, the sessions that get so far at all, and in one unbroken run."""
     rows = ((task.task_id, task.target_page_flow) for task in batch.tasks)
     flows = small_frame(batch.spark, rows, "task_id bigint, flow array<bigint>")
-    slices = batch.by_task(_spelled_out(actions, batch))
+    sessions, slices = map(batch.by_task, _spelled_out(actions, batch))
     return (
-        flows.join(_sessions_per_outcome(slices, flows), "task_id", "left")
+        flows.join(_sessions_per_outcome(sessions, slices, flows), "task_id", "left")
         .selectExpr("*", "posexplode(flow) AS (passed, page_id)")
         .groupBy("task_id", F.expr("passed + 1 AS stage"), "page_id")
         .agg(
@@ -44,50 +42,58 @@ def ordered_funnel(actions: DataFrame, batch: TaskBatch) -> DataFrame:
     )
 
 
-def _spelled_out(actions: DataFrame, batch: TaskBatch) -> DataFrame:
-    """Each slice of a session as one sorted array, ``path``, of bounded length.
+def _spelled_out(actions: DataFrame, batch: TaskBatch) -> tuple[DataFrame, DataFrame]:
+    """Each ordinary session, and each slice of a busy one, as a sorted ``path`` of bounded length.
 
     Pages outside the flows matter only as detours, so all that sort between the same two flow
-    pages are merged into one. Nor is a page repeated more often than the longest flow is long.
+    pages are merged into one. Nor does a slice repeat a stop more often than the longest flow is
+    long.
     """
     flows = [task.target_page_flow for task in batch.tasks]
     listed = sorted({_DETOUR}.union(*flows), reverse=True)
     merged = " ".join(f"WHEN page_id >= {page} THEN least(page_id, {page + 1})" for page in listed)
     coarse = F.expr(f"CASE {merged} WHEN page_id < {_DETOUR} THEN {_DETOUR} END")
     longest = max(map(len, flows), default=1)
+    in_range = batch.scan(actions).withColumn("page_id", coarse)
+    whole, sliced = paths.whole_and_sliced(in_range, "tasks")
+    as_path = (
+        F.expr("sort_array(collect_list(struct(ts, page_id, tasks))) AS path"),
+        F.expr("bit_or(tasks) AS tasks"),
+    )
+    repeated = sliced.selectExpr("*", f"explode(sequence(1, least(views, {longest})))")
     return (
-        paths.stops(batch.scan(actions).withColumn("page_id", coarse), "tasks")
-        .repartition("session_id", "slice")
-        .selectExpr("*", f"explode(sequence(1, least(views, {longest})))")
-        .groupBy("session_id", "slice")
-        .agg(
-            F.expr("sort_array(collect_list(struct(ts, page_id, tasks))) AS path"),
-            F.expr("bit_or(tasks) AS tasks"),
-        )
+        whole.groupBy("session_id").agg(*as_path),
+        repeated.groupBy("session_id", "slice").agg(*as_path),
     )
 
 
-def _sessions_per_outcome(slices: DataFrame, flows: DataFrame) -> DataFrame:
+def _sessions_per_outcome(sessions: DataFrame, slices: DataFrame, flows: DataFrame) -> DataFrame:
     """Each task's ``count`` of sessions per stage ``reached`` at all, and reached ``direct``."""
-    sessions = (
-        slices.join(F.broadcast(flows), "task_id")
-        .withColumn("pages", F.expr("filter(path, view -> view.tasks & tasks != 0).page_id"))
+    whole = _with_pages(sessions, flows).selectExpr(
+        "task_id", f"{_STAGE_FROM.format(0)} AS reached", f"{_run('pages')} AS direct"
+    )
+    pieced = (
+        _with_pages(slices, flows)
         .selectExpr("*", f"{_LEADS_TO} AS leads_to", f"{_ENDS} AS ends", f"{_run('pages')} AS run")
         .groupBy("session_id", "task_id")
         .agg(
             F.expr("sort_array(collect_list(struct(slice, leads_to, ends))) AS pieces"),
             F.expr("max(run) AS run"),
         )
-    )
-    return (
-        sessions.join(F.broadcast(flows), "task_id")
-        .groupBy(
+        .join(F.broadcast(flows), "task_id")
+        .selectExpr(
             "task_id",
-            F.expr("aggregate(pieces, 0, (stage, piece) -> piece.leads_to[stage]) AS reached"),
-            F.expr(f"greatest(run, {_run('flatten(pieces.ends)')}) AS direct"),
+            "aggregate(pieces, 0, (stage, piece) -> piece.leads_to[stage]) AS reached",
+            f"greatest(run, {_run('flatten(pieces.ends)')}) AS direct",
         )
-        .count()
     )
+    return whole.union(pieced).groupBy("task_id", "reached", "direct").count()
+
+
+def _with_pages(spelled: DataFrame, flows: DataFrame) -> DataFrame:
+    """Add the task's ``flow``, and the ``pages`` of the ``path`` that lie in its date range."""
+    pages = F.expr("filter(path, view -> view.tasks & tasks != 0).page_id")
+    return spelled.join(F.broadcast(flows), "task_id").withColumn("pages", pages)
 
 
 def _run(pages: str) -> str:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import having, sums
 from shoptrail.operators.ordering import in_slices, with_neighbours
-from shoptrail.operators.skew import gather_copies
+from shoptrail.operators.skew import crowded_keys, gather_copies
 
 PATH_ORDER = ("ts", "page_id")
+# A task with whole sessions sorts and groups them several times over, so it gets fewer rows.
+_VIEWS_PER_TASK = 200_000
 
 
 def page_views(actions: DataFrame, *columns: str) -> DataFrame:
@@ -38,6 +40,20 @@ def gathered_stops(actions: DataFrame, *columns: str) -> DataFrame:
     return gathered.withColumnRenamed("copies", "views")
 
 
+def whole_and_sliced(actions: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The :func:`page_views` of the ordinary sessions, and the :func:`stops` of the busy ones.
+
+    An ordinary session lies whole in one partition of bounded size, so no work on it needs another
+    shuffle. Only the sessions that would overload a partition pay for slices and their seams.
+    """
+    session_ids = having(actions.select("session_id"), "session_id")
+    crowded, partitions = crowded_keys(session_ids, _VIEWS_PER_TASK)
+    is_busy = F.lit(False) if crowded is None else crowded
+    whole = page_views(actions.where(~is_busy), *columns).repartition(partitions, "session_id")
+    sliced = stops(actions.where(is_busy), *columns).repartition(partitions, "session_id", "slice")
+    return whole, sliced
+
+
 def moves(
     path_stops: DataFrame,
     keys: Sequence[str] = ("session_id",),

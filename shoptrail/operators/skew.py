@@ -84,6 +84,21 @@ def left_join(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str]
     return dealt.join(known, [key, "_lane"], "left").drop("_lane")
 
 
+def crowded_keys(census: DataFrame, per_task: int | None = None) -> tuple[Column | None, int]:
+    """A test for the keys too frequent for one partition, and the :func:`partitions_for` all rows.
+
+    ``census`` holds the key of every row. Keys are counted by bucket, so the test also takes in the
+    few that share a bucket with a frequent one. It is None if there are no such keys.
+    """
+    bucket = F.pmod(F.xxhash64(*census.columns), F.lit(_BUCKETS))
+    counts = census.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    total = sum(counts["count"])
+    partitions = partitions_for(census.sparkSession, total, per_task)
+    share = total // _BUCKETS + total // (2 * partitions) + _LEAST_LANE_ROWS
+    crowded = [at for at, size in zip(*counts.values()) if size > share]
+    return bucket.isin(crowded) if crowded else None, partitions
+
+
 def gather_copies(
     rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None
 ) -> DataFrame:
@@ -96,14 +111,9 @@ def gather_copies(
     A ``census`` is counted in place of rows that are costly to compute. Its columns are some of the
     keys, and it has at least one row for each of ``rows``.
     """
-    census = rows.select(*keys) if census is None else census
-    bucket = F.pmod(F.xxhash64(*census.columns), F.lit(_BUCKETS))
-    counts = census.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    total = sum(counts["count"])
-    partitions = partitions_for(rows.sparkSession, total)
-    share = total // _BUCKETS + total // (2 * partitions) + _LEAST_LANE_ROWS
+    crowded, partitions = crowded_keys(rows.select(*keys) if census is None else census)
     counted = rows.selectExpr("*", "1L AS copies")
-    if crowded := [at for at, size in zip(*counts.values()) if size > share]:
-        merged = rows.where(bucket.isin(crowded)).groupBy(rows.columns).count()
-        counted = counted.where(~bucket.isin(crowded)).union(merged)
+    if crowded is not None:
+        merged = rows.where(crowded).groupBy(rows.columns).count()
+        counted = counted.where(~crowded).union(merged)
     return counted.repartition(partitions, *keys)
