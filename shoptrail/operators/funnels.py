@@ -55,7 +55,7 @@ def _spelled_out(actions: DataFrame, batch: TaskBatch) -> tuple[DataFrame, DataF
     coarse = F.expr(f"CASE {merged} WHEN page_id < {_DETOUR} THEN {_DETOUR} END")
     longest = max(map(len, flows), default=1)
     in_range = batch.scan(actions).withColumn("page_id", coarse)
-    whole, sliced = paths.whole_and_sliced(in_range, "tasks")
+    whole, sliced, _ = paths.whole_and_sliced(in_range, "tasks")
     as_path = (
         F.expr("sort_array(collect_list(struct(ts, page_id, tasks))) AS path"),
         F.expr("bit_or(tasks) AS tasks"),

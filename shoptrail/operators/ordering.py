top_page_paths: find and count an ordinary session's runs after one shuffle

Symptom: The top paths wrote 398 MB of shuffle and read 548 MB, for a log of 0.05 GB with 3.8 million actions.
Evidence: Six shuffles carried the session id: one to merge copies, two to put hourly slices in order, each read twice, two to repair their seams, and one to count distinct sessions. Only a very busy session needs them.
Fix: Keep ordinary sessions whole in partitions of about 200,000 views, as the funnel does, and merge reloads, form runs and count sessions there. with_neighbours skips the seams for rows that aren't sliced. Busy sessions keep their slices. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 498 s, shuffle 4.79 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.59 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 705 -> 114 MB; at 6 GB of input CPU 3080 -> 1530 s, shuffle 29.48 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 3.52 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 759 -> 527 s, shuffle 4.92 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.58 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 114 MB.

@@ -43,9 +43,12 @@ def with_neighbours(
     """Add values of neighbouring rows, as ``lag`` and ``lead`` over each key's rows would.
 
     ``shifts`` maps each new column to a non-null source column and an offset, negative for
-    earlier rows. The rows come from :func:`in_slices`. ``order`` begins with ``ts``, and only
-    identical rows may tie in it.
+    earlier rows. The rows come from :func:`in_slices`, or have no ``slice`` if every key is known
+    to be small. ``order`` begins with ``ts``, and only identical rows may tie in it.
     """
+    if "slice" not in rows.columns:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: F.lead(*by).over(whole) for name, by in shifts.items()})
     inside = Window.partitionBy(*keys, "slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("slice", "place")
     reach = max(abs(offset) for _, offset in shifts.values())

@@ -40,18 +40,19 @@ def gathered_stops(actions: DataFrame, *columns: str) -> DataFrame:
     return gathered.withColumnRenamed("copies", "views")
 
 
-def whole_and_sliced(actions: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+def whole_and_sliced(actions: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame, int]:
     """The :func:`page_views` of the ordinary sessions, and the :func:`stops` of the busy ones.
 
     An ordinary session lies whole in one partition of bounded size, so no work on it needs another
     shuffle. Only the sessions that would overload a partition pay for slices and their seams.
+    The number of partitions that each of the two has is returned last.
     """
     session_ids = having(actions.select("session_id"), "session_id")
     crowded, partitions = crowded_keys(session_ids, _VIEWS_PER_TASK)
     is_busy = F.lit(False) if crowded is None else crowded
     whole = page_views(actions.where(~is_busy), *columns).repartition(partitions, "session_id")
     sliced = stops(actions.where(is_busy), *columns).repartition(partitions, "session_id", "slice")
-    return whole, sliced
+    return whole, sliced, partitions
 
 
 def moves(
@@ -111,18 +112,37 @@ def engagement(actions: DataFrame) -> DataFrame:
 def top_runs(actions: DataFrame, length: int = 4, limit: int = 100) -> DataFrame:
     """The runs of ``length`` pages that most sessions contain; staying on a page is one step."""
     pages = [f"page_{place}" for place in range(1, length + 1)]
-    arrivals = (
-        with_neighbours(stops(actions), ["session_id"], PATH_ORDER, {"before": ("page_id", -1)})
-        .where("NOT before <=> page_id")
-        .drop("before", "views")
-    )
-    ahead = {name: ("page_id", offset) for offset, name in enumerate(pages)}
+    whole, sliced, partitions = whole_and_sliced(actions)
+    # Marking each session's first of a run takes less memory than grouping by session and run.
+    same_run = Window.partitionBy(*pages, "session_id").orderBy("session_id")
+    is_first = F.row_number().over(same_run) == 1
+    ordinary = _runs(_arrivals(whole), pages).withColumns({"first": is_first, "count": F.lit(1)})
+    # A busy session's rows compress so well that Spark would merge them into a few large tasks.
+    spread = _arrivals(sliced).repartition(partitions, "session_id", "slice")
+    # It may also repeat one run without end, so its repeats are added up before they meet.
+    busy = _runs(spread, pages).groupBy("session_id", *pages).count()
     order = [F.desc("session_count"), F.desc("occurrences"), *pages]
-    runs = having(with_neighbours(arrivals, ["session_id"], PATH_ORDER, ahead), pages[-1])
     return (
-        runs.groupBy(*pages)
-        .agg(F.expr("count(DISTINCT session_id) AS session_count"), F.expr("count(*) occurrences"))
+        ordinary.unionByName(busy.withColumn("first", F.lit(True)))
+        .groupBy(*pages)
+        .agg(F.count_if("first").alias("session_count"), F.sum("count").alias("occurrences"))
         .orderBy(*order)
         .limit(limit)
         .select(F.row_number().over(Window.orderBy(*order)).alias("path_rank"), "*")
     )
+
+
+def _arrivals(views: DataFrame) -> DataFrame:
+    """The views that don't follow one of the same page."""
+    return (
+        with_neighbours(views, ["session_id"], PATH_ORDER, {"before": ("page_id", -1)})
+        .where("NOT before <=> page_id")
+        .drop("before", "views")
+    )
+
+
+def _runs(arrivals: DataFrame, pages: Sequence[str]) -> DataFrame:
+    """The session and the ``pages`` of the run that each arrival begins, if enough follow it."""
+    ahead = {name: ("page_id", offset) for offset, name in enumerate(pages)}
+    runs = having(with_neighbours(arrivals, ["session_id"], PATH_ORDER, ahead), pages[-1])
+    return runs.select("session_id", *pages)

@@ -1,37 +1,43 @@
 """Ordinary sessions are shuffled once and whole; only busy ones are cut into slices."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import paths
-from shoptrail.plans import page_tasks
+from shoptrail.plans import page_reports, page_tasks
 from tests.compare import assert_matches_sql, largest_share
 from tests.shops import action, task, write_source
 from tests.test_jobs_match_sql import STATEMENTS
-from tests.test_plans import plan_of
 
-JOBS = [page_tasks.task_ordered_funnel]
+JOBS = [page_tasks.task_ordered_funnel, page_reports.top_page_paths]
 
 every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
+def rows_shuffled(plan) -> int:
+    """How many rows a finished plan wrote to all its shuffles."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(at)) for at in range(children.size()))
+
+
 @every_job
 def test_ordinary_sessions_are_shuffled_once(cluster, tmp_path, job):
-    log = [action(f"s{number % 9}", number * 600, page_id=number % 4) for number in range(90)]
+    log = [action(f"s{number // 12}", number * 600, page_id=number % 4) for number in range(24_000)]
     tasks = [task(1, "page", targetPageFlow="1,2,3")]
-    source = write_source(tmp_path, user_visit_action=log, analysis_task=tasks)
-    plan = plan_of(job(cluster, source))
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*session_id", plan)) == 1
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    result = job(cluster, write_source(tmp_path, user_visit_action=log, analysis_task=tasks))
+    result.collect()
+    assert len(log) <= rows_shuffled(result._jdf.queryExecution().executedPlan()) < 1.1 * len(log)
 
 
 @every_job
 @pytest.mark.parametrize("busy", ["false", "true", "hash(session_id) > 0"])
+@pytest.mark.parametrize("partitions", [1, 3])
 def test_nulls_copies_and_ties_count_alike_in_whole_and_sliced_sessions(
-    cluster, odd, monkeypatch, job, busy
+    cluster, odd, monkeypatch, job, busy, partitions
 ):
-    monkeypatch.setattr(paths, "crowded_keys", lambda *_: (F.expr(busy), 3))
+    monkeypatch.setattr(paths, "crowded_keys", lambda *_: (F.expr(busy), partitions))
     assert assert_matches_sql(job(cluster, odd), odd, STATEMENTS[job]) > 0
 
 
@@ -43,7 +49,7 @@ def test_a_busy_session_is_sliced_and_more_views_take_more_partitions(cluster, m
         f"if(id % 3 = 0, {second}, id) AS ts",
         "id % 3 AS page_id",
     )
-    whole, sliced = paths.whole_and_sliced(actions)
+    whole, sliced, _ = paths.whole_and_sliced(actions)
     assert whole.where("session_id = 'busy'").isEmpty() and largest_share(whole) < 0.05
     assert largest_share(sliced) * sliced.count() < 10_000
     assert whole.count() + sliced.agg(F.sum("views")).first()[0] == 300_000
